@@ -59,12 +59,22 @@ class DateRange:
 
     def covers(self, column: str) -> Column:
         """The range as a filter that reaches the scan."""
-        return F.expr(f"{column} >= DATE '{self.first}' AND {column} <= DATE '{self.last}'")
+        return F.col(column).between(day_literal(self.first), day_literal(self.last))
 
 
 ALL_DAYS = DateRange()
 
 
+def day_literal(day: date) -> Column:
+    """A date as a constant. Unlike `F.lit`, it works for the whole calendar."""
+    return F.expr(f"DATE '{day}'")
+
+
+def days_before(day: date, column: str = "dt") -> Column:
+    """By how many days a date column lies before `day`; negative if it lies after."""
+    return F.datediff(day_literal(day), column)
+
+
 def among(column: str, days: Iterable[date]) -> Column:
     """Whether a date column holds one of `days`, as a filter that reaches the scan."""
     listed = ", ".join(f"DATE '{day}'" for day in sorted(set(days)))

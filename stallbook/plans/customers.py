@@ -63,7 +63,7 @@ def approx_similar_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.similar_sellers(read(spark, data_dir, FACT_ORDERS))
 
 
-SIMILAR_SELLERS_SQL = """
+APPROX_SIMILAR_SELLERS_SQL = """
 WITH audiences AS (
     SELECT *, count(*) OVER (PARTITION BY seller_id) AS n
     FROM (SELECT DISTINCT seller_id, customer_id FROM fact_orders

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.analytics import drop_reports
+from stallbook.analytics.incidents import incidents
 from stallbook.plans import sql
 from stallbook.plans.common import read
-from stallbook.schemas import FACT_ORDERS, ORDER_FEED
+from stallbook.schemas import DIM_PRODUCT, DIM_SELLER, FACT_ORDERS, ORDER_FEED
 
 
 def seller_lookback_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +100,8 @@ FROM {sql.drops_in()} o FULL JOIN {sql.drops_in(sql.merged_facts())} n USING (se
 WHERE dt <= (SELECT max(dt) FROM fact_orders)
   AND (o.revenue * o.n_days * n.week_sum = n.revenue * n.n_days * o.week_sum) IS NOT TRUE
 """
+
+
+def anomaly_incident_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simultaneous drops of many sellers as incidents of a country, a category, a product or the whole shop."""
+    return incidents(*(read(spark, data_dir, spec) for spec in (FACT_ORDERS, DIM_SELLER, DIM_PRODUCT)))
