@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.jobs.setup import import_tables
 from stallbook.schemas import TableSpec
-from stallbook.session import scratch_folder
+from stallbook.session import scratch_folder, tune
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.warehouse import Warehouse
 
 
 def read(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """One input with its declared schema."""
-    return Inputs(spark, data_dir).read(spec)
+    return Inputs(tune(spark), data_dir).read(spec)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *starting_with: TableSpec) -> Warehouse:
     """A new warehouse in the shared scratch folder that holds copies of the given inputs."""
-    warehouse = Warehouse(spark, scratch_folder(spark))
+    warehouse = Warehouse(tune(spark), scratch_folder(spark))
     import_tables(warehouse, Inputs(spark, data_dir), starting_with)
     return warehouse

@@ -33,12 +33,14 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str | Path, statement: str, may_be_empty: bool = True) -> None:
     """The same column names, types and rows as the statement gives."""
     described = ((name, kind.lower()) for name, kind, *_ in fetch(folder, f"DESCRIBE {statement}"))
     columns = [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in described]
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-    assert_same_rows(result, fetch(folder, statement))
+    expected = fetch(folder, statement)
+    assert expected or may_be_empty, "the inputs give the comparison nothing to compare"
+    assert_same_rows(result, expected)
 
 
 def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
