@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.days import DateRange
 from stallbook.jobs import anomalies, daily, ingest, kpis, loading, publishing, setup
 from stallbook.operators.anomalies import DROP_PERCENT
+from stallbook.operators.dashboard import seller_series
 from stallbook.operators.dimensions import CUSTOMER, PRICED_PRODUCT, PRODUCT, SELLER
-from stallbook.operators.quality import QualityError, declared_check
+from stallbook.operators.quality import QualityCheck, QualityError, declared_check
 from stallbook.plans.catalog import all_plans
 from stallbook.schemas import (
     ANOMALY_LOG,
@@ -23,11 +24,12 @@ from stallbook.schemas import (
     ORDER_FEED,
     PRODUCT_FEED,
     SELLER_FEED,
+    SELLER_KPIS,
     WAREHOUSE_TABLES,
 )
 from stallbook.session import build_session
 from stallbook.sources.files import ConcurrentWriteError
-from stallbook.sources.inputs import Inputs
+from stallbook.sources.inputs import Inputs, MissingInputError
 from stallbook.sources.lake import MissingDayError
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming import figures, landing, runner
@@ -45,21 +47,28 @@ STREAMS = {
     "categories": (runner.feed_stream, figures.maintain_category_totals),
     "health": (runner.feed_stream, figures.monitor_quality),
     "bundles": (runner.bundle_stream, landing.unpack_files),
-    "files": (runner.loose_file_stream, landing.unpack_files),
+    "files": (runner.single_file_stream, landing.unpack_files),
 }
 
 OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
-    "--input": {"required": True, "help": "the folder of landed inputs"},
+    "--input": {"required": True, "help": "the folder of landed inputs, or a warehouse"},
     "--date": {"type": date.fromisoformat, "help": "a single run date; takes precedence over --from and --to"},
     "--from": {"type": date.fromisoformat, "dest": "first", "default": date.min, "help": "the first run date"},
     "--to": {"type": date.fromisoformat, "dest": "last", "default": date.max, "help": "the last run date"},
     "--rerun": {"action": "store_true", "help": "also run days that were finished before"},
     "--envelopes": {"action": "store_true", "help": "write envelope files instead"},
     "--feed-prices": {"action": "store_true", "help": "give new products their list price instead of 0"},
-    "--quick-check": {"action": "store_true", "help": "check only the fact days that will be rewritten"},
+    "--in-place": {"action": "store_true", "help": "read the data where it lies instead of copying it"},
+    "--restate": {"action": "store_true", "help": "also recompute the drop flags of later days"},
     "--percent": {"type": int, "default": DROP_PERCENT, "help": "the least drop to report"},
     "--all-metrics": {"action": "store_true", "help": "also find revenue spikes and drops in orders or buyers"},
+    "table": {"help": "the path of any Parquet table"},
+    "--key": {"nargs": "+", "required": True, "help": "the columns that must be filled and unique"},
+    "--expect": {"nargs": "+", "default": [], "help": "further columns that must exist"},
+    "--allow-nulls": {"action": "store_true", "help": "skip the check for null keys"},
+    "--allow-duplicates": {"action": "store_true", "help": "skip the check for repeated keys"},
+    "seller_id": {},
     "stream": {"choices": list(STREAMS)},
     "--inbox": {"required": True, "help": "the folder in which files arrive"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
@@ -92,6 +101,13 @@ class Call:
     def facts(self) -> DataFrame:
         return self.warehouse.read(FACT_ORDERS)
 
+    def deliver(self, result: DataFrame) -> None:
+        """Write a result to `--output`, or else print its first rows."""
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            result.show(truncate=40)
+
 
 def _create(call: Call) -> None:
     """Create the declared tables, empty."""
@@ -99,8 +115,8 @@ def _create(call: Call) -> None:
 
 
 def _import(call: Call) -> None:
-    """Create the declared tables and copy an existing warehouse into them."""
-    setup.initial_load(call.warehouse, call.inputs)
+    """Create the declared tables and import an existing warehouse into them."""
+    setup.initial_load(call.warehouse, call.inputs, call.options.in_place)
 
 
 def _daily(call: Call) -> None:
@@ -117,12 +133,17 @@ def _ingest(call: Call) -> None:
 def _build(call: Call) -> None:
     """Load the lake into the dimensions and the facts."""
     dimensions = (SELLER, CUSTOMER, PRICED_PRODUCT if call.options.feed_prices else PRODUCT)
-    loading.build_warehouse(call.warehouse, call.period, dimensions, not call.options.quick_check)
+    loading.build_warehouse(call.warehouse, call.period, dimensions)
+
+
+def _load(call: Call) -> None:
+    """Load the order feed straight into the raw table, the dimensions and the facts."""
+    daily.load_feed(call.warehouse, call.inputs.read(ORDER_FEED), call.period, call.options.rerun)
 
 
 def _kpis(call: Call) -> None:
     """Replace days of the seller KPI table."""
-    kpis.backfill_kpis(call.warehouse, call.facts, call.period)
+    kpis.backfill_kpis(call.warehouse, call.facts, call.period, call.options.restate)
 
 
 def _anomalies(call: Call) -> None:
@@ -145,6 +166,32 @@ def _check(call: Call) -> None:
         declared_check(spec).enforce(call.warehouse.table(spec).read_as_found())
 
 
+def _gate(call: Call) -> None:
+    """Enforce a key and expected columns on any table."""
+    options = call.options
+    check = QualityCheck(
+        options.table,
+        options.key,
+        options.expect,
+        check_nulls=not options.allow_nulls,
+        check_duplicates=not options.allow_duplicates,
+    )
+    check.enforce(call.spark.read.parquet(options.table))
+
+
+def _compact(call: Call) -> None:
+    """Merge the small files that appends have left in the declared tables, and print the folders not in use."""
+    for table in map(call.warehouse.table, WAREHOUSE_TABLES):
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
+def _seller(call: Call) -> None:
+    """Show one seller's daily revenue from the KPI table."""
+    call.deliver(seller_series(call.warehouse.read(SELLER_KPIS), call.options.seller_id).orderBy("dt"))
+
+
 def _dashboard(call: Call) -> None:
     """Publish the dashboard's datasets."""
     publishing.refresh_dashboard(call.warehouse, call.facts, *map(call.warehouse.read, (DIM_PRODUCT, ANOMALY_LOG)))
@@ -164,25 +211,25 @@ def _stream(call: Call) -> None:
 
 
 def _plan(call: Call) -> None:
-    """Run any report or job over landed inputs, without touching a warehouse."""
-    result = all_plans()[call.options.plan](call.spark, call.options.input)
-    if call.options.output:
-        result.write.parquet(call.options.output)
-    else:
-        result.show(truncate=40)
+    """Run any report, or try any job, without changing the inputs."""
+    call.deliver(all_plans()[call.options.plan](call.spark, call.options.input))
 
 
 COMMANDS: dict[str, tuple[Callable[[Call], None], Sequence[str]]] = {
     "create": (_create, ["--warehouse"]),
-    "import": (_import, ["--warehouse", "--input"]),
+    "import": (_import, ["--warehouse", "--input", "--in-place"]),
     "daily": (_daily, ["--warehouse", "--input", *DATES, "--rerun"]),
     "ingest": (_ingest, ["--warehouse", "--input", *DATES, "--envelopes"]),
-    "build": (_build, ["--warehouse", *DATES, "--feed-prices", "--quick-check"]),
-    "kpis": (_kpis, ["--warehouse", *DATES]),
+    "build": (_build, ["--warehouse", *DATES, "--feed-prices"]),
+    "load": (_load, ["--warehouse", "--input", *DATES, "--rerun"]),
+    "kpis": (_kpis, ["--warehouse", *DATES, "--restate"]),
     "anomalies": (_anomalies, ["--warehouse", *DATES, "--percent", "--all-metrics"]),
     "dimensions": (_dimensions, ["--warehouse", "--input"]),
     "check": (_check, ["--warehouse"]),
+    "gate": (_gate, ["table", "--key", "--expect", "--allow-nulls", "--allow-duplicates"]),
+    "compact": (_compact, ["--warehouse"]),
     "dashboard": (_dashboard, ["--warehouse"]),
+    "seller": (_seller, ["seller_id", "--warehouse", "--output"]),
     "export": (_export, ["--warehouse"]),
     "stream": (_stream, ["stream", "--warehouse", "--inbox", "--every"]),
     "plan": (_plan, ["plan", "--input", "--output"]),
@@ -204,7 +251,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("stallbook").setLevel(logging.INFO)
     try:
         options.command(Call(build_session(), options))
-    except (QualityError, MissingDayError, ConcurrentWriteError) as refusal:
+    except (QualityError, MissingDayError, MissingInputError, ConcurrentWriteError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

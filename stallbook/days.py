@@ -75,10 +75,12 @@ def days_before(day: date, column: str = "dt") -> Column:
     return F.datediff(day_literal(day), column)
 
 
-def among(column: str, days: Iterable[date]) -> Column:
-    """Whether a date column holds one of `days`, as a filter that reaches the scan."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
-    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+def among(column: str, days: Iterable[date | None]) -> Column:
+    """Whether a date column holds one of `days`, as a filter that reaches the scan. None stands for null."""
+    wanted = set(days)
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(wanted - {None}))
+    is_listed = F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+    return is_listed | F.col(column).isNull() if None in wanted else is_listed
 
 
 def days_of(rows: DataFrame, column: str = "dt") -> list[date]:

@@ -6,17 +6,17 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.days import ALL_DAYS, DateRange, among, days_of, widen
+from stallbook.days import ALL_DAYS, DateRange, among, widen
 from stallbook.jobs.anomalies import store_anomalies
 from stallbook.jobs.ingest import batches_on, ingest_days, replace_raw_days, run_days
 from stallbook.jobs.kpis import store_seller_days
-from stallbook.jobs.loading import add_members, check_facts
+from stallbook.jobs.loading import add_members
 from stallbook.jobs.merges import upsert
 from stallbook.jobs.progress import StepListener, Steps, run_resumably
-from stallbook.jobs.screening import accept_batches
+from stallbook.jobs.screening import accept_batches, check_facts
 from stallbook.operators.anomalies import LOOKBACK_DAYS, REVENUE_DROP, closing_figures, is_drop, log_entries
 from stallbook.schemas import ARRIVAL, EXACT_MEAN, FACT_ORDERS, MONEY_SUM, TableSpec
-from stallbook.session import checkpoint
+from stallbook.session import checkpoint, run_together
 from stallbook.sources.warehouse import Warehouse
 
 # What was known of each seller at the end of each run day. Later batches change the facts but not this.
@@ -56,12 +56,12 @@ def run_daily_chain(
 
         return {
             "ingest": lambda: ingest_days(warehouse, feed, days),
-            "checks": lambda: check_facts(warehouse, days_of(accepted())),
+            "check_before": lambda: check_facts(warehouse),
             "closing_figures": lambda: _fix_closing_figures(warehouse, accepted(), days),
             "dimensions": lambda: add_members(warehouse, accepted()),
             "facts": lambda: upsert(warehouse.table(FACT_ORDERS), accepted()),
-            "kpis": lambda: _publish_kpis(warehouse, days),
-            "anomalies": lambda: _publish_anomalies(warehouse, days),
+            "check_after": lambda: check_facts(warehouse),
+            "publishing": lambda: _publish_figures(warehouse, days),
         }
 
     run_resumably(warehouse, job, run_days(feed, period), steps_for, rerun, after_step)
@@ -98,11 +98,13 @@ def _fix_closing_figures(warehouse: Warehouse, accepted: DataFrame, days: list[d
     warehouse.table(CLOSING_FIGURES).replace_days(figures, days)
 
 
-def _publish_kpis(warehouse: Warehouse, days: list[date]) -> None:
-    figures = warehouse.table(CLOSING_FIGURES).read(days).drop("baseline")
-    store_seller_days(warehouse, figures, days, restate_flags=False)
-
-
-def _publish_anomalies(warehouse: Warehouse, days: list[date]) -> None:
-    drops = warehouse.table(CLOSING_FIGURES).read(days).where(F.col("seller_id").isNotNull() & is_drop())
-    store_anomalies(warehouse, log_entries(drops), [REVENUE_DROP], days)
+def _publish_figures(warehouse: Warehouse, days: list[date]) -> None:
+    figures = warehouse.table(CLOSING_FIGURES).read(days)
+    drops = figures.where(F.col("seller_id").isNotNull() & is_drop())
+    run_together(
+        warehouse.spark,
+        [
+            lambda: store_seller_days(warehouse, figures.drop("baseline"), days, restate_flags=False),
+            lambda: store_anomalies(warehouse, log_entries(drops), [REVENUE_DROP], days),
+        ],
+    )

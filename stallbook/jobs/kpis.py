@@ -7,21 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.days import ALL_DAYS, DateRange, among, days_of
-from stallbook.operators.kpis import kpi_changes, seller_days, with_kpis
+from stallbook.operators.kpis import kpi_changes, rolling_tails, seller_days, with_kpis
 from stallbook.operators.merge import stack
-from stallbook.schemas import SELLER_KPIS
+from stallbook.schemas import MONEY_SUM, SELLER_KPIS, TableSpec
 from stallbook.session import checkpoint
+from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
 
+# An average can reach back any number of days. So that a run need not read the whole history, old days are
+# condensed to each seller's last rows whenever more than `UNCONDENSED_DAYS` of them have gathered.
+KPI_TAILS = TableSpec(
+    "seller_revenue_tails", {"seller_id": "string", "dt": "date", "revenue": MONEY_SUM}, key=SELLER_KPIS.key
+)
+UNCONDENSED_DAYS = 14
+
 
 def run_kpi_day(warehouse: Warehouse, facts: DataFrame, run_date: date) -> None:
     """Replace one day. If later days are stored, their averages follow while their flags stay as published."""
     backfill_kpis(warehouse, facts, DateRange.of(run_date))
 
 
-def backfill_kpis(warehouse: Warehouse, facts: DataFrame, period: DateRange = ALL_DAYS) -> None:
+def backfill_kpis(
+    warehouse: Warehouse, facts: DataFrame, period: DateRange = ALL_DAYS, restate_flags: bool = False
+) -> None:
     """Replace all days of `period` in one pass, with the result of running them one by one in order."""
-    store_seller_days(warehouse, seller_days(facts.where(period.covers("dt"))), period, restate_flags=False)
+    store_seller_days(warehouse, seller_days(facts.where(period.covers("dt"))), period, restate_flags)
 
 
 def refresh_kpis(warehouse: Warehouse, facts: DataFrame, changed_days: Collection[date]) -> DataFrame:
@@ -47,18 +57,44 @@ def store_seller_days(
         restate_flags: recompute the flags of later days too, instead of leaving them as they were published.
     """
     table = warehouse.table(SELLER_KPIS)
-    first_day = days.first if isinstance(days, DateRange) else min(days, default=date.max)
-    other_days = {day for day in table.days() if day not in days}
-    figures = F.struct("rolling", "drop_flag")
-    rows = with_kpis(stack([table.read(other_days).withColumn("published", figures), fresh]))
-    if all(day < first_day for day in other_days):
-        table.replace_days(rows.where(DateRange(first_day).covers("dt")), days)
+    affected = DateRange(days.first if isinstance(days, DateRange) else min(days, default=date.max))
+    later_days = {day for day in table.days() if day in affected and day not in days}
+    figures = F.struct("revenue", "n_orders", "rolling", "drop_flag")
+    later = table.read(later_days).withColumn("published", figures)
+    rows = with_kpis(stack([later, fresh, _lead_in(warehouse, table, affected.first)])).where(affected.covers("dt"))
+    if not later_days:
+        table.replace_days(rows, days)
         return days
 
     if not restate_flags:
         rows = rows.withColumn("drop_flag", F.coalesce("published.drop_flag", "drop_flag"))
-    rows = checkpoint(rows.where(DateRange(first_day).covers("dt")))
-    differing = days_of(rows.where(~F.col("published").eqNullSafe(figures)))
+    rows = checkpoint(rows.withColumn("differs", ~F.col("published").eqNullSafe(figures)).drop("published"))
+    differing = days_of(rows.where("differs"))
     rewritten = {*differing, *(day for day in table.days() if day in days)}
     table.replace_days(rows.where(among("dt", differing)), rewritten)
     return rewritten
+
+
+def _lead_in(warehouse: Warehouse, kpis: Table, first_day: date) -> DataFrame:
+    """Stored seller-days before `first_day`: at least those that an average from then on can reach.
+
+    The condensed rows are used only while every day that they were made from is still stored as it was then.
+    """
+    earlier = {day: version for day, version in kpis.versions().items() if day < first_day}
+    if len(earlier) <= UNCONDENSED_DAYS:
+        return kpis.read(earlier).select(*KPI_TAILS.columns)
+
+    tails, notes = warehouse.table(KPI_TAILS), warehouse.notes(KPI_TAILS.name)
+    condensed = set(notes.content.get("versions", []))
+    if not condensed <= {*earlier.values(), *tails.versions().values()}:
+        condensed = set()
+    uncondensed = {day for day, version in earlier.items() if version not in condensed}
+    rows = kpis.read(uncondensed).select(*KPI_TAILS.columns)
+    if condensed:
+        rows = rows.unionByName(tails.read())
+    if len(uncondensed) <= UNCONDENSED_DAYS:
+        return rows
+
+    tails.replace(rolling_tails(rows))
+    notes.save({"versions": [*earlier.values(), *tails.versions().values()]})
+    return tails.read()

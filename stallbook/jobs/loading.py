@@ -11,23 +11,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.days import ALL_DAYS, DateRange, days_of
+from stallbook.days import ALL_DAYS, DateRange
 from stallbook.jobs.merges import insert_absent, upsert
-from stallbook.jobs.screening import accept_batches, accept_files
+from stallbook.jobs.screening import accept_batches, accept_files, check_facts
 from stallbook.operators import merge
 from stallbook.operators.deliveries import batch_ledger, batch_verdicts
 from stallbook.operators.dimensions import DIMENSIONS, Dimension, first_seen, merge_listing
-from stallbook.operators.envelopes import load_obstacle, missing_id
+from stallbook.operators.envelopes import FILE_IDENTITY, load_obstacle, missing_id
 from stallbook.operators.payloads import FIELD_TYPES
-from stallbook.operators.quality import declared_check
 from stallbook.schemas import ARRIVAL, CUSTOMER_FIELDS, FACT_ORDERS, ORDER_KEY, UNKNOWN, TableSpec
 from stallbook.session import checkpoint, run_together
-from stallbook.sources.lake import BATCHES
 from stallbook.sources.warehouse import Warehouse
 
-FILE_ARRIVAL = ("batch_dt", "object_id", "pos")
+FILE_ARRIVAL = (*FILE_IDENTITY, "pos")
 # On a day that was landed in both forms, the files come before the typed batch.
-LAKE_ARRIVAL = ("batch_dt", "feed_seq", "object_id", "pos")
+LAKE_ARRIVAL = ("batch_dt", "feed_seq", "object_id", "file_name", "pos")
 
 BATCH_LEDGER = TableSpec(
     "batch_ledger",
@@ -45,31 +43,23 @@ BATCH_LEDGER = TableSpec(
 
 
 def build_warehouse(
-    warehouse: Warehouse,
-    period: DateRange = ALL_DAYS,
-    dimensions: Sequence[Dimension] = DIMENSIONS,
-    check_all_days: bool = True,
-) -> None:
-    """Load the lake's days of `period` into the dimensions and the facts.
+    warehouse: Warehouse, period: DateRange = ALL_DAYS, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> list[date]:
+    """Load the lake's days of `period` into the dimensions and the facts. Returns the order days rewritten.
 
     A file or a typed batch with one unfit order is refused whole and reported; the rest is loaded.
 
-    Args:
-        check_all_days: run the quality gate on the whole fact table, not just on the days to be rewritten.
-
     Raises:
         MissingDayError: a day of a closed period has not been landed.
-        QualityError: the stored facts fail the quality gate. Nothing has been loaded then.
+        QualityError: the facts fail the quality gate. If they did so from the start, nothing has been loaded.
     """
-    orders = _accepted_orders(warehouse, warehouse.lake.landed_days(period))
-    check_facts(warehouse, None if check_all_days else days_of(orders))
+    days = warehouse.lake.landed_days(period)
+    check_facts(warehouse)
+    orders = _accepted_orders(warehouse, days)
     add_members(warehouse, orders, dimensions, LAKE_ARRIVAL)
-    upsert(warehouse.table(FACT_ORDERS), orders, LAKE_ARRIVAL)
-
-
-def check_facts(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
-    """Enforce the quality gate on the stored facts. The key contains the day, so days can be checked alone."""
-    declared_check(FACT_ORDERS).enforce(warehouse.table(FACT_ORDERS).read_as_found(days))
+    rewritten = upsert(warehouse.table(FACT_ORDERS), orders, LAKE_ARRIVAL)
+    check_facts(warehouse)
+    return rewritten
 
 
 def add_members(
@@ -133,6 +123,6 @@ def _accepted_orders(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     lake, load = warehouse.lake, "warehouse_build"
     from_files = accept_files(warehouse, days, load, tuple(FIELD_TYPES), load_obstacle(), with_defaults=True)
     from_batches = lake.read_batches(days)
-    if set(days) & set(lake.table(BATCHES).days()):
+    if lake.has_batches(days):
         from_batches = accept_batches(warehouse, checkpoint(from_batches), load)
     return merge.stack([from_files, from_batches.withColumns(dict.fromkeys(CUSTOMER_FIELDS, F.lit(UNKNOWN)))])

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from stallbook.sources.files import Folder, StateFile
 from stallbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,7 +43,7 @@ def run_resumably(
         rerun: also run days that were finished before.
         after_step: is told the name of each step that has been completed.
     """
-    notes = StateFile(Folder(warehouse.spark, warehouse.progress_folder(job)), "notes")
+    notes = warehouse.notes(job)
 
     def finish_open_run() -> None:
         open_days = notes.content["open_days"]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stallbook.days import among, days_of
 from stallbook.jobs.merges import insert_absent, replace_where
 from stallbook.operators.deliveries import batch_verdicts, keyless
-from stallbook.operators.envelopes import orders_in, refusals_in, unpack
-from stallbook.schemas import BRONZE_OBJECTS, ORDER_FEED, WAREHOUSE_KEYS, TableSpec
+from stallbook.operators.envelopes import FILE_COLUMNS, FILE_IDENTITY, orders_in, refusals_in, unpack
+from stallbook.operators.quality import declared_check
+from stallbook.schemas import FACT_ORDERS, ORDER_FEED, WAREHOUSE_KEYS, TableSpec
 from stallbook.session import checkpoint
 from stallbook.sources.warehouse import Warehouse
 
@@ -26,8 +27,8 @@ REFUSED_BATCHES = TableSpec(
 )
 REFUSED_FILES = TableSpec(
     "refused_files",
-    {**BRONZE_OBJECTS.columns, "refused_by": "string", "reason": "string"},
-    key=("batch_dt", "object_id", "refused_by"),
+    {**FILE_COLUMNS, "refused_by": "string", "reason": "string"},
+    key=(*FILE_IDENTITY, "refused_by"),
     day_column="batch_dt",
 )
 QUARANTINE = TableSpec(
@@ -68,6 +69,18 @@ def accept_files(
     return orders_in(unpacked)
 
 
+def check_facts(warehouse: Warehouse) -> None:
+    """Enforce the quality gate on the whole fact table.
+
+    The key contains the day, so days can be checked alone: one that has passed is not read again until it changes.
+    """
+    facts, notes = warehouse.table(FACT_ORDERS), warehouse.notes("fact_checks")
+    versions, passed = facts.versions(), set(notes.content.get("passed", []))
+    if unchecked := {day for day, version in versions.items() if version not in passed}:
+        declared_check(FACT_ORDERS).enforce(facts.read_as_found(unchecked))
+        notes.save({"passed": list(versions.values())})
+
+
 def quarantine_keyless(warehouse: Warehouse, feed: DataFrame) -> None:
     """Set deliveries without an order id or a date aside, singly and once each."""
     insert_absent(warehouse.table(QUARANTINE), keyless(feed), days_of(feed, "batch_dt"))

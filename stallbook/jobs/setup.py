@@ -33,20 +33,31 @@ def create_tables(warehouse: Warehouse) -> None:
         warehouse.table(spec).create()
 
 
-def import_tables(warehouse: Warehouse, inputs: Inputs, specs: Iterable[TableSpec]) -> None:
-    """Make each table a copy of the input of the same name."""
-    run_together(warehouse.spark, [partial(warehouse.table(spec).replace, inputs.read(spec)) for spec in specs])
+def import_tables(warehouse: Warehouse, inputs: Inputs, specs: Iterable[TableSpec], in_place: bool = False) -> None:
+    """Give each table the rows of the input of the same name.
 
+    Args:
+        in_place: do not copy landed inputs, but read each day where it lies until a job rewrites it.
+    """
 
-def initial_load(warehouse: Warehouse, inputs: Inputs) -> None:
-    """Create all tables and copy an existing warehouse into them. Nothing is written if a check fails."""
+    def take_over(spec: TableSpec) -> None:
+        if in_place and (path := inputs.landed_path(spec)):
+            warehouse.table(spec).adopt(path)
+        else:
+            warehouse.table(spec).replace(inputs.read(spec))
+
+    run_together(warehouse.spark, [partial(take_over, spec) for spec in specs])
+
+
+def initial_load(warehouse: Warehouse, inputs: Inputs, in_place: bool = False) -> None:
+    """Create all tables and import an existing warehouse into them. Nothing is written if a check fails."""
 
     def check(spec: TableSpec) -> None:
-        declared_check(spec).enforce(inputs.read_as_found(spec.name))
+        declared_check(spec).enforce(inputs.read_as_found(spec))
 
     run_together(warehouse.spark, [partial(check, spec) for spec in IMPORTED_TABLES])
+    import_tables(warehouse, inputs, IMPORTED_TABLES, in_place)
     create_tables(warehouse)
-    import_tables(warehouse, inputs, IMPORTED_TABLES)
 
 
 def extend_calendar(warehouse: Warehouse, *dated: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """The lake's file format, `{"date": "YYYY-MM-DD", "orders": [...]}`: packing, judging and unpacking it.
 
-Files are rows of (`object_id`, `batch_dt`, `body`).
+A file is a row with its text in `body`. Whatever other columns it has identify it and are passed along.
 """
 
 from collections.abc import Sequence
@@ -10,37 +10,32 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.json_values import as_text, as_type, is_blank
 from stallbook.operators.ordering import COPY, tell_copies_apart, with_running_totals
-from stallbook.operators.payloads import (
-    FIELD_TYPES,
-    computed_once,
-    json_object,
-    object_type,
-    order_fields,
-    with_json,
-)
-from stallbook.schemas import ORDER_FIELDS, WAREHOUSE_KEYS
+from stallbook.operators.payloads import FIELD_TYPES, computed_once, object_type, order_fields, with_json
+from stallbook.schemas import ARRIVAL, ORDER_FIELDS, WAREHOUSE_KEYS
+from stallbook.session import scratch_table
+
+# Files are applied in the order of these columns, and their orders by `pos`.
+FILE_IDENTITY = {"batch_dt": "date", "object_id": "bigint", "file_name": "string"}
+FILE_COLUMNS = {**FILE_IDENTITY, "body": "string"}
 
 # About 3 MB of JSON: large enough not to be a small file, small enough to be parsed whole.
 ORDERS_PER_ENVELOPE = 10_000
 
 
 def pack_envelopes(feed: DataFrame, orders_per_envelope: int = ORDERS_PER_ENVELOPE) -> DataFrame:
-    """Pack deliveries into files whose numbers and lists follow the order of arrival within each batch."""
-    orders = tell_copies_apart(feed.select("batch_dt", "feed_seq", json_object(ORDER_FIELDS).alias("json")))
-    arrival = ["batch_dt", "feed_seq", COPY]
-    in_order = orders.repartitionByRange(*arrival).sortWithinPartitions(*arrival)
-    ranked = in_order.withColumn("rank", F.monotonically_increasing_id())
-    files = ranked.groupBy("batch_dt", F.expr(f"rank div {orders_per_envelope}").alias("object_id")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "json"))).alias("orders")
-    )
-    body = F.concat(
-        F.lit('{"date": "'),
-        F.col("batch_dt").cast("string"),
-        F.lit('", "orders": ['),
-        F.array_join("orders.json", ", "),
-        F.lit("]}"),
+    """Deliveries as rows of (`batch_dt`, `date`, `orders`), in order of arrival across partitions, rows and lists."""
+    orders = tell_copies_apart(feed.select(*ARRIVAL, F.struct(*ORDER_FIELDS).alias("order")), ["feed_seq"])
+    in_order = orders.repartitionByRange(*ARRIVAL, COPY).sortWithinPartitions(*ARRIVAL, COPY)
+    ranked = in_order.select("batch_dt", F.monotonically_increasing_id().alias("rank"), "order")
+
+    envelope = ["batch_dt", "number"]
+    packed = (
+        ranked.withColumn("number", F.expr(f"rank div {orders_per_envelope}"))
+        .repartitionByRange(*envelope)
+        .groupBy(*envelope)
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "order")))["order"].alias("orders"))
     )
-    return files.select("object_id", "batch_dt", body.alias("body"))
+    return packed.sortWithinPartitions(*envelope).select("batch_dt", F.col("batch_dt").alias("date"), "orders")
 
 
 def open_envelopes(files: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,8 +99,9 @@ def unpack(
 ) -> DataFrame:
     """Judge and unpack files in one pass over their text. `orders_in` and `refusals_in` split the result.
 
-    Each list element gives a row with its place `pos` and the typed fields `names`. A file without elements
-    gives one row with a null `pos`. So does a refused file, whose row keeps its `reason` and its `body`.
+    Each list element gives a row with its place `pos` and, if it is an object, its typed fields `names` in the
+    struct `order`. A file without elements gives one row with a null `pos`. So does a refused file, whose row
+    keeps its `reason` and its `body`.
 
     Args:
         refusal: the reason to refuse an opened file; by default only malformed files are refused.
@@ -114,33 +110,30 @@ def unpack(
     opened = open_envelopes(files, names)
     judged = computed_once(opened, "reason", malformation() if refusal is None else refusal)
     accepted = F.col("reason").isNull()
-    file_columns = ["object_id", "batch_dt", "reason", "body"]
-    slim = judged.withColumn("body", F.when(~accepted, F.col("body")))
-    elements = slim.select(
-        *file_columns, F.posexplode_outer(F.when(accepted, F.col("orders"))).alias("pos", "order")
+    elements = judged.withColumn("body", F.when(~accepted, F.col("body"))).select(
+        *files.columns, "reason", F.posexplode_outer(F.when(accepted, F.col("orders"))).alias("pos", "order")
     )
-    is_order = F.col("order").isNotNull().alias("is_order")
-    return elements.select(*file_columns, "pos", is_order, *order_fields("order", names, with_defaults))
+    typed = F.struct(*order_fields("order", names, with_defaults))
+    return elements.withColumn("order", F.when(F.col("order").isNotNull(), typed))
 
 
 def orders_in(unpacked: DataFrame) -> DataFrame:
     """The list elements of accepted files that are objects."""
-    return unpacked.where("is_order").drop("is_order", "reason", "body")
+    return unpacked.where(F.col("order").isNotNull()).select("*", "order.*").drop("order", "reason", "body")
 
 
 def refusals_in(unpacked: DataFrame) -> DataFrame:
-    """The refused files, whole and with their reason."""
-    return unpacked.where(F.col("reason").isNotNull()).select("object_id", "batch_dt", "reason", "body")
+    """The refused files, whole and with their `reason`."""
+    return unpacked.where(F.col("reason").isNotNull()).drop("pos", "order")
 
 
-def orders_by_arrival(files: DataFrame) -> DataFrame:
-    """The orders in files made by `pack_envelopes`, with `pos` counting from 0 through each whole day."""
-    n_orders = F.json_array_length(F.get_json_object("body", "$.orders"))
-    sizes = files.groupBy("batch_dt", "object_id").agg(F.sum(n_orders).alias("n_orders"))
-    ends = with_running_totals(sizes, {"end": F.col("n_orders")}, order=["object_id"], within=["batch_dt"])
-    orders = orders_in(unpack(files, tuple(ORDER_FIELDS))).join(ends, ["batch_dt", "object_id"])
+def by_arrival(orders: DataFrame) -> DataFrame:
+    """Unpacked orders with `pos` counting from 0 through all files of their day instead of through one."""
+    sizes = orders.groupBy(*FILE_IDENTITY).agg((F.max("pos") + 1).alias("n_orders"))
+    ends = with_running_totals(sizes, {"end": F.col("n_orders")}, ["object_id", "file_name"], ["batch_dt"])
     day_pos = F.col("end") - F.col("n_orders") + F.col("pos")
-    return orders.select("batch_dt", day_pos.alias("pos"), *ORDER_FIELDS)
+    placed = orders.join(scratch_table(ends), list(FILE_IDENTITY))
+    return placed.select("batch_dt", day_pos.alias("pos"), *ORDER_FIELDS)
 
 
 def audit_envelopes(files: DataFrame) -> DataFrame:
@@ -148,8 +141,7 @@ def audit_envelopes(files: DataFrame) -> DataFrame:
     keyless = F.filter("orders", lambda order: as_text(order["order_id"]).isNull())
     misfiled = F.col("stated_day") != F.col("batch_dt").cast("string")
     return open_envelopes(files, ["order_id"]).select(
-        "object_id",
-        "batch_dt",
+        *files.drop("body").columns,
         "verdict",
         F.col("orders").isNotNull().alias("readable"),
         F.array_size("orders").cast("bigint").alias("n_orders"),

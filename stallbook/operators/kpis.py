@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.means import Mean, mean_parts
 from stallbook.functions.money import total
+from stallbook.operators.ordering import top_rows_per_group
 
 ROLLING_ROWS = 7
 # A day is flagged when its revenue is strictly below this percentage of the rolling average.
@@ -39,6 +40,11 @@ def with_kpis(days: DataFrame) -> DataFrame:
     )
 
 
+def rolling_tails(days: DataFrame) -> DataFrame:
+    """Each seller's last seller-days: the only ones that the average of a later day can reach."""
+    return top_rows_per_group(days, [F.desc("dt")], ["seller_id"], ROLLING_ROWS - 1).drop("place")
+
+
 def kpi_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn some KPI rows of known sellers into others."""
 

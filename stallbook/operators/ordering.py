@@ -38,7 +38,8 @@ def with_running_totals(
 
 def with_row_number(rows: DataFrame, name: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1. Equal rows take consecutive numbers."""
-    return with_running_totals(tell_copies_apart(rows), {name: F.lit(1)}, [*order, COPY], within).drop(COPY)
+    distinct_rows = tell_copies_apart(rows, rows.columns)
+    return with_running_totals(distinct_rows, {name: F.lit(1)}, [*order, COPY], within).drop(COPY)
 
 
 def with_previous(
@@ -72,12 +73,13 @@ def top_rows_per_group(rows: DataFrame, order: Order, within: Sequence[str], lim
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def tell_copies_apart(rows: DataFrame) -> DataFrame:
+def tell_copies_apart(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Add a unique `COPY` column, which lets range partitioning cut through a run of equal rows.
 
-    The local sort makes a task that is run again hand out the same numbers.
+    Rows that are equal in `identity` must be copies. Sorting by it makes a task that is run again hand out the
+    same numbers.
     """
-    return rows.sortWithinPartitions(*rows.columns).withColumn(COPY, F.monotonically_increasing_id())
+    return rows.sortWithinPartitions(*identity).withColumn(COPY, F.monotonically_increasing_id())
 
 
 def _sliced(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:

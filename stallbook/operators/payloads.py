@@ -18,16 +18,14 @@ ATTRIBUTES = (
     "product_name",
     "product_category",
 )
-
-
-def json_object(columns: Iterable[str]) -> Column:
-    """The columns as one JSON object. Nulls are written out, because an absent key means something else."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+# Nulls are written out, because an absent key means something else.
+KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def raw_rows(feed: DataFrame) -> DataFrame:
     """Deliveries as rows of the raw table, where `dt` is the batch's day and not the order's."""
-    return feed.select(json_object(ORDER_FIELDS).alias("payload"), F.col("batch_dt").alias("dt"), "feed_seq")
+    payload = F.to_json(F.struct(*ORDER_FIELDS), KEEP_NULLS)
+    return feed.select(payload.alias("payload"), F.col("batch_dt").alias("dt"), "feed_seq")
 
 
 def object_type(keys: Iterable[str]) -> str:

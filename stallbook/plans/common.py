@@ -15,7 +15,7 @@ def read(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *starting_with: TableSpec) -> Warehouse:
-    """A new warehouse in the shared scratch folder that holds copies of the given inputs."""
+    """A new warehouse in the shared scratch folder, whose given tables start as the inputs of the same names."""
     warehouse = Warehouse(tune(spark), scratch_folder(spark))
-    import_tables(warehouse, Inputs(spark, data_dir), starting_with)
+    import_tables(warehouse, Inputs(spark, data_dir), starting_with, in_place=True)
     return warehouse

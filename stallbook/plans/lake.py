@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.json_values import as_text
 from stallbook.jobs.ingest import ingest_orders, land_envelopes, land_files
 from stallbook.jobs.screening import accept_files
-from stallbook.operators.envelopes import audit_envelopes, orders_by_arrival
+from stallbook.operators.envelopes import audit_envelopes, by_arrival
 from stallbook.operators.payloads import ATTRIBUTES, decode_payloads, key_profile, object_type, with_json
 from stallbook.plans import sql
 from stallbook.plans.common import read, trial_warehouse
@@ -35,7 +35,7 @@ def bronze_envelope_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed as envelope files and read the orders back, numbered by arrival within each day."""
     warehouse = trial_warehouse(spark, data_dir)
     days = land_envelopes(warehouse, read(spark, data_dir, ORDER_FEED))
-    return orders_by_arrival(warehouse.lake.read_files(days))
+    return by_arrival(accept_files(warehouse, days, "envelope_reader", tuple(ORDER_FIELDS)))
 
 
 BRONZE_ENVELOPE_WRITE_SQL = f"""

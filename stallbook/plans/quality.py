@@ -8,23 +8,34 @@ from stallbook.operators.merge import stack
 from stallbook.operators.quality import QualityCheck
 from stallbook.plans import sql
 from stallbook.plans.common import read
-from stallbook.schemas import CUSTOMER_FIELDS, FACT_ORDERS, FACT_VALUES, ORDER_FEED, ORDER_KEY, RAW_ORDERS
+from stallbook.schemas import (
+    ANOMALY_LOG,
+    CUSTOMER_FIELDS,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_SELLER,
+    FACT_ORDERS,
+    FACT_VALUES,
+    ORDER_FEED,
+    ORDER_KEY,
+    RAW_ORDERS,
+)
 from stallbook.sources.inputs import Inputs
 
-GATE = (
-    QualityCheck("fact_orders", ORDER_KEY, FACT_VALUES),
-    QualityCheck("order_feed", ORDER_KEY, (*FACT_VALUES, *CUSTOMER_FIELDS)),
-    QualityCheck("dim_seller", ["seller_id"]),
-    QualityCheck("dim_customer", ["customer_id"]),
-    QualityCheck("dim_product", ["product_id"]),
-    QualityCheck("anomaly_log", ["seller_id", "dt", "metric"]),
-)
+GATE = {
+    FACT_ORDERS: QualityCheck(FACT_ORDERS.name, ORDER_KEY, FACT_VALUES),
+    ORDER_FEED: QualityCheck(ORDER_FEED.name, ORDER_KEY, (*FACT_VALUES, *CUSTOMER_FIELDS)),
+    DIM_SELLER: QualityCheck(DIM_SELLER.name, DIM_SELLER.key),
+    DIM_CUSTOMER: QualityCheck(DIM_CUSTOMER.name, DIM_CUSTOMER.key),
+    DIM_PRODUCT: QualityCheck(DIM_PRODUCT.name, DIM_PRODUCT.key),
+    ANOMALY_LOG: QualityCheck(ANOMALY_LOG.name, ("seller_id", "dt", "metric")),
+}
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, duplicate keys and missing columns of each table in `GATE`."""
     inputs = Inputs(spark, data_dir)
-    return stack(check.report(inputs.read_as_found(check.table_name)) for check in GATE)
+    return stack(check.report(inputs.read_as_found(spec)) for spec, check in GATE.items())
 
 
 _VIOLATIONS = " UNION ALL ".join(
@@ -38,7 +49,7 @@ _VIOLATIONS = " UNION ALL ".join(
                        SELECT unnest({[*check.key, *check.expected_columns]})
                        EXCEPT SELECT column_name FROM (DESCRIBE {check.table_name})))
                ]) AS violations"""
-    for check in GATE
+    for check in GATE.values()
 )
 QUALITY_GATE_SQL = f"""
 SELECT table_name, check_name, violations, violations = 0 AS passed,

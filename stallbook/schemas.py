@@ -20,7 +20,7 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """The declaration of a table.
 
@@ -29,9 +29,8 @@ class TableSpec:
         columns: names and SQL types.
         key: the columns that identify a row; empty if rows may repeat.
         day_column: the date column by which the table is stored, so that days can be replaced singly.
-        subfolders: further columns that are stored as folder names.
+        subfolders: the columns that are stored as folder names, in a table that is only replaced whole.
         extras: bookkeeping columns of the stored table; null where the writer does not supply them.
-        file_format: the Spark data source that stores the rows.
     """
 
     name: str
@@ -40,7 +39,6 @@ class TableSpec:
     day_column: str | None = None
     subfolders: tuple[str, ...] = ()
     extras: Mapping[str, str] = field(default_factory=dict)
-    file_format: str = "parquet"
 
     @property
     def stored_columns(self) -> dict[str, str]:

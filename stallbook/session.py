@@ -21,6 +21,16 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+RUNTIME_SETTINGS = {
+    # Split a skewed join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+SINGLE_MACHINE_SETTINGS = {
+    # A few rows can still mean a file for each of many days, which is work for more than one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Listing day folders on a local disk takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,26 +41,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the settings that suit these jobs to a running session, except those that its owner has set."""
-    preferred = {
-        # Split a skewed join even where that costs another shuffle.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # A few rows can still mean a file for each of many days, which is work for more than one core.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        # List day folders with one task per core instead of one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
+    preferred = RUNTIME_SETTINGS | (SINGLE_MACHINE_SETTINGS if _is_single_machine(spark) else {})
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may go without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stallbook-")
     if not context.getCheckpointDir():

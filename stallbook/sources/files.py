@@ -2,31 +2,60 @@
 
 import json
 import uuid
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
+# Spark's folder name for a null partition value.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job saved first. Nothing of this write became visible, and the job can be run again."""
 
 
+def new_run_id() -> str:
+    """A name that no other write has. The time in it is only there for people who browse the folders."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def day_name(day: date | None) -> str:
+    """A day as it stands in a folder name."""
+    return str(day or NO_DAY)
+
+
+def parse_day(name: str) -> date | None:
+    """The day in a name such as `2026-04-01` or `dt=2026-04-01`."""
+    text = name.rpartition("=")[2]
+    return None if text == NO_DAY else date.fromisoformat(text)
+
+
 class Folder:
-    """A folder on a Hadoop-compatible file system. Names and patterns are relative to it."""
+    """A folder on a Hadoop-compatible file system. Names and glob patterns are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._fs.makeQualified(self._hadoop_path(path)).toString()
+        location = self._hadoop_path(path)
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(location).toString()
 
     def find(self, pattern: str) -> list[str]:
-        """The names that match a glob pattern."""
+        """The names that match a pattern."""
         paths = (status.getPath().toString() for status in self._matches(pattern))
         return [path.removeprefix(f"{self.path}/") for path in paths]
 
     def count(self, pattern: str) -> int:
-        """How many names match a glob pattern."""
+        """How many names match a pattern."""
         return len(self._matches(pattern))
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._fs.exists(self._child(name))
+
+    def make_folder(self, name: str) -> None:
+        """Create an empty folder, unless it exists."""
+        self._fs.mkdirs(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
@@ -71,7 +100,7 @@ class StateFile:
 
     def save(self, content: dict) -> None:
         """Make `content` the current revision."""
-        draft = f"{self._name}/{uuid.uuid4().hex}.draft"
+        draft = f"{self._name}/{new_run_id()}.draft"
         self._folder.write_text(draft, json.dumps(content, indent=1, sort_keys=True))
         try:
             self._folder.rename(draft, self._file(self.revision + 1))

@@ -1,26 +1,49 @@
-"""Landed inputs: a folder that holds one Parquet file or folder per table, named `<table>.parquet`."""
+"""Inputs by name: a folder that holds one Parquet file or folder for each, called `<name>.parquet`.
+
+The folder may also be a warehouse. Its stored tables then stand in for the inputs that have not been landed in
+it, so that every report can run on the live tables.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.schemas import TableSpec, ddl
+from stallbook.sources.files import Folder
+from stallbook.sources.tables import Table
+from stallbook.sources.warehouse import Warehouse
+
+
+class MissingInputError(FileNotFoundError):
+    """An input is neither landed nor stored in the folder that was named."""
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The feeds and warehouse extracts in one folder."""
+    """The feeds and warehouse tables in one folder. They are only ever read."""
 
     spark: SparkSession
     folder: str
 
+    def landed_path(self, spec: TableSpec) -> str | None:
+        """Where an input lies as plain Parquet, if it does."""
+        name = f"{spec.name}.parquet"
+        return f"{self.folder}/{name}" if Folder(self.spark, self.folder).exists(name) else None
+
     def read(self, spec: TableSpec) -> DataFrame:
         """An input with its declared schema."""
-        return self.spark.read.schema(ddl(spec.columns)).parquet(self._path(spec.name))
+        if path := self.landed_path(spec):
+            return self.spark.read.schema(ddl(spec.columns)).parquet(path).selectExpr(*spec.columns)
+        return self._stored(spec).read().select(*spec.columns)
 
-    def read_as_found(self, name: str) -> DataFrame:
+    def read_as_found(self, spec: TableSpec) -> DataFrame:
         """An input with the columns that its files really have, for checking them."""
-        return self.spark.read.parquet(self._path(name))
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        if path := self.landed_path(spec):
+            return self.spark.read.parquet(path)
+        return self._stored(spec).read_as_found()
+
+    def _stored(self, spec: TableSpec) -> Table:
+        table = Warehouse(self.spark, self.folder).table(spec)
+        if not table.exists:
+            raise MissingInputError(f"{self.folder} holds neither {spec.name}.parquet nor a table {spec.name}")
+        return table

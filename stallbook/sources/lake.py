@@ -1,100 +1,129 @@
-"""The bronze layer: orders as they arrived, under `bronze/orders/dt=<batch day>/`.
+"""The bronze layer: orders as they arrived, in plain `bronze/orders/dt=<batch day>/` folders.
 
-A day folder can hold orders in these forms:
+A day folder can hold three kinds of files:
 
-* batches: the typed feed as JSON lines, which split freely between tasks. The ingest job writes them.
-* loose files: `*.json` envelopes that another program put directly into the day folder.
-* envelopes: files of the same format, written from the feed for programs that expect it.
-* bundles: the texts of many envelope files packed into Parquet, because small files are slow to read.
+* `lines-*.json`: the typed feed as JSON lines, which split freely between tasks. The ingest job writes them.
+* any other `*.json`: one envelope each, written from the feed or put there by another program.
+* `*.parquet`: bundles of the texts of many envelope files, because small files are slow to read.
 
-Writing a day supersedes all files of that form which the day had before.
+Writing a day replaces its whole folder. What the day held before is kept under `bronze/superseded/`.
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.days import DateRange
-from stallbook.operators.envelopes import pack_envelopes
-from stallbook.operators.ordering import with_row_number
-from stallbook.operators.payloads import json_object
-from stallbook.schemas import BRONZE_OBJECTS, ORDER_FEED, ORDER_FIELDS, TableSpec, ddl
-from stallbook.sources.files import Folder
-from stallbook.sources.tables import Table, day_of_folder
+from stallbook.operators.envelopes import FILE_COLUMNS, ORDERS_PER_ENVELOPE, pack_envelopes
+from stallbook.operators.merge import stack
+from stallbook.operators.payloads import KEEP_NULLS
+from stallbook.schemas import ORDER_FEED, ORDER_FIELDS, ddl
+from stallbook.sources.files import Folder, new_run_id, parse_day
+from stallbook.sources.tables import no_rows
+
+LINES_PREFIX = "lines"
+LINE_FILES = f"{LINES_PREFIX}-*.json"
+JSON_FILES = "*.json"
+BUNDLE_FILES = "*.parquet"
 
 LINE_FIELDS = {"feed_seq": "bigint", **ORDER_FIELDS}
-FILE_COLUMNS = {"dt": "date", "object_id": "bigint", "body": "string"}
+# As the readers see the files: `dt` is the folder's day.
+TEXT_SCHEMA = "body string, dt date"
+BUNDLE_SCHEMA = "object_id bigint, body string, dt date"
 
-BATCHES = TableSpec("batches", {"dt": "date", "line": "string"}, day_column="dt", file_format="text")
-ENVELOPES = TableSpec("envelopes", FILE_COLUMNS, day_column="dt", subfolders=("object_id",), file_format="text")
-BUNDLES = TableSpec("bundles", FILE_COLUMNS, day_column="dt")
+# Spark names a file after the task that wrote it and counts each task's files, up to a million.
+SPARK_FILE_NAME = r"\A\w+-(\d+)-[0-9a-f-]+\.c(\d+)\.json\z"
+FILES_PER_TASK = 1_000_000
 
 
 class MissingDayError(FileNotFoundError):
     """A day that a job was told to load has not been landed."""
 
 
-@dataclass(frozen=True)
 class Lake:
     """Reads and writes the day folders. The folder's day is `batch_dt` in every frame going in or out."""
 
-    spark: SparkSession
-    path: str
-
-    def table(self, form: TableSpec) -> Table:
-        """Open the batches, the envelopes or the bundles."""
-        return Table(self.spark, self.path, form)
+    def __init__(self, spark: SparkSession, bronze_path: str) -> None:
+        self.spark = spark
+        self.path = f"{bronze_path}/orders"
+        self._bronze = Folder(spark, bronze_path)
 
     def landed_days(self, period: DateRange) -> list[date]:
-        """The days of `period` that the lake holds. A closed period must be there in full."""
-        landed = {day for form in (BATCHES, ENVELOPES, BUNDLES) for day in self.table(form).days()}
-        folders = {day_of_folder(name) for name in Folder(self.spark, self.path).find("dt=*")}
-        landed.update(self._days_with_loose_files([day for day in folders - landed if day in period]))
+        """The days of `period` that have a folder. A closed period must be there in full."""
+        landed = {parse_day(name) for name in self._bronze.find("orders/dt=*")}
         if period.is_closed and (missing := set(period.days()) - landed):
             raise MissingDayError(f"nothing has been landed in {self.path}/dt={min(missing)}")
         return sorted(day for day in landed if day in period)
 
     def write_batches(self, feed: DataFrame, days: Collection[date]) -> None:
         """Land deliveries as JSON lines. Each keeps its `feed_seq`, which gives the order of arrival."""
-        lines = feed.select(F.col("batch_dt").alias("dt"), json_object(LINE_FIELDS).alias("line"))
-        self.table(BATCHES).replace_days(lines, days)
-
-    def read_batches(self, days: Collection[date]) -> DataFrame:
-        """The deliveries that `write_batches` landed, with the feed's columns."""
-        lines = self.table(BATCHES).read(days).withColumnRenamed("dt", "batch_dt")
-        orders = lines.select("batch_dt", F.inline(F.array(F.from_json("line", ddl(LINE_FIELDS)))))
-        return orders.select(*ORDER_FEED.columns)
+        lines = feed.select("batch_dt", *LINE_FIELDS).hint("rebalance", "batch_dt")
+        writer = lines.write.format("json").options(**KEEP_NULLS)
+        self._replace_days(writer.option("mapreduce.output.basename", LINES_PREFIX), days)
 
-    def write_envelopes(self, feed: DataFrame, days: Collection[date]) -> None:
-        """Land deliveries as one envelope per file, the files numbered in order of arrival."""
-        self.table(ENVELOPES).replace_days(pack_envelopes(feed).withColumnRenamed("batch_dt", "dt"), days)
+    def write_envelopes(
+        self, feed: DataFrame, days: Collection[date], orders_per_envelope: int = ORDERS_PER_ENVELOPE
+    ) -> None:
+        """Land deliveries as one envelope per file. The numbers in the file names follow the order of arrival."""
+        writer = pack_envelopes(feed, orders_per_envelope).write.format("json")
+        self._replace_days(writer.options(**KEEP_NULLS, maxRecordsPerFile=1), days)
 
     def write_bundles(self, files: DataFrame, days: Collection[date]) -> None:
         """Store file texts (`object_id`, `batch_dt`, `body`) unchanged, malformed ones included."""
-        self.table(BUNDLES).replace_days(files.withColumnRenamed("batch_dt", "dt"), days)
+        self._replace_days(files.hint("rebalance", "batch_dt").write.format("parquet"), days)
+
+    def has_batches(self, days: Collection[date]) -> bool:
+        """Whether any of `days` holds JSON lines."""
+        return self._count(days, LINE_FILES) > 0
+
+    def read_batches(self, days: Collection[date]) -> DataFrame:
+        """The deliveries that `write_batches` landed, with the feed's columns."""
+        if not self.has_batches(days):
+            return no_rows(self.spark, ORDER_FEED.columns)
+        # The orders have a `dt` of their own, which the JSON reader would replace by the folder's.
+        lines = self._read(days, LINE_FILES, "text", TEXT_SCHEMA)
+        orders = lines.select(F.col("dt").alias("batch_dt"), F.inline(F.array(F.from_json("body", ddl(LINE_FIELDS)))))
+        return orders.select(*ORDER_FEED.columns)
 
     def read_files(self, days: Collection[date]) -> DataFrame:
-        """The envelope files of `days` as (`object_id`, `batch_dt`, `body`).
-
-        A day is taken from its bundles if it has any, else from its envelopes, else from its loose files.
-        """
-        bundles, envelopes = self.table(BUNDLES), self.table(ENVELOPES)
-        unbundled = set(days) - set(bundles.days())
-        files = bundles.read(days).unionByName(envelopes.read(unbundled))
-        if loose_days := self._days_with_loose_files(unbundled - set(envelopes.days())):
-            files = files.unionByName(self._read_loose_files(loose_days))
-        return files.withColumnRenamed("dt", "batch_dt").select(*BRONZE_OBJECTS.columns)
-
-    def _days_with_loose_files(self, days: Collection[date]) -> list[date]:
-        folder = Folder(self.spark, self.path)
-        return [day for day in days if folder.count(f"dt={day}/*.json")]
-
-    def _read_loose_files(self, days: Collection[date]) -> DataFrame:
-        """Each file whole, numbered within its day in the order of the file names."""
-        reader = self.spark.read.schema("body string, dt date").option("basePath", self.path)
-        files = reader.text([f"{self.path}/dt={day}" for day in days], wholetext=True, pathGlobFilter="*.json")
-        named = files.select("dt", F.col("_metadata.file_path").alias("path"), "body")
-        return with_row_number(named, "object_id", order=["path"], within=["dt"]).select(*FILE_COLUMNS)
+        """The envelope files of `days`, single or bundled, as rows of `FILE_COLUMNS`."""
+        parts = [no_rows(self.spark, FILE_COLUMNS)]
+        if self._count(days, BUNDLE_FILES):
+            parts.append(bundled_files(self._read(days, BUNDLE_FILES, "parquet", BUNDLE_SCHEMA)))
+        if self._count(days, JSON_FILES) > self._count(days, LINE_FILES):
+            parts.append(single_files(self._read(days, JSON_FILES, "text", TEXT_SCHEMA, wholetext=True)))
+        return stack(parts)
+
+    def _count(self, days: Collection[date], pattern: str) -> int:
+        return self._bronze.count(f"orders/dt={{{','.join(map(str, days))}}}/{pattern}") if days else 0
+
+    def _read(self, days: Collection[date], pattern: str, source: str, schema: str, **options: bool) -> DataFrame:
+        folders = [f"{self.path}/dt={day}" for day in days]
+        return self.spark.read.load(folders, source, schema, basePath=self.path, pathGlobFilter=pattern, **options)
+
+    def _replace_days(self, writer: DataFrameWriter, days: Collection[date]) -> None:
+        """Write aside and swap whole folders. A stop can leave a day missing, but never mixed or half written."""
+        run = new_run_id()
+        writer.partitionBy("batch_dt").save(f"{self._bronze.path}/staging/{run}")
+        for day in days:
+            staged, current = f"staging/{run}/batch_dt={day}", f"orders/dt={day}"
+            self._bronze.make_folder(staged)
+            if self._bronze.exists(current):
+                self._bronze.rename(current, f"superseded/{run}/dt={day}")
+            self._bronze.rename(staged, current)
+
+
+def bundled_files(bundles: DataFrame) -> DataFrame:
+    """Rows read with `BUNDLE_SCHEMA` as envelope files. They have a number, and no name of their own."""
+    return bundles.select(F.col("dt").alias("batch_dt"), "object_id", F.lit("").alias("file_name"), "body")
+
+
+def single_files(texts: DataFrame) -> DataFrame:
+    """Whole texts read with `TEXT_SCHEMA` as envelope files. Those that Spark did not write all get number 0."""
+    name = F.col("_metadata.file_name")
+    task, counter = (F.regexp_extract(name, SPARK_FILE_NAME, group).try_cast("bigint") for group in (1, 2))
+    number = F.zeroifnull(F.try_add(F.try_multiply(task, F.lit(FILES_PER_TASK)), counter))
+    envelopes = texts.where(~name.startswith(f"{LINES_PREFIX}-"))
+    return envelopes.select(F.col("dt").alias("batch_dt"), number.alias("object_id"), name.alias("file_name"), "body")

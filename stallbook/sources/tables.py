@@ -1,25 +1,27 @@
-"""Stored tables that change all at once or not at all.
+"""Parquet tables that change all at once or not at all.
 
-Spark writes every change into new folders, `<table>/dt=<day>/run=<id>/`. Only when it has finished is the
-table's list of current folders switched over to them. A failed write therefore leaves the table as it was,
-a job can read the days that it is rewriting, and no job ever has to delete a file.
+Spark writes every change into a new folder, `<table>/run=<id>/dt=<day>/`. Only when it has finished is the list
+of the runs that hold each day switched over. A failed write therefore leaves the table as it was, a job can read
+the days that it is rewriting, and no job ever has to delete a file.
 """
 
-import uuid
+import logging
 from collections.abc import Collection, Container, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.days import among
+from stallbook.operators.merge import stack
 from stallbook.schemas import TableSpec, ddl
-from stallbook.sources.files import Folder, StateFile
+from stallbook.sources.files import Folder, StateFile, day_name, new_run_id, parse_day
 
-RUN = "run"
-# Spark's folder name for a null partition value. A table that is not stored by day has only this entry.
-NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+log = logging.getLogger(__name__)
 
-FoldersByDay = dict[date | None, list[str]]
+# Undated rows, and all rows of a table that is not stored by day, count as the day None.
+Days = Container[date | None]
+RunsByDay = dict[date | None, list[str]]
 
 
 class Table:
@@ -29,100 +31,128 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
-        self._state = StateFile(self._folder, f"_current/{spec.name}")
+        self._state = StateFile(self._folder, "_current")
 
     @property
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
         return self._state.revision > 0
 
-    def create(self) -> None:
-        """Create the table empty, unless it exists."""
-        if not self.exists:
-            self._publish({})
-
     def days(self) -> list[date]:
         """The days that have been written, including those that were named in a write and got no rows."""
-        return sorted(day for day in self._current() if day)
+        return sorted(day for day in self._runs() if day)
+
+    def versions(self) -> dict[date | None, str]:
+        """For each day that has files, a label that stays the same until the day is next written."""
+        return {day: f"{day_name(day)} {runs[-1]}" for day, runs in self._runs().items() if runs}
 
-    def folders(self, days: Container[date | None] | None = None) -> list[str]:
-        """The folders that hold the current rows of `days`, by default of the whole table."""
-        chosen = (names for day, names in self._current().items() if days is None or day in days)
-        return [f"{self._folder.path}/{name}" for names in chosen for name in names]
+    def folders(self, days: Days | None = None) -> list[str]:
+        """The table's own folders that hold the current rows of `days`, by default of all days."""
+        own = ((run, day) for day, runs in self._runs(days).items() for run in runs if run not in self._adopted)
+        return [f"{self._folder.path}/{self._folder_name(run, day_name(day))}" for run, day in own]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced, failed or still running writes: candidates for a retention policy."""
-        written = {f"{self._folder.path}/{name}" for name in self._find_run(f"{self.spec.name}-*")}
+        """The folders of replaced, failed or still running writes."""
+        written = {f"{self._folder.path}/{name}" for name in self._folder.find(self._folder_name("*", "*"))}
         return sorted(written - set(self.folders()))
 
-    def read(self, days: Container[date | None] | None = None) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """The rows of `days`, by default all rows. Later writes do not change the returned frame."""
         columns = self.spec.stored_columns
-        if not (folders := self.folders(days)):
-            return no_rows(self.spark, columns)
-        reader = self.spark.read.schema(ddl({**columns, RUN: "string"}))
-        return reader.load(folders, self.spec.file_format, basePath=self._folder.path).select(*columns)
+        parts = self._parts(self.spark.read.schema(ddl(columns)), days)
+        return stack(part.select(*columns) for part in parts) if parts else no_rows(self.spark, columns)
 
-    def read_as_found(self, days: Container[date | None] | None = None) -> DataFrame:
+    def read_as_found(self, days: Days | None = None) -> DataFrame:
         """Like `read`, but with the columns that the files really have, for checking them."""
-        if not (folders := self.folders(days)):
+        if not (parts := self._parts(self.spark.read, days)):
             return self.read(days)
-        return self.spark.read.load(folders, self.spec.file_format, basePath=self._folder.path).drop(RUN)
+        common = set.intersection(*(set(part.columns) for part in parts))
+        return stack(part.select(*sorted(common)) for part in parts)
+
+    def create(self) -> None:
+        """Create the table empty, unless it exists."""
+        if not self.exists:
+            self._publish({})
+
+    def adopt(self, path: str) -> None:
+        """Make existing Parquet data the whole table without copying it. That data must not change afterwards.
+
+        It is only ever read: a day moves into the table's own folder when it is first rewritten.
+        """
+        run, days = new_run_id(), [None]
+        if day_column := self.spec.day_column:
+            source = self.spark.read.schema(ddl(self.spec.columns)).parquet(path)
+            days = [row[0] for row in source.select(day_column).distinct().collect()]
+        self._publish({day: [run] for day in days}, adopted={run: Folder(self.spark, path).path})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any."""
-        current, written = self._current(), self._write(rows)
-        self._publish(current | {day: current.get(day, []) + names for day, names in written.items()})
+        current, written = self._runs(), self._write(rows)
+        self._publish(current | {day: current.get(day, []) + runs for day, runs in written.items()})
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._publish(self._write(rows))
 
-    def replace_days(self, rows: DataFrame, days: Container[date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make `rows` the content of `days`. Those that get no rows end up empty; other days are untouched."""
         written = self._write(rows)
         if strays := [day for day in written if day not in days]:
             raise ValueError(f"{self.spec.name}: rows of {strays[0]} lie outside the days being replaced")
-        kept = {day: names for day, names in self._current().items() if day not in days}
+        kept = {day: runs for day, runs in self._runs().items() if day not in days}
         emptied = {day: [] for day in days} if isinstance(days, Collection) else {}
         self._publish(kept | emptied | written)
 
-    def _write(self, rows: DataFrame) -> FoldersByDay:
-        spec, run = self.spec, f"{self.spec.name}-{uuid.uuid4().hex}"
-        rows = spec.conform(rows)
-        # Rebalancing gathers a small day into one file and splits a large day over many tasks.
-        if by_folder := [name for name in (spec.day_column, *spec.subfolders) if name]:
-            rows = rows.hint("rebalance", *by_folder)
-        if not spec.day_column:
-            writer = rows.write.partitionBy(*spec.subfolders)
-            writer.save(f"{self._folder.path}/{RUN}={run}", spec.file_format)
-            return {None: [f"{RUN}={run}"]}
-        writer = rows.withColumn(RUN, F.lit(run)).write.partitionBy(spec.day_column, RUN, *spec.subfolders)
-        writer.save(self._folder.path, spec.file_format, mode="append")
-        return {day_of_folder(name): [name] for name in self._find_run(run)}
-
-    def _find_run(self, run: str) -> list[str]:
-        day_level = f"{self.spec.day_column}=*/" if self.spec.day_column else ""
-        return self._folder.find(f"{day_level}{RUN}={run}")
+    def compact(self) -> None:
+        """Rewrite the days that appends have scattered over several runs. No row changes."""
+        if scattered := {day for day, runs in self._runs().items() if len(runs) > 1}:
+            self.replace_days(self.read(scattered), scattered)
 
-    def _current(self) -> FoldersByDay:
-        return {_parse_day(day): names for day, names in self._state.content.get("folders", {}).items()}
+    @property
+    def _adopted(self) -> dict[str, str]:
+        """The paths of those runs that were adopted instead of written."""
+        return self._state.content.get("adopted", {})
+
+    def _runs(self, days: Days | None = None) -> RunsByDay:
+        current = {parse_day(name): runs for name, runs in self._state.content.get("runs", {}).items()}
+        return {day: runs for day, runs in current.items() if days is None or day in days}
+
+    def _folder_name(self, run: str, day: str) -> str:
+        return f"run={run}/{self.spec.day_column}={day}" if self.spec.day_column else f"run={run}"
+
+    def _parts(self, reader: DataFrameReader, days: Days | None) -> list[DataFrame]:
+        """What is still current of the adopted data, and the table's own folders."""
+        parts, day_column = [], self.spec.day_column
+        for run, path in self._adopted.items():
+            if current := {day for day, runs in self._runs(days).items() if run in runs}:
+                parts.append(reader.parquet(path).where(among(day_column, current) if day_column else F.lit(True)))
+        if folders := self.folders(days):
+            parts.append(reader.load(folders, "parquet", basePath=self._folder.path).drop("run"))
+        return parts
+
+    def _write(self, rows: DataFrame) -> RunsByDay:
+        spec, run = self.spec, new_run_id()
+        rows, path = spec.conform(rows), f"{self._folder.path}/run={run}"
+        log.info("%s: writing run %s", spec.name, run)
+        if not spec.day_column:
+            rows.write.partitionBy(*spec.subfolders).parquet(path)
+            return {None: [run]}
+        # Rebalancing gathers a small day into one file and splits a large day over many tasks.
+        rows.hint("rebalance", spec.day_column).write.partitionBy(spec.day_column).parquet(path)
+        return {parse_day(name): [run] for name in self._folder.find(self._folder_name(run, "*"))}
 
-    def _publish(self, folders: FoldersByDay) -> None:
-        by_name = {str(day or NO_DAY): names for day, names in folders.items()}
-        self._state.save({"schema": ddl(self.spec.stored_columns), "key": self.spec.key, "folders": by_name})
+    def _publish(self, runs: RunsByDay, adopted: dict[str, str] | None = None) -> None:
+        self._state.save(
+            {
+                "schema": ddl(self.spec.stored_columns),
+                "key": self.spec.key,
+                "adopted": adopted or self._adopted,
+                "runs": {day_name(day): names for day, names in runs.items()},
+            }
+        )
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
     return spark.sql(f"SELECT {nulls} WHERE false")
-
-
-def day_of_folder(name: str) -> date | None:
-    """The day in a relative path that starts with a folder such as `dt=2026-04-01`."""
-    return _parse_day(name.split("/")[0].partition("=")[2])
-
-
-def _parse_day(text: str) -> date | None:
-    return None if text == NO_DAY else date.fromisoformat(text)

@@ -1,14 +1,13 @@
 """The folder under which the lake, the tables and the jobs' progress are kept."""
 
-from collections.abc import Container
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.schemas import TableSpec
+from stallbook.sources.files import Folder, StateFile
 from stallbook.sources.lake import Lake
-from stallbook.sources.tables import Table
+from stallbook.sources.tables import Days, Table
 
 
 @dataclass(frozen=True)
@@ -21,16 +20,20 @@ class Warehouse:
     @property
     def lake(self) -> Lake:
         """The orders as they were landed."""
-        return Lake(self.spark, f"{self.root}/bronze/orders")
+        return Lake(self.spark, f"{self.root}/bronze")
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table in its current state."""
         return Table(self.spark, f"{self.root}/tables/{spec.name}", spec)
 
-    def read(self, spec: TableSpec, days: Container[date] | None = None) -> DataFrame:
+    def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
         """A table's current rows, or those of some days, without its bookkeeping columns."""
         return self.table(spec).read(days).select(*spec.columns)
 
     def progress_folder(self, job: str) -> str:
-        """Where a restartable job or a stream notes how far it has come."""
+        """Where a job or a stream keeps what its next run has to know."""
         return f"{self.root}/progress/{job}"
+
+    def notes(self, job: str) -> StateFile:
+        """Open the notes that a job has left for its next run."""
+        return StateFile(Folder(self.spark, self.progress_folder(job)), "notes")

@@ -10,7 +10,7 @@ from stallbook.functions.money import total
 from stallbook.jobs.merges import insert_absent
 from stallbook.jobs.screening import REFUSED_FILES
 from stallbook.operators.deliveries import ROUTES, route
-from stallbook.operators.envelopes import orders_in, refusals_in, unpack
+from stallbook.operators.envelopes import FILE_IDENTITY, orders_in, refusals_in, unpack
 from stallbook.operators.merge import stack
 from stallbook.operators.payloads import raw_rows
 from stallbook.schemas import ORDER_FEED, ORDER_FIELDS, RAW_ORDERS, TableSpec
@@ -23,14 +23,14 @@ ROUTE_TABLES = {
 }
 ARRIVED_FILES = TableSpec(
     "arrived_files",
-    {"object_id": "bigint", "batch_dt": "date", "refused": "boolean", "n_orders": "bigint"},
-    key=("batch_dt", "object_id"),
+    {**FILE_IDENTITY, "refused": "boolean", "n_orders": "bigint"},
+    key=tuple(FILE_IDENTITY),
     day_column="batch_dt",
 )
 ARRIVED_ORDERS = TableSpec(
     "arrived_orders",
-    {"object_id": "bigint", "pos": "int", "batch_dt": "date", **ORDER_FIELDS},
-    key=("batch_dt", "object_id", "pos"),
+    {**FILE_IDENTITY, "pos": "int", **ORDER_FIELDS},
+    key=(*FILE_IDENTITY, "pos"),
     day_column="batch_dt",
 )
 
@@ -64,7 +64,7 @@ def route_summary(warehouse: Warehouse) -> DataFrame:
 def unpack_files(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
     """Append the orders of arriving envelope files, set malformed files aside, and note every file."""
     unpacked = checkpoint(unpack(increment, tuple(ORDER_FIELDS)))
-    files = unpacked.groupBy("object_id", "batch_dt").agg(
+    files = unpacked.groupBy(*FILE_IDENTITY).agg(
         (F.count("reason") > 0).alias("refused"), F.count("pos").alias("n_orders")
     )
     refused = refusals_in(unpacked).withColumn("refused_by", F.lit(ARRIVED_FILES.name))

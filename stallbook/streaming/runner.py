@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from stallbook.schemas import ORDER_FEED, ddl
-from stallbook.sources.lake import FILE_COLUMNS
+from stallbook.sources.lake import BUNDLE_SCHEMA, JSON_FILES, TEXT_SCHEMA, bundled_files, single_files
 from stallbook.sources.warehouse import Warehouse
 
 # Takes the warehouse, the rows of one increment and the increment's number.
@@ -24,14 +24,13 @@ def feed_stream(spark: SparkSession, inbox: str) -> DataFrame:
 
 def bundle_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """Envelope files from the Parquet bundles of (`object_id`, `body`) that arrive in `dt=` folders."""
-    return _reader(spark, ddl(FILE_COLUMNS)).parquet(inbox).withColumnRenamed("dt", "batch_dt")
+    return bundled_files(_reader(spark, BUNDLE_SCHEMA).parquet(inbox))
 
 
-def loose_file_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """Envelope files that arrive one by one as `dt=<day>/*.json`, each identified by the hash of its path."""
-    reader = _reader(spark, "body string, dt date").option("basePath", inbox)
-    files = reader.text(f"{inbox}/dt=*/*.json", wholetext=True)
-    return files.select(F.xxhash64("_metadata.file_path").alias("object_id"), F.col("dt").alias("batch_dt"), "body")
+def single_file_stream(spark: SparkSession, inbox: str) -> DataFrame:
+    """Envelope files that arrive one by one as `dt=<day>/*.json`."""
+    reader = _reader(spark, TEXT_SCHEMA).option("basePath", inbox)
+    return single_files(reader.text(f"{inbox}/dt=*/{JSON_FILES}", wholetext=True))
 
 
 def start(

@@ -1,11 +1,13 @@
 """The Spark session and the folders that the tests work in."""
 
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from stallbook import Warehouse, build_session
+from stallbook.sources.tables import Table
 from tests.awkward import awkward_tables
 from tests.building import write_inputs
 
@@ -61,3 +63,20 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def days_read(monkeypatch):
+    """Collects, by table name, the stored days that are read."""
+    seen = defaultdict(set)
+
+    def watched(read):
+        def watching(table, days=None):
+            seen[table.spec.name].update(day for day in table.days() if days is None or day in days)
+            return read(table, days)
+
+        return watching
+
+    for name in ("read", "read_as_found"):
+        monkeypatch.setattr(Table, name, watched(getattr(Table, name)))
+    return seen

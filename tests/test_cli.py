@@ -26,10 +26,10 @@ def run(warehouse):
 
 def test_from_an_existing_warehouse_to_the_dashboard(spark, warehouse, run, inputs, capsys):
     commands = [
-        ["import", inputs],
+        ["import", inputs, "--in-place"],
         ["ingest", inputs, f"--date={day(1)}"],
-        ["build", f"--date={day(1)}", "--quick-check"],
-        ["kpis"],
+        ["build", f"--date={day(1)}"],
+        ["kpis", "--restate"],
         ["anomalies", f"--date={day(1)}", "--all-metrics"],
         ["daily", inputs, f"--from={day(2)}"],
         ["dimensions", inputs],
@@ -53,6 +53,23 @@ def test_a_missing_day_or_a_failed_check_gives_a_failing_status(spark, warehouse
     assert run("check") == 1
 
 
+def test_the_gate_takes_any_table_and_each_key_check_can_be_skipped(spark, tmp_path):
+    facts_of(spark, fact(0, seller=None), fact(0, seller=None)).write.parquet(f"{tmp_path}/table")
+    gate = ["gate", f"{tmp_path}/table", "--key", "seller_id", "dt"]
+    assert main([*gate, "--allow-nulls"]) == main([*gate, "--allow-duplicates"]) == 1
+    assert main([*gate, "--allow-nulls", "--allow-duplicates"]) == 0
+    assert main([*gate, "--allow-nulls", "--allow-duplicates", "--expect", "colour"]) == 1
+
+
+def test_reports_run_on_the_live_tables(spark, warehouse, run, inputs, tmp_path):
+    assert [run("load", inputs), run("kpis"), run("compact")] == [0, 0, 0]
+    assert run("seller", "S1", f"--output={tmp_path}/series") == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/series"), [("S1", day(1), 1, 50), ("S1", day(2), 2, 15)])
+    assert main(["plan", "top_sellers", f"--input={warehouse.root}", f"--output={tmp_path}/top"]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/top"), [(1, "S1", 65)])
+    assert main(["plan", "dq_null_keys", f"--input={warehouse.root}"]) == 1
+
+
 def test_a_stream_handles_what_has_arrived_and_ends(spark, warehouse, run, tmp_path):
     feed_of(spark, delivery(0, 0)).write.parquet(f"{tmp_path}/inbox")
     assert run("stream", "facts", f"--inbox={tmp_path}/inbox") == 0

@@ -4,19 +4,29 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook import ALL_DAYS, DateRange
+from stallbook.days import days_of
 from stallbook.jobs.ingest import ingest_orders, land_envelopes
-from stallbook.operators.envelopes import orders_by_arrival, pack_envelopes
+from stallbook.operators.envelopes import by_arrival, orders_in, unpack
 from stallbook.plans.common import read
 from stallbook.plans.lake import BRONZE_ENVELOPE_WRITE_SQL
 from stallbook.schemas import ORDER_FEED, ORDER_FIELDS, RAW_ORDERS
-from stallbook.session import checkpoint
 from stallbook.sources.lake import MissingDayError
 from tests.building import day, delivery, feed_of
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
+def stored_orders(warehouse):
+    files = warehouse.lake.read_files(warehouse.lake.landed_days(ALL_DAYS))
+    return by_arrival(orders_in(unpack(files, tuple(ORDER_FIELDS))))
+
+
+def envelopes_in(warehouse, folder):
+    return [json.loads(path.read_text("utf-8")) for path in Path(warehouse.root).glob(f"bronze/{folder}/*.json")]
+
+
 def test_the_lake_gives_back_exactly_the_feed_that_was_landed(spark, warehouse, awkward_dir):
     feed = read(spark, awkward_dir, ORDER_FEED)
     for _ in range(2):
@@ -44,8 +54,7 @@ def test_a_day_run_again_without_orders_is_empty_but_not_missing(spark, warehous
 
 def test_an_envelope_is_one_plain_json_file_with_nulls_written_out(spark, warehouse):
     land_envelopes(warehouse, feed_of(spark, delivery(1, 0, "0.10", seller_name="É😀\n"), delivery(1, 0, None)))
-    (path,) = Path(warehouse.root).glob(f"bronze/orders/dt={day(1)}/**/part-*")
-    content = json.loads(path.read_text(encoding="utf-8"))
+    (content,) = envelopes_in(warehouse, f"orders/dt={day(1)}")
     assert list(content) == ["date", "orders"]
     assert content["date"] == str(day(1))
     assert [list(order) for order in content["orders"]] == [list(ORDER_FIELDS)] * 2
@@ -58,11 +67,31 @@ def test_an_envelope_is_one_plain_json_file_with_nulls_written_out(spark, wareho
 def test_writing_a_day_again_replaces_its_envelopes(spark, warehouse):
     land_envelopes(warehouse, feed_of(spark, delivery(1, 1, 1), delivery(2, 2, 2)))
     land_envelopes(warehouse, feed_of(spark, delivery(1, 1, 3)))
-    orders = orders_by_arrival(warehouse.lake.read_files([day(1), day(2)]))
-    assert_same_rows(orders.select("batch_dt", "total_amount"), [(day(1), 3), (day(2), 2)])
+    assert_same_rows(stored_orders(warehouse).select("batch_dt", "total_amount"), [(day(1), 3), (day(2), 2)])
+    (current,), (superseded,) = (envelopes_in(warehouse, f"{top}/dt={day(1)}") for top in ("orders", "superseded/*"))
+    assert (current["orders"][0]["total_amount"], superseded["orders"][0]["total_amount"]) == (3, 1)
+
+
+def test_the_order_of_arrival_survives_a_day_of_many_files(spark, warehouse, awkward_dir, as_if_large):
+    feed = read(spark, awkward_dir, ORDER_FEED)
+    warehouse.lake.write_envelopes(feed, days_of(feed, "batch_dt"), orders_per_envelope=4)
+    assert max(len(content["orders"]) for content in envelopes_in(warehouse, "orders/*")) == 4
+    assert_matches_sql(stored_orders(warehouse), awkward_dir, BRONZE_ENVELOPE_WRITE_SQL)
+
+
+def test_files_that_spark_numbered_are_read_by_number_and_others_by_name(warehouse):
+    names = ["a.json", "b.json", "part-00000-1f.c101.json", "part-00000-1f.c1000.json", "part-100000-1f.c000.json"]
+    folder = Path(warehouse.lake.path, f"dt={day(0)}")
+    folder.mkdir(parents=True)
+    for name in names:
+        (folder / name).write_text(json.dumps({"orders": [{"order_id": name}]}))
+    assert_same_rows(stored_orders(warehouse).select("pos", "order_id"), enumerate(names))
 
 
-def test_the_order_of_arrival_survives_a_day_of_many_files(spark, awkward_dir, as_if_large):
-    files = checkpoint(pack_envelopes(read(spark, awkward_dir, ORDER_FEED), orders_per_envelope=4))
-    assert max(len(json.loads(row.body)["orders"]) for row in files.collect()) == 4
-    assert_matches_sql(orders_by_arrival(files), awkward_dir, BRONZE_ENVELOPE_WRITE_SQL)
+def test_a_write_that_fails_leaves_the_day_as_it_was(spark, warehouse):
+    feed = feed_of(spark, delivery(1, 1))
+    warehouse.lake.write_batches(feed, [day(1)])
+    failing = feed.withColumn("status", F.raise_error(F.lit("planned failure")).cast("string"))
+    with pytest.raises(Exception, match="planned failure"):
+        warehouse.lake.write_batches(failing, [day(1)])
+    assert_same_rows(warehouse.lake.read_batches([day(1)]), feed)

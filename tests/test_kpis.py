@@ -47,6 +47,21 @@ def test_daily_runs_and_partial_backfills_add_up_to_one_backfill(spark, warehous
     assert_same_rows(warehouse.read(SELLER_KPIS), kpis_of(facts))
 
 
+def test_daily_runs_do_not_read_old_days_unless_one_of_them_has_changed(spark, warehouse, days_read):
+    rows = [fact(on, on) for on in range(23)] + [fact(on, on, "rare") for on in (0, 1, 2, 21, 22)]
+    backfill_kpis(warehouse, facts_of(spark, *rows), DateRange(last=day(19)))
+    run_kpi_day(warehouse, facts_of(spark, *rows), day(20))
+    days_read.clear()
+    run_kpi_day(warehouse, facts_of(spark, *rows), day(21))
+    assert days_read[SELLER_KPIS.name] == {day(20)}
+    assert_same_rows(warehouse.read(SELLER_KPIS), kpis_of(facts_of(spark, *rows)).where(f"dt < '{day(22)}'"))
+
+    corrected = facts_of(spark, *rows, fact(1, 500, "rare"))
+    refresh_kpis(warehouse, corrected, [day(1)])
+    run_kpi_day(warehouse, corrected, day(22))
+    assert_same_rows(warehouse.read(SELLER_KPIS), kpis_of(corrected))
+
+
 def test_running_an_old_day_again_moves_later_averages_but_not_later_flags(spark, warehouse):
     backfill_kpis(warehouse, facts_of(spark, fact(0, 10), fact(1, 10)))
     run_kpi_day(warehouse, facts_of(spark, fact(0, 90), fact(1, 999)), day(0))

@@ -15,7 +15,7 @@ from stallbook.jobs.loading import (
     load_listing,
     upsert_facts,
 )
-from stallbook.jobs.screening import QUARANTINE, REFUSED_BATCHES, REFUSED_FILES, quarantine_keyless
+from stallbook.jobs.screening import QUARANTINE, REFUSED_BATCHES, REFUSED_FILES, check_facts, quarantine_keyless
 from stallbook.jobs.setup import extend_calendar, initial_load
 from stallbook.operators.dimensions import PRICED_PRODUCT
 from stallbook.operators.quality import QualityError
@@ -118,6 +118,17 @@ def test_the_build_loads_nothing_into_a_fact_table_that_fails_the_gate(spark, wa
     assert warehouse.read(DIM_SELLER).isEmpty()
 
 
+def test_the_gate_reads_a_day_again_only_once_it_has_changed(spark, warehouse, days_read):
+    warehouse.table(FACT_ORDERS).replace(facts_of(spark, fact(0, order_id="A"), fact(1, order_id="A")))
+    check_facts(warehouse)
+    warehouse.table(FACT_ORDERS).append(facts_of(spark, fact(1, order_id="A")))
+    days_read.clear()
+    for _ in range(2):
+        with pytest.raises(QualityError, match="several rows"):
+            check_facts(warehouse)
+    assert days_read[FACT_ORDERS.name] == {day(1)}
+
+
 def test_new_products_can_take_the_price_of_their_first_order(spark, warehouse):
     feed = feed_of(spark, delivery(1, 1, base_price=Decimal("9.90")), delivery(1, 1, base_price=Decimal(5)))
     add_members(warehouse, feed, [PRICED_PRODUCT])

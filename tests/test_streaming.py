@@ -60,13 +60,13 @@ def test_a_correction_takes_the_order_away_from_its_earlier_seller(spark, wareho
     assert_same_rows(warehouse.read(SELLER_KPIS), [("S2", day(0), 80, 80.0, False), ("S1", day(1), 10, 10.0, False)])
 
 
-def test_loose_files_are_picked_up_once_each(spark, warehouse, tmp_path):
+def test_single_files_are_picked_up_once_each(spark, warehouse, tmp_path):
     folder = Path(tmp_path, "inbox", f"dt={day(0)}")
     folder.mkdir(parents=True)
     body = envelope(0, 0, fact(0), fact(0))["body"]
     # The last text is cut off on purpose.
     for name, text in {"a.json": body, "b.json": body, "c.json": body[:-5]}.items():
         (folder / name).write_text(text)
-        stream = runner.loose_file_stream(spark, str(folder.parent))
+        stream = runner.single_file_stream(spark, str(folder.parent))
         runner.start(warehouse, "files", stream, landing.unpack_files).awaitTermination()
     assert_same_rows(landing.arrival_summary(warehouse), [(day(0), 3, 1, 4, 2)])

@@ -77,6 +77,39 @@ def test_replaced_folders_are_listed_and_not_deleted(spark, facts):
     assert list(Path(replaced[0].removeprefix("file:")).glob("*.parquet"))
 
 
+def test_adopted_data_is_read_in_place_until_its_day_is_rewritten(spark, warehouse, tmp_path):
+    rows = [("S1", on, "stock_out", 1.0, 1.0) for on in (day(0), day(1), day(2), None)]
+    frame(spark, ANOMALY_LOG, rows).write.parquet(f"{tmp_path}/existing")
+    table = warehouse.table(ANOMALY_LOG)
+    table.adopt(f"{tmp_path}/existing")
+    assert table.folders() == []
+    assert_same_rows(table.read([day(1)]), rows[1:2])
+
+    added = ("S2", day(2), None, None, None)
+    table.replace_days(frame(spark, ANOMALY_LOG, []), DateRange(last=day(1)))
+    table.append(frame(spark, ANOMALY_LOG, [added]))
+    assert_same_rows(warehouse.read(ANOMALY_LOG), [*rows[2:], added])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/existing"), rows)
+
+
+def test_a_column_that_the_adopted_data_lacks_is_not_found(spark, warehouse, tmp_path):
+    facts_of(spark, fact(0)).drop("status").write.parquet(f"{tmp_path}/existing", partitionBy="dt")
+    table = warehouse.table(FACT_ORDERS)
+    table.adopt(f"{tmp_path}/existing")
+    table.append(facts_of(spark, fact(1)))
+    assert set(FACT_ORDERS.columns) - set(table.read_as_found().columns) == {"status"}
+    assert_same_rows(table.read().select("dt", "status"), [(day(0), None), (day(1), "completed")])
+
+
+def test_compacting_merges_appends_and_leaves_other_days_alone(spark, warehouse, facts):
+    facts.append(facts_of(spark, fact(0, 4)))
+    others = facts.folders([day(1), day(2)])
+    facts.compact()
+    assert amounts(warehouse) == [1, 2, 3, 4]
+    assert len(facts.folders([day(0)])) == 1
+    assert sorted(facts.folders([day(1), day(2)])) == sorted(others)
+
+
 def test_null_and_extreme_days_and_odd_text_survive(spark, warehouse):
     rows = [("", None, "", 1.0, None), (None, date.min, "a/b=c", None, 2.0), ("x", date.max, None, 0.0, 0.0)]
     warehouse.table(ANOMALY_LOG).replace(frame(spark, ANOMALY_LOG, rows))
