@@ -112,7 +112,8 @@ def product_losses(facts: DataFrame, n_products: int = 3) -> DataFrame:
     )
     priced = facts.dropna(subset=["seller_id", "total_amount"])
     sales = priced.groupBy(*SELLER_DAY, "product_id").agg(total("total_amount").alias("amount"))
-    matched = lookup(sales, wanted.withColumn("dt", F.date_sub("anomaly_dt", F.col("age"))), SELLER_DAY)
+    dated = wanted.withColumn("dt", F.date_sub("anomaly_dt", F.col("age")))
+    matched = lookup(sales, dated, SELLER_DAY, keys_like=facts)
 
     weight = F.when(F.col("age") == 0, -F.col("n_days")).otherwise(1)
     losses = matched.groupBy("seller_id", F.col("anomaly_dt").alias("dt"), "n_days", "product_id").agg(

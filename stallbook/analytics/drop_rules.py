@@ -72,21 +72,19 @@ def metric_anomalies(facts: DataFrame, metrics: Sequence[str] = tuple(FURTHER_ME
 def segment_drops(facts: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """The drop rule for each product category, each seller country and the whole shop."""
 
-    def daily(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    def daily(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys, "dt").agg(total("revenue").alias("revenue"))
 
-    def segments(rows: DataFrame, segment_type: str, segment: Column) -> DataFrame:
-        return daily(rows, F.lit(segment_type).alias("segment_type"), segment.alias("segment"))
+    def counted_in(rows: DataFrame, segments: str) -> DataFrame:
+        return rows.selectExpr(f"explode(map({segments})) AS (segment_type, segment)", "dt", "revenue")
 
     priced = facts.where(F.col("total_amount").isNotNull()).withColumnRenamed("total_amount", "revenue")
-    days = stack(
-        [
-            segments(with_category(daily(priced, "product_id"), products), "category", F.col("category")),
-            segments(with_country(daily(priced, "seller_id"), sellers), "country", F.col("country")),
-            segments(priced, "shop", F.lit("all")),
-        ]
-    )
-    return spelled_out(with_baseline(days, ["segment_type", "segment"]).where(is_drop())).drop("n_days")
+    parts = [
+        counted_in(with_category(daily(priced, "product_id"), products), "'category', category"),
+        counted_in(with_country(daily(priced, "seller_id"), sellers), "'country', country, 'shop', 'all'"),
+    ]
+    series = ["segment_type", "segment"]
+    return spelled_out(with_baseline(daily(stack(parts), *series), series).where(is_drop())).drop("n_days")
 
 
 def weekday_drops(facts: DataFrame) -> DataFrame:
@@ -106,13 +104,17 @@ def weekday_drops(facts: DataFrame) -> DataFrame:
 def masked_drops(facts: DataFrame) -> DataFrame:
     """Drops against a baseline from which earlier drops are left out, so that a slump cannot hide itself."""
 
-    def judge(earlier: Column, day: Column) -> list[Column]:
-        normal = F.filter(
-            earlier, lambda past: ~past["is_drop"] & (F.datediff(day["dt"], past["dt"]) <= LOOKBACK_DAYS)
-        )
-        zero = F.lit(0).cast("decimal(38,2)")
-        baseline = Mean(F.aggregate(normal["revenue"], zero, lambda a, b: a + b), F.array_size(normal))
-        return [F.struct(baseline.total, baseline.count), baseline.drop_reaches(day["revenue"], DROP_PERCENT)]
+    def judge(earlier: Column, day: Column) -> Column:
+        def add(week: Column, past: Column) -> Column:
+            is_normal = ~past["is_drop"] & (F.datediff(day["dt"], past["dt"]) <= LOOKBACK_DAYS)
+            grown = F.struct(week["total"] + past["revenue"], week["count"] + 1).cast(EXACT_MEAN)
+            return F.when(is_normal, grown).otherwise(week)
+
+        def finish(week: Column) -> Column:
+            has_dropped = Mean(week["total"], week["count"]).drop_reaches(day["revenue"], DROP_PERCENT)
+            return F.struct(day["dt"], day["revenue"], week, has_dropped)
+
+        return F.aggregate(earlier, F.struct(F.lit(0), F.lit(0)).cast(EXACT_MEAN), add, finish)
 
     results = {"baseline": EXACT_MEAN, "is_drop": "boolean"}
     judged = scan_days(revenue_days(facts), judge, results, memory=LOOKBACK_DAYS)

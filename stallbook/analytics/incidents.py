@@ -67,10 +67,12 @@ def _exposures(facts: DataFrame, sellers: DataFrame, products: DataFrame) -> Dat
     known = facts.where(F.col("seller_id").isNotNull())
     offers = scratch_table(known.groupBy("seller_id", "product_id").agg(F.count("*").alias("n")))
     totals = offers.groupBy("seller_id").agg(F.sum("n").alias("n_all"))
-    categories = with_category(offers, products).groupBy("seller_id", "category").agg(F.sum("n").alias("n"))
+    categorised = with_category(offers, products, keys_like=offers)
+    categories = categorised.groupBy("seller_id", "category").agg(F.sum("n").alias("n"))
 
     def main(parts: DataFrame) -> DataFrame:
-        return lookup(parts, totals, ["seller_id"]).where(F.col("n") >= DEPENDENCE * F.col("n_all"))
+        weighed = lookup(parts, totals, ["seller_id"], keys_like=offers)
+        return weighed.where(F.col("n") >= DEPENDENCE * F.col("n_all"))
 
     def causes(rows: DataFrame, cause_type: str, cause: Column) -> DataFrame:
         return rows.select("seller_id", F.lit(cause_type).alias("cause_type"), cause.alias("cause"))
@@ -89,6 +91,7 @@ def _surprises(exposed: DataFrame) -> DataFrame:
     counts = exposed.groupBy(*CAUSE, "dt").agg(
         F.count("*").alias("n"), F.count_if("is_drop").alias("drops"), F.sum("chance").alias("expected")
     )
+    counts = scratch_table(counts.where(F.col("drops") >= LEAST_SELLERS))
     shop = counts.where(F.col("cause_type") == SHOP).selectExpr("dt", "struct(drops, expected) AS shop")
     n, drops, expected = F.col("n"), F.col("drops"), F.col("expected")
     # If the sellers outside a cause had a bad day too, that much is expected inside it. Nobody is outside the
@@ -96,4 +99,4 @@ def _surprises(exposed: DataFrame) -> DataFrame:
     bad_day = F.greatest((F.col("shop.drops") - drops + 1) / (F.col("shop.expected") - expected + 1), F.lit(1.0))
     chance = F.least(expected * bad_day / n, F.lit(0.99))
     surprise = F.round((drops - n * chance) / F.sqrt(n * chance * (1 - chance)), 3)
-    return lookup(counts.where(drops >= LEAST_SELLERS), shop, ["dt"]).select(*CAUSE, "dt", surprise.alias("surprise"))
+    return lookup(counts, shop, ["dt"]).select(*CAUSE, "dt", surprise.alias("surprise"))

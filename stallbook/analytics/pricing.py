@@ -7,7 +7,7 @@ from stallbook.functions.money import ratio, total
 from stallbook.functions.orders import has_unit_price
 from stallbook.operators.merge import last_per_key
 from stallbook.operators.ordering import with_running_totals
-from stallbook.operators.skew import SaltedRows, lookup
+from stallbook.operators.skew import lookup, repeated_lookups
 from stallbook.schemas import MONEY, ORDER_KEY
 from stallbook.session import checkpoint, scratch_table
 
@@ -23,28 +23,31 @@ def unit_prices(facts: DataFrame) -> DataFrame:
     return facts.where(has_unit_price()).select(*ORDER_KEY, *OFFER, unit_price.alias("unit_price"))
 
 
-def lower_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per group, its number of rows `n` and the exact lower `median` of `value`, however large the group is."""
-    histogram = checkpoint(rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal")))
-    sizes = histogram.groupBy(*keys).agg(F.sum("n_equal").alias("n"))
+def lower_medians(rows: DataFrame, keys: list[str], value: str, least_rows: int = 1) -> DataFrame:
+    """The exact lower `median` of `value` in each group of at least `least_rows` rows, however large it is."""
+    histogram = scratch_table(rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal")))
+    sizes = histogram.groupBy(*keys).agg(F.sum("n_equal").alias("n")).where(F.col("n") >= least_rows)
     counted = with_running_totals(lookup(histogram, sizes, keys), {"n_up_to": F.col("n_equal")}, [value], keys)
     upper_half = counted.where(F.col("n_up_to") * 2 >= F.col("n"))
-    return upper_half.groupBy(*keys).agg(F.max("n").alias("n"), F.min(value).alias("median"))
+    return upper_half.groupBy(*keys).agg(F.min(value).alias("median"))
 
 
 def amount_outliers(facts: DataFrame) -> DataFrame:
     """Orders whose unit price is at most half or at least twice the seller's median for that product."""
     priced = unit_prices(facts)
-    medians = lower_medians(priced, OFFER, "unit_price")
-    usual = medians.where((F.col("n") >= LEAST_ORDERS_TO_JUDGE) & (F.col("median") > 0))
-    compared = lookup(priced, usual.select(*OFFER, F.col("median").alias("usual_price")), OFFER)
+    medians = lower_medians(priced, OFFER, "unit_price", LEAST_ORDERS_TO_JUDGE)
+    usual = scratch_table(medians.where(F.col("median") > 0).withColumnRenamed("median", "usual_price"))
+    compared = lookup(priced, usual, OFFER, keys_like=facts)
     price, usual_price = F.col("unit_price"), F.col("usual_price")
     is_low, is_high = price * OUTLIER_FACTOR <= usual_price, price >= usual_price * OUTLIER_FACTOR
     return compared.where(is_low | is_high).withColumn("direction", F.when(is_low, "low").otherwise("high"))
 
 
 def list_price_periods(product_feed: DataFrame) -> DataFrame:
-    """Each product's positive `list_price` from one pull day up to, not on, the day that changed it."""
+    """Each product's positive `list_price` from one pull day up to, not on, the day that changed it.
+
+    A product has at most one period per pull day.
+    """
     entries = product_feed.where(F.col("product_id").isNotNull() & (F.col("base_price") > 0))
     daily = last_per_key(
         entries.select("product_id", "pull_dt", "entry_seq", "base_price"), ["product_id", "pull_dt"], ["entry_seq"]
@@ -53,27 +56,24 @@ def list_price_periods(product_feed: DataFrame) -> DataFrame:
     changes = daily.withColumn("is_new", ~F.lag("base_price").over(history).eqNullSafe(F.col("base_price")))
     return changes.where("is_new").select(
         "product_id",
-        F.col("base_price").alias("list_price"),
         F.col("pull_dt").alias("valid_from"),
         F.lead("pull_dt").over(history).alias("valid_to"),
+        F.col("base_price").alias("list_price"),
+        F.lag("base_price").over(history).alias("previous_price"),
     )
 
 
 def list_price_comparison(facts: DataFrame, product_feed: DataFrame) -> DataFrame:
     """Per seller, the revenue of its orders against their value at the list price of their day."""
-    # A product has at most one period per pull day, so its periods travel as one short array.
-    periods = F.collect_list(F.struct("valid_from", "valid_to", "list_price")).alias("periods")
-    prices = list_price_periods(product_feed).groupBy("product_id").agg(periods)
     known = facts.where(F.col("seller_id").isNotNull()).select(*OFFER, "dt", "quantity", "total_amount")
+    periods = lookup(known, list_price_periods(product_feed), ["product_id"], "left")
 
-    day = F.col("dt")
-    in_force = F.filter(
-        "periods",
-        lambda period: (period["valid_from"] <= day) & (period["valid_to"].isNull() | (day < period["valid_to"])),
-    )
-    can_be_valued = (F.col("quantity") > 0) & F.col("total_amount").isNotNull()
-    value = F.when(can_be_valued, F.col("quantity") * F.get(in_force, 0)["list_price"])
-    valued = lookup(known, prices, ["product_id"], "left").withColumn("value", value)
+    # Every order keeps exactly one row: one that is older than all prices stays with the first, unpriced.
+    has_begun = F.col("valid_from") <= F.col("dt")
+    has_ended = F.coalesce(F.col("valid_to") <= F.col("dt"), F.lit(False))
+    orders = periods.where((has_begun | F.col("previous_price").isNull()) & ~has_ended)
+    can_be_valued = has_begun & (F.col("quantity") > 0) & F.col("total_amount").isNotNull()
+    valued = orders.withColumn("value", F.when(can_be_valued, F.col("quantity") * F.col("list_price")))
 
     is_priced = F.col("value").isNotNull()
     sellers = valued.groupBy("seller_id").agg(
@@ -94,15 +94,14 @@ def price_factors(facts: DataFrame, n_alternations: int = N_ALTERNATIONS) -> Dat
     log_price = F.log(F.col("total_amount").cast("double") / F.col("quantity"))
     priced = facts.where(has_unit_price())
     offers = scratch_table(priced.groupBy(*OFFER).agg(F.count("*").alias("n"), F.sum(log_price).alias("y")))
-    by_seller, by_product = SaltedRows(offers, ["seller_id"]), SaltedRows(offers, ["product_id"])
 
     def effects(offers_with_effect: DataFrame, id_column: str) -> DataFrame:
         left_over = F.sum(F.col("y") - F.col("n") * F.col("effect")) / F.sum("n")
-        return offers_with_effect.groupBy(id_column).agg(left_over.alias("effect"))
-
-    sizes = offers.groupBy("seller_id").agg(F.sum("n").alias("n_orders"))
-    sellers = sizes.select("seller_id", F.lit(0.0).alias("effect"))
-    for _ in range(n_alternations):
-        products = effects(by_seller.join(sellers), "product_id")
-        sellers = scratch_table(effects(by_product.join(products), "seller_id"))
-    return sizes.join(sellers, "seller_id").select("seller_id", "n_orders", F.exp("effect").alias("price_factor"))
+        return offers_with_effect.groupBy(id_column).agg(F.sum("n").alias("n_orders"), left_over.alias("effect"))
+
+    sellers = offers.groupBy("seller_id").agg(F.sum("n").alias("n_orders"), F.lit(0.0).alias("effect"))
+    with repeated_lookups(offers, ["seller_id"]) as by_seller, repeated_lookups(offers, ["product_id"]) as by_product:
+        for _ in range(n_alternations):
+            products = effects(by_seller(sellers), "product_id")
+            sellers = checkpoint(effects(by_product(products), "seller_id"))
+    return sellers.select("seller_id", "n_orders", F.exp("effect").alias("price_factor"))

@@ -18,7 +18,7 @@ SCORE_TOLERANCE = 1e-9
 
 
 def scan_days(
-    days: DataFrame, step: Callable[[Column, Column], list[Column]], results: Mapping[str, str], memory: int
+    days: DataFrame, step: Callable[[Column, Column], Column], results: Mapping[str, str], memory: int
 ) -> DataFrame:
     """Add columns to seller-days that depend on their own earlier values, which no window can express.
 
@@ -26,7 +26,8 @@ def scan_days(
 
     Args:
         days: one row per `seller_id` and `dt`, with its `revenue`.
-        step: gives the values of `results` from an array of the latest finished rows and from the next day.
+        step: from an array of the latest finished rows and the next day, gives that day's finished row: a struct
+            of its date, its revenue and the values of `results`.
         results: the names and SQL types of the new columns.
         memory: how many finished rows `step` needs to see.
     """
@@ -34,23 +35,22 @@ def scan_days(
 
     def extend(finished: Column, day: Column) -> Column:
         latest = F.slice(finished, F.greatest(F.array_size(finished) - memory + 1, F.lit(1)), memory)
-        row = F.struct(day["dt"], day["revenue"], *step(latest, day)).cast(row_type)
-        return F.concat(finished, F.array(row))
+        return F.concat(finished, F.array(step(latest, day).cast(row_type)))
 
-    series = days.groupBy("seller_id").agg(F.sort_array(F.collect_list(F.struct("dt", "revenue"))).alias("days"))
+    sellers = days.repartition("seller_id").groupBy("seller_id")
+    series = sellers.agg(F.sort_array(F.collect_list(F.struct("dt", "revenue"))).alias("days"))
     return series.select("seller_id", F.inline(F.aggregate("days", F.array().cast(f"array<{row_type}>"), extend)))
 
 
 def smoothed_levels(facts: DataFrame, weight: float = SMOOTHING) -> DataFrame:
     """The exponentially `smoothed` revenue after each seller-day, and the `spread` of the surprises so far."""
 
-    def update(earlier: Column, day: Column) -> list[Column]:
+    def update(earlier: Column, day: Column) -> Column:
         previous, revenue = F.get(earlier, 0), day["revenue"].cast("double")
         surprise = revenue - previous["smoothed"]
-        return [
-            F.coalesce(previous["smoothed"] + weight * surprise, revenue),
-            F.coalesce((1 - weight) * previous["spread"] + weight * F.abs(surprise), F.lit(0.0)),
-        ]
+        smoothed = F.coalesce(previous["smoothed"] + weight * surprise, revenue)
+        spread = F.coalesce((1 - weight) * previous["spread"] + weight * F.abs(surprise), F.lit(0.0))
+        return F.struct(day["dt"], day["revenue"], smoothed, spread)
 
     return scan_days(revenue_days(facts), update, {"smoothed": "double", "spread": "double"}, memory=1)
 

@@ -49,7 +49,7 @@ def amount_quantiles(facts: DataFrame, products: DataFrame) -> DataFrame:
     # Whole cents pass through the sketch unchanged, so every quantile is an amount that really occurred.
     cents = (F.col("total_amount") * 100).cast("bigint")
     groups = (
-        with_category(priced, products)
+        with_category(priced, products, keys_like=facts)
         .groupBy("category", F.trunc("dt", "month").alias("month_start"))
         .agg(F.count("*").alias("n_orders"), F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch"))
     )

@@ -8,15 +8,18 @@ from stallbook.operators.skew import lookup
 from stallbook.schemas import UNKNOWN
 
 
-def with_country(rows: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Add the seller's `country`; 'unknown' if it is null or the seller is not in the dimension."""
-    return lookup(rows, sellers.select("seller_id", "country"), ["seller_id"], "left").fillna(UNKNOWN, "country")
+def with_country(rows: DataFrame, sellers: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    """Add the seller's `country`; 'unknown' if it is null or the seller is not in the dimension.
 
+    Args:
+        keys_like: the orders whose hot sellers `rows` share; not needed for sums by seller and day.
+    """
+    return _with_attribute(rows, sellers, "seller_id", "country", keys_like)
 
-def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the product's `category`; 'unknown' if it is null or the product is not in the dimension."""
-    categories = products.select("product_id", "category")
-    return lookup(rows, categories, ["product_id"], "left").fillna(UNKNOWN, "category")
+
+def with_category(rows: DataFrame, products: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    """Like `with_country`, for the product's `category`."""
+    return _with_attribute(rows, products, "product_id", "category", keys_like)
 
 
 def wide_orders(facts: DataFrame, sellers: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -35,7 +38,8 @@ def wide_orders(facts: DataFrame, sellers: DataFrame, customers: DataFrame, prod
 def revenue_cube(facts: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units, revenue and distinct buyers by month, country and category; a null column means all."""
     axes = ["month_start", "country", "category"]
-    placed = with_category(with_country(facts, sellers), products).withColumn("month_start", F.trunc("dt", "month"))
+    dated = facts.withColumn("month_start", F.trunc("dt", "month")).drop("order_id", "dt", "status")
+    placed = with_category(with_country(dated, sellers, facts).drop("seller_id"), products, facts)
     # The cube copies each row eight times, so it is given one row per cell and buyer instead of every fact.
     buyers = placed.groupBy(*axes, "customer_id").agg(
         F.count("*").alias("n_orders"), F.sum("quantity").alias("units"), total("total_amount").alias("revenue")
@@ -46,3 +50,12 @@ def revenue_cube(facts: DataFrame, sellers: DataFrame, products: DataFrame) -> D
         total("revenue").alias("revenue"),
         F.count_distinct("customer_id").alias("n_customers"),
     )
+
+
+def _with_attribute(
+    rows: DataFrame, members: DataFrame, id_column: str, attribute: str, keys_like: DataFrame | None
+) -> DataFrame:
+    table = members.select(id_column, attribute)
+    if keys_like is None:
+        return rows.join(table, id_column, "left").fillna(UNKNOWN, attribute)
+    return lookup(rows, table, [id_column], "left", keys_like).fillna(UNKNOWN, attribute)

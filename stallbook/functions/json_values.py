@@ -33,8 +33,8 @@ def is_blank(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """A JSON string unchanged; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A JSON string unchanged; null for anything else, because no other JSON value casts to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_attribute(value: Column) -> Column:
@@ -45,7 +45,7 @@ def as_attribute(value: Column) -> Column:
 def as_decimal(value: Column, sql_type: str) -> Column:
     """A JSON number or a plain decimal in a string, halves going away from zero; null if out of range."""
     digits = value.try_cast("string")
-    is_numeric = (F.schema_of_variant(value) != "STRING") | digits.rlike(PLAIN_DECIMAL)
+    is_numeric = digits.rlike(PLAIN_DECIMAL) | as_text(value).isNull()
     return F.when(is_numeric, digits.try_cast(sql_type))
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.days import DateRange
@@ -12,7 +12,8 @@ from stallbook.schemas import ORDER_KEY
 from stallbook.session import scratch_table
 
 GUESSED_WEIGHTS = {"undercharge": 4.0, "overcharge": 4.0, "has_no_price": 0.0}
-MEDIAN_ACCURACY = 1_000
+# Medians are taken in steps of about 1% of the price. All possible prices span only some thousands of steps.
+MEDIAN_STEP = 0.01
 
 
 def price_features(facts: DataFrame) -> DataFrame:
@@ -25,8 +26,7 @@ def price_features(facts: DataFrame) -> DataFrame:
     gap = F.when(is_priced, F.log(amount / F.col("quantity")))
     orders = facts.select(*ORDER_KEY, "seller_id", "product_id", gap.alias("gap"))
     for id_column in ("product_id", "seller_id"):
-        usual = orders.groupBy(id_column).agg(F.percentile_approx("gap", 0.5, MEDIAN_ACCURACY).alias("usual"))
-        compared = lookup(orders, scratch_table(usual), [id_column], "left", keys_like=facts)
+        compared = lookup(orders, scratch_table(_usual_gaps(orders, id_column)), [id_column], "left", keys_like=facts)
         orders = compared.withColumn("gap", F.col("gap") - F.zeroifnull("usual")).drop("usual")
     return orders.select(
         *ORDER_KEY,
@@ -43,10 +43,18 @@ def mispricing_scores(facts: DataFrame, audits: DataFrame, train_until: date) ->
     outweighs any number of clean checks of the same order.
     """
     labels = audits.groupBy(*ORDER_KEY).agg(F.bool_or("mispriced").alias("label"))
-    orders, is_early = price_features(facts), DateRange(last=train_until).covers("dt")
-    examples = orders.where(is_early).join(labels.dropna(), list(ORDER_KEY))
-    score = fit_probability(examples, "label", GUESSED_WEIGHTS)
-
+    is_early = DateRange(last=train_until).covers("dt")
     fold = F.when(F.col("label").isNull(), "unlabelled").when(is_early, "train").otherwise("test")
-    labelled = orders.join(labels, list(ORDER_KEY), "left")
-    return labelled.select(*ORDER_KEY, fold.alias("fold"), "label", score.alias("score"))
+    orders = price_features(facts).join(labels, list(ORDER_KEY), "left")
+    score = fit_probability(orders.where(is_early & F.col("label").isNotNull()), "label", GUESSED_WEIGHTS)
+    return orders.select(*ORDER_KEY, fold.alias("fold"), "label", score.alias("score"))
+
+
+def _usual_gaps(orders: DataFrame, id_column: str) -> DataFrame:
+    """The median `gap` per id as `usual`, from a histogram, so that no task sees all the orders of one id."""
+    step = (F.rint(F.col("gap") / MEDIAN_STEP) * MEDIAN_STEP).alias("step")
+    histogram = orders.groupBy(id_column, step).agg(F.count("gap").alias("n"))
+    same_id = Window.partitionBy(id_column)
+    is_upper_half = F.sum("n").over(same_id.orderBy("step")) * 2 >= F.sum("n").over(same_id)
+    upper_steps = histogram.select(id_column, F.when(is_upper_half, F.col("step")).alias("step"))
+    return upper_steps.groupBy(id_column).agg(F.min("step").alias("usual"))

@@ -1,62 +1,66 @@
 """Suggesting products that a customer has not bought yet.
 
-Customers return to their sellers far more reliably than to a kind of product. The model is therefore a walk
-of two steps: from the customer to a seller, in proportion to the orders placed there, and on to a product on
-that seller's shelf of best sellers, in proportion to its buyers. Products that the walk does not reach score
-0 and are ranked by their buyers in the whole shop, so every product has a place and no list stays short.
+Customers return to their sellers far more reliably than to a kind of product. So every seller has a shelf of its
+products, ranked by their buyers, and the shop has one with all products. A shelf pulls a customer by the share of
+their orders placed there, and a product scores pull divided by rank on the shelf that suits it best.
+
+The best products are found exactly, without scoring them all. Among the first `n_bought + limit` on the shop's
+shelf, `limit` are new to the customer. Whatever scores less than the last of those cannot be suggested, which tells
+how far down each shelf has to be read.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.merge import stack
-from stallbook.operators.ordering import top_rows_per_group, with_row_number
+from stallbook.operators.ordering import top_rows_per_group, with_running_totals
 from stallbook.operators.skew import lookup
 from stallbook.session import scratch_table
 
 N_SUGGESTIONS = 10
-SHELF_SIZE = 30
-# Long runs of ranks are generated in pieces of this length, so that no single array grows with the data.
-RANKS_PER_ROW = 10_000
+# A customer's own sellers together pull this many times as much as the shop's shelf.
+LOYALTY = 4
+# Shelves are joined in sections of this many products, which travel as one array.
+SECTION_SIZE = 32
 
+SHOP_SHELF = "shop"
 PAIR = ["customer_id", "product_id"]
 
 
 def recommend(facts: DataFrame, limit: int = N_SUGGESTIONS) -> DataFrame:
     """For each customer, the `limit` likeliest products that only others have bought, by `place`."""
-    complete = facts.dropna(subset=PAIR)
-    purchases = scratch_table(complete.groupBy(*PAIR, "seller_id").agg(F.count("*").alias("n_orders")))
-    new_products = _walk_scores(purchases).join(purchases, PAIR, "left_anti")
-    reached = scratch_table(top_rows_per_group(new_products, [F.desc("score"), "product_id"], ["customer_id"], limit))
-
-    unserved = purchases.groupBy("customer_id").agg(F.count("*").alias("n_bought"))
-    unserved = unserved.join(reached.where(F.col("place") == limit), "customer_id", "left_anti")
-    taken = stack([purchases.select(*PAIR), reached.select(*PAIR)])
-    fillers = _best_sellers_for(unserved, purchases, limit).join(taken, PAIR, "left_anti")
-
-    ranked = stack([reached.select(*PAIR, F.col("place").alias("rank")), fillers.withColumn("rank", F.col("rank") + limit)])
-    return top_rows_per_group(ranked, ["rank"], ["customer_id"], limit).select("customer_id", "place", "product_id")
-
-
-def _walk_scores(purchases: DataFrame) -> DataFrame:
-    sold = purchases.where(F.col("seller_id").isNotNull())
-    offers = sold.groupBy("seller_id", "product_id").agg(F.count("*").alias("n_buyers"))
-    sellers = sold.groupBy("seller_id").agg(F.count("*").alias("n_all"))
-    shelves = top_rows_per_group(offers, [F.desc("n_buyers"), "product_id"], ["seller_id"], SHELF_SIZE)
-    # Whole millionths add up the same in any order, which keeps ties and so the lists reproducible.
-    chance = F.ceil(F.col("n_buyers") * 1e6 / F.col("n_all")).alias("chance")
-    chances = scratch_table(shelves.join(sellers, "seller_id").select("seller_id", "product_id", chance))
-
-    visits = sold.groupBy("customer_id", "seller_id").agg(F.sum("n_orders").alias("n_orders"))
-    walks = lookup(visits, chances, ["seller_id"], keys_like=sold)
-    return walks.groupBy(*PAIR).agg(F.sum(F.col("n_orders") * F.col("chance")).alias("score"))
-
-
-def _best_sellers_for(customers: DataFrame, purchases: DataFrame, limit: int) -> DataFrame:
-    """For each customer, so many of the shop's best sellers, with their `rank`, that `limit` must be new."""
-    buyers = purchases.groupBy("product_id").agg(F.count_distinct("customer_id").alias("n_buyers"))
-    chart = with_row_number(buyers, "rank", [F.desc("n_buyers"), "product_id"]).drop("n_buyers")
-    last = F.col("n_bought") + limit
-    pieces = customers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_ROW))))
-    ranks = F.sequence("first", F.least(F.col("first") + RANKS_PER_ROW - 1, last))
-    return lookup(pieces.select("customer_id", F.explode(ranks).alias("rank")), scratch_table(chart), ["rank"])
+    shelf = F.concat(F.lit("seller "), "seller_id").alias("shelf")
+    sales = facts.dropna(subset=PAIR).groupBy(*PAIR, shelf).agg(F.count("*").alias("n_orders"))
+    shop_wide = sales.groupBy(*PAIR, F.lit(SHOP_SHELF).alias("shelf")).agg(F.sum("n_orders").alias("n_orders"))
+    purchases = scratch_table(stack([sales, shop_wide])).dropna()
+    bought = purchases.where(F.col("shelf") == SHOP_SHELF)
+
+    visits = _visits(purchases, bought, limit)
+    sections = visits.withColumn("section", F.explode(F.expr(f"sequence(0, (depth - 1) div {SECTION_SIZE})")))
+    seen = lookup(sections, _shelves(purchases), ["shelf", "section"]).select("*", F.inline("products"))
+    scored = seen.where(F.col("rank") <= F.col("depth")).select(
+        *PAIR, (F.col("pull") / (F.col("n_all") * F.col("rank"))).alias("score")
+    )
+    # A purchase joins its pair as a row without a score.
+    pairs = stack([scored, bought.select(*PAIR)]).groupBy(*PAIR)
+    new = pairs.agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
+    best = top_rows_per_group(new.where("is_new"), [F.desc("score"), "product_id"], ["customer_id"], limit)
+    return best.select("customer_id", "place", "product_id")
+
+
+def _shelves(purchases: DataFrame) -> DataFrame:
+    """Every shelf in sections, each with its `products` and their ranks."""
+    offers = purchases.groupBy("shelf", "product_id").agg(F.count("*").alias("n_buyers"))
+    ranked = with_running_totals(offers, {"rank": F.lit(1)}, [F.desc("n_buyers"), "product_id"], ["shelf"])
+    sections = ranked.groupBy("shelf", F.expr(f"(rank - 1) div {SECTION_SIZE}").alias("section"))
+    return scratch_table(sections.agg(F.collect_list(F.struct("product_id", "rank")).alias("products")))
+
+
+def _visits(purchases: DataFrame, bought: DataFrame, limit: int) -> DataFrame:
+    """Per customer and shelf: its `pull`, of which the shop's shelf has `n_all`, and the `depth` to read it to."""
+    customers = bought.groupBy("customer_id").agg(F.count("*").alias("n_bought"), F.sum("n_orders").alias("n_all"))
+    loyalty = F.when(F.col("shelf") == SHOP_SHELF, 1).otherwise(LOYALTY)
+    pulls = purchases.groupBy("customer_id", "shelf").agg((F.sum("n_orders") * loyalty).alias("pull"))
+    depth = F.expr(f"CAST(n_bought + {limit} AS decimal(19)) * pull div n_all")
+    visits = lookup(pulls, customers, ["customer_id"], keys_like=purchases).withColumn("depth", depth)
+    return scratch_table(visits.where(F.col("depth") > 0).drop("n_bought"))

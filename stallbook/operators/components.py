@@ -7,6 +7,7 @@ node's neighbours are reduced by `min` instead of being collected, so a hub need
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.merge import stack
 from stallbook.operators.skew import lookup
 from stallbook.session import scratch_table
 
@@ -20,9 +21,16 @@ def component_roots(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
     edges = scratch_table(edges.where(F.col("node") != F.col("neighbour")).distinct())
-    while not _is_all_stars(edges):
-        edges = scratch_table(_small_star(scratch_table(_large_star(edges))))
-    return edges.withColumnRenamed("neighbour", "root")
+
+    # Most nodes hang on a single smaller one. They sit the passes out and take the root of that node afterwards.
+    leaves = scratch_table(_degrees(edges).where(F.col("degree") == 1).drop("degree").dropna())
+    core = scratch_table(lookup(edges, leaves.select("node"), ["node"], "left_anti"))
+    while not _is_all_stars(core):
+        core = scratch_table(_small_star(scratch_table(_large_star(core))))
+
+    roots = core.withColumnRenamed("neighbour", "root")
+    attached = lookup(leaves, roots.withColumnRenamed("node", "neighbour"), ["neighbour"], "left")
+    return roots.unionByName(attached.select("node", F.coalesce("root", "neighbour").alias("root")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -44,9 +52,12 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("neighbour").alias("smallest"))
 
 
+def _degrees(edges: DataFrame) -> DataFrame:
+    """Each node's number of edges and, if it has any smaller neighbours, the smallest."""
+    ends = stack([edges, edges.select(F.col("neighbour").alias("node"))])
+    return ends.groupBy("node").agg(F.min("neighbour").alias("neighbour"), F.count("*").alias("degree"))
+
+
 def _is_all_stars(edges: DataFrame) -> bool:
     """Whether every node either points at a single node or is only pointed at."""
-    pointing = edges.select("node", F.lit(True).alias("points"))
-    pointed_at = edges.select(F.col("neighbour").alias("node"), F.lit(False).alias("points"))
-    nodes = pointing.unionByName(pointed_at).groupBy("node")
-    return nodes.agg((F.bool_or("points") & (F.count("*") > 1)).alias("unsettled")).where("unsettled").isEmpty()
+    return _degrees(edges).where(F.col("neighbour").isNotNull() & (F.col("degree") > 1)).isEmpty()

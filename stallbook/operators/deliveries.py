@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.days import DateRange
+from stallbook.days import DateRange, among, days_of
 from stallbook.functions.keys import any_null, null_names
 from stallbook.operators.merge import stack
 from stallbook.operators.ordering import with_previous, with_running_totals
@@ -75,7 +75,8 @@ def change_log(feed: DataFrame, facts: DataFrame) -> DataFrame:
     """Per delivery, its `outcome` against the version before it and the `amount_delta` that it causes."""
     deliveries = feed.select(*ARRIVAL, *ORDER_KEY, *FACT_VALUES).distinct()
     delivered_keys = keyed(feed).select(*ORDER_KEY).distinct()
-    stored = facts.select(*ORDER_KEY, *FACT_VALUES).join(delivered_keys, list(ORDER_KEY), "left_semi")
+    delivered_days = facts.where(among("dt", days_of(feed))).select(*ORDER_KEY, *FACT_VALUES)
+    stored = delivered_days.join(delivered_keys, list(ORDER_KEY), "left_semi")
     # A stored fact has no arrival stamp, so it sorts before the deliveries of its key.
     versions = with_previous(stack([keyed(deliveries), stored]), "previous", FACT_VALUES, ARRIVAL, ORDER_KEY)
 

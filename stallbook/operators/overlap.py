@@ -12,9 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.ordering import with_row_number
+from stallbook.operators.ordering import with_running_totals
 from stallbook.operators.skew import lookup
-from stallbook.session import scratch_table
+from stallbook.session import scratch_table, shuffle_partitions
 
 # An element with more holders than this is worth holding back.
 CROWDED = 32
@@ -47,17 +47,17 @@ def overlapping_sets(
         )
     )
 
-    pairs = scratch_table(_open_overlaps(open_members, block_size))
+    pairs = met = scratch_table(_open_overlaps(open_members, block_size))
     for side in "ab":
         described = sets.toDF(f"set_{side}", f"size_{side}", f"n_held_{side}", f"first_held_{side}")
-        pairs = lookup(pairs, described, [f"set_{side}"])
+        pairs = lookup(pairs, described, [f"set_{side}"], keys_like=met)
 
     # Shared elements that are still uncounted are all held by the set whose held part starts earlier.
     a_is_earlier = F.col("first_held_b").isNull() | (F.col("first_held_a") < F.col("first_held_b"))
     n_uncounted = F.when(a_is_earlier, F.col("n_held_a")).otherwise(F.col("n_held_b"))
     pair, sizes = ["set_a", "set_b", "size_a", "size_b"], (F.col("size_a"), F.col("size_b"))
     candidates = scratch_table(
-        pairs.where(is_enough(F.col("overlap") + n_uncounted, *sizes)).select(
+        pairs.where(is_enough(F.least(F.col("overlap") + n_uncounted, *sizes), *sizes)).select(
             *pair,
             "overlap",
             F.when(a_is_earlier, F.col("set_a")).otherwise(F.col("set_b")).alias("holder"),
@@ -76,10 +76,12 @@ def _split_members(memberships: DataFrame, least_overlap: Callable[[Column], Col
     sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
     crowds = memberships.groupBy("element").agg(F.count("*").alias("n_holders"))
     shared = lookup(memberships, crowds.where(F.col("n_holders") > 1), ["element"])
-    members = scratch_table(lookup(shared, sizes.where(F.col("size") >= least_overlap(F.col("size"))), ["set_id"]))
+    large_enough = sizes.where(F.col("size") >= least_overlap(F.col("size")))
+    members = scratch_table(lookup(shared, large_enough, ["set_id"], keys_like=memberships))
 
     is_crowded = F.col("n_holders") > crowded
-    ranked = with_row_number(members.where(is_crowded), "rank", [F.desc("n_holders"), F.desc("element")], ["set_id"])
+    most_crowded_first = [F.desc("n_holders"), F.desc("element")]
+    ranked = with_running_totals(members.where(is_crowded), {"rank": F.lit(1)}, most_crowded_first, ["set_id"])
     judged = scratch_table(ranked.withColumn("is_held", F.col("rank") < least_overlap(F.col("size"))).drop("rank"))
     return members.where(~is_crowded).withColumn("is_held", F.lit(False)).unionByName(judged)
 
@@ -97,9 +99,8 @@ def _open_overlaps(members: DataFrame, block_size: int) -> DataFrame:
 
     # Tiles are small but costly, so a fixed partition count keeps Spark from merging them by their size.
     tile = ["element", "low", "high"]
-    n_partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
-        copies.repartition(n_partitions, *tile)
+        copies.repartition(shuffle_partitions(members.sparkSession), *tile)
         .groupBy(*tile)
         .agg(
             F.collect_list(F.when(block == F.col("low"), F.col("set_id"))).alias("lows"),

@@ -1,10 +1,17 @@
-"""Joins from many rows to a lookup table, where one key may hold a large share of the rows."""
+"""Joins from many rows to a lookup table, where one key may hold a large share of the rows.
 
-from collections.abc import Sequence
+A sketch finds the hot keys. Each is dealt out over as many salts as leave `HOT_SHARE` of the rows with each, and
+the table's rows are repeated for those keys only.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.session import shuffle_partitions
+
 SALT = "_salt"
 # A key is hot from this share of the rows on, so there are at most a thousand hot keys.
 HOT_SHARE = 0.001
@@ -13,58 +20,65 @@ MIN_ROWS_PER_SALT = 2_000
 SKETCH_SIZE = 10_000
 
 
-class SaltedRows:
-    """Rows prepared for any number of joins on the same columns.
-
-    Each hot key is dealt out over as many salts as leave `HOT_SHARE` of the rows with each. A join repeats
-    the lookup table's rows for those keys only.
-
-    Args:
-        keys_like: a frame with the same hot keys as `rows` that is cheaper to read.
-    """
-
-    def __init__(self, rows: DataFrame, on: Sequence[str], keys_like: DataFrame | None = None) -> None:
-        self._on = list(on)
-        self._n_salts = F.lit(1)
-        for n_salts, hashes in _hot_key_hashes(rows if keys_like is None else keys_like, on).items():
-            self._n_salts = F.when(F.xxhash64(*on).isin(hashes), n_salts).otherwise(self._n_salts)
-        # The partition number spreads even equal rows, and stays the same when a task is run again.
-        spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-        self._rows = rows.withColumn(SALT, F.pmod(spread, self._n_salts).cast("int"))
-
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join to `table`."""
-        repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
-        return self._rows.join(repeated, [*self._on, SALT], how).drop(SALT)
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """Add the columns of a table that has few rows per key, without sending a hot key to a single task.
+    """An inner, left or anti join to a table with few rows per key that never sends a hot key to a single task.
 
-    A table within the session's broadcast threshold is left to Spark, which then shuffles nothing. A larger
-    one is joined through `SaltedRows`, at the price of one more pass over the key columns.
+    A table within the session's broadcast threshold is left to Spark, which then shuffles nothing. A larger one
+    is joined with salts, at the price of one more pass over the key columns.
+
+    Args:
+        keys_like: a frame with the same hot keys as `rows` that is cheaper to read.
     """
     if _within_broadcast_threshold(table):
         joined = rows.join(table, list(on), how)
     else:
-        joined = SaltedRows(rows, on, keys_like).join(table, how)
+        n_salts = _salts_per_key(rows if keys_like is None else keys_like, on)
+        joined = _with_one_salt(rows, n_salts).join(_with_every_salt(table, n_salts), [*on, SALT], how).drop(SALT)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+@contextmanager
+def repeated_lookups(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For a loop that joins the same rows to one table after another: gives the function that does the inner join.
+
+    The rows are shuffled, sorted and cached once, so that each join moves only the table.
+    """
+    n_salts, keys = _salts_per_key(rows, on), [*on, SALT]
+    placed = _with_one_salt(rows, n_salts).repartition(shuffle_partitions(rows.sparkSession), *keys)
+    placed = placed.sortWithinPartitions(*keys).persist()
+    try:
+        # The planner trusts the layout of a cache only once it has been filled.
+        placed.count()
+        yield lambda table: placed.join(_with_every_salt(table, n_salts).hint("merge"), keys).drop(SALT)
+    finally:
+        placed.unpersist()
+
+
 def _within_broadcast_threshold(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> dict[int, list[int]]:
-    """The hashes of the hot keys, by the number of salts that they need: a power of two."""
-    frequent = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(int(1 / HOT_SHARE)), F.lit(SKETCH_SIZE))
+def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """An expression for the number of salts that a key needs: a power of two, and 1 unless the key is hot."""
+    key_hash = F.xxhash64(*on)
+    frequent = F.call_function("approx_top_k", key_hash, F.lit(int(1 / HOT_SHARE)), F.lit(SKETCH_SIZE))
     n_rows, keys = rows.agg(F.count("*"), frequent).first()
     rows_per_salt = max(int(n_rows * HOT_SHARE), MIN_ROWS_PER_SALT)
-    by_salts: dict[int, list[int]] = {}
-    for key_hash, count in keys:
+    hashes_by_salts: dict[int, list[int]] = {}
+    for value, count in keys:
         if count > rows_per_salt:
-            by_salts.setdefault(2 ** (count // rows_per_salt).bit_length(), []).append(key_hash)
-    return by_salts
+            hashes_by_salts.setdefault(2 ** (count // rows_per_salt).bit_length(), []).append(value)
+    return F.coalesce(*(F.when(key_hash.isin(hashes), n) for n, hashes in hashes_by_salts.items()), F.lit(1))
+
+
+def _with_one_salt(rows: DataFrame, n_salts: Column) -> DataFrame:
+    # The partition number spreads even equal rows, and stays the same when a task is run again.
+    spread = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_salts)
+    return rows.withColumn(SALT, F.when(n_salts > 1, spread).otherwise(0).cast("int"))
+
+
+def _with_every_salt(table: DataFrame, n_salts: Column) -> DataFrame:
+    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -14,6 +14,12 @@ def read(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return Inputs(tune(spark), data_dir).read(spec)
 
 
+def read_texts(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """An input of JSON texts. They compress so well that a scan of few splits can still be work for every core."""
+    texts, n_cores = read(spark, data_dir, spec), spark.sparkContext.defaultParallelism
+    return texts.repartition(n_cores) if texts.rdd.getNumPartitions() < n_cores else texts
+
+
 def trial_warehouse(spark: SparkSession, data_dir: str, *starting_with: TableSpec) -> Warehouse:
     """A new warehouse in the shared scratch folder, whose given tables start as the inputs of the same names."""
     warehouse = Warehouse(tune(spark), scratch_folder(spark))

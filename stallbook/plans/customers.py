@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.analytics import customers
-from stallbook.plans.common import read
+from stallbook.plans.common import read, read_texts
 from stallbook.schemas import DIM_CUSTOMER, FACT_ORDERS, RAW_ORDERS
 
 
@@ -77,4 +77,4 @@ GROUP BY a.seller_id, b.seller_id, a.n, b.n HAVING count(*) * 5 >= a.n + b.n - c
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids that are linked, directly or through others, by shared e-mail addresses."""
-    return customers.identity_clusters(read(spark, data_dir, DIM_CUSTOMER), read(spark, data_dir, RAW_ORDERS))
+    return customers.identity_clusters(read(spark, data_dir, DIM_CUSTOMER), read_texts(spark, data_dir, RAW_ORDERS))

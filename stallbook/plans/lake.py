@@ -9,7 +9,7 @@ from stallbook.jobs.screening import accept_files
 from stallbook.operators.envelopes import audit_envelopes, by_arrival
 from stallbook.operators.payloads import ATTRIBUTES, decode_payloads, key_profile, object_type, with_json
 from stallbook.plans import sql
-from stallbook.plans.common import read, trial_warehouse
+from stallbook.plans.common import read, read_texts, trial_warehouse
 from stallbook.schemas import BRONZE_OBJECTS, ORDER_FEED, ORDER_FIELDS, RAW_ORDERS
 
 
@@ -60,7 +60,7 @@ FROM {sql.FILE_ELEMENTS} WHERE json_type(o) = 'OBJECT'
 
 def bronze_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every lake file before it is loaded."""
-    return audit_envelopes(read(spark, data_dir, BRONZE_OBJECTS))
+    return audit_envelopes(read_texts(spark, data_dir, BRONZE_OBJECTS))
 
 
 BRONZE_ENVELOPE_AUDIT_SQL = f"""
@@ -78,7 +78,7 @@ LEFT JOIN (SELECT object_id, count(*) AS n_elements, count({sql.json_text("order
 def raw_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw payloads as typed columns, with 'unknown' only where an attribute's key is absent."""
     names = ["order_id", "dt", *ATTRIBUTES, "quantity", "total_amount", "status"]
-    decoded = decode_payloads(read(spark, data_dir, RAW_ORDERS), names, with_defaults=True)
+    decoded = decode_payloads(read_texts(spark, data_dir, RAW_ORDERS), names, with_defaults=True)
     return decoded.withColumnRenamed("dt", "order_dt")
 
 
@@ -92,7 +92,7 @@ FROM {sql.PAYLOAD_OBJECTS}
 
 def raw_payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON keys each batch holds with which types, and which expected ones it lacks."""
-    return key_profile(read(spark, data_dir, RAW_ORDERS))
+    return key_profile(read_texts(spark, data_dir, RAW_ORDERS))
 
 
 RAW_PAYLOAD_SCHEMA_DRIFT_SQL = f"""

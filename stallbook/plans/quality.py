@@ -7,7 +7,7 @@ from stallbook.operators.dimensions import DIMENSIONS, PRODUCT, SELLER
 from stallbook.operators.merge import stack
 from stallbook.operators.quality import QualityCheck
 from stallbook.plans import sql
-from stallbook.plans.common import read
+from stallbook.plans.common import read, read_texts
 from stallbook.schemas import (
     ANOMALY_LOG,
     CUSTOMER_FIELDS,
@@ -102,7 +102,7 @@ DQ_ORPHAN_FACTS_SQL = " UNION ALL ".join(
 
 def raw_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders lost between the raw table and the facts, facts without a source, and amounts that disagree."""
-    return audits.reconcile(read(spark, data_dir, RAW_ORDERS), read(spark, data_dir, FACT_ORDERS))
+    return audits.reconcile(read_texts(spark, data_dir, RAW_ORDERS), read(spark, data_dir, FACT_ORDERS))
 
 
 RAW_FACT_RECONCILIATION_SQL = f"""

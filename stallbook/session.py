@@ -24,6 +24,8 @@ STARTUP_SETTINGS = {
 RUNTIME_SETTINGS = {
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Do not sort both sides of a join once every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 SINGLE_MACHINE_SETTINGS = {
     # A few rows can still mean a file for each of many days, which is work for more than one core.
@@ -48,6 +50,11 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for a shuffle that Spark must not merge by size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -44,11 +44,8 @@ def start(
     """
 
     def handle(increment: DataFrame, number: int) -> None:
-        increment.persist()
-        try:
-            handler(Warehouse(increment.sparkSession, warehouse.root), increment, number)
-        finally:
-            increment.unpersist()
+        # Handlers read the increment a few times. Scanning its files again is cheaper than caching it.
+        handler(Warehouse(increment.sparkSession, warehouse.root), increment, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stallbook.operators.components import component_roots
 from stallbook.operators.ordering import with_previous, with_row_number, with_running_totals
 from stallbook.operators.overlap import overlapping_sets
-from stallbook.operators.skew import lookup
+from stallbook.operators.skew import lookup, repeated_lookups
 from tests.comparing import assert_same_rows
 
 
@@ -59,6 +59,15 @@ def test_a_lookup_spreads_hot_keys_even_of_equal_rows(spark, as_if_large, settin
     assert largest_share(joined) < 0.2
 
 
+def test_repeated_lookups_equal_a_join_and_shuffle_only_the_table(spark, capsys):
+    rows = rows_with_hot_groups(spark, 30_000)
+    table = spark.range(60).selectExpr("id % 40 AS `group`", "id AS found")
+    with repeated_lookups(rows, ["group"]) as join:
+        join(table).explain()
+        assert_same_rows(join(table), rows.join(table, "group"))
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+
+
 @pytest.mark.parametrize(
     ("least_overlap", "is_enough"),
     [

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from fractions import Fraction
 from random import Random
 
 import numpy as np
@@ -15,7 +16,7 @@ from stallbook.models.churn import churn_scores
 from stallbook.models.forecast import revenue_forecasts
 from stallbook.models.mispricing import mispricing_scores
 from stallbook.models.outliers import outlier_scores
-from stallbook.models.recommendations import recommend
+from stallbook.models.recommendations import LOYALTY, recommend
 from stallbook.models.segments import segment_sellers
 from stallbook.plans import models
 from stallbook.plans.common import read
@@ -136,6 +137,31 @@ def test_recommendations_hit_far_more_often_than_best_sellers(spark, sample_dir)
     assert len(suggested & later) > 2 * len(best_sellers & later)
 
 
+def test_recommendations_are_the_best_of_all_products_scored_one_by_one(spark):
+    random = Random(6)
+
+    def some(prefix, n):
+        return f"{prefix}{int(random.paretovariate(0.3)) % n}"
+
+    orders = [(some("C", 30), random.choice([None, "shop", some("S", 9)]), some("P", 200)) for _ in range(900)]
+    buyers, pulls = defaultdict(lambda: defaultdict(set)), defaultdict(Counter)
+    for customer, seller, product in orders:
+        for shelf, pull in {seller: LOYALTY, None: 1}.items():
+            buyers[shelf][product].add(customer)
+            pulls[customer][shelf] += pull
+
+    expected = []
+    for customer in pulls:
+        scores = Counter()
+        for shelf, pull in pulls[customer].items():
+            ranking = sorted((-len(names), product) for product, names in buyers[shelf].items())
+            scores |= Counter({product: Fraction(pull, rank) for rank, (_, product) in enumerate(ranking, 1)})
+        new = sorted((-score, product) for product, score in scores.items() if customer not in buyers[None][product])
+        expected += [(customer, place, product) for place, (_, product) in enumerate(new[:10], 1)]
+    facts = facts_of(spark, *(fact(0, 1, s, customer_id=c, product_id=p) for c, s, p in orders))
+    assert_same_rows(recommend(facts), expected)
+
+
 def test_every_customer_gets_ten_new_products_or_all_that_are_left(spark):
     catalogue = [f"P{number}" for number in range(60)]
     bought = {"all": catalogue, "nearly all": catalogue[:57], "most": catalogue[:45], "": ["P0"]}
