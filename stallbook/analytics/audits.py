@@ -1,20 +1,25 @@
-"""Audits of the feed and of the warehouse: what is missing, doubled, late or out of step."""
+"""Audits of the feed and of the warehouse: what is missing, doubled, wrong or out of step."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.days import among, days_of
-from stallbook.functions.keys import any_null, null_names
+from stallbook.days import among, days_of, widen
+from stallbook.functions.keys import any_null, folded, null_names
 from stallbook.functions.money import total
+from stallbook.operators.anomalies import LOOKBACK_DAYS, REVENUE_DROP, drop_ratio, revenue_drops
 from stallbook.operators.deliveries import keyed
 from stallbook.operators.dimensions import Dimension
-from stallbook.operators.merge import first_per_key, last_per_key, stack
+from stallbook.operators.kpis import SELLER_DAY
+from stallbook.operators.merge import last_per_key, stack
 from stallbook.operators.payloads import decode_payloads
 from stallbook.schemas import ARRIVAL, FACT_VALUES, ORDER_KEY, WAREHOUSE_KEYS
 from stallbook.session import checkpoint
 
+# A stored drop counts as right if it is this close to the recomputed one.
+VALUE_TOLERANCE = 1e-9
+
 
 def null_key_rows(feed: DataFrame) -> DataFrame:
     """The feed rows that would break a warehouse key, with the keys that they lack."""
@@ -59,6 +64,48 @@ def orphan_ids(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -> Data
     return stack(orphans(dimension, stored) for dimension, stored in members.items())
 
 
+def id_repairs(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """The orphan ids that differ from exactly one stored id only in ASCII case or outer spaces, with that id."""
+    stored_ids = stack(
+        stored.select(F.lit(dimension.name).alias("dimension"), F.col(dimension.id_column).alias("suggested_id"))
+        for dimension, stored in members.items()
+    )
+    spellings = stored_ids.groupBy("dimension", folded("suggested_id").alias("spelling")).agg(
+        F.min("suggested_id").alias("suggested_id"), F.count("*").alias("n_ids")
+    )
+    orphans = orphan_ids(facts, members).withColumn("spelling", folded("missing_id"))
+    matched = orphans.join(spellings.where(F.col("n_ids") == 1), ["dimension", "spelling"])
+    return matched.select("dimension", "missing_id", "suggested_id", "n_orders", "amount")
+
+
+def drop_log_faults(log: DataFrame, facts: DataFrame) -> DataFrame:
+    """Where the stored revenue drops disagree with the facts, on the days for which any are stored.
+
+    A seller-day's `finding` is the first that applies: 'unfounded', 'missing', 'wrong_value' or 'repeated'.
+    """
+    logged = log.where((F.col("metric") == REVENUE_DROP) & F.col("dt").isNotNull())
+    days = days_of(logged)
+    stored = logged.groupBy(*SELLER_DAY).agg(
+        F.count("*").alias("n_logged"),
+        F.count("value").alias("n_values"),
+        F.min("value").alias("least_logged"),
+        F.max("value").alias("greatest_logged"),
+    )
+    drops = revenue_drops(facts.where(among("dt", widen(days, before=LOOKBACK_DAYS)))).where(among("dt", days))
+    both = stored.join(drops.select(*SELLER_DAY, drop_ratio().alias("true_value")), SELLER_DAY, "full")
+
+    n_logged, true_value = F.zeroifnull("n_logged"), F.col("true_value")
+    error = F.greatest(F.col("greatest_logged") - true_value, true_value - F.col("least_logged"))
+    finding = (
+        F.when(true_value.isNull(), "unfounded")
+        .when(n_logged == 0, "missing")
+        .when((F.col("n_values") < n_logged) | (error > VALUE_TOLERANCE), "wrong_value")
+        .when(n_logged > 1, "repeated")
+    )
+    findings = both.select(*SELLER_DAY, finding.alias("finding"), n_logged.alias("n_logged"), "true_value")
+    return findings.where(F.col("finding").isNotNull())
+
+
 def reconcile(raw: DataFrame, facts: DataFrame) -> DataFrame:
     """Orders on which the raw table and the facts disagree, each with its `finding`.
 
@@ -109,32 +156,3 @@ def attribute_drift(feed: DataFrame, members: Mapping[Dimension, DataFrame]) ->
         return differing.select(F.lit(dimension.name).alias("dimension"), "*")
 
     return stack(drift(dimension, stored) for dimension, stored in members.items())
-
-
-def lateness_profile(feed: DataFrame) -> DataFrame:
-    """Per order day, how many orders first arrived after how many days, and the share that had come by then."""
-    first = first_per_key(keyed(feed).select(*ORDER_KEY, *ARRIVAL, "total_amount"), ORDER_KEY, ARRIVAL)
-    lags = first.groupBy("dt", F.datediff("batch_dt", "dt").alias("lag_days")).agg(
-        F.count("*").alias("n_orders"), total("total_amount").alias("amount")
-    )
-    day = Window.partitionBy("dt")
-    arrived = F.sum("n_orders").over(day.orderBy("lag_days"))
-    return lags.withColumn("arrived_share", arrived / F.sum("n_orders").over(day))
-
-
-def seller_versions(feed: DataFrame) -> DataFrame:
-    """The successive names and countries of each seller, valid from one batch day up to, not on, another."""
-    state = F.struct(F.col("seller_name").alias("name"), F.col("seller_country").alias("country"))
-    described = feed.dropna(subset=["seller_id", "seller_name", "seller_country"])
-    daily = last_per_key(
-        described.select("seller_id", *ARRIVAL, state.alias("state")), ["seller_id", "batch_dt"], ["feed_seq"]
-    )
-    history = Window.partitionBy("seller_id").orderBy("batch_dt")
-    changes = daily.withColumn("is_new", ~F.lag("state").over(history).eqNullSafe(F.col("state"))).where("is_new")
-    return changes.select(
-        "seller_id",
-        F.row_number().over(history).alias("version_no"),
-        "state.*",
-        F.col("batch_dt").alias("valid_from"),
-        F.lead("batch_dt").over(history).alias("valid_to"),
-    )

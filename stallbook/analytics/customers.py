@@ -1,10 +1,9 @@
 """Customers: who comes back, who is valuable, what they buy together, and which ids are one person."""
 
-import string
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.functions.keys import folded
 from stallbook.functions.money import total, total_or_zero
 from stallbook.operators.components import component_roots
 from stallbook.operators.ordering import with_running_totals
@@ -105,8 +104,7 @@ def identity_clusters(customers: DataFrame, raw: DataFrame) -> DataFrame:
     """Customer ids grouped by shared e-mail addresses, through chains of any length."""
     in_orders = decode_payloads(raw, ["customer_id", "customer_email"])
     stated = in_orders.select("customer_id", F.col("customer_email").alias("email")).dropna()
-    folded = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
-    address = F.when(F.col("email").contains("@"), folded).alias("address")
+    address = F.when(F.col("email").contains("@"), folded("email")).alias("address")
     mentions = customers.select("customer_id", "email").unionByName(stated)
     uses = scratch_table(mentions.select("customer_id", address).distinct())
 

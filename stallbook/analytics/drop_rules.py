@@ -10,6 +10,7 @@ from stallbook.analytics.series import scan_days
 from stallbook.analytics.star import with_category, with_country
 from stallbook.functions.means import Mean, mean_parts
 from stallbook.functions.money import total
+from stallbook.functions.orders import is_undone
 from stallbook.operators.anomalies import (
     DROP_PERCENT,
     LOOKBACK_DAYS,
@@ -87,6 +88,23 @@ def segment_drops(facts: DataFrame, products: DataFrame, sellers: DataFrame) ->
     return spelled_out(with_baseline(daily(stack(parts), *series), series).where(is_drop())).drop("n_days")
 
 
+def net_revenue_drops(facts: DataFrame) -> DataFrame:
+    """The drop rule on revenue without cancelled and refunded orders.
+
+    `hidden` marks the drops that the plain rule, which counts orders of every status, does not report.
+    """
+    kept_amount = F.when(is_undone(), 0).otherwise(F.col("total_amount"))
+    days = (
+        facts.dropna(subset=["seller_id", "total_amount"])
+        .groupBy(*SELLER_DAY)
+        .agg(total("total_amount").alias("gross_revenue"), total(kept_amount).alias("revenue"))
+    )
+    judged = with_baseline(days).withColumn("gross_baseline", mean_parts("gross_revenue", lookback()))
+    hidden = ~Mean.of("gross_baseline").drop_reaches(F.col("gross_revenue"), DROP_PERCENT)
+    drops = judged.where(is_drop()).withColumn("hidden", hidden).drop("gross_baseline")
+    return spelled_out(drops).drop("n_days").withColumnRenamed("revenue", "net_revenue")
+
+
 def weekday_drops(facts: DataFrame) -> DataFrame:
     """Drops against the median of the same weekday in earlier weeks, so that weekly rhythms raise no alarm."""
     days = revenue_days(facts).withColumn("weekday", F.weekday("dt"))

@@ -41,6 +41,45 @@ def monthly_scorecards(facts: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(facts: DataFrame) -> DataFrame:
+    """Each month's change in revenue, split by what the sellers did.
+
+    A seller's `movement` is 'new', 'returned' after a month without orders, 'grown', 'steady', 'shrunk', or 'lost'
+    in its first month without orders. A month's changes add up to that of the revenue of all known sellers.
+    """
+    known = facts.where(F.col("seller_id").isNotNull())
+    months = known.groupBy("seller_id", F.trunc("dt", "month").alias("month_start")).agg(
+        total_or_zero("total_amount").alias("revenue")
+    )
+    history, month = Window.partitionBy("seller_id").orderBy("month_start"), F.col("month_start")
+    carries_on = F.lag(month).over(history).eqNullSafe(F.add_months(month, -1))
+    series = months.withColumns(
+        {
+            "is_first": F.row_number().over(history) == 1,
+            "carries_on": carries_on,
+            "stops": ~F.lead(month).over(history).eqNullSafe(F.add_months(month, 1)),
+            "change": F.col("revenue") - F.when(carries_on, F.lag("revenue").over(history)).otherwise(0),
+        }
+    )
+    movement = (
+        F.when(F.col("is_first"), "new")
+        .when(~F.col("carries_on"), "returned")
+        .when(F.col("change") > 0, "grown")
+        .when(F.col("change") < 0, "shrunk")
+        .otherwise("steady")
+    )
+    own_month = F.struct(month, movement.alias("movement"), "change")
+    next_month = F.struct(
+        F.when(F.col("stops"), F.add_months(month, 1)).alias("month_start"),
+        F.lit("lost").alias("movement"),
+        (-F.col("revenue")).alias("change"),
+    )
+    moves = series.select(F.inline(F.array(own_month, next_month))).where(month <= facts.agg(F.max("dt")).scalar())
+    return moves.groupBy("month_start", "movement").agg(
+        F.count("*").alias("n_sellers"), total("change").alias("revenue_change")
+    )
+
+
 def best_products_per_seller(facts: DataFrame, products: DataFrame, limit: int = TOP_N) -> DataFrame:
     """Each seller's products with the most revenue, and their share of all that the seller took."""
     complete = facts.dropna(subset=["seller_id", "product_id", "total_amount"])

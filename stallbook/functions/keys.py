@@ -1,5 +1,6 @@
 """Expressions over key columns."""
 
+import string
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -16,3 +17,8 @@ def any_null(columns: Iterable[str]) -> Column:
 def null_names(columns: Iterable[str]) -> Column:
     """The names of those columns that are null, separated by commas."""
     return F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in columns))
+
+
+def folded(text: Column | str) -> Column:
+    """An id or an address without outer spaces and with A to Z in lower case. No other character changes."""
+    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)

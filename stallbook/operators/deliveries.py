@@ -71,23 +71,29 @@ def batch_ledger(verdicts: DataFrame, accepted: DataFrame, facts: DataFrame, n_f
     return grown.select(*batches.columns, (F.col("growth") + n_facts).alias("facts_after"))
 
 
-def change_log(feed: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per delivery, its `outcome` against the version before it and the `amount_delta` that it causes."""
-    deliveries = feed.select(*ARRIVAL, *ORDER_KEY, *FACT_VALUES).distinct()
-    delivered_keys = keyed(feed).select(*ORDER_KEY).distinct()
-    delivered_days = facts.where(among("dt", days_of(feed))).select(*ORDER_KEY, *FACT_VALUES)
-    stored = delivered_days.join(delivered_keys, list(ORDER_KEY), "left_semi")
+def with_replaced_version(feed: DataFrame, facts: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each keyed delivery once, with its `values` and a struct `previous` of those that it replaces.
+
+    They come from the order's delivery before it, or else from the stored fact. A new order has null there.
+    """
+    deliveries = keyed(feed).select(*ARRIVAL, *ORDER_KEY, *values).distinct()
+    delivered_days = facts.where(among("dt", days_of(feed))).select(*ORDER_KEY, *values)
+    stored = delivered_days.join(keyed(feed).select(*ORDER_KEY).distinct(), list(ORDER_KEY), "left_semi")
     # A stored fact has no arrival stamp, so it sorts before the deliveries of its key.
-    versions = with_previous(stack([keyed(deliveries), stored]), "previous", FACT_VALUES, ARRIVAL, ORDER_KEY)
+    versions = with_previous(stack([deliveries, stored]), "previous", values, ARRIVAL, ORDER_KEY)
+    return versions.where(F.col("feed_seq").isNotNull())
 
+
+def change_log(feed: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per delivery, its `outcome` against the version before it and the `amount_delta` that it causes."""
     outcome = (
         F.when(F.col("previous").isNull(), "insert")
         .when(F.col("previous") == F.struct(*FACT_VALUES), "unchanged")
         .otherwise("update")
     )
     delta = F.coalesce("total_amount", F.lit(0)) - F.coalesce("previous.total_amount", F.lit(0))
-    applied = versions.where(F.col("feed_seq").isNotNull()).withColumns(
+    applied = with_replaced_version(feed, facts, FACT_VALUES).withColumns(
         {"outcome": outcome, "amount_delta": delta.cast(MONEY_SUM)}
     )
-    quarantined = deliveries.where(any_null(ORDER_KEY)).withColumn("outcome", F.lit("quarantined"))
+    quarantined = keyless(feed.select(*ARRIVAL, *ORDER_KEY)).withColumn("outcome", F.lit("quarantined"))
     return stack([applied, quarantined]).select("feed_seq", "batch_dt", *ORDER_KEY, "outcome", "amount_delta")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.analytics.drop_rules import masked_drops, segment_drops, silent_days, weekday_drops
+from stallbook.analytics.drop_rules import masked_drops, net_revenue_drops, segment_drops, silent_days, weekday_drops
 from stallbook.days import DateRange, latest_day
 from stallbook.jobs.anomalies import detect_further_anomalies, detect_revenue_drops
 from stallbook.plans import sql
@@ -78,6 +78,22 @@ FROM {sql.against_week_before("days", "segment_type, segment")} WHERE is_drop
 """
 
 
+def net_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drops in the revenue that sellers keep, including those that cancellations and refunds hide."""
+    return net_revenue_drops(read(spark, data_dir, FACT_ORDERS))
+
+
+NET_REVENUE_ANOMALIES_SQL = f"""
+WITH kept AS (
+    SELECT seller_id, dt, if({sql.folded("status")} IN ('cancelled', 'refunded'), 0, total_amount) AS total_amount
+    FROM fact_orders WHERE fact_orders.total_amount IS NOT NULL
+)
+SELECT seller_id, dt, gross.revenue AS gross_revenue, net.revenue AS net_revenue, NOT gross.is_drop AS hidden,
+       net.baseline, net.drop_ratio
+FROM {sql.drops_in("kept")} net JOIN {sql.against_week_before()} gross USING (seller_id, dt)
+"""
+
+
 def weekday_adjusted_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue drops against the same weekday of the eight weeks before."""
     return weekday_drops(read(spark, data_dir, FACT_ORDERS))

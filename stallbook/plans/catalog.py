@@ -17,6 +17,7 @@ TOPICS = (
     "anomalies",
     "dashboard",
     "quality",
+    "feed",
     "drop_reports",
     "sellers",
     "customers",

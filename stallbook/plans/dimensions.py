@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.analytics.audits import seller_versions
+from stallbook.analytics.feed import seller_versions
+from stallbook.analytics.pricing import list_price_periods
 from stallbook.jobs.ingest import land_files
 from stallbook.jobs.loading import add_members_from_feed, add_members_from_files, load_listing
 from stallbook.jobs.setup import extend_calendar
@@ -148,3 +149,21 @@ SELECT seller_id, (row_number() OVER w)::INT AS version_no, name, country,
        batch_dt AS valid_from, lead(batch_dt) OVER w AS valid_to
 FROM changes WINDOW w AS (PARTITION BY seller_id ORDER BY batch_dt)
 """
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every list price that a product has had, with the days on which it was in force and the price before it."""
+    return list_price_periods(read(spark, data_dir, PRODUCT_FEED))
+
+
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH changes AS (
+    SELECT *, lag(base_price) OVER (PARTITION BY product_id ORDER BY pull_dt) AS previous_price
+    FROM (SELECT DISTINCT ON (product_id, pull_dt) * FROM product_feed
+          WHERE product_id IS NOT NULL AND base_price > 0 ORDER BY entry_seq DESC)
+    QUALIFY base_price IS DISTINCT FROM previous_price
+)
+SELECT product_id, pull_dt AS valid_from, lead(pull_dt) OVER (PARTITION BY product_id ORDER BY pull_dt) AS valid_to,
+       base_price AS list_price, previous_price
+FROM changes
+"""

@@ -100,6 +100,20 @@ DQ_ORPHAN_FACTS_SQL = " UNION ALL ".join(
 )
 
 
+def dq_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphan ids that are only misspelt, the stored ids that they mean, and the revenue that mending wins back."""
+    members = {dimension: read(spark, data_dir, dimension.spec) for dimension in DIMENSIONS}
+    return audits.id_repairs(read(spark, data_dir, FACT_ORDERS), members)
+
+
+DQ_ID_REPAIRS_SQL = " UNION ALL ".join(
+    f"""SELECT dimension, missing_id, min({name}_id) AS suggested_id, n_orders, amount
+        FROM ({DQ_ORPHAN_FACTS_SQL}) JOIN dim_{name} ON {sql.folded("missing_id")} = {sql.folded(f"{name}_id")}
+        WHERE dimension = '{name}' GROUP BY ALL HAVING count(*) = 1"""
+    for name in ("seller", "customer", "product")
+)
+
+
 def raw_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders lost between the raw table and the facts, facts without a source, and amounts that disagree."""
     return audits.reconcile(read_texts(spark, data_dir, RAW_ORDERS), read(spark, data_dir, FACT_ORDERS))
@@ -141,14 +155,21 @@ DIMENSION_DRIFT_SQL = " UNION ALL ".join(
 )
 
 
-def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each day's orders take to arrive, which tells when its KPIs can be trusted."""
-    return audits.lateness_profile(read(spark, data_dir, ORDER_FEED))
+def anomaly_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored revenue drops that the facts do not bear out, and drops that the same days lack: what to run again."""
+    return audits.drop_log_faults(read(spark, data_dir, ANOMALY_LOG), read(spark, data_dir, FACT_ORDERS))
 
 
-FEED_LATENESS_PROFILE_SQL = f"""
-SELECT *, sum(n_orders) OVER (PARTITION BY dt ORDER BY lag_days) / sum(n_orders) OVER (PARTITION BY dt)
-              AS arrived_share
-FROM (SELECT dt, (batch_dt - dt)::INT AS lag_days, count(*) AS n_orders, sum(total_amount)::DECIMAL(28,2) AS amount
-      FROM (SELECT DISTINCT ON (order_id, dt) * FROM {sql.KEYED_FEED} ORDER BY batch_dt, feed_seq) GROUP BY ALL)
+ANOMALY_LOG_AUDIT_SQL = f"""
+WITH logged AS (SELECT * FROM anomaly_log WHERE metric = 'revenue_drop' AND dt IS NOT NULL), compared AS (
+    SELECT seller_id, dt, count(metric) AS n_logged, max(drop_ratio) AS true_value,
+           count(*) FILTER (abs(value - drop_ratio) <= 1e-9) AS n_right
+    FROM logged FULL JOIN (SELECT * FROM {sql.drops_in()} WHERE dt IN (SELECT dt FROM logged)) USING (seller_id, dt)
+    GROUP BY ALL
+)
+SELECT seller_id, dt,
+       CASE WHEN true_value IS NULL THEN 'unfounded' WHEN n_logged = 0 THEN 'missing'
+            WHEN n_right < n_logged THEN 'wrong_value' WHEN n_logged > 1 THEN 'repeated' END AS finding,
+       n_logged, true_value
+FROM compared WHERE finding IS NOT NULL
 """

@@ -31,6 +31,29 @@ FROM months m LEFT JOIN months p ON p.seller_id = m.seller_id AND p.month_start
 """
 
 
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's change in revenue comes from new, returning, growing, shrinking and lost sellers."""
+    return sellers.revenue_bridge(read(spark, data_dir, FACT_ORDERS))
+
+
+MONTHLY_REVENUE_BRIDGE_SQL = """
+WITH months AS (
+    SELECT seller_id, date_trunc('month', dt)::DATE AS month_start, coalesce(sum(total_amount), 0) AS revenue
+    FROM fact_orders WHERE seller_id IS NOT NULL GROUP BY ALL
+), moves AS (
+    SELECT month_start, coalesce(revenue, 0) - coalesce(previous, 0) AS change,
+           CASE WHEN month_start = min(month_start) OVER (PARTITION BY seller_id) THEN 'new'
+                WHEN previous IS NULL THEN 'returned' WHEN revenue IS NULL THEN 'lost'
+                WHEN revenue > previous THEN 'grown' WHEN revenue < previous THEN 'shrunk' ELSE 'steady' END AS movement
+    FROM months
+    FULL JOIN (SELECT seller_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, revenue AS previous
+               FROM months) USING (seller_id, month_start)
+)
+SELECT month_start, movement, count(*) AS n_sellers, sum(change)::DECIMAL(28,2) AS revenue_change
+FROM moves WHERE month_start <= (SELECT max(dt) FROM fact_orders) GROUP BY ALL
+"""
+
+
 def top_products_per_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's ten best products and their share of its revenue."""
     return sellers.best_products_per_seller(read(spark, data_dir, FACT_ORDERS), read(spark, data_dir, DIM_PRODUCT))

@@ -1,5 +1,6 @@
 """Subqueries and expressions, in DuckDB's dialect, from which the plans' SQL statements are put together."""
 
+import string
 from collections.abc import Iterable
 
 FACT_COLUMNS = "order_id, seller_id, customer_id, product_id, dt, quantity, total_amount, status"
@@ -116,6 +117,11 @@ def json_fields(keys: Iterable[str]) -> str:
     return ", ".join(f"{typed.get(key) or json_text(key)} AS {key}" for key in keys)
 
 
+def folded(text: str) -> str:
+    """A text without outer spaces and with A to Z in lower case."""
+    return f"translate(trim({text}, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def euro_text(amount: str) -> str:
     """An amount in whole euros with spaces between the thousands."""
     digits = f"replace(format('{{:,}}', round_even(abs({amount})::DOUBLE, 0)::BIGINT), ',', ' ')"
