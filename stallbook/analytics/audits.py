@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.days import among, days_of, widen
+from stallbook.days import among, days_of
 from stallbook.functions.keys import any_null, folded, null_names
 from stallbook.functions.money import total
-from stallbook.operators.anomalies import LOOKBACK_DAYS, REVENUE_DROP, drop_ratio, revenue_drops
+from stallbook.operators.anomalies import REVENUE_DROP, drop_ratio, drops_on
 from stallbook.operators.deliveries import keyed
 from stallbook.operators.dimensions import Dimension
 from stallbook.operators.kpis import SELLER_DAY
@@ -84,15 +84,14 @@ def drop_log_faults(log: DataFrame, facts: DataFrame) -> DataFrame:
     A seller-day's `finding` is the first that applies: 'unfounded', 'missing', 'wrong_value' or 'repeated'.
     """
     logged = log.where((F.col("metric") == REVENUE_DROP) & F.col("dt").isNotNull())
-    days = days_of(logged)
     stored = logged.groupBy(*SELLER_DAY).agg(
         F.count("*").alias("n_logged"),
         F.count("value").alias("n_values"),
         F.min("value").alias("least_logged"),
         F.max("value").alias("greatest_logged"),
     )
-    drops = revenue_drops(facts.where(among("dt", widen(days, before=LOOKBACK_DAYS)))).where(among("dt", days))
-    both = stored.join(drops.select(*SELLER_DAY, drop_ratio().alias("true_value")), SELLER_DAY, "full")
+    drops = drops_on(facts, days_of(logged)).select(*SELLER_DAY, drop_ratio().alias("true_value"))
+    both = stored.join(drops, SELLER_DAY, "full")
 
     n_logged, true_value = F.zeroifnull("n_logged"), F.col("true_value")
     error = F.greatest(F.col("greatest_logged") - true_value, true_value - F.col("least_logged"))

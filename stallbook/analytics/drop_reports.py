@@ -6,12 +6,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.days import among, days_of, latest_day, widen
+from stallbook.days import days_of, latest_day, widen
 from stallbook.functions.means import Mean, mean_parts
 from stallbook.functions.money import ratio, same_fraction, total
 from stallbook.operators.anomalies import (
     LOOKBACK_DAYS,
     drop_ratio,
+    drops_on,
     is_drop,
     lookback,
     revenue_days,
@@ -133,9 +134,8 @@ def restatements(facts: DataFrame, feed: DataFrame) -> DataFrame:
     last_stored = latest_day(facts)
     reached = widen(days_of(keyed(feed)), after=LOOKBACK_DAYS)
     judged_days = [day for day in reached if last_stored and day <= last_stored]
-    is_needed = among("dt", widen(judged_days, before=LOOKBACK_DAYS))
-    before = facts.where(is_needed).select(*ORDER_KEY, "seller_id", "total_amount")
-    after = upsert(before, keyed(feed).where(is_needed), ORDER_KEY, ARRIVAL)
+    before = facts.select(*ORDER_KEY, "seller_id", "total_amount")
+    after = upsert(before, keyed(feed), ORDER_KEY, ARRIVAL)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         baseline = Mean.of("baseline")
@@ -144,7 +144,7 @@ def restatements(facts: DataFrame, feed: DataFrame) -> DataFrame:
             baseline.scaled_shortfall(F.col("revenue")).alias("numerator"),
             baseline.total.alias("denominator"),
         )
-        return revenue_drops(rows).where(among("dt", judged_days)).select(*SELLER_DAY, drop.alias(name))
+        return drops_on(rows, judged_days).select(*SELLER_DAY, drop.alias(name))
 
     old, new = F.col("old"), F.col("new")
     is_same = same_fraction(old["numerator"], old["denominator"], new["numerator"], new["denominator"])

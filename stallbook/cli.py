@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.days import DateRange
-from stallbook.jobs import anomalies, daily, ingest, kpis, loading, publishing, setup
-from stallbook.operators.anomalies import DROP_PERCENT
+from stallbook.jobs import anomalies, daily, ingest, kpis, loading, publishing, refresh, setup
+from stallbook.operators.anomalies import DROP_PERCENT, LOOKBACK_DAYS
 from stallbook.operators.dashboard import seller_series
+from stallbook.operators.deliveries import batches_in
 from stallbook.operators.dimensions import CUSTOMER, PRICED_PRODUCT, PRODUCT, SELLER
 from stallbook.operators.quality import QualityCheck, QualityError, declared_check
 from stallbook.plans.catalog import all_plans
@@ -99,7 +100,8 @@ class Call:
 
     @property
     def facts(self) -> DataFrame:
-        return self.warehouse.read(FACT_ORDERS)
+        """The facts of the run dates and of the week before. The folders of other days are not even listed."""
+        return self.warehouse.read(FACT_ORDERS, self.period.with_lookback(LOOKBACK_DAYS))
 
     def deliver(self, result: DataFrame) -> None:
         """Write a result to `--output`, or else print its first rows."""
@@ -141,6 +143,11 @@ def _load(call: Call) -> None:
     daily.load_feed(call.warehouse, call.inputs.read(ORDER_FEED), call.period, call.options.rerun)
 
 
+def _merge(call: Call) -> None:
+    """Merge the feed's batches into the facts alone, and note in the ledger what each did."""
+    loading.commit_batches(call.warehouse, batches_in(call.inputs.read(ORDER_FEED), call.period))
+
+
 def _kpis(call: Call) -> None:
     """Replace days of the seller KPI table."""
     kpis.backfill_kpis(call.warehouse, call.facts, call.period, call.options.restate)
@@ -153,11 +160,16 @@ def _anomalies(call: Call) -> None:
         anomalies.detect_further_anomalies(call.warehouse, call.facts, call.period)
 
 
+def _refresh(call: Call) -> None:
+    """Restate the KPIs and revenue drops that late or corrected orders have changed since the last refresh."""
+    refresh.refresh_figures(call.warehouse)
+
+
 def _dimensions(call: Call) -> None:
     """Merge the seller and product lists into their dimensions, and extend the calendar."""
     loading.load_listing(call.warehouse, call.inputs.read(SELLER_FEED), DIM_SELLER)
     loading.load_listing(call.warehouse, call.inputs.read(PRODUCT_FEED), DIM_PRODUCT)
-    setup.extend_calendar(call.warehouse, call.facts)
+    setup.extend_calendar(call.warehouse, call.warehouse.read(FACT_ORDERS))
 
 
 def _check(call: Call) -> None:
@@ -194,13 +206,19 @@ def _seller(call: Call) -> None:
 
 def _dashboard(call: Call) -> None:
     """Publish the dashboard's datasets."""
-    publishing.refresh_dashboard(call.warehouse, call.facts, *map(call.warehouse.read, (DIM_PRODUCT, ANOMALY_LOG)))
+    tables = map(call.warehouse.read, (FACT_ORDERS, DIM_PRODUCT, ANOMALY_LOG, SELLER_KPIS))
+    publishing.refresh_dashboard(call.warehouse, *tables)
+
+
+def _sketch(call: Call) -> None:
+    """Replace the daily summaries from which active customers are estimated."""
+    publishing.summarise_customers(call.warehouse, call.facts, call.period)
 
 
 def _export(call: Call) -> None:
     """Export the wide order table and print its folder."""
-    dimensions = map(call.warehouse.read, (DIM_SELLER, DIM_CUSTOMER, DIM_PRODUCT))
-    print(publishing.export_orders(call.warehouse, call.facts, *dimensions))
+    tables = map(call.warehouse.read, (FACT_ORDERS, DIM_SELLER, DIM_CUSTOMER, DIM_PRODUCT))
+    print(publishing.export_orders(call.warehouse, *tables))
 
 
 def _stream(call: Call) -> None:
@@ -222,14 +240,17 @@ COMMANDS: dict[str, tuple[Callable[[Call], None], Sequence[str]]] = {
     "ingest": (_ingest, ["--warehouse", "--input", *DATES, "--envelopes"]),
     "build": (_build, ["--warehouse", *DATES, "--feed-prices"]),
     "load": (_load, ["--warehouse", "--input", *DATES, "--rerun"]),
+    "merge": (_merge, ["--warehouse", "--input", *DATES]),
     "kpis": (_kpis, ["--warehouse", *DATES, "--restate"]),
     "anomalies": (_anomalies, ["--warehouse", *DATES, "--percent", "--all-metrics"]),
+    "refresh": (_refresh, ["--warehouse"]),
     "dimensions": (_dimensions, ["--warehouse", "--input"]),
     "check": (_check, ["--warehouse"]),
     "gate": (_gate, ["table", "--key", "--expect", "--allow-nulls", "--allow-duplicates"]),
     "compact": (_compact, ["--warehouse"]),
     "dashboard": (_dashboard, ["--warehouse"]),
     "seller": (_seller, ["seller_id", "--warehouse", "--output"]),
+    "sketch": (_sketch, ["--warehouse", *DATES]),
     "export": (_export, ["--warehouse"]),
     "stream": (_stream, ["stream", "--warehouse", "--inbox", "--every"]),
     "plan": (_plan, ["plan", "--input", "--output"]),

@@ -4,7 +4,6 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stallbook.days import ALL_DAYS, DateRange, among, days_of
 from stallbook.operators.deliveries import batches_in

@@ -2,8 +2,10 @@
 
 from collections.abc import Container, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.days import days_of
 from stallbook.operators import merge
@@ -11,16 +13,28 @@ from stallbook.schemas import ARRIVAL
 from stallbook.sources.tables import Table
 
 
-def insert_absent(
-    table: Table, rows: DataFrame, days: Container[date] | None = None, key: Sequence[str] = ()
-) -> None:
+class Extent(NamedTuple):
+    """Where copies of some arriving rows could be stored: on their batch days, among their arrival numbers."""
+
+    days: list[date]
+    in_range: Column
+
+
+def extent_of(arrivals: DataFrame, arrival_number: str = "feed_seq") -> Extent:
+    """The extent of deliveries or files. While they come in order, its range excludes nearly all stored files."""
+    days, first, last = arrivals.agg(F.collect_set("batch_dt"), F.min(arrival_number), F.max(arrival_number)).first()
+    return Extent(sorted(days), F.col(arrival_number).between(first, last))
+
+
+def insert_absent(table: Table, rows: DataFrame, extent: Extent | None = None, key: Sequence[str] = ()) -> None:
     """Add the rows whose key is not stored yet. No stored file is rewritten.
 
     Args:
-        days: the only days on which stored rows can have the same keys, if that is known.
+        extent: the only stored rows that can have the same keys, if that is known.
         key: the columns to compare, if not the table's own key.
     """
-    table.append(rows.join(table.read(days), list(key or table.spec.key), "left_anti"))
+    stored = table.read() if extent is None else table.read(extent.days).where(extent.in_range)
+    table.append(rows.join(stored, list(key or table.spec.key), "left_anti"))
 
 
 def upsert(table: Table, rows: DataFrame, order: Sequence[str] = ARRIVAL) -> list[date]:

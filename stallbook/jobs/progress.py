@@ -1,9 +1,12 @@
-"""Progress notes that let a job of several writes pick up where it stopped."""
+"""Progress notes that let a job pick up where it stopped, and skip the days that it has handled."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 
+from stallbook.sources.files import day_name, parse_day
+from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,3 +65,14 @@ def run_resumably(
     if wanted := [str(day) for day in sorted(days) if rerun or str(day) not in finished]:
         notes.save({"finished_days": finished, "open_days": wanted, "steps_done": []})
         finish_open_run()
+
+
+@contextmanager
+def changed_days(warehouse: Warehouse, table: Table, job: str) -> Iterator[set[date | None]]:
+    """Gives the days of a table that were written or emptied since the job last got through this block."""
+    notes, versions = warehouse.notes(job), table.versions()
+    handled = {parse_day(name): version for name, version in notes.content.items()}
+    changed = {day for day, _ in handled.items() ^ versions.items()}
+    yield changed
+    if changed:
+        notes.save({day_name(day): version for day, version in versions.items()})

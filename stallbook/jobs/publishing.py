@@ -1,7 +1,6 @@
 """What leaves the warehouse: the dashboard's datasets, the analysts' export and the customer summaries."""
 
 import logging
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,9 +11,9 @@ from stallbook.days import ALL_DAYS, DateRange
 from stallbook.jobs.merges import replace_where
 from stallbook.operators import dashboard
 from stallbook.operators.kpis import seller_days, with_kpis
-from stallbook.schemas import FACT_ORDERS, TableSpec, ddl
+from stallbook.schemas import FACT_ORDERS, SELLER_KPIS, TableSpec, ddl
 from stallbook.session import checkpoint, run_together
-from stallbook.sources.files import Folder, StateFile
+from stallbook.sources.files import Folder, StateFile, new_run_id
 from stallbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,28 +36,35 @@ WIDE_ORDERS = TableSpec(
 CUSTOMER_SKETCHES = TableSpec("customer_sketches", {"dt": "date", "sketch": "binary"}, key=("dt",))
 
 
-def refresh_dashboard(warehouse: Warehouse, facts: DataFrame, products: DataFrame, anomalies: DataFrame) -> bool:
+def refresh_dashboard(
+    warehouse: Warehouse, facts: DataFrame, products: DataFrame, anomalies: DataFrame, kpis: DataFrame | None = None
+) -> bool:
     """Write the seven datasets as a new edition, and switch readers to it once all of them are complete.
 
-    Without facts nothing is published and the result is False.
+    Without data nothing is published and the result is False.
+
+    Args:
+        kpis: the stored KPI table; by default the KPIs are computed from the facts.
     """
-    days = checkpoint(seller_days(facts))
-    if days.isEmpty():
-        log.warning("there are no facts, so the dashboard was not refreshed")
+    if kpis is None:
+        kpis = checkpoint(with_kpis(seller_days(facts)).select(*SELLER_KPIS.columns))
+    if kpis.isEmpty():
+        log.warning("there is no data, so the dashboard was not refreshed")
         return False
     datasets = {
-        "tiles": dashboard.tiles(days),
-        "by_day": dashboard.revenue_line(days),
-        "top_sellers": dashboard.best_sellers(days),
+        "tiles": dashboard.tiles(kpis),
+        "by_day": dashboard.revenue_line(kpis),
+        "top_sellers": dashboard.best_sellers(kpis),
         "top_products": dashboard.best_products(facts, products),
-        "seller_detail": dashboard.seller_series(days),
+        "seller_detail": dashboard.seller_series(kpis),
         "anomalies": dashboard.anomaly_list(anomalies),
-        "explorer": dashboard.explorer(with_kpis(days)),
+        "explorer": dashboard.explorer(kpis),
     }
-    current, edition = _current_edition(warehouse), f"dashboard/{uuid.uuid4().hex}"
+    current, edition = _current_edition(warehouse), f"dashboard/{new_run_id()}"
     writes = [partial(rows.write.parquet, f"{warehouse.root}/{edition}/{name}") for name, rows in datasets.items()]
     run_together(warehouse.spark, writes)
     current.save({"folder": edition, "schemas": {name: ddl(dict(rows.dtypes)) for name, rows in datasets.items()}})
+    log.info("published %s", edition)
     return True
 
 

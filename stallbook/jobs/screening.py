@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.days import among, days_of
-from stallbook.jobs.merges import insert_absent, replace_where
+from stallbook.days import among
+from stallbook.jobs.merges import extent_of, insert_absent, replace_where
+from stallbook.jobs.progress import changed_days
 from stallbook.operators.deliveries import batch_verdicts, keyless
 from stallbook.operators.envelopes import FILE_COLUMNS, FILE_IDENTITY, orders_in, refusals_in, unpack
 from stallbook.operators.quality import declared_check
@@ -74,16 +75,15 @@ def check_facts(warehouse: Warehouse) -> None:
 
     The key contains the day, so days can be checked alone: one that has passed is not read again until it changes.
     """
-    facts, notes = warehouse.table(FACT_ORDERS), warehouse.notes("fact_checks")
-    versions, passed = facts.versions(), set(notes.content.get("passed", []))
-    if unchecked := {day for day, version in versions.items() if version not in passed}:
-        declared_check(FACT_ORDERS).enforce(facts.read_as_found(unchecked))
-        notes.save({"passed": list(versions.values())})
+    facts = warehouse.table(FACT_ORDERS)
+    with changed_days(warehouse, facts, "fact_checks") as unchecked:
+        if unchecked:
+            declared_check(FACT_ORDERS).enforce(facts.read_as_found(unchecked))
 
 
 def quarantine_keyless(warehouse: Warehouse, feed: DataFrame) -> None:
     """Set deliveries without an order id or a date aside, singly and once each."""
-    insert_absent(warehouse.table(QUARANTINE), keyless(feed), days_of(feed, "batch_dt"))
+    insert_absent(warehouse.table(QUARANTINE), keyless(feed), extent_of(feed))
 
 
 def _report(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load: str, days: Collection[date]) -> None:

@@ -8,7 +8,7 @@ from datetime import date
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.days import day_literal, days_before, shift
@@ -23,6 +23,8 @@ HALF_LIVES = (14, 7, 28)
 RHYTHM_WEIGHTS = (0.5, 0.0, 1.0)
 # A weekday's deviation is averaged as if this many further weeks had shown none.
 PRIOR_WEEKS = 4
+# One exceptional day, such as a sale, is not a new level: it counts at most this many times the second best day.
+SPIKE_FACTOR = 2
 
 
 class Setting(NamedTuple):
@@ -75,7 +77,11 @@ def _days_ahead(days: DataFrame, origin: date) -> DataFrame:
 
 def _histories(days: DataFrame, origin: date) -> DataFrame:
     """Sums over each active seller's past. Days without orders enter through `span`, without being made rows."""
-    age, revenue = days_before(origin), F.col("actual").cast("double")
+    age, revenue = days_before(origin), F.col("usual")
+    actual = F.col("actual").cast("double")
+    ascending = Window.partitionBy("seller_id").orderBy("actual", "dt")
+    second_best = F.when(F.lead(actual).over(ascending).isNull(), F.lag(actual).over(ascending))
+    usual = F.least(actual, F.when(second_best > 0, second_best * SPIKE_FACTOR))
     span = F.greatest(F.max(age) + 1, F.lit(7))
 
     def level(half_life: int) -> Column:
@@ -85,6 +91,7 @@ def _histories(days: DataFrame, origin: date) -> DataFrame:
 
     histories = (
         days.where(age >= 0)
+        .withColumn("usual", usual)
         .groupBy("seller_id")
         .agg(
             (F.min(age) < ACTIVE_DAYS).alias("is_active"),

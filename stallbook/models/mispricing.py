@@ -45,7 +45,7 @@ def mispricing_scores(facts: DataFrame, audits: DataFrame, train_until: date) ->
     labels = audits.groupBy(*ORDER_KEY).agg(F.bool_or("mispriced").alias("label"))
     is_early = DateRange(last=train_until).covers("dt")
     fold = F.when(F.col("label").isNull(), "unlabelled").when(is_early, "train").otherwise("test")
-    orders = price_features(facts).join(labels, list(ORDER_KEY), "left")
+    orders = scratch_table(price_features(facts).join(labels, list(ORDER_KEY), "left"))
     score = fit_probability(orders.where(is_early & F.col("label").isNotNull()), "label", GUESSED_WEIGHTS)
     return orders.select(*ORDER_KEY, fold.alias("fold"), "label", score.alias("score"))
 

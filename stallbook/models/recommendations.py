@@ -4,9 +4,9 @@ Customers return to their sellers far more reliably than to a kind of product. S
 products, ranked by their buyers, and the shop has one with all products. A shelf pulls a customer by the share of
 their orders placed there, and a product scores pull divided by rank on the shelf that suits it best.
 
-The best products are found exactly, without scoring them all. Among the first `n_bought + limit` on the shop's
-shelf, `limit` are new to the customer. Whatever scores less than the last of those cannot be suggested, which tells
-how far down each shelf has to be read.
+The best products are found exactly, without scoring them all. Some way down the shop's shelf, a customer has
+met enough new products. Whatever scores less than the product there cannot be suggested, which tells how far down
+every other shelf has to be read.
 """
 
 from pyspark.sql import DataFrame
@@ -35,9 +35,10 @@ def recommend(facts: DataFrame, limit: int = N_SUGGESTIONS) -> DataFrame:
     purchases = scratch_table(stack([sales, shop_wide])).dropna()
     bought = purchases.where(F.col("shelf") == SHOP_SHELF)
 
-    visits = _visits(purchases, bought, limit)
+    shelves = _shelves(purchases)
+    visits = _visits(purchases, _customers(bought, shelves, limit))
     sections = visits.withColumn("section", F.explode(F.expr(f"sequence(0, (depth - 1) div {SECTION_SIZE})")))
-    seen = lookup(sections, _shelves(purchases), ["shelf", "section"]).select("*", F.inline("products"))
+    seen = lookup(sections, shelves, ["shelf", "section"]).select("*", F.inline("products"))
     scored = seen.where(F.col("rank") <= F.col("depth")).select(
         *PAIR, (F.col("pull") / (F.col("n_all") * F.col("rank"))).alias("score")
     )
@@ -56,11 +57,19 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     return scratch_table(sections.agg(F.collect_list(F.struct("product_id", "rank")).alias("products")))
 
 
-def _visits(purchases: DataFrame, bought: DataFrame, limit: int) -> DataFrame:
+def _customers(bought: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
+    """Per customer: `n_all` orders, and a `shop_depth` by which the shop's shelf has shown `limit` new products."""
+    front = shelves.where((F.col("shelf") == SHOP_SHELF) & (F.col("section") == 0)).select("products.product_id")
+    marked = bought.withColumn("is_in_front", F.array_contains(front.scalar(), F.col("product_id")))
+    front_depth = F.count_if("is_in_front") + limit
+    depth = F.when(front_depth <= SECTION_SIZE, front_depth).otherwise(F.count("*") + limit)
+    return marked.groupBy("customer_id").agg(F.sum("n_orders").alias("n_all"), depth.alias("shop_depth"))
+
+
+def _visits(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer and shelf: its `pull`, of which the shop's shelf has `n_all`, and the `depth` to read it to."""
-    customers = bought.groupBy("customer_id").agg(F.count("*").alias("n_bought"), F.sum("n_orders").alias("n_all"))
     loyalty = F.when(F.col("shelf") == SHOP_SHELF, 1).otherwise(LOYALTY)
     pulls = purchases.groupBy("customer_id", "shelf").agg((F.sum("n_orders") * loyalty).alias("pull"))
-    depth = F.expr(f"CAST(n_bought + {limit} AS decimal(19)) * pull div n_all")
+    depth = F.expr("CAST(shop_depth AS decimal(19)) * pull div n_all")
     visits = lookup(pulls, customers, ["customer_id"], keys_like=purchases).withColumn("depth", depth)
-    return scratch_table(visits.where(F.col("depth") > 0).drop("n_bought"))
+    return scratch_table(visits.where(F.col("depth") > 0).drop("shop_depth"))

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stallbook.days import among
+from stallbook.days import among, widen
 from stallbook.functions.means import Mean, mean_parts
 from stallbook.functions.money import total
 from stallbook.operators.kpis import SELLER_DAY, seller_days
@@ -65,6 +65,11 @@ def revenue_drops(facts: DataFrame, percent: int = DROP_PERCENT) -> DataFrame:
     return with_baseline(revenue_days(facts)).where(is_drop(percent))
 
 
+def drops_on(facts: DataFrame, days: Collection[date]) -> DataFrame:
+    """`revenue_drops` for some days, reading only their facts and those of the week before each."""
+    return revenue_drops(facts.where(among("dt", widen(days, before=LOOKBACK_DAYS)))).where(among("dt", days))
+
+
 def log_entries(drops: DataFrame, percent: int = DROP_PERCENT) -> DataFrame:
     """Anomalous seller-days as rows of the anomaly table."""
     return drops.select(

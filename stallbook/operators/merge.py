@@ -35,11 +35,12 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Se
 def upsert_newer(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Like `upsert`, but stored rows carry `order` too and give way only to a later row.
 
-    The outcome does not depend on how the incoming rows are split, ordered or repeated.
+    The outcome does not depend on how the incoming rows are split, ordered or repeated. Only the stored rows
+    that are recent enough to win enter the contest.
     """
-    keys = incoming.select(*key).distinct()
-    contenders = stored.join(keys, list(key), "left_semi").unionByName(incoming.select(*stored.columns))
-    return stored.join(keys, list(key), "left_anti").unionByName(last_per_key(contenders, key, order))
+    earliest = incoming.agg(F.min(order[0])).scalar()
+    rivals = stored.where(F.col(order[0]) >= earliest)
+    return upsert(stored, rivals.unionByName(incoming.select(*stored.columns)), key, order)
 
 
 def _pick(

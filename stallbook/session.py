@@ -28,8 +28,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 SINGLE_MACHINE_SETTINGS = {
-    # A few rows can still mean a file for each of many days, which is work for more than one core.
+    # Smaller tasks keep all cores busy, be it with the files of many small days or with one large day.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     # Listing day folders on a local disk takes less time than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }

@@ -52,7 +52,7 @@ class Lake:
 
     def landed_days(self, period: DateRange) -> list[date]:
         """The days of `period` that have a folder. A closed period must be there in full."""
-        landed = {parse_day(name) for name in self._bronze.find("orders/dt=*")}
+        landed = {parse_day(name) for name in self._bronze.find("orders/dt=????-??-??")}
         if period.is_closed and (missing := set(period.days()) - landed):
             raise MissingDayError(f"nothing has been landed in {self.path}/dt={min(missing)}")
         return sorted(day for day in landed if day in period)

@@ -11,8 +11,8 @@ from stallbook.days import among, days_of, widen
 from stallbook.functions.keys import any_null
 from stallbook.functions.money import total
 from stallbook.jobs.kpis import store_seller_days
-from stallbook.jobs.merges import insert_absent, replace_where, upsert_newer
-from stallbook.operators.anomalies import LOOKBACK_DAYS, revenue_drops, spelled_out
+from stallbook.jobs.merges import extent_of, insert_absent, replace_where, upsert_newer
+from stallbook.operators.anomalies import LOOKBACK_DAYS, drops_on, spelled_out
 from stallbook.operators.deliveries import keyed
 from stallbook.operators.kpis import seller_days
 from stallbook.operators.skew import lookup
@@ -91,7 +91,7 @@ def maintain_alerts(warehouse: Warehouse, increment: DataFrame, number: int) ->
     facts, alerts = warehouse.table(FACT_ORDERS), warehouse.table(STANDING_ALERTS)
     affected = widen(upsert_newer(facts, keyed(increment)), after=LOOKBACK_DAYS)
     days = {*days_of(increment, "batch_dt"), *affected.intersection(alerts.days())}
-    drops = revenue_drops(facts.read(widen(days, before=LOOKBACK_DAYS))).where(among("dt", days))
+    drops = drops_on(facts.read(widen(days, before=LOOKBACK_DAYS)), days)
     alerts.replace_days(spelled_out(drops).withColumnRenamed("drop_ratio", "value"), days)
 
 
@@ -126,9 +126,10 @@ def monitor_quality(warehouse: Warehouse, increment: DataFrame, number: int) ->
     counted = increment.groupBy(*ARRIVAL, *ORDER_KEY).agg(
         F.count("*").alias("n_rows"), F.count_if(any_null(WAREHOUSE_KEYS)).alias("n_null_keys")
     )
-    tallies, days = warehouse.table(DELIVERY_TALLIES), days_of(increment, "batch_dt")
-    insert_absent(tallies, counted.withColumn("increment", F.lit(number)), days)
-    replace_where(warehouse.table(BATCH_HEALTH), _batch_health(tallies.read(days)), among("batch_dt", days))
+    tallies, extent = warehouse.table(DELIVERY_TALLIES), extent_of(increment)
+    insert_absent(tallies, counted.withColumn("increment", F.lit(number)), extent)
+    health = _batch_health(tallies.read(extent.days))
+    replace_where(warehouse.table(BATCH_HEALTH), health, among("batch_dt", extent.days))
 
 
 def _batch_health(tallies: DataFrame) -> DataFrame:

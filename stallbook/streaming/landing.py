@@ -5,9 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.days import days_of
 from stallbook.functions.money import total
-from stallbook.jobs.merges import insert_absent
+from stallbook.jobs.merges import extent_of, insert_absent
 from stallbook.jobs.screening import REFUSED_FILES
 from stallbook.operators.deliveries import ROUTES, route
 from stallbook.operators.envelopes import FILE_IDENTITY, orders_in, refusals_in, unpack
@@ -36,17 +35,16 @@ ARRIVED_ORDERS = TableSpec(
 
 
 def store_raw(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
-    """Append each delivery to the raw table once. A copy has its original's batch day, so only that is read."""
-    deliveries = raw_rows(increment.distinct())
-    insert_absent(warehouse.table(RAW_ORDERS), deliveries, days_of(increment, "batch_dt"), key=["feed_seq"])
+    """Append each delivery to the raw table once, however far apart its copies arrive."""
+    insert_absent(warehouse.table(RAW_ORDERS), raw_rows(increment.distinct()), extent_of(increment), key=["feed_seq"])
 
 
 def route_deliveries(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
     """Append each delivery once, whole, to the table of its route."""
-    days = days_of(increment, "batch_dt")
+    extent = extent_of(increment)
 
     def store(name: str) -> None:
-        insert_absent(warehouse.table(ROUTE_TABLES[name]), increment.where(route() == name).distinct(), days)
+        insert_absent(warehouse.table(ROUTE_TABLES[name]), increment.where(route() == name).distinct(), extent)
 
     run_together(warehouse.spark, [partial(store, name) for name in ROUTES])
 
@@ -69,9 +67,9 @@ def unpack_files(warehouse: Warehouse, increment: DataFrame, number: int) -> Non
     )
     refused = refusals_in(unpacked).withColumn("refused_by", F.lit(ARRIVED_FILES.name))
     additions = [(ARRIVED_ORDERS, orders_in(unpacked)), (REFUSED_FILES, refused), (ARRIVED_FILES, files)]
-    days = days_of(increment, "batch_dt")
+    extent = extent_of(unpacked, "object_id")
     run_together(
-        warehouse.spark, [partial(insert_absent, warehouse.table(spec), rows, days) for spec, rows in additions]
+        warehouse.spark, [partial(insert_absent, warehouse.table(spec), rows, extent) for spec, rows in additions]
     )
 
 

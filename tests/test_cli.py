@@ -32,6 +32,9 @@ def test_from_an_existing_warehouse_to_the_dashboard(spark, warehouse, run, inpu
         ["kpis", "--restate"],
         ["anomalies", f"--date={day(1)}", "--all-metrics"],
         ["daily", inputs, f"--from={day(2)}"],
+        ["merge", inputs, f"--date={day(2)}"],
+        ["refresh"],
+        ["sketch"],
         ["dimensions", inputs],
         ["check"],
         ["dashboard"],

@@ -8,7 +8,6 @@ from random import Random
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from stallbook.analytics.incidents import incidents
@@ -57,6 +56,11 @@ def test_forecasts_follow_a_weekly_rhythm_and_ignore_later_facts(spark):
     assert_same_rows(revenue_forecasts(facts_of(spark, *past, fact(72, 9999)), day(69)).drop("actual"), forecasts)
 
 
+def test_one_exceptional_day_hardly_moves_a_forecast(spark):
+    facts = facts_of(spark, *(fact(on, 100) for on in range(70)), fact(68, 50_000))
+    assert all(90 < row.forecast < 125 for row in revenue_forecasts(facts, day(69)).collect())
+
+
 def test_mispricing_is_recognised_in_the_held_back_audits(spark, sample_dir):
     tested = models.order_mispricing_classifier(spark, sample_dir).where("fold = 'test'").collect()
     assert area_under_curve([row.label for row in tested], [row.score for row in tested]) > 0.9
