@@ -45,6 +45,7 @@ STREAMS = {
     "members": (runner.feed_stream, register_members),
     "kpis": (runner.feed_stream, figures.maintain_kpis),
     "alerts": (runner.feed_stream, figures.maintain_alerts),
+    "kpis-and-alerts": (runner.feed_stream, figures.maintain_kpis_and_alerts),
     "categories": (runner.feed_stream, figures.maintain_category_totals),
     "health": (runner.feed_stream, figures.monitor_quality),
     "bundles": (runner.bundle_stream, landing.unpack_files),
@@ -73,7 +74,7 @@ OPTIONS = {
     "stream": {"choices": list(STREAMS)},
     "--inbox": {"required": True, "help": "the folder in which files arrive"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
-    "plan": {"choices": list(all_plans()), "metavar": "plan", "help": "one of: %(choices)s"},
+    "plan": {"choices": list(all_plans()), "metavar": "plan", "help": "one of the names below"},
     "--output": {"help": "a new folder for the result as Parquet; by default its first rows are printed"},
 }
 DATES = ("--date", "--from", "--to")
@@ -257,8 +258,7 @@ COMMANDS: dict[str, tuple[Callable[[Call], None], Sequence[str]]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The result is the exit status: 1 if the job refused to go on."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stallbook", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (command, option_names) in COMMANDS.items():
@@ -266,8 +266,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         subparser.set_defaults(command=command)
         for option in option_names:
             subparser.add_argument(option, **OPTIONS[option])
-    options = parser.parse_args(arguments)
+    subparsers.choices["plan"].epilog = "\n".join(f"{name}\n    {plan.__doc__}" for name, plan in all_plans().items())
+    subparsers.choices["plan"].formatter_class = argparse.RawDescriptionHelpFormatter
+    return parser
+
 
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. The result is the exit status: 1 if the job refused to go on."""
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stallbook").setLevel(logging.INFO)
     try:

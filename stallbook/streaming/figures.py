@@ -4,6 +4,9 @@ Each first stores the increment and then recomputes the days that it touched fro
 added or subtracted, so a correction needs no special case and a replayed increment cannot count twice.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,9 @@ from stallbook.schemas import (
     WAREHOUSE_KEYS,
     TableSpec,
 )
+from stallbook.session import run_together
 from stallbook.sources.warehouse import Warehouse
+from stallbook.streaming.loading import merge_facts
 
 TRAILING_DAYS = 7
 
@@ -78,21 +83,24 @@ BATCH_HEALTH = TableSpec(
 
 def maintain_kpis(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
     """Merge deliveries into the facts and bring the KPI table, flags included, in line with them."""
-    facts = warehouse.table(FACT_ORDERS)
-    if changed := upsert_newer(facts, keyed(increment)):
-        store_seller_days(warehouse, seller_days(facts.read(changed)), changed, restate_flags=True)
+    _update_kpis(warehouse, merge_facts(warehouse, increment, number))
 
 
 def maintain_alerts(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
-    """Merge deliveries into the facts and raise, revise or withdraw the drop alerts that they affect.
-
-    A day is watched once a batch of that day has been seen, so that a few early orders raise no alert.
-    """
-    facts, alerts = warehouse.table(FACT_ORDERS), warehouse.table(STANDING_ALERTS)
-    affected = widen(upsert_newer(facts, keyed(increment)), after=LOOKBACK_DAYS)
-    days = {*days_of(increment, "batch_dt"), *affected.intersection(alerts.days())}
-    drops = drops_on(facts.read(widen(days, before=LOOKBACK_DAYS)), days)
-    alerts.replace_days(spelled_out(drops).withColumnRenamed("drop_ratio", "value"), days)
+    """Merge deliveries into the facts and raise, revise or withdraw the drop alerts that they affect."""
+    _update_alerts(warehouse, merge_facts(warehouse, increment, number), days_of(increment, "batch_dt"))
+
+
+def maintain_kpis_and_alerts(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
+    """Both from one merge. Two streams cannot do that side by side, since each would write the facts."""
+    changed = merge_facts(warehouse, increment, number)
+    run_together(
+        warehouse.spark,
+        [
+            lambda: _update_kpis(warehouse, changed),
+            lambda: _update_alerts(warehouse, changed, days_of(increment, "batch_dt")),
+        ],
+    )
 
 
 def maintain_category_totals(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
@@ -132,6 +140,19 @@ def monitor_quality(warehouse: Warehouse, increment: DataFrame, number: int) ->
     replace_where(warehouse.table(BATCH_HEALTH), health, among("batch_dt", extent.days))
 
 
+def _update_kpis(warehouse: Warehouse, changed: Collection[date]) -> None:
+    if changed:
+        store_seller_days(warehouse, seller_days(warehouse.read(FACT_ORDERS, changed)), changed, restate_flags=True)
+
+
+def _update_alerts(warehouse: Warehouse, changed: Collection[date], batch_days: Collection[date]) -> None:
+    """A day is watched once a batch of that day has been seen, so that a few early orders raise no alert."""
+    alerts = warehouse.table(STANDING_ALERTS)
+    days = {*batch_days, *widen(changed, after=LOOKBACK_DAYS).intersection(alerts.days())}
+    drops = drops_on(warehouse.read(FACT_ORDERS, widen(days, before=LOOKBACK_DAYS)), days)
+    alerts.replace_days(spelled_out(drops).withColumnRenamed("drop_ratio", "value"), days)
+
+
 def _batch_health(tallies: DataFrame) -> DataFrame:
     keys = tallies.groupBy("batch_dt", *ORDER_KEY).agg(
         F.sum("n_rows").alias("rows"),

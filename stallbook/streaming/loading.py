@@ -1,5 +1,7 @@
 """Handlers that keep the facts current and register new sellers, customers and products."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,19 @@ NEW_MEMBERS = TableSpec(
 )
 
 
-def merge_facts(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
-    """Merge deliveries into the facts so that the latest to arrive wins. Keyless ones go to quarantine."""
-    run_together(
+def merge_facts(warehouse: Warehouse, increment: DataFrame, number: int) -> list[date]:
+    """Merge deliveries into the facts so that the latest to arrive wins. Returns the order days concerned.
+
+    Keyless deliveries go to quarantine.
+    """
+    days, _ = run_together(
         warehouse.spark,
         [
             lambda: upsert_newer(warehouse.table(FACT_ORDERS), keyed(increment)),
             lambda: quarantine_keyless(warehouse, increment),
         ],
     )
+    return days
 
 
 def register_members(warehouse: Warehouse, increment: DataFrame, number: int) -> None:

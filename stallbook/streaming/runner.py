@@ -11,10 +11,14 @@ from stallbook.sources.lake import BUNDLE_SCHEMA, JSON_FILES, TEXT_SCHEMA, bundl
 from stallbook.sources.warehouse import Warehouse
 
 # Takes the warehouse, the rows of one increment and the increment's number.
-Handler = Callable[[Warehouse, DataFrame, int], None]
+Handler = Callable[[Warehouse, DataFrame, int], object]
 
-# Keeps the first increments after a long pause from swallowing the whole backlog.
-MAX_BYTES_PER_INCREMENT = 256 * 2**30
+FILE_SOURCE_OPTIONS = {
+    # A backlog is worked off in increments of this size.
+    "maxBytesPerTrigger": 256 * 2**30,
+    # By default Spark would skip a file whose timestamp is a week older than the newest one.
+    "maxFileAge": "36500d",
+}
 
 
 def feed_stream(spark: SparkSession, inbox: str) -> DataFrame:
@@ -80,4 +84,4 @@ def split_by_arrival(rows: DataFrame, arrival_number: str, n_parts: int = 3) ->
 
 
 def _reader(spark: SparkSession, schema: str) -> DataStreamReader:
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_INCREMENT)
+    return spark.readStream.schema(schema).options(**FILE_SOURCE_OPTIONS)

@@ -1,4 +1,6 @@
-"""Every plan against the SQL that stands beside it."""
+"""Every plan against the SQL that stands beside it, on awkward rows and on empty inputs."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,19 +8,27 @@ from stallbook.plans.catalog import all_plans, sql_of
 from tests.comparing import assert_matches_sql
 
 PLANS = all_plans()
-WITH_SQL = [name for name, plan in PLANS.items() if sql_of(plan)]
+CASES = [(name, "awkward") for name in PLANS if sql_of(PLANS[name])] + [(name, "empty") for name in PLANS]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, empty_dir):
+    """Plans over a few rows mostly wait for Spark, so the selected cases run side by side."""
 
+    def compare(name, rows):
+        folder = {"awkward": awkward_dir, "empty": empty_dir}[rows]
+        result = PLANS[name](spark, folder)
+        if statement := sql_of(PLANS[name]):
+            assert_matches_sql(result, folder, statement, may_be_empty=rows == "empty")
+        else:
+            assert result.collect() == []
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
-    result = PLANS[name](spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, sql_of(PLANS[name]), may_be_empty=False)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_copes_with_empty_inputs(spark, empty_dir, name):
-    result = PLANS[name](spark, empty_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, empty_dir, sql_of(PLANS[name]))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_plan_matches_its_sql(comparisons, case):
+    comparisons[case].result()

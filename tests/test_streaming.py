@@ -1,11 +1,13 @@
 """The streams give the same tables when rows come out of order and when an increment is handled twice."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from stallbook.jobs.screening import QUARANTINE
 from stallbook.plans import streams
 from stallbook.plans.catalog import all_plans, sql_of
 from stallbook.schemas import SELLER_KPIS
@@ -60,13 +62,23 @@ def test_a_correction_takes_the_order_away_from_its_earlier_seller(spark, wareho
     assert_same_rows(warehouse.read(SELLER_KPIS), [("S2", day(0), 80, 80.0, False), ("S1", day(1), 10, 10.0, False)])
 
 
-def test_single_files_are_picked_up_once_each(spark, warehouse, tmp_path):
+def test_kpis_and_alerts_follow_one_merge_and_keyless_deliveries_are_kept(spark, warehouse):
+    increment = feed_of(spark, delivery(0, 0, 90), delivery(1, 1, 9), delivery(1, 1, 7, order_id=None))
+    figures.maintain_kpis_and_alerts(warehouse, increment, 0)
+    assert_same_rows(warehouse.read(SELLER_KPIS).select("dt", "drop_flag"), [(day(0), False), (day(1), True)])
+    assert_same_rows(warehouse.read(figures.STANDING_ALERTS).select("dt", "value"), [(day(1), 0.9)])
+    assert_same_rows(warehouse.read(QUARANTINE).select("total_amount"), [(7,)])
+
+
+def test_single_files_are_picked_up_once_each_however_old_they_look(spark, warehouse, tmp_path):
     folder = Path(tmp_path, "inbox", f"dt={day(0)}")
     folder.mkdir(parents=True)
-    body = envelope(0, 0, fact(0), fact(0))["body"]
+    body = envelope(0, 0, fact(0), fact(0))["body"].replace('"orders"', '"orders": null, "orders"')
     # The last text is cut off on purpose.
     for name, text in {"a.json": body, "b.json": body, "c.json": body[:-5]}.items():
         (folder / name).write_text(text)
+        if name == "b.json":
+            os.utime(folder / name, (1, 1))
         stream = runner.single_file_stream(spark, str(folder.parent))
         runner.start(warehouse, "files", stream, landing.unpack_files).awaitTermination()
     assert_same_rows(landing.arrival_summary(warehouse), [(day(0), 3, 1, 4, 2)])
