@@ -54,8 +54,7 @@ def build_warehouse(
         QualityError: the facts fail the quality gate. If they did so from the start, nothing has been loaded.
     """
     days = warehouse.lake.landed_days(period)
-    check_facts(warehouse)
-    orders = _accepted_orders(warehouse, days)
+    orders, _ = run_together(warehouse.spark, lambda: _accepted_orders(warehouse, days), lambda: check_facts(warehouse))
     add_members(warehouse, orders, dimensions, LAKE_ARRIVAL)
     rewritten = upsert(warehouse.table(FACT_ORDERS), orders, LAKE_ARRIVAL)
     check_facts(warehouse)
@@ -73,7 +72,7 @@ def add_members(
     def add(dimension: Dimension) -> None:
         insert_absent(warehouse.table(dimension.spec), first_seen(orders, dimension, arrival))
 
-    run_together(warehouse.spark, [partial(add, dimension) for dimension in dimensions])
+    run_together(warehouse.spark, *(partial(add, dimension) for dimension in dimensions))
 
 
 def add_members_from_feed(warehouse: Warehouse, feed: DataFrame, dimension: Dimension) -> None:

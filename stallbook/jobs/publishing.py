@@ -62,7 +62,7 @@ def refresh_dashboard(
     }
     current, edition = _current_edition(warehouse), f"dashboard/{new_run_id()}"
     writes = [partial(rows.write.parquet, f"{warehouse.root}/{edition}/{name}") for name, rows in datasets.items()]
-    run_together(warehouse.spark, writes)
+    run_together(warehouse.spark, *writes)
     current.save({"folder": edition, "schemas": {name: ddl(dict(rows.dtypes)) for name, rows in datasets.items()}})
     log.info("published %s", edition)
     return True

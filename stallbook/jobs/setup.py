@@ -46,7 +46,7 @@ def import_tables(warehouse: Warehouse, inputs: Inputs, specs: Iterable[TableSpe
         else:
             warehouse.table(spec).replace(inputs.read(spec))
 
-    run_together(warehouse.spark, [partial(take_over, spec) for spec in specs])
+    run_together(warehouse.spark, *(partial(take_over, spec) for spec in specs))
 
 
 def initial_load(warehouse: Warehouse, inputs: Inputs, in_place: bool = False) -> None:
@@ -55,7 +55,7 @@ def initial_load(warehouse: Warehouse, inputs: Inputs, in_place: bool = False) -
     def check(spec: TableSpec) -> None:
         declared_check(spec).enforce(inputs.read_as_found(spec))
 
-    run_together(warehouse.spark, [partial(check, spec) for spec in IMPORTED_TABLES])
+    run_together(warehouse.spark, *(partial(check, spec) for spec in IMPORTED_TABLES))
     import_tables(warehouse, inputs, IMPORTED_TABLES, in_place)
     create_tables(warehouse)
 

@@ -38,7 +38,7 @@ def segment_sellers(facts: DataFrame, n_segments: int = N_SEGMENTS) -> DataFrame
     # Unlike the block solver, the row solver copes with fewer distinct points than segments.
     starts = [KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01, solver="row") for seed in SEEDS]
     fits = [partial(start.fit, points) for start in starts]
-    model = min(run_together(facts.sparkSession, fits), key=lambda fitted: fitted.summary.trainingCost)
+    model = min(run_together(facts.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     by_size = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*sellers.columns, F.get(by_size, "prediction").alias("segment"))

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
@@ -47,13 +46,9 @@ class TableSpec:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the stored columns, in their order and types."""
-        absent = self.extras.keys() - set(rows.columns)
-        return rows.select(
-            *(
-                (F.lit(None) if name in absent else F.col(name)).cast(kind).alias(name)
-                for name, kind in self.stored_columns.items()
-            )
-        )
+        columns, absent = self.stored_columns, self.extras.keys() - set(rows.columns)
+        values = {name: "NULL" if name in absent else f"`{name}`" for name in columns}
+        return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in columns.items()))
 
 
 ORDER_FIELDS = {

@@ -60,7 +60,7 @@ class Table:
         """The rows of `days`, by default all rows. Later writes do not change the returned frame."""
         columns = self.spec.stored_columns
         parts = self._parts(self.spark.read.schema(ddl(columns)), days)
-        return stack(part.select(*columns) for part in parts) if parts else no_rows(self.spark, columns)
+        return stack(part.selectExpr(*columns) for part in parts) if parts else no_rows(self.spark, columns)
 
     def read_as_found(self, days: Days | None = None) -> DataFrame:
         """Like `read`, but with the columns that the files really have, for checking them."""

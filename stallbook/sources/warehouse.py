@@ -28,7 +28,7 @@ class Warehouse:
 
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
         """A table's current rows, or those of some days, without its bookkeeping columns."""
-        return self.table(spec).read(days).select(*spec.columns)
+        return self.table(spec).read(days).selectExpr(*spec.columns)
 
     def progress_folder(self, job: str) -> str:
         """Where a job or a stream keeps what its next run has to know."""

@@ -46,7 +46,7 @@ def route_deliveries(warehouse: Warehouse, increment: DataFrame, number: int) ->
     def store(name: str) -> None:
         insert_absent(warehouse.table(ROUTE_TABLES[name]), increment.where(route() == name).distinct(), extent)
 
-    run_together(warehouse.spark, [partial(store, name) for name in ROUTES])
+    run_together(warehouse.spark, *(partial(store, name) for name in ROUTES))
 
 
 def route_summary(warehouse: Warehouse) -> DataFrame:
@@ -69,7 +69,7 @@ def unpack_files(warehouse: Warehouse, increment: DataFrame, number: int) -> Non
     additions = [(ARRIVED_ORDERS, orders_in(unpacked)), (REFUSED_FILES, refused), (ARRIVED_FILES, files)]
     extent = extent_of(unpacked, "object_id")
     run_together(
-        warehouse.spark, [partial(insert_absent, warehouse.table(spec), rows, extent) for spec, rows in additions]
+        warehouse.spark, *(partial(insert_absent, warehouse.table(spec), rows, extent) for spec, rows in additions)
     )
 
 
