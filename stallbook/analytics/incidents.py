@@ -28,28 +28,41 @@ LEAST_SURPRISE = 3.0
 CAUSE = ["cause_type", "cause"]
 
 
-def incidents(
+def incident_members(
     facts: DataFrame, sellers: DataFrame, products: DataFrame, least_surprise: float = LEAST_SURPRISE
 ) -> DataFrame:
-    """One row per incident: its cause and days, the sellers and drops in it, their cost, and the evidence."""
-    exposed = scratch_table(_judged_days(facts).join(_exposures(facts, sellers, products), "seller_id"))
+    """Every revenue drop with its `shortfall` and, if it is part of one, its incident, cause and evidence."""
+    judged = scratch_table(_judged_days(facts))
+    exposed = judged.join(scratch_table(_exposures(facts, sellers, products)), "seller_id")
     suspects = scratch_table(_surprises(exposed).where(F.col("surprise") >= least_surprise))
-    explained = lookup(exposed.where("is_drop"), suspects, [*CAUSE, "dt"])
+    explained = lookup(exposed.where("is_drop").select(*SELLER_DAY, *CAUSE), suspects, [*CAUSE, "dt"])
     blamed = scratch_table(last_per_key(explained, SELLER_DAY, ["surprise", *CAUSE]))
 
     cause_days = blamed.groupBy(*CAUSE, "dt").count().where(F.col("count") >= LEAST_SELLERS)
-    run = F.date_sub("dt", F.row_number().over(Window.partitionBy(*CAUSE).orderBy("dt")))
-    members = lookup(blamed, cause_days.select(*CAUSE, "dt", run.alias("run")), [*CAUSE, "dt"])
-    grouped = members.groupBy(*CAUSE, "run").agg(
-        F.min("dt").alias("start_dt"),
-        F.max("dt").alias("end_dt"),
-        F.count_distinct("seller_id").alias("n_sellers"),
-        F.count("*").alias("n_anomalies"),
-        F.round(F.sum("shortfall"), 2).alias("shortfall"),
-        F.max(F.struct("shortfall", "seller_id"))["seller_id"].alias("worst_hit_seller"),
-        F.max("surprise").alias("surprise"),
+    history = Window.partitionBy(*CAUSE).orderBy("dt")
+    goes_on = F.lag("dt").over(history).eqNullSafe(F.date_sub("dt", 1))
+    starts = cause_days.withColumn("start", F.when(~goes_on, F.col("dt")))
+    incident_id = F.concat_ws(" ", F.max("start").over(history), *CAUSE).alias("incident_id")
+    members = lookup(blamed, starts.select(*CAUSE, "dt", incident_id), [*CAUSE, "dt"])
+    drops = judged.where("is_drop").join(members, SELLER_DAY, "left")
+    return drops.select(*SELLER_DAY, "shortfall", "incident_id", *CAUSE, "surprise")
+
+
+def incidents(members: DataFrame) -> DataFrame:
+    """One row per incident of `incident_members`: its cause and days, its sellers and drops, and their cost."""
+    return (
+        members.where(F.col("incident_id").isNotNull())
+        .groupBy("incident_id", *CAUSE)
+        .agg(
+            F.min("dt").alias("start_dt"),
+            F.max("dt").alias("end_dt"),
+            F.count_distinct("seller_id").alias("n_sellers"),
+            F.count("*").alias("n_anomalies"),
+            F.round(F.sum("shortfall"), 2).alias("shortfall"),
+            F.max(F.struct("shortfall", "seller_id"))["seller_id"].alias("worst_hit_seller"),
+            F.max("surprise").alias("surprise"),
+        )
     )
-    return grouped.drop("run")
 
 
 def _judged_days(facts: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import total_or_zero
 from stallbook.functions.orders import is_undone
 from stallbook.operators.kpis import SELLER_DAY
-from stallbook.operators.ordering import with_row_number
+from stallbook.operators.ordering import with_running_totals
 from stallbook.session import checkpoint
 
 # The name of each signal and the daily measure behind it.
-SIGNALS = {"revenue": "revenue", "orders": "n_orders", "buyers": "n_buyers", "refunds": "n_undone"}
+SIGNALS = {"revenue": "revenue_in_orders", "orders": "n_orders", "buyers": "n_buyers", "refunds": "n_undone"}
 # A seller's variance is blended with this many days of this variance, which steadies short or flat histories.
 PRIOR_DAYS = 5
 PRIOR_VARIANCE = 0.25
@@ -37,12 +37,16 @@ def outlier_scores(facts: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("n_buyers"),
         F.count_if(is_undone()).alias("n_undone"),
     )
-    deviations = checkpoint(days.withColumns({f"z_{name}": _deviation(SIGNALS[name]) for name in SIGNALS}))
+    # Counted in the seller's usual order values, one refund on a quiet day is as small a step as one order.
+    revenue, seller = F.col("revenue").cast("double"), Window.partitionBy("seller_id")
+    order_value = F.sum(F.abs(revenue)).over(seller) / F.sum("n_orders").over(seller)
+    measures = days.withColumn("revenue_in_orders", F.zeroifnull(F.try_divide(revenue, order_value)))
+    deviations = checkpoint(measures.withColumns({f"z_{name}": _deviation(SIGNALS[name]) for name in SIGNALS}))
     normal = deviations.where(_fit_distance(deviations) <= TRIM_DISTANCE)
     scored = deviations.select(
         *days.columns, F.round(_fit_distance(normal), 6).alias("score"), _main_signal().alias("main_signal")
     )
-    return with_row_number(scored, "place", [F.desc("score"), *SELLER_DAY])
+    return with_running_totals(scored, {"place": F.lit(1)}, [F.desc("score"), *SELLER_DAY])
 
 
 def _deviation(measure: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.analytics import drop_reports
-from stallbook.analytics.incidents import incidents
+from stallbook.analytics.incidents import incident_members, incidents
 from stallbook.plans import sql
 from stallbook.plans.common import read
 from stallbook.schemas import DIM_PRODUCT, DIM_SELLER, FACT_ORDERS, ORDER_FEED
@@ -104,4 +104,9 @@ WHERE dt <= (SELECT max(dt) FROM fact_orders)
 
 def anomaly_incident_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simultaneous drops of many sellers as incidents of a country, a category, a product or the whole shop."""
-    return incidents(*(read(spark, data_dir, spec) for spec in (FACT_ORDERS, DIM_SELLER, DIM_PRODUCT)))
+    return incidents(anomaly_incident_members(spark, data_dir))
+
+
+def anomaly_incident_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drop with the incident that explains it. Those without one are the sellers' own to look into."""
+    return incident_members(*(read(spark, data_dir, spec) for spec in (FACT_ORDERS, DIM_SELLER, DIM_PRODUCT)))

@@ -124,5 +124,6 @@ def folded(text: str) -> str:
 
 def euro_text(amount: str) -> str:
     """An amount in whole euros with spaces between the thousands."""
-    digits = f"replace(format('{{:,}}', round_even(abs({amount})::DOUBLE, 0)::BIGINT), ',', ' ')"
+    euros = f"floor(abs({amount}))::HUGEINT + (abs({amount}) % 1 > 0.5 OR abs({amount}) % 2 = 1.5)::INT"
+    digits = f"replace(format('{{:,}}', {euros}), ',', ' ')"
     return f"(if({amount} < 0, '-', '') || {digits} || ' €')"

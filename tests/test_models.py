@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from stallbook.analytics.incidents import incidents
+from stallbook.analytics.incidents import incident_members, incidents
 from stallbook.models.churn import churn_scores
 from stallbook.models.forecast import revenue_forecasts
 from stallbook.models.mispricing import mispricing_scores
@@ -213,8 +213,10 @@ def test_planted_outages_become_incidents_with_their_own_cause(spark):
     facts = facts_of(spark, *(fact(on, revenue(s, on), s, product_id=s) for s in countries for on in range(40)))
     sellers = frame(spark, DIM_SELLER, [(key, None, value) for key, value in countries.items()])
     products = frame(spark, DIM_PRODUCT, [(key, None, value) for key, value in categories.items()])
+    members = incident_members(facts, sellers, products)
+    assert_same_rows(members.where("incident_id IS NULL").select("seller_id", "dt"), [("S1", day(38)), ("S2", day(38))])
     assert_same_rows(
-        [row[:6] for row in incidents(facts, sellers, products).collect()],
+        [row[1:7] for row in incidents(members).collect()],
         [
             ("country", "FR", day(10), day(11), 15, 30),
             ("category", "Pets", day(20), day(20), 20, 20),
