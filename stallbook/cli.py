@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.days import DateRange
-from stallbook.jobs import anomalies, daily, ingest, kpis, loading, publishing, refresh, setup
+from stallbook.jobs import anomalies, daily, ingest, kpis, loading, publishing, refresh, screening, setup
 from stallbook.operators.anomalies import DROP_PERCENT, LOOKBACK_DAYS
 from stallbook.operators.dashboard import seller_series
 from stallbook.operators.deliveries import batches_in
@@ -51,6 +51,14 @@ STREAMS = {
     "bundles": (runner.bundle_stream, landing.unpack_files),
     "files": (runner.single_file_stream, landing.unpack_files),
 }
+STREAM_TABLES = (
+    screening.QUARANTINE,
+    screening.REFUSED_FILES,
+    landing.ARRIVED_FILES,
+    landing.ARRIVED_ORDERS,
+    *landing.ROUTE_TABLES.values(),
+    figures.DELIVERY_TALLIES,
+)
 
 OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
@@ -70,7 +78,7 @@ OPTIONS = {
     "--expect": {"nargs": "+", "default": [], "help": "further columns that must exist"},
     "--allow-nulls": {"action": "store_true", "help": "skip the check for null keys"},
     "--allow-duplicates": {"action": "store_true", "help": "skip the check for repeated keys"},
-    "seller_id": {},
+    "seller_id": {"help": "the seller's id, exactly as it is stored"},
     "stream": {"choices": list(STREAMS)},
     "--inbox": {"required": True, "help": "the folder in which files arrive"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
@@ -193,8 +201,8 @@ def _gate(call: Call) -> None:
 
 
 def _compact(call: Call) -> None:
-    """Merge the small files that appends have left in the declared tables, and print the folders not in use."""
-    for table in map(call.warehouse.table, WAREHOUSE_TABLES):
+    """Merge the small files that appends have left, and print the folders that are not in use."""
+    for table in map(call.warehouse.table, (*WAREHOUSE_TABLES, *STREAM_TABLES)):
         table.compact()
         for folder in table.unused_folders():
             print(folder)

@@ -62,7 +62,10 @@ def run_resumably(
     if "open_days" in notes.content:
         finish_open_run()
     finished = notes.content.get("finished_days", [])
-    if wanted := [str(day) for day in sorted(days) if rerun or str(day) not in finished]:
+    wanted = [str(day) for day in sorted(days) if rerun or str(day) not in finished]
+    if len(wanted) < len(days):
+        log.info("%s: skipping %d days that were finished before", job, len(days) - len(wanted))
+    if wanted:
         notes.save({"finished_days": finished, "open_days": wanted, "steps_done": []})
         finish_open_run()
 

@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import UTC, date, datetime
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -40,9 +41,13 @@ class Folder:
         self.path = self._fs.makeQualified(location).toString()
 
     def find(self, pattern: str) -> list[str]:
-        """The names that match a pattern."""
-        paths = (status.getPath().toString() for status in self._matches(pattern))
-        return [path.removeprefix(f"{self.path}/") for path in paths]
+        """The names that match a pattern, in order."""
+        return [self._name(status) for status in self._matches(pattern)]
+
+    def find_last(self, pattern: str) -> str | None:
+        """The last name that matches a pattern, without fetching the others."""
+        matches = self._matches(pattern)
+        return self._name(matches[-1]) if matches else None
 
     def count(self, pattern: str) -> int:
         """How many names match a pattern."""
@@ -82,6 +87,9 @@ class Folder:
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._child(pattern)) or []
 
+    def _name(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.path}/")
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -95,19 +103,17 @@ class StateFile:
     def __init__(self, folder: Folder, name: str) -> None:
         self._folder = folder
         self._name = name
-        self.revision = folder.count(f"{name}/*.json")
-        self.content = json.loads(folder.read_text(self._file(self.revision))) if self.revision else {}
+        current = folder.find_last(f"{name}/*.json")
+        self.revision = int(PurePosixPath(current).stem) if current else 0
+        self.content = json.loads(folder.read_text(current)) if current else {}
 
     def save(self, content: dict) -> None:
         """Make `content` the current revision."""
         draft = f"{self._name}/{new_run_id()}.draft"
         self._folder.write_text(draft, json.dumps(content, indent=1, sort_keys=True))
         try:
-            self._folder.rename(draft, self._file(self.revision + 1))
+            self._folder.rename(draft, f"{self._name}/{self.revision + 1:010d}.json")
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self._folder.path} was changed by another job") from error
         self.revision += 1
         self.content = content
-
-    def _file(self, revision: int) -> str:
-        return f"{self._name}/{revision:010d}.json"
