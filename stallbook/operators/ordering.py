@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.session import checkpoint
+from stallbook.session import checkpoint, shuffle_partitions
 
 SLICE = "_slice"
 GROUP = "_group"
@@ -25,8 +25,8 @@ def with_running_totals(
     rows: DataFrame, values: Mapping[str, Column], order: Order, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null value over this row and the earlier rows of its group."""
-    sliced = _sliced(rows, order, within)
-    subtotals = sliced.groupBy(GROUP, SLICE).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    sliced, at_cuts = _sliced(rows, order, within)
+    subtotals = at_cuts.groupBy(GROUP, SLICE).agg(*(F.sum(value).alias(name) for name, value in values.items()))
     earlier = Window.partitionBy(GROUP).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
     carries = subtotals.select(GROUP, SLICE, F.when(F.count("*").over(earlier) > 0, carried).alias(CARRY))
@@ -46,9 +46,9 @@ def with_previous(
     rows: DataFrame, name: str, columns: Sequence[str], order: Sequence[str], within: Sequence[str]
 ) -> DataFrame:
     """Add a struct of the previous row's `columns`; null on a group's first row. `order` must have no ties."""
-    sliced = _sliced(rows, order, within)
+    sliced, at_cuts = _sliced(rows, order, within)
     values = F.struct(*columns)
-    last_rows = sliced.groupBy(GROUP, SLICE).agg(F.max_by(values, F.struct(*order)).alias(CARRY))
+    last_rows = at_cuts.groupBy(GROUP, SLICE).agg(F.max_by(values, F.struct(*order)).alias(CARRY))
     carries = last_rows.withColumn(CARRY, F.lag(CARRY).over(Window.partitionBy(GROUP).orderBy(SLICE)))
 
     local = sliced.withColumn(name, F.lag(values).over(Window.partitionBy(GROUP, SLICE).orderBy(*order)))
@@ -82,11 +82,18 @@ def tell_copies_apart(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     return rows.sortWithinPartitions(*identity).withColumn(COPY, F.monotonically_increasing_id())
 
 
-def _sliced(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
-    """Cut the rows into slices. The cuts come from a sample, so a checkpoint fixes them for all readers."""
+def _sliced(rows: DataFrame, order: Order, within: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """All rows with one slice to a partition, and the rows of just those groups that reach the end of a slice.
+
+    The cuts come from a sample, so a checkpoint fixes them for both frames.
+    """
     ranged = rows.repartitionByRange(*within, *order)
     group = F.struct(*within) if within else F.lit(0)
-    return checkpoint(ranged.withColumns({GROUP: group, SLICE: F.spark_partition_id()}))
+    sliced = at_cuts = checkpoint(ranged.withColumns({GROUP: group, SLICE: F.spark_partition_id()}))
+    if within:
+        one_per_slice = sliced.groupBy(SLICE).agg(F.max(GROUP).alias(GROUP))
+        at_cuts = sliced.join(F.broadcast(one_per_slice.select(GROUP)), GROUP, "left_semi")
+    return sliced.repartitionById(shuffle_partitions(rows.sparkSession), F.col(SLICE)), at_cuts
 
 
 def _carry_in(local: DataFrame, carries: DataFrame, combined: dict[str, Column]) -> DataFrame:

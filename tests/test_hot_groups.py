@@ -42,7 +42,7 @@ def test_predecessors_equal_a_window(spark, as_if_large):
 def test_copies_of_one_row_are_numbered_in_several_tasks(spark, as_if_large):
     numbered = with_row_number(spark.range(4000).select(F.lit("copy").alias("text")), "n", ["text"])
     assert sorted(row.n for row in numbered.collect()) == list(range(1, 4001))
-    assert largest_share(numbered.where(F.col("n") > 0)) < 0.7
+    assert largest_share(numbered.where(F.col("n") > 0)) < 0.2
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
