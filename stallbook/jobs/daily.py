@@ -16,7 +16,7 @@ from stallbook.jobs.progress import StepListener, Steps, run_resumably
 from stallbook.jobs.screening import accept_batches, check_facts
 from stallbook.operators.anomalies import LOOKBACK_DAYS, REVENUE_DROP, closing_figures, is_drop, log_entries
 from stallbook.schemas import ARRIVAL, EXACT_MEAN, FACT_ORDERS, MONEY_SUM, TableSpec
-from stallbook.session import checkpoint, run_together
+from stallbook.session import run_together, scratch_table
 from stallbook.sources.warehouse import Warehouse
 
 # What was known of each seller at the end of each run day. Later batches change the facts but not this.
@@ -52,7 +52,7 @@ def run_daily_chain(
     def steps_for(days: list[date]) -> Steps:
         @cache
         def accepted() -> DataFrame:
-            return accept_batches(warehouse, checkpoint(warehouse.lake.read_batches(days)), job)
+            return accept_batches(warehouse, scratch_table(warehouse.lake.read_batches(days)), job)
 
         return {
             "ingest": lambda: ingest_days(warehouse, feed, days),

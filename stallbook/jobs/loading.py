@@ -20,7 +20,7 @@ from stallbook.operators.dimensions import DIMENSIONS, Dimension, first_seen, me
 from stallbook.operators.envelopes import FILE_IDENTITY, load_obstacle, missing_id
 from stallbook.operators.payloads import FIELD_TYPES
 from stallbook.schemas import ARRIVAL, CUSTOMER_FIELDS, FACT_ORDERS, ORDER_KEY, UNKNOWN, TableSpec
-from stallbook.session import checkpoint, run_together
+from stallbook.session import checkpoint, run_together, scratch_table
 from stallbook.sources.warehouse import Warehouse
 
 FILE_ARRIVAL = (*FILE_IDENTITY, "pos")
@@ -123,5 +123,5 @@ def _accepted_orders(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     from_files = accept_files(warehouse, days, load, tuple(FIELD_TYPES), load_obstacle(), with_defaults=True)
     from_batches = lake.read_batches(days)
     if lake.has_batches(days):
-        from_batches = accept_batches(warehouse, checkpoint(from_batches), load)
+        from_batches = accept_batches(warehouse, scratch_table(from_batches), load)
     return merge.stack([from_files, from_batches.withColumns(dict.fromkeys(CUSTOMER_FIELDS, F.lit(UNKNOWN)))])

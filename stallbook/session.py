@@ -85,9 +85,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that the planner sees a measured size instead of an estimate.
+    """Like `checkpoint`, but as Parquet: readers skip columns, and the planner sees a measured size.
 
-    Loops need this: a checkpoint inherits the estimate of its plan, which every join multiplies.
+    Joins gain from that, since a checkpoint inherits the estimate of its plan, which every earlier join multiplies.
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
