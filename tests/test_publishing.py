@@ -15,12 +15,23 @@ from tests.building import day, fact, facts_of, frame
 from tests.comparing import assert_same_rows
 
 
-def test_euro_texts_equal_pythons_own_formatting(spark):
-    amounts = ["0.5", "1.5", "2.5", "2.51", "999.5", "1234567.5", "-1234.5", "-0.4", "0", "9999999999999999.49"]
-    rows = facts_of(spark, *(fact(0, amount) for amount in amounts))
+def test_euro_texts_group_thousands_and_round_halves_to_even(spark):
+    texts = {
+        "0.5": "0 €",
+        "1.5": "2 €",
+        "2.5": "2 €",
+        "2.51": "3 €",
+        "999.5": "1 000 €",
+        "1234567.5": "1 234 568 €",
+        "-1234.5": "-1 234 €",
+        "-0.4": "-0 €",
+        "0": "0 €",
+        "9999999999999999.49": "9 999 999 999 999 999 €",
+    }
+    rows = facts_of(spark, *(fact(0, amount) for amount in texts))
     assert_same_rows(
         rows.select("total_amount", euro_text(F.col("total_amount"))),
-        [(amount, f"{amount:_.0f} €".replace("_", " ")) for amount in map(Decimal, amounts)],
+        [(Decimal(amount), text) for amount, text in texts.items()],
     )
 
 
