@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.analytics.star import with_category
 from stallbook.days import DateRange
+from stallbook.operators.skew import frequent_values
 from stallbook.schemas import MONEY
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB a day.
@@ -15,8 +16,6 @@ ACTIVITY_PERIODS = (1, 7, 28)
 KLL_SIZE = 8192
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A frequent-items sketch of this size errs by at most 0.035% of all rows.
-TRACKED_KEYS = 10_000
 HEAVY_SHARE = 0.003
 
 
@@ -62,16 +61,13 @@ def amount_quantiles(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 def heavy_keys(facts: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The sellers and products estimated to have at least `share` of all orders, from one pass."""
-
-    def summary(key_type: str) -> Column:
-        key = F.col(f"{key_type}_id")
-        # One place more than can be heavy, because the sketch counts null as a key too.
-        frequent = F.call_function("approx_top_k", key, F.lit(int(1 / share) + 1), F.lit(TRACKED_KEYS))
-        return F.struct(F.lit(key_type).alias("key_type"), F.count(key).alias("n_total"), frequent.alias("keys"))
-
-    summaries = facts.agg(F.array(summary("seller"), summary("product")).alias("all")).select(F.inline("all"))
-    keys = summaries.select("key_type", F.inline("keys").alias("entity_id", "est_orders"), "n_total")
-    return keys.where(F.col("entity_id").isNotNull() & (F.col("est_orders") >= F.col("n_total") * share))
+    key_types = ["seller", "product"]
+    return frequent_values(facts, [F.col(f"{name}_id") for name in key_types], share).select(
+        F.lit(key_types)[F.col("place")].alias("key_type"),
+        F.col("value").alias("entity_id"),
+        F.col("count").alias("est_orders"),
+        "n_total",
+    )
 
 
 def _distinct_count(sketch: Column) -> Column:

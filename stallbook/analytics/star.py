@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import total
-from stallbook.operators.skew import lookup
+from stallbook.operators.skew import lookup, lookup_all
 from stallbook.schemas import UNKNOWN
 
 
@@ -25,14 +25,11 @@ def with_category(rows: DataFrame, products: DataFrame, keys_like: DataFrame | N
 def wide_orders(facts: DataFrame, sellers: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each fact with the attributes of its seller, customer and product, null where missing, and its month."""
     tables = {
-        "seller_id": sellers.selectExpr("seller_id", "name AS seller_name", "country AS seller_country"),
-        "customer_id": customers.selectExpr("customer_id", "city AS customer_city"),
-        "product_id": products.selectExpr("product_id", "name AS product_name", "category AS product_category"),
+        ("seller_id",): sellers.selectExpr("seller_id", "name AS seller_name", "country AS seller_country"),
+        ("customer_id",): customers.selectExpr("customer_id", "city AS customer_city"),
+        ("product_id",): products.selectExpr("product_id", "name AS product_name", "category AS product_category"),
     }
-    wide = facts
-    for id_column, table in tables.items():
-        wide = lookup(wide, table, [id_column], "left", keys_like=facts)
-    return wide.withColumns({"year": F.year("dt"), "month": F.month("dt")})
+    return lookup_all(facts, tables, "left").withColumns({"year": F.year("dt"), "month": F.month("dt")})
 
 
 def revenue_cube(facts: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:

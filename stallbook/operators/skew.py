@@ -4,13 +4,13 @@ A sketch finds the hot keys. Each is dealt out over as many salts as leave `HOT_
 the table's rows are repeated for those keys only.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.session import shuffle_partitions
+from stallbook.session import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
 # A key is hot from this share of the rows on, so there are at most a thousand hot keys.
@@ -18,6 +18,9 @@ HOT_SHARE = 0.001
 # Fewer rows than this are not worth splitting, whatever their share.
 MIN_ROWS_PER_SALT = 2_000
 SKETCH_SIZE = 10_000
+MERGING_TASKS = 512
+
+Key = tuple[str, ...]
 
 
 def lookup(
@@ -31,12 +34,48 @@ def lookup(
     Args:
         keys_like: a frame with the same hot keys as `rows` that is cheaper to read.
     """
-    if _within_broadcast_threshold(table):
-        joined = rows.join(table, list(on), how)
-    else:
-        n_salts = _salts_per_key(rows if keys_like is None else keys_like, on)
-        joined = _with_one_salt(rows, n_salts).join(_with_every_salt(table, n_salts), [*on, SALT], how).drop(SALT)
-    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    return lookup_all(rows, {tuple(on): table}, how, keys_like)
+
+
+def lookup_all(
+    rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
+    """`lookup` in several tables, each by its own key. One pass finds the hot values of all the keys."""
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    salts = _salts_per_key(rows if keys_like is None else keys_like, large) if large else {}
+    for key, table in tables.items():
+        if key in salts:
+            salted = _with_one_salt(rows, salts[key])
+            joined = salted.join(_with_every_salt(table, salts[key]), [*key, SALT], how).drop(SALT)
+        else:
+            joined = rows.join(table, list(key), how)
+        rows = joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    return rows
+
+
+def frequent_values(rows: DataFrame, values: Sequence[Column], share: float) -> DataFrame:
+    """The values of some expressions of one type that are estimated to fill a `share` of their non-null rows.
+
+    Gives the expression's `place` in the list, the `value`, its `count`, and the non-null rows as `n_total`. A count
+    errs by at most 0.07% of the rows or a tenth of the share. The tasks' sketches are merged in `MERGING_TASKS` groups,
+    whose counts are then added, so no task receives them all.
+    """
+    size = F.lit(SKETCH_SIZE)
+    sketches = (F.struct(F.count(value), F.call_function("approx_top_k", value, size, size)) for value in values)
+    groups = rows.withColumn(SALT, F.spark_partition_id() % MERGING_TASKS).groupBy(SALT)
+    merged = groups.agg(F.array(*sketches).alias("all")).select(F.posexplode("all")).select("pos", "col.*")
+    entries = merged.toDF("place", "n", "counts").select("place", "n", F.posexplode("counts").alias("rank", "entry"))
+
+    # Values that are rare even within their group add next to nothing. The first entry carries the group's rows.
+    is_first = F.col("rank") == 0
+    sums = (
+        entries.where(is_first | (F.col("entry.count") * 10 >= F.col("n") * share))
+        .repartition("place")
+        .groupBy("place", F.col("entry.item").alias("value"))
+        .agg(F.sum("entry.count").alias("count"), F.sum(F.when(is_first, F.col("n"))).alias("n_total"))
+        .withColumn("n_total", F.sum("n_total").over(Window.partitionBy("place")))
+    )
+    return sums.where(F.col("value").isNotNull() & (F.col("count") >= F.col("n_total") * share))
 
 
 @contextmanager
@@ -45,7 +84,7 @@ def repeated_lookups(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[D
 
     The rows are shuffled, sorted and cached once, so that each join moves only the table.
     """
-    n_salts, keys = _salts_per_key(rows, on), [*on, SALT]
+    n_salts, keys = _salts_per_key(rows, [tuple(on)])[tuple(on)], [*on, SALT]
     placed = _with_one_salt(rows, n_salts).repartition(shuffle_partitions(rows.sparkSession), *keys)
     placed = placed.sortWithinPartitions(*keys).persist()
     try:
@@ -56,22 +95,19 @@ def repeated_lookups(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[D
         placed.unpersist()
 
 
-def _within_broadcast_threshold(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
-    """An expression for the number of salts that a key needs: a power of two, and 1 unless the key is hot."""
-    key_hash = F.xxhash64(*on)
-    frequent = F.call_function("approx_top_k", key_hash, F.lit(int(1 / HOT_SHARE)), F.lit(SKETCH_SIZE))
-    n_rows, keys = rows.agg(F.count("*"), frequent).first()
-    rows_per_salt = max(int(n_rows * HOT_SHARE), MIN_ROWS_PER_SALT)
-    hashes_by_salts: dict[int, list[int]] = {}
-    for value, count in keys:
+def _salts_per_key(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
+    """Expressions for the number of salts that each key's value needs: a power of two, and 1 unless it is hot."""
+    # A hash depends on the type, which a join does not, so both sides hash the type that the rows have.
+    hashes = [F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key)) for key in keys]
+    hashes_by_salts: list[dict[int, list[int]]] = [{} for _ in keys]
+    for place, value, count, n_rows in frequent_values(rows, hashes, HOT_SHARE).collect():
+        rows_per_salt = max(int(n_rows * HOT_SHARE), MIN_ROWS_PER_SALT)
         if count > rows_per_salt:
-            hashes_by_salts.setdefault(2 ** (count // rows_per_salt).bit_length(), []).append(value)
-    return F.coalesce(*(F.when(key_hash.isin(hashes), n) for n, hashes in hashes_by_salts.items()), F.lit(1))
+            hashes_by_salts[place].setdefault(2 ** (count // rows_per_salt).bit_length(), []).append(value)
+    return {
+        key: F.coalesce(*(F.when(key_hash.isin(hot), n_salts) for n_salts, hot in by_salts.items()), F.lit(1))
+        for key, key_hash, by_salts in zip(keys, hashes, hashes_by_salts, strict=True)
+    }
 
 
 def _with_one_salt(rows: DataFrame, n_salts: Column) -> DataFrame:

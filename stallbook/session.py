@@ -1,5 +1,6 @@
 """Spark session defaults, the shared scratch folder, and running independent actions side by side."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -56,6 +57,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of a frame's size is within the session's threshold for broadcasts."""
+    spark = rows.sparkSession
+    threshold = _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if threshold < 0:
+        return False
+    (plan,) = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).first()
+    return _in_bytes(re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)[1]) <= threshold
+
+
+def _in_bytes(size: str) -> float:
+    """A size as Spark prints or accepts it, such as `1.5 MiB`, `2.1E+22 B` or `256k`."""
+    number, unit = re.fullmatch(r"(.*\d) ?([kmgtpe]?)i?b?", size.strip().lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(unit)
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

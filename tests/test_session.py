@@ -40,3 +40,10 @@ def test_a_failure_is_raised_only_after_the_other_actions_have_finished(spark):
     with pytest.raises(ZeroDivisionError):
         session.run_together(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
+
+
+@pytest.mark.parametrize(("threshold", "fits"), [("-1", False), ("7k", False), ("8000b", True), ("1MB", True)])
+def test_a_thousand_numbers_fit_a_broadcast_of_eight_thousand_bytes(own_session, threshold, fits):
+    own_session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert session.fits_broadcast(own_session.range(1000)) == fits
+    assert not session.fits_broadcast(own_session.range(2**62).join(own_session.range(2**62), "id"))
