@@ -3,8 +3,9 @@
 This is prefix filtering (Chaudhuri, Ganti and Kaushik 2006; Bayardo, Ma and Srikant 2007). Sort all elements
 from rare to crowded. If a set must share k elements with any partner, the rarest shared element cannot be
 among its k - 1 most crowded ones. Each set therefore holds those back while partners are found, and they are
-looked up afterwards, only for the few pairs that can still qualify. An element that nearly every set holds,
-such as a giant basket or a catch-all customer, then produces no pairs.
+looked up afterwards, only for the few pairs that can still qualify. The smaller set of a pair must share more
+than that, since its partner is at least as large, and holds back more (Xiao, Wang, Lin and Yu 2008). An element
+that nearly every set holds, such as a giant basket or a catch-all customer, then produces no pairs.
 """
 
 from collections.abc import Callable
@@ -12,8 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.merge import stack
 from stallbook.operators.ordering import with_running_totals
-from stallbook.operators.skew import lookup
+from stallbook.operators.skew import lookup, lookup_all
 from stallbook.session import scratch_table, shuffle_partitions
 
 # An element with more holders than this is worth holding back.
@@ -21,6 +23,10 @@ CROWDED = 32
 # The holders of an element are compared in blocks of about this many, each pair of blocks on its own.
 BLOCK_SIZE = 256
 
+# Of two sets of one size, that with the smaller id counts as the smaller.
+ROLES = ("smaller", "larger")
+TILE = ("element", "smaller_block", "larger_block")
+
 
 def overlapping_sets(
     memberships: DataFrame,
@@ -34,83 +40,95 @@ def overlapping_sets(
     Args:
         memberships: distinct, non-null rows of (`set_id`, `element`).
         least_overlap: from a set's size, a positive overlap below which no partner can qualify.
-        is_enough: from the overlap and the two sizes, whether a pair qualifies. More overlap never hurts.
+        is_enough: from the overlap and the two sizes, in either order, whether a pair qualifies. More overlap never
+            hurts, and a larger size never helps.
         crowded, block_size: tune the work and have no effect on the result.
     """
-    members = _split_members(memberships, least_overlap, crowded)
-    open_members, held = members.where(~F.col("is_held")), members.where("is_held")
-    sets = scratch_table(
-        members.groupBy("set_id").agg(
-            F.max("size").alias("size"),
-            F.count_if("is_held").alias("n_held"),
-            F.min(F.when(F.col("is_held"), F.struct("n_holders", "element"))).alias("first_held"),
-        )
-    )
-
-    pairs = met = scratch_table(_open_overlaps(open_members, block_size))
-    for side in "ab":
-        described = sets.toDF(f"set_{side}", f"size_{side}", f"n_held_{side}", f"first_held_{side}")
-        pairs = lookup(pairs, described, [f"set_{side}"], keys_like=met)
+    members = split_members(memberships, least_overlap, is_enough, crowded)
+    sets = scratch_table(members.groupBy("set_id").agg(*(_held_part(role).alias(role) for role in ROLES)))
+    pair, sizes = [*ROLES, "smaller_size", "larger_size"], (F.col("smaller_size"), F.col("larger_size"))
+    fitting = meetings(members, block_size).where(is_enough(sizes[0], *sizes))
+    pairs = scratch_table(fitting.groupBy(*pair).agg(F.count("*").alias("overlap")))
+    pairs = lookup_all(pairs, {(role,): sets.select("set_id", role).toDF(role, f"{role}_held") for role in ROLES})
 
     # Shared elements that are still uncounted are all held by the set whose held part starts earlier.
-    a_is_earlier = F.col("first_held_b").isNull() | (F.col("first_held_a") < F.col("first_held_b"))
-    n_uncounted = F.when(a_is_earlier, F.col("n_held_a")).otherwise(F.col("n_held_b"))
-    pair, sizes = ["set_a", "set_b", "size_a", "size_b"], (F.col("size_a"), F.col("size_b"))
+    smaller_holds = F.col("larger_held.first").isNull() | (F.col("smaller_held.first") < F.col("larger_held.first"))
+
+    def either(if_smaller_holds: Column, if_larger_holds: Column) -> Column:
+        return F.when(smaller_holds, if_smaller_holds).otherwise(if_larger_holds)
+
+    n_uncounted = either(F.col("smaller_held.n"), F.col("larger_held.n"))
     candidates = scratch_table(
         pairs.where(is_enough(F.least(F.col("overlap") + n_uncounted, *sizes), *sizes)).select(
             *pair,
             "overlap",
-            F.when(a_is_earlier, F.col("set_a")).otherwise(F.col("set_b")).alias("holder"),
-            F.when(a_is_earlier, F.col("set_b")).otherwise(F.col("set_a")).alias("set_id"),
+            either(F.lit("smaller"), F.lit("larger")).alias("role"),
+            either(F.col("smaller"), F.col("larger")).alias("holder"),
+            either(F.col("larger"), F.col("smaller")).alias("set_id"),
         )
     )
-    probes = candidates.join(held.select(F.col("set_id").alias("holder"), "element"), "holder")
+    held = stack(
+        members.where(f"held_if_{role}").select(F.lit(role).alias("role"), F.col("set_id").alias("holder"), "element")
+        for role in ROLES
+    )
+    probes = candidates.join(held, ["role", "holder"])
     hits = probes.join(members, ["set_id", "element"], "left_semi").withColumn("overlap", F.lit(1))
     counted = candidates.select(*pair, "overlap").unionByName(hits.select(*pair, "overlap"))
-    totals = counted.groupBy(*pair).agg(F.sum("overlap").alias("overlap"))
-    return totals.where(is_enough(F.col("overlap"), *sizes))
+    totals = counted.groupBy(*pair).agg(F.sum("overlap").alias("overlap")).where(is_enough(F.col("overlap"), *sizes))
 
+    sides = [F.struct(F.col(role).alias("set"), F.col(f"{role}_size").alias("size")) for role in ROLES]
+    by_id = {"a": F.least(*sides), "b": F.greatest(*sides)}
+    named = (side[field].alias(f"{field}_{name}") for field in ("set", "size") for name, side in by_id.items())
+    return totals.select(*named, "overlap")
 
-def _split_members(memberships: DataFrame, least_overlap: Callable[[Column], Column], crowded: int) -> DataFrame:
-    """The memberships that can matter, with the set's `size`, the element's `n_holders` and `is_held`."""
-    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
-    crowds = memberships.groupBy("element").agg(F.count("*").alias("n_holders"))
-    shared = lookup(memberships, crowds.where(F.col("n_holders") > 1), ["element"])
-    large_enough = sizes.where(F.col("size") >= least_overlap(F.col("size")))
-    members = scratch_table(lookup(shared, large_enough, ["set_id"], keys_like=memberships))
+
+def split_members(
+    memberships: DataFrame,
+    least_overlap: Callable[[Column], Column],
+    is_enough: Callable[[Column, Column, Column], Column],
+    crowded: int = CROWDED,
+) -> DataFrame:
+    """The memberships that can matter, with the set's `size`, the element's `n_holders`, and `held_if_<role>`."""
+    size, rank = F.col("size"), F.col("rank")
+    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size")).where(size >= least_overlap(size))
+    crowds = memberships.groupBy("element").agg(F.count("*").alias("n_holders")).where(F.col("n_holders") > 1)
+    members = scratch_table(lookup_all(memberships, {("element",): crowds, ("set_id",): sizes}))
 
     is_crowded = F.col("n_holders") > crowded
     most_crowded_first = [F.desc("n_holders"), F.desc("element")]
     ranked = with_running_totals(members.where(is_crowded), {"rank": F.lit(1)}, most_crowded_first, ["set_id"])
-    judged = scratch_table(ranked.withColumn("is_held", F.col("rank") < least_overlap(F.col("size"))).drop("rank"))
-    return members.where(~is_crowded).withColumn("is_held", F.lit(False)).unionByName(judged)
-
-
-def _open_overlaps(members: DataFrame, block_size: int) -> DataFrame:
-    """For each two sets, the number of elements that neither holds back."""
-    n_blocks = F.ceil(F.col("n_holders") / block_size)
-    block, other = F.col("block"), F.col("other_block")
-    copies = members.select(
-        "element",
-        "set_id",
-        F.pmod(F.xxhash64("set_id"), n_blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other_block"),
-    ).withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
-
-    # Tiles are small but costly, so a fixed partition count keeps Spark from merging them by their size.
-    tile = ["element", "low", "high"]
-    tiles = (
-        copies.repartition(shuffle_partitions(members.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(
-            F.collect_list(F.when(block == F.col("low"), F.col("set_id"))).alias("lows"),
-            F.collect_list(F.when(block == F.col("high"), F.col("set_id"))).alias("highs"),
+    needs_more = rank < least_overlap(size)
+    holds = {"held_if_larger": needs_more, "held_if_smaller": needs_more | ~is_enough(rank, size, size)}
+    judged = scratch_table(ranked.withColumns(holds).drop("rank"))
+    return members.where(~is_crowded).withColumns(dict.fromkeys(holds, F.lit(False))).unionByName(judged)
+
+
+def meetings(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The `smaller` and the `larger` set, with their sizes, once for each shared element that neither holds back."""
+    n_blocks = (F.ceil(F.count_if(~F.col(f"held_if_{role}")) / block_size).alias(f"{role}_blocks") for role in ROLES)
+    grids = members.where(F.col("n_holders") > block_size).groupBy("element").agg(*n_blocks)
+    gridded = lookup(members.where(~F.col("held_if_larger")), scratch_table(grids), ["element"], "left")
+    gridded = gridded.fillna(1, [f"{role}_blocks" for role in ROLES]).where(F.col("smaller_blocks") > 0)
+
+    def tiled(role: str, other: str) -> DataFrame:
+        """Each set in its own block, once for each block of its partners."""
+        copies = gridded.where(~F.col(f"held_if_{role}")).select(
+            "element",
+            F.col("set_id").alias(role),
+            F.col("size").alias(f"{role}_size"),
+            F.pmod(F.xxhash64("set_id"), F.col(f"{role}_blocks")).alias(f"{role}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
         )
-    )
-    meetings = (
-        tiles.withColumn("one", F.explode("lows"))
-        .withColumn("another", F.explode("highs"))
-        .where((F.col("low") < F.col("high")) | (F.col("one") < F.col("another")))
-    )
-    pair = [F.least("one", "another").alias("set_a"), F.greatest("one", "another").alias("set_b")]
-    return meetings.groupBy(*pair).agg(F.count("*").alias("overlap"))
+        # Tiles are small but costly, so a fixed partition count keeps Spark from merging them by their size.
+        return copies.repartition(shuffle_partitions(members.sparkSession), *TILE)
+
+    met = tiled("smaller", "larger").hint("shuffle_hash").join(tiled("larger", "smaller"), list(TILE))
+    in_order = met.where(F.struct("smaller_size", "smaller") < F.struct("larger_size", "larger"))
+    return in_order.drop(*TILE)
+
+
+def _held_part(role: str) -> Column:
+    """How many elements a set holds back in a role, and the rarest of them."""
+    is_held = F.col(f"held_if_{role}")
+    first = F.min(F.when(is_held, F.struct("n_holders", "element")))
+    return F.struct(F.count_if(is_held).alias("n"), first.alias("first"))

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stallbook.operators import skew
 from stallbook.operators.components import component_roots
 from stallbook.operators.ordering import with_previous, with_row_number, with_running_totals
-from stallbook.operators.overlap import overlapping_sets
-from stallbook.operators.skew import lookup, repeated_lookups
+from stallbook.operators.overlap import meetings, overlapping_sets, split_members
+from stallbook.operators.skew import lookup, lookup_all, repeated_lookups
 from tests.comparing import assert_same_rows
 
 
@@ -114,3 +115,21 @@ def test_components_equal_a_search_through_chains_hubs_and_cycles(spark):
 
     found = component_roots(spark.createDataFrame(links, "a int, b int"))
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
+
+
+def test_small_sets_with_one_common_element_meet_only_the_sets_that_they_can_resemble(spark):
+    many = spark.range(100_000).selectExpr("id AS set_id", "explode(array_append(sequence(4 * id, 4 * id + 3), -1))")
+    memberships = many.union(spark.createDataFrame([(-1, -1)], "a bigint, b bigint")).toDF("set_id", "element")
+    a_fifth = (lambda size: F.ceil(size / 5), lambda n, a, b: n * 5 >= a + b - n)
+    assert meetings(split_members(memberships, *a_fifth)).count() == 100_000
+    assert overlapping_sets(memberships, *a_fifth).where("set_a = -1").count() == 100_000
+
+
+def test_the_hot_values_of_several_keys_are_found_in_one_pass(spark, as_if_large, monkeypatch):
+    passes, frequent_values = [], skew.frequent_values
+    monkeypatch.setattr(skew, "frequent_values", lambda *given: passes.append(given) or frequent_values(*given))
+    rows = rows_with_hot_groups(spark, 30_000)
+    groups, values = (spark.range(-6, 50).selectExpr(f"int(id) AS `{key}`") for key in ("group", "value"))
+    joined = lookup_all(rows, {("group",): groups, ("value",): values})
+    assert_same_rows(joined, rows.dropna())
+    assert len(passes) == 1
