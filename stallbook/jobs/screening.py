@@ -14,7 +14,7 @@ from stallbook.operators.deliveries import batch_verdicts, keyless
 from stallbook.operators.envelopes import FILE_COLUMNS, FILE_IDENTITY, orders_in, refusals_in, unpack
 from stallbook.operators.quality import declared_check
 from stallbook.schemas import FACT_ORDERS, ORDER_FEED, WAREHOUSE_KEYS, TableSpec
-from stallbook.session import checkpoint, scratch_table
+from stallbook.session import checkpoint
 from stallbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def accept_files(
     with_defaults: bool = False,
 ) -> DataFrame:
     """The orders in the lake's files of `days`, as `unpack` types them. Refused files are reported instead."""
-    unpacked = scratch_table(unpack(warehouse.lake.read_files(days), names, refusal, with_defaults))
+    unpacked = unpack(warehouse.lake.read_files(days), names, refusal, with_defaults)
     _report(warehouse, REFUSED_FILES, refusals_in(unpacked), load, days)
     reported = warehouse.table(REFUSED_FILES).read(days).where(F.col("refused_by") == load)
     if n_refused := reported.count():

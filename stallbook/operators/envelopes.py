@@ -1,130 +1,129 @@
 """The lake's file format, `{"date": "YYYY-MM-DD", "orders": [...]}`: packing, judging and unpacking it.
 
-A file is a row with its text in `body`. Whatever other columns it has identify it and are passed along.
+A file is a row with its text in `body`. Whatever other columns it has identify it and are passed along. A file's own
+task only cuts it into orders. They are then spread over all tasks to be typed and judged, however large the file.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.json_values import as_text, as_type, is_blank
+from stallbook.functions.json_values import as_text, is_blank
+from stallbook.operators.envelope_splitting import ELEMENT_COLUMNS, split_files
 from stallbook.operators.ordering import COPY, tell_copies_apart, with_running_totals
-from stallbook.operators.payloads import FIELD_TYPES, computed_once, object_type, order_fields, with_json
-from stallbook.schemas import ARRIVAL, ORDER_FIELDS, WAREHOUSE_KEYS
+from stallbook.operators.payloads import KEEP_NULLS, allow_repeated_keys, computed_once, object_type, order_fields
+from stallbook.operators.skew import lookup
+from stallbook.schemas import ARRIVAL, ORDER_FIELDS, WAREHOUSE_KEYS, ddl
 from stallbook.session import scratch_table
 
 # Files are applied in the order of these columns, and their orders by `pos`.
 FILE_IDENTITY = {"batch_dt": "date", "object_id": "bigint", "file_name": "string"}
 FILE_COLUMNS = {**FILE_IDENTITY, "body": "string"}
+READABLE_VERDICTS = ("ok", "orders_absent")
 
-# About 3 MB of JSON: large enough not to be a small file, small enough to be parsed whole.
+# A file that is written ends with the order that reaches either bound.
 ORDERS_PER_ENVELOPE = 10_000
+ENVELOPE_BYTES = 8 << 20
 
 
-def pack_envelopes(feed: DataFrame, orders_per_envelope: int = ORDERS_PER_ENVELOPE) -> DataFrame:
+class Unpacked(NamedTuple):
+    """Files that have been judged and unpacked. `orders_in`, `refusals_in` and `file_outcomes` read the result.
+
+    Attributes:
+        elements: each list element's file and `pos`, and its typed `order` if it is an object. A file without elements
+            has one row with a null `pos`.
+        refused: the files that were refused, without their text, each with its `reason`.
+    """
+
+    files: DataFrame
+    elements: DataFrame
+    refused: DataFrame
+
+    @property
+    def identity(self) -> list[str]:
+        """The columns that identify a file."""
+        return [name for name in self.files.columns if name != "body"]
+
+
+def pack_envelopes(
+    feed: DataFrame, orders_per_envelope: int = ORDERS_PER_ENVELOPE, envelope_bytes: int = ENVELOPE_BYTES
+) -> DataFrame:
     """Deliveries as rows of (`batch_dt`, `date`, `orders`), in order of arrival across partitions, rows and lists."""
     orders = tell_copies_apart(feed.select(*ARRIVAL, F.struct(*ORDER_FIELDS).alias("order")), ["feed_seq"])
-    in_order = orders.repartitionByRange(*ARRIVAL, COPY).sortWithinPartitions(*ARRIVAL, COPY)
-    ranked = in_order.select("batch_dt", F.monotonically_increasing_id().alias("rank"), "order")
+    # No order weighs less than its share of a full list, so one running total keeps both bounds.
+    n_bytes = F.octet_length(F.to_json("order", KEEP_NULLS)) + len(",")
+    weighed = orders.withColumn("weight", F.greatest(n_bytes, F.lit(-(-envelope_bytes // orders_per_envelope))))
+    placed = with_running_totals(weighed, {"end": F.col("weight")}, ["feed_seq", COPY], ["batch_dt"])
 
     envelope = ["batch_dt", "number"]
     packed = (
-        ranked.withColumn("number", F.expr(f"rank div {orders_per_envelope}"))
+        placed.withColumn("number", F.expr(f"(`end` - weight) div {envelope_bytes}"))
         .repartitionByRange(*envelope)
         .groupBy(*envelope)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "order")))["order"].alias("orders"))
+        .agg(F.sort_array(F.collect_list(F.struct("end", "order")))["order"].alias("orders"))
     )
     return packed.sortWithinPartitions(*envelope).select("batch_dt", F.col("batch_dt").alias("date"), "orders")
 
 
-def open_envelopes(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Parse each file once and add what it holds.
-
-    `verdict` is 'ok', 'orders_absent', or what is wrong with the file. `orders` is the list, each element
-    cut down to `keys` or null if it is no object; the list is empty if absent and null in a malformed file.
-    `stated_day` is the envelope's own date text.
-    """
-    parsed = with_json(files, "json", "body")
-    parsed = computed_once(parsed, "envelope", F.col("json").try_cast(object_type(["date", "orders"])))
-    parsed = computed_once(parsed, "orders", F.col("envelope.orders").try_cast(f"array<{object_type(keys)}>"))
-    verdict = (
-        F.when(F.col("json").isNull(), "not_json")
-        .when(F.col("envelope").isNull(), "not_object")
-        .when(F.col("envelope.orders").isNull(), "orders_absent")
-        .when(F.col("orders").isNull(), "orders_not_list")
-        .otherwise("ok")
-    )
-    return parsed.select(
-        *files.columns,
-        verdict.alias("verdict"),
-        F.when(verdict == "orders_absent", F.array()).otherwise(F.col("orders")).alias("orders"),
-        as_text(F.col("envelope.date")).alias("stated_day"),
-    )
-
-
-def malformation() -> Column:
-    """Why an opened file cannot be read at all; null if it can."""
-    return F.when(F.col("orders").isNull(), F.col("verdict"))
-
-
 def load_obstacle() -> Column:
-    """Why an opened file may not enter the warehouse: it is malformed, or its first unfit order. Else null."""
-
-    def fault(order: Column, index: Column) -> Column:
-        def unreadable(name: str) -> Column:
-            return as_type(order[name], FIELD_TYPES[name]).isNull()
-
-        problem = F.coalesce(
-            F.when(order.isNull(), "is not an object"),
-            *(F.when(unreadable(name), f"has no valid {name}") for name in WAREHOUSE_KEYS),
-            *(
-                F.when(unreadable(name) & ~is_blank(order[name]), f"has an unreadable {name}")
-                for name in ("quantity", "total_amount")
-            ),
-        )
-        return F.concat(F.lit("order "), index.cast("string"), F.lit(" "), problem)
-
-    return F.coalesce(malformation(), F.get(F.array_compact(F.transform("orders", fault)), 0))
+    """Why a list element keeps its file out of the warehouse; null if it does not."""
+    order = F.col("order")
+    return F.coalesce(
+        F.when(order.isNull(), "is not an object"),
+        *map(missing_id, WAREHOUSE_KEYS),
+        *(
+            F.when(order[name].isNull() & ~is_blank(F.col("fields")[name]), f"has an unreadable {name}")
+            for name in ("quantity", "total_amount")
+        ),
+    )
 
 
 def missing_id(id_column: str) -> Column:
-    """Why an opened file cannot feed the dimension of `id_column`; null if it can."""
-    lacks_id = F.exists("orders", lambda order: as_text(order[id_column]).isNull())
-    return F.coalesce(malformation(), F.when(lacks_id, f"an order has no valid {id_column}"))
+    """Why a list element keeps its file from feeding the dimension of `id_column`; null if it does not."""
+    return F.when(F.col("order")[id_column].isNull(), f"has no valid {id_column}")
 
 
 def unpack(
     files: DataFrame, names: Sequence[str], refusal: Column | None = None, with_defaults: bool = False
-) -> DataFrame:
-    """Judge and unpack files in one pass over their text. `orders_in` and `refusals_in` split the result.
-
-    Each list element gives a row with its place `pos` and, if it is an object, its typed fields `names` in the
-    struct `order`. A file without elements gives one row with a null `pos`. So does a refused file, whose row
-    keeps its `reason` and its `body`.
+) -> Unpacked:
+    """Type the fields `names` of every order once, and refuse each file that is malformed or has an unfit element.
 
     Args:
-        refusal: the reason to refuse an opened file; by default only malformed files are refused.
+        refusal: what makes an element unfit, from its typed `order` and its untyped `fields`; by default nothing.
         with_defaults: give 'unknown' for attributes that are absent.
     """
-    opened = open_envelopes(files, names)
-    judged = computed_once(opened, "reason", malformation() if refusal is None else refusal)
-    accepted = F.col("reason").isNull()
-    elements = judged.withColumn("body", F.when(~accepted, F.col("body"))).select(
-        *files.columns, "reason", F.posexplode_outer(F.when(accepted, F.col("orders"))).alias("pos", "order")
-    )
-    typed = F.struct(*order_fields("order", names, with_defaults))
-    return elements.withColumn("order", F.when(F.col("order").isNotNull(), typed))
+    identity, pos, verdict = files.drop("body").columns, F.col("pos"), F.col("verdict")
+    order = F.when(F.col("fields").isNotNull(), F.struct(*order_fields("fields", names, with_defaults)))
+    fault = F.when(~verdict.isin(*READABLE_VERDICTS), verdict)
+    if refusal is not None:
+        fault = fault.otherwise(F.concat(F.lit("order "), pos.cast("string"), F.lit(" "), refusal))
+    typed = computed_once(_elements(files, names), "order", order)
+    elements = scratch_table(typed.select(*identity, "pos", "order", fault.alias("fault")))
+
+    first_fault = F.min(F.struct("pos", "fault"))["fault"].alias("reason")
+    refused = scratch_table(elements.where(F.col("fault").isNotNull()).groupBy(*identity).agg(first_fault))
+    return Unpacked(files, elements.drop("fault"), refused)
 
 
-def orders_in(unpacked: DataFrame) -> DataFrame:
+def orders_in(unpacked: Unpacked) -> DataFrame:
     """The list elements of accepted files that are objects."""
-    return unpacked.where(F.col("order").isNotNull()).select("*", "order.*").drop("order", "reason", "body")
+    objects = unpacked.elements.where(F.col("order").isNotNull()).select("*", "order.*").drop("order")
+    return lookup(objects, unpacked.refused, unpacked.identity, "left_anti")
 
 
-def refusals_in(unpacked: DataFrame) -> DataFrame:
+def refusals_in(unpacked: Unpacked) -> DataFrame:
     """The refused files, whole and with their `reason`."""
-    return unpacked.where(F.col("reason").isNotNull()).drop("pos", "order")
+    return unpacked.files.join(unpacked.refused, unpacked.identity)
+
+
+def file_outcomes(unpacked: Unpacked) -> DataFrame:
+    """For every file, whether it was `refused`, and else its number of list elements as `n_orders`."""
+    sizes = unpacked.elements.groupBy(*unpacked.identity).agg(F.count("pos").alias("n_elements"))
+    refused = F.col("reason").isNotNull()
+    outcome = {"refused": refused, "n_orders": F.when(refused, 0).otherwise(F.col("n_elements"))}
+    return sizes.join(unpacked.refused, unpacked.identity, "left").withColumns(outcome).drop("n_elements", "reason")
 
 
 def by_arrival(orders: DataFrame) -> DataFrame:
@@ -138,13 +137,28 @@ def by_arrival(orders: DataFrame) -> DataFrame:
 
 def audit_envelopes(files: DataFrame) -> DataFrame:
     """Per file: whether it can be read, its orders, those without an id, and whether it names another day."""
-    keyless = F.filter("orders", lambda order: as_text(order["order_id"]).isNull())
+    identity, readable = files.drop("body").columns, F.col("verdict").isin(*READABLE_VERDICTS)
+    is_keyless = F.col("pos").isNotNull() & as_text(F.col("fields.order_id")).isNull()
     misfiled = F.col("stated_day") != F.col("batch_dt").cast("string")
-    return open_envelopes(files, ["order_id"]).select(
-        *files.drop("body").columns,
-        "verdict",
-        F.col("orders").isNotNull().alias("readable"),
-        F.array_size("orders").cast("bigint").alias("n_orders"),
-        F.array_size(keyless).cast("bigint").alias("n_keyless"),
-        F.coalesce(misfiled, F.lit(False)).alias("misfiled"),
+    counted = (
+        _elements(files, ["order_id"])
+        .groupBy(*identity, "verdict", "stated_day")
+        .agg(
+            readable.alias("readable"),
+            F.when(readable, F.count("pos")).alias("n_orders"),
+            F.when(readable, F.count_if(is_keyless)).alias("n_keyless"),
+            F.coalesce(misfiled, F.lit(False)).alias("misfiled"),
+        )
     )
+    return counted.drop("stated_day")
+
+
+def _elements(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `split_files`, spread evenly, with each element's `keys` in `fields` or null if it is no object.
+
+    The texts are known to be well-formed. So a single order beyond Spark's limits for JSON raises an error.
+    """
+    allow_repeated_keys(files.sparkSession)
+    identity = dict(files.drop("body").dtypes)
+    split = files.mapInArrow(split_files, ddl(identity | ELEMENT_COLUMNS)).repartition(*identity, "pos")
+    return computed_once(split, "fields", F.parse_json("element").try_cast(object_type(keys))).drop("element")

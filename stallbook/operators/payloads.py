@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.json_values import as_attribute, as_type, json_type
@@ -20,6 +20,7 @@ ATTRIBUTES = (
 )
 # Nulls are written out, because an absent key means something else.
 KEEP_NULLS = {"ignoreNullFields": "false"}
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def raw_rows(feed: DataFrame) -> DataFrame:
@@ -33,12 +34,19 @@ def object_type(keys: Iterable[str]) -> str:
     return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of repeated JSON keys count. Spark offers that only for a whole session, whose owner may refuse."""
+    if spark.conf.get(REPEATED_KEYS_SETTING, "true").lower() != "true":
+        raise RuntimeError(f"orders may repeat a key, so {REPEATED_KEYS_SETTING} must not be turned off")
+    spark.conf.set(REPEATED_KEYS_SETTING, "true")
+
+
 def with_json(rows: DataFrame, name: str, text: str, sql_type: str = "variant") -> DataFrame:
     """Add column `text` parsed to `sql_type`; null unless it is exactly one JSON value of that shape.
 
-    Of repeated keys the last counts. Spark offers that only as a session setting, which this turns on.
+    Of repeated keys the last counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_keys(rows.sparkSession)
     # Spark ignores whatever follows the first value. Parsed as `[text, seal]`, the text was one whole value
     # only if the seal is the second element. The seal is the text's own hash, which a text cannot quote.
     seal = F.xxhash64(text)

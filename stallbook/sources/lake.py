@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.days import DateRange
-from stallbook.operators.envelopes import FILE_COLUMNS, ORDERS_PER_ENVELOPE, pack_envelopes
+from stallbook.operators.envelopes import ENVELOPE_BYTES, FILE_COLUMNS, ORDERS_PER_ENVELOPE, pack_envelopes
 from stallbook.operators.merge import stack
 from stallbook.operators.payloads import KEEP_NULLS
 from stallbook.schemas import ORDER_FEED, ORDER_FIELDS, ddl
@@ -64,10 +64,14 @@ class Lake:
         self._replace_days(writer.option("mapreduce.output.basename", LINES_PREFIX), days)
 
     def write_envelopes(
-        self, feed: DataFrame, days: Collection[date], orders_per_envelope: int = ORDERS_PER_ENVELOPE
+        self,
+        feed: DataFrame,
+        days: Collection[date],
+        orders_per_envelope: int = ORDERS_PER_ENVELOPE,
+        envelope_bytes: int = ENVELOPE_BYTES,
     ) -> None:
         """Land deliveries as one envelope per file. The numbers in the file names follow the order of arrival."""
-        writer = pack_envelopes(feed, orders_per_envelope).write.format("json")
+        writer = pack_envelopes(feed, orders_per_envelope, envelope_bytes).write.format("json")
         self._replace_days(writer.options(**KEEP_NULLS, maxRecordsPerFile=1), days)
 
     def write_bundles(self, files: DataFrame, days: Collection[date]) -> None:

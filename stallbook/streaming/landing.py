@@ -9,11 +9,11 @@ from stallbook.functions.money import total
 from stallbook.jobs.merges import extent_of, insert_absent
 from stallbook.jobs.screening import REFUSED_FILES
 from stallbook.operators.deliveries import ROUTES, route
-from stallbook.operators.envelopes import FILE_IDENTITY, orders_in, refusals_in, unpack
+from stallbook.operators.envelopes import FILE_IDENTITY, file_outcomes, orders_in, refusals_in, unpack
 from stallbook.operators.merge import stack
 from stallbook.operators.payloads import raw_rows
 from stallbook.schemas import ORDER_FEED, ORDER_FIELDS, RAW_ORDERS, TableSpec
-from stallbook.session import checkpoint, run_together
+from stallbook.session import run_together
 from stallbook.sources.warehouse import Warehouse
 
 ROUTE_TABLES = {
@@ -61,13 +61,13 @@ def route_summary(warehouse: Warehouse) -> DataFrame:
 
 def unpack_files(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
     """Append the orders of arriving envelope files, set malformed files aside, and note every file."""
-    unpacked = checkpoint(unpack(increment, tuple(ORDER_FIELDS)))
-    files = unpacked.groupBy(*FILE_IDENTITY).agg(
-        (F.count("reason") > 0).alias("refused"), F.count("pos").alias("n_orders")
-    )
-    refused = refusals_in(unpacked).withColumn("refused_by", F.lit(ARRIVED_FILES.name))
-    additions = [(ARRIVED_ORDERS, orders_in(unpacked)), (REFUSED_FILES, refused), (ARRIVED_FILES, files)]
-    extent = extent_of(unpacked, "object_id")
+    unpacked = unpack(increment, tuple(ORDER_FIELDS))
+    additions = [
+        (ARRIVED_ORDERS, orders_in(unpacked)),
+        (REFUSED_FILES, refusals_in(unpacked).withColumn("refused_by", F.lit(ARRIVED_FILES.name))),
+        (ARRIVED_FILES, file_outcomes(unpacked)),
+    ]
+    extent = extent_of(unpacked.elements, "object_id")
     run_together(
         warehouse.spark, *(partial(insert_absent, warehouse.table(spec), rows, extent) for spec, rows in additions)
     )

@@ -95,3 +95,10 @@ def test_a_write_that_fails_leaves_the_day_as_it_was(spark, warehouse):
     with pytest.raises(Exception, match="planned failure"):
         warehouse.lake.write_batches(failing, [day(1)])
     assert_same_rows(warehouse.lake.read_batches([day(1)]), feed)
+
+
+def test_long_texts_make_more_files_instead_of_larger_ones(spark, warehouse):
+    feed = feed_of(spark, *(delivery(1, 1, number, seller_name="é" * 5000) for number in range(20)))
+    warehouse.lake.write_envelopes(feed, [day(1)], envelope_bytes=30_000)
+    assert max(path.stat().st_size for path in Path(warehouse.lake.path).glob("*/*.json")) < 30_000 + 10_500
+    assert_same_rows(stored_orders(warehouse).select("pos", "total_amount"), enumerate(range(20)))

@@ -4,8 +4,11 @@ import json
 from datetime import date
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from stallbook.operators.envelopes import audit_envelopes, load_obstacle, orders_in, refusals_in, unpack
-from stallbook.operators.payloads import FIELD_TYPES, decode_payloads, key_profile
+from stallbook.operators.payloads import FIELD_TYPES, REPEATED_KEYS_SETTING, decode_payloads, key_profile, with_json
 from stallbook.schemas import BRONZE_OBJECTS, RAW_ORDERS
 from tests.building import day, envelope, fact, frame
 from tests.comparing import assert_same_rows
@@ -126,3 +129,30 @@ def test_the_key_profile_counts_top_level_keys_once_by_their_last_type(spark):
             ("f", "boolean", False, 2),
         ],
     )
+
+
+def test_a_file_beyond_the_size_of_a_variant_is_read_whole(spark):
+    order = json.dumps(fact(0, note="x" * 70_000), default=str)
+    body = F.concat(F.lit('{"orders": ['), F.repeat(F.lit(f"{order},"), F.col("id").cast("int")), F.lit(f"{order}]}}"))
+    files = spark.range(2000, 2001).select("id", F.lit(day(0)), body).toDF(*BRONZE_OBJECTS.columns)
+    assert files.select(F.octet_length("body")).first()[0] > 128 << 20
+    assert_same_rows(audit_envelopes(files).select("verdict", "n_orders", "n_keyless"), [("ok", 2001, 0)])
+    assert_same_rows(orders_in(unpack(files, tuple(FIELD_TYPES), load_obstacle())).select("pos"), zip(range(2001)))
+
+
+def test_the_orders_of_one_file_are_typed_in_several_tasks(spark, as_if_large):
+    files = frame(spark, BRONZE_OBJECTS, [envelope(1, 0, *(fact(0) for _ in range(200)))])
+    assert len(unpack(files, tuple(FIELD_TYPES), load_obstacle()).elements.inputFiles()) == 8
+
+
+def test_an_order_that_spark_cannot_parse_raises_instead_of_being_dropped(spark):
+    nested = "[" * 1500 + "]" * 1500
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        unpack(files_of(spark, [f'{{"orders": [{{"tags": {nested}}}]}}']), ["status"])
+
+
+def test_a_session_that_forbids_repeated_keys_is_not_overruled(spark, settings):
+    with_json(files_of(spark, []), "json", "body")
+    settings({REPEATED_KEYS_SETTING: "false"})
+    with pytest.raises(RuntimeError, match="must not be turned off"):
+        with_json(files_of(spark, []), "json", "body")
