@@ -5,13 +5,14 @@ so a stop in between never leaves a fact without its seller, customer or product
 """
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.days import ALL_DAYS, DateRange
+from stallbook.days import ALL_DAYS, DateRange, days_of
 from stallbook.jobs.merges import insert_absent, upsert
 from stallbook.jobs.screening import accept_batches, accept_files, check_facts
 from stallbook.operators import merge
@@ -39,13 +40,15 @@ BATCH_LEDGER = TableSpec(
         "facts_after": "bigint",
     },
     key=("batch_dt",),
+    extras={"last_seq": "bigint"},
 )
+PENDING_LEDGER = replace(BATCH_LEDGER, name="pending_batch_ledger")
 
 
 def build_warehouse(
     warehouse: Warehouse, period: DateRange = ALL_DAYS, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> list[date]:
-    """Load the lake's days of `period` into the dimensions and the facts. Returns the order days rewritten.
+    """Load the lake's days of `period` into the dimensions and the facts. Returns the order days delivered.
 
     A file or a typed batch with one unfit order is refused whole and reported; the rest is loaded.
 
@@ -56,9 +59,9 @@ def build_warehouse(
     days = warehouse.lake.landed_days(period)
     orders, _ = run_together(warehouse.spark, lambda: _accepted_orders(warehouse, days), lambda: check_facts(warehouse))
     add_members(warehouse, orders, dimensions, LAKE_ARRIVAL)
-    rewritten = upsert(warehouse.table(FACT_ORDERS), orders, LAKE_ARRIVAL)
+    delivered = upsert(warehouse.table(FACT_ORDERS), orders, LAKE_ARRIVAL)
     check_facts(warehouse)
-    return rewritten
+    return delivered
 
 
 def add_members(
@@ -103,18 +106,33 @@ def load_listing(warehouse: Warehouse, listing: DataFrame, spec: TableSpec) -> D
 
 
 def upsert_facts(warehouse: Warehouse, feed: DataFrame) -> list[date]:
-    """Merge the feed into the facts alone, refusing batches with a null key. Returns the days rewritten."""
+    """Merge the feed into the facts alone, refusing batches with a null key. Returns the days delivered."""
     return upsert(warehouse.table(FACT_ORDERS), accept_batches(warehouse, feed, FACT_ORDERS.name, ORDER_KEY))
 
 
 def commit_batches(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Merge each batch into the facts whole or not at all, and note in the ledger what its latest run did."""
-    facts, ledger = warehouse.table(FACT_ORDERS), warehouse.table(BATCH_LEDGER)
-    facts_before = warehouse.table(FACT_ORDERS)
+    """Merge each batch into the facts whole or not at all, and note in the ledger what it did.
+
+    What a batch inserts can only be counted before it is merged. So the next ledger is stored as pending first, and
+    confirmed once the facts have changed, by the next run if this one stops. A batch that comes again unchanged keeps
+    its entry.
+    """
+    facts, ledger, pending = map(warehouse.table, (FACT_ORDERS, BATCH_LEDGER, PENDING_LEDGER))
+    notes = warehouse.notes(BATCH_LEDGER.name)
+
+    def confirm() -> None:
+        ledger.replace(pending.read())
+        notes.save({})
+
+    if notes.content.get("pending_since", facts.revision) < facts.revision:
+        confirm()
     accepted = accept_batches(warehouse, feed, BATCH_LEDGER.name)
-    days = upsert(facts, accepted)
-    entries = batch_ledger(batch_verdicts(feed), accepted, facts_before.read(days), facts_before.read().count())
-    ledger.replace(merge.upsert(ledger.read(), entries, BATCH_LEDGER.key, BATCH_LEDGER.key))
+    entries = batch_ledger(batch_verdicts(feed), accepted, facts.read(days_of(accepted)), facts.read().count())
+    news = entries.join(ledger.read(), ["batch_dt", "n_rows", "n_bad", "last_seq"], "left_anti")
+    pending.replace(merge.upsert(ledger.read(), news, BATCH_LEDGER.key, BATCH_LEDGER.key))
+    notes.save({"pending_since": facts.revision})
+    upsert(facts, accepted)
+    confirm()
 
 
 def _accepted_orders(warehouse: Warehouse, days: Collection[date]) -> DataFrame:

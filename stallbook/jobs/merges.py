@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from stallbook.days import days_of
 from stallbook.operators import merge
 from stallbook.schemas import ARRIVAL
+from stallbook.session import scratch_table
 from stallbook.sources.tables import Table
 
+# A day that has been appended to so often is rewritten instead, or its small files would slow every reader.
+MAX_RUNS_PER_DAY = 16
+
 
 class Extent(NamedTuple):
     """Where copies of some arriving rows could be stored: on their batch days, among their arrival numbers."""
@@ -38,18 +42,23 @@ def insert_absent(table: Table, rows: DataFrame, extent: Extent | None = None, k
 
 
 def upsert(table: Table, rows: DataFrame, order: Sequence[str] = ARRIVAL) -> list[date]:
-    """Let the last of `rows` per key replace the stored row. Returns the days rewritten."""
-    days = days_of(rows, table.spec.day_column)
-    if days:
-        table.replace_days(merge.upsert(table.read(days), rows, table.spec.key, order), days)
-    return days
+    """Let the last of `rows` per key replace the stored row, unless that arrived later. Returns the days of `rows`.
 
-
-def upsert_newer(table: Table, rows: DataFrame) -> list[date]:
-    """Like `upsert` for deliveries in any order: none replaces a row that arrived after it."""
-    days = days_of(rows, table.spec.day_column)
-    if days:
-        table.replace_days(merge.upsert_newer(table.read(days), rows, table.spec.key, ARRIVAL), days)
+    The outcome does not depend on how deliveries are split, ordered or repeated. Keys are matched first: a day that
+    only gains keys is appended to, and only a day in which a row is replaced is rewritten.
+    """
+    spec = table.spec
+    if not (days := days_of(rows, spec.day_column)):
+        return days
+    latest = merge.last_per_key(rows.select(*dict.fromkeys([*spec.stored_columns, *order])), spec.key, order)
+    if table.versions().keys().isdisjoint(days):
+        table.append(latest)
+        return days
+
+    changes = scratch_table(merge.newer_rows(table.read(days), spec.conform(latest), spec.key, ARRIVAL))
+    rewritten = {*days_of(changes.where("replaces"), spec.day_column), *table.scattered(days, MAX_RUNS_PER_DAY)}
+    day_first = list(dict.fromkeys([spec.day_column, *spec.key]))
+    table.amend(merge.overlaid(table.read(rewritten), changes.drop("replaces"), day_first), rewritten)
     return days
 
 

@@ -47,9 +47,9 @@ def route() -> Column:
 
 
 def batch_verdicts(feed: DataFrame, required: Sequence[str] = WAREHOUSE_KEYS) -> DataFrame:
-    """Per batch, its rows and how many of them have a null in a `required` column."""
+    """Per batch, its rows, how many of them have a null in a `required` column, and its last arrival number."""
     return feed.groupBy("batch_dt").agg(
-        F.count("*").alias("n_rows"), F.count_if(any_null(required)).alias("n_bad")
+        F.count("*").alias("n_rows"), F.count_if(any_null(required)).alias("n_bad"), F.max("feed_seq").alias("last_seq")
     )
 
 

@@ -7,7 +7,7 @@ shuffle, however often the key was delivered.
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,15 +32,26 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Se
     return stored.join(winners, list(key), "left_anti").unionByName(winners.select(*stored.columns))
 
 
-def upsert_newer(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Like `upsert`, but stored rows carry `order` too and give way only to a later row.
+def newer_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], stamp: Sequence[str]) -> DataFrame:
+    """The incoming rows whose `stamp` is not below that of the stored row, with whether each `replaces` one.
 
-    The outcome does not depend on how the incoming rows are split, ordered or repeated. Only the stored rows
-    that are recent enough to win enter the contest.
+    Only the keys and stamps of the stored rows are read. A null in a stamp sorts first.
     """
-    earliest = incoming.agg(F.min(order[0])).scalar()
-    rivals = stored.where(F.col(order[0]) >= earliest)
-    return upsert(stored, rivals.unionByName(incoming.select(*stored.columns)), key, order)
+    stamps = stored.select(*key, F.struct(*stamp).alias("stored_stamp"))
+    replaces = F.col("stored_stamp").isNotNull()
+    newer = incoming.join(stamps, list(key), "left").where(~replaces | (F.struct(*stamp) >= F.col("stored_stamp")))
+    return newer.select(*incoming.columns, replaces.alias("replaces"))
+
+
+def overlaid(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`stored` with the `changes` in place of its rows of the same key, in sorted ranges of the key.
+
+    One shuffle both brings equal keys together and arranges the rows for writing. Keys must be unique in `changes`.
+    """
+    both = stored.withColumn("is_change", F.lit(False)).unionByName(changes.withColumn("is_change", F.lit(True)))
+    is_changed = F.first("is_change").over(Window.partitionBy(*key).orderBy(F.desc("is_change")))
+    judged = both.repartitionByRange(*key).withColumn("is_changed", is_changed)
+    return judged.where(F.col("is_change") == F.col("is_changed")).select(*stored.columns)
 
 
 def _pick(

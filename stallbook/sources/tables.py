@@ -36,7 +36,12 @@ class Table:
     @property
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return self._state.revision > 0
+        return self.revision > 0
+
+    @property
+    def revision(self) -> int:
+        """How many changes have been made to the table."""
+        return self._state.revision
 
     def days(self) -> list[date]:
         """The days that have been written, including those that were named in a write and got no rows."""
@@ -46,6 +51,10 @@ class Table:
         """For each day that has files, a label that stays the same until the day is next written."""
         return {day: f"{day_name(day)} {runs[-1]}" for day, runs in self._runs().items() if runs}
 
+    def scattered(self, days: Days | None = None, least_runs: int = 2) -> set[date | None]:
+        """Those of `days` that appends have spread over at least so many runs."""
+        return {day for day, runs in self._runs(days).items() if len(runs) >= least_runs}
+
     def folders(self, days: Days | None = None) -> list[str]:
         """The table's own folders that hold the current rows of `days`, by default of all days."""
         own = ((run, day) for day, runs in self._runs(days).items() for run in runs if run not in self._adopted)
@@ -87,16 +96,23 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any."""
-        current, written = self._runs(), self._write(rows)
-        self._publish(current | {day: current.get(day, []) + runs for day, runs in written.items()})
+        self.amend(self._arranged(rows), replaced=())
+
+    def amend(self, rows: DataFrame, replaced: Days) -> None:
+        """Make `rows` the content of the `replaced` days and add those of other days, in one step.
+
+        The rows are written as they are partitioned, so each partition should hold few days.
+        """
+        kept = {day: [] if day in replaced else runs for day, runs in self._runs().items()}
+        self._publish(kept | {day: kept.get(day, []) + runs for day, runs in self._write(rows).items()})
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._publish(self._write(rows))
+        self._publish(self._write(self._arranged(rows)))
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make `rows` the content of `days`. Those that get no rows end up empty; other days are untouched."""
-        written = self._write(rows)
+        written = self._write(self._arranged(rows))
         if strays := [day for day in written if day not in days]:
             raise ValueError(f"{self.spec.name}: rows of {strays[0]} lie outside the days being replaced")
         kept = {day: runs for day, runs in self._runs().items() if day not in days}
@@ -105,7 +121,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the days that appends have scattered over several runs. No row changes."""
-        if scattered := {day for day, runs in self._runs().items() if len(runs) > 1}:
+        if scattered := self.scattered():
             self.replace_days(self.read(scattered), scattered)
 
     @property
@@ -130,6 +146,10 @@ class Table:
             parts.append(reader.load(folders, "parquet", basePath=self._folder.path).drop("run"))
         return parts
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small day into one file and splits a large day over many tasks."""
+        return rows.hint("rebalance", self.spec.day_column) if self.spec.day_column else rows
+
     def _write(self, rows: DataFrame) -> RunsByDay:
         spec, run = self.spec, new_run_id()
         rows, path = spec.conform(rows), f"{self._folder.path}/run={run}"
@@ -137,8 +157,7 @@ class Table:
         if not spec.day_column:
             rows.write.partitionBy(*spec.subfolders).parquet(path)
             return {None: [run]}
-        # Rebalancing gathers a small day into one file and splits a large day over many tasks.
-        rows.hint("rebalance", spec.day_column).write.partitionBy(spec.day_column).parquet(path)
+        rows.write.partitionBy(spec.day_column).parquet(path)
         return {parse_day(name): [run] for name in self._folder.find(self._folder_name(run, "*"))}
 
     def _publish(self, runs: RunsByDay, adopted: dict[str, str] | None = None) -> None:

@@ -14,7 +14,7 @@ from stallbook.days import among, days_of, widen
 from stallbook.functions.keys import any_null
 from stallbook.functions.money import total
 from stallbook.jobs.kpis import store_seller_days
-from stallbook.jobs.merges import extent_of, insert_absent, replace_where, upsert_newer
+from stallbook.jobs.merges import extent_of, insert_absent, replace_where, upsert
 from stallbook.operators.anomalies import LOOKBACK_DAYS, drops_on, spelled_out
 from stallbook.operators.deliveries import keyed
 from stallbook.operators.kpis import seller_days
@@ -109,7 +109,7 @@ def maintain_category_totals(warehouse: Warehouse, increment: DataFrame, number:
         "category", F.coalesce("category", "product_category", F.lit(UNKNOWN))
     )
     orders = warehouse.table(CATEGORY_ORDERS)
-    end_days = widen(upsert_newer(orders, categorised), after=TRAILING_DAYS - 1)
+    end_days = widen(upsert(orders, categorised), after=TRAILING_DAYS - 1)
     is_affected = among("end_dt", end_days)
     totals = trailing_totals(orders.read(widen(end_days, before=TRAILING_DAYS - 1)))
     replace_where(warehouse.table(CATEGORY_TOTALS), totals.where(is_affected), is_affected)

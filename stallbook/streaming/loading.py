@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.days import days_of
-from stallbook.jobs.merges import upsert_newer
+from stallbook.jobs.merges import upsert
 from stallbook.jobs.screening import quarantine_keyless
 from stallbook.operators.deliveries import keyed
 from stallbook.operators.dimensions import DIMENSIONS, Dimension
@@ -37,7 +37,7 @@ def merge_facts(warehouse: Warehouse, increment: DataFrame, number: int) -> list
     """
     days, _ = run_together(
         warehouse.spark,
-        lambda: upsert_newer(warehouse.table(FACT_ORDERS), keyed(increment)),
+        lambda: upsert(warehouse.table(FACT_ORDERS), keyed(increment)),
         lambda: quarantine_keyless(warehouse, increment),
     )
     return days

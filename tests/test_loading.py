@@ -1,11 +1,13 @@
 """Loading dimensions and facts: who wins, what is refused, and what stays untouched."""
 
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from stallbook import DateRange
+from stallbook.jobs import merges
 from stallbook.jobs.ingest import ingest_orders, land_envelopes, land_files
 from stallbook.jobs.loading import (
     BATCH_LEDGER,
@@ -30,6 +32,7 @@ from stallbook.schemas import (
     PRODUCT_FEED,
     WAREHOUSE_TABLES,
 )
+from stallbook.sources.files import StateFile
 from stallbook.sources.inputs import Inputs
 from tests.building import day, delivery, envelope, fact, facts_of, feed_of, frame, write_inputs
 from tests.comparing import assert_same_rows
@@ -161,3 +164,46 @@ def test_the_initial_load_writes_nothing_if_a_key_is_broken(spark, warehouse, tm
     with pytest.raises(QualityError, match="dim_seller"):
         initial_load(warehouse, inputs)
     assert not warehouse.table(FACT_ORDERS).exists
+
+
+def test_merging_an_old_batch_again_never_undoes_a_newer_delivery(spark, warehouse):
+    old, new = delivery(0, 0, 10, order_id="A"), delivery(1, 0, 99, order_id="A")
+    for batches in ([old, new], [old]):
+        upsert_facts(warehouse, feed_of(spark, *batches))
+    land_files(warehouse, frame(spark, BRONZE_OBJECTS, [envelope(1, 0, fact(0, 5, order_id="A"))]))
+    build_warehouse(warehouse)
+    assert_same_rows(stored_facts(warehouse), [("A", day(0), 99)])
+
+
+def test_a_day_that_only_gains_orders_is_appended_to_until_it_is_too_scattered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_RUNS_PER_DAY", 2)
+    warehouse.table(FACT_ORDERS).replace(facts_of(spark, fact(0, 1), fact(1, 2, order_id="A"), fact(1, 3)))
+    before = warehouse.table(FACT_ORDERS)
+    upsert_facts(warehouse, feed_of(spark, delivery(2, 0, 4), delivery(2, 1, 5, order_id="A"), delivery(2, 2, 6)))
+    after = warehouse.table(FACT_ORDERS)
+    assert after.revision == before.revision + 1
+    assert set(before.folders()) & set(after.folders()) == set(before.folders([day(0)]))
+
+    upsert_facts(warehouse, feed_of(spark, delivery(3, 0, 7)))
+    assert len(warehouse.table(FACT_ORDERS).folders([day(0)])) == 1
+    assert sorted(row.total_amount for row in stored_facts(warehouse).collect()) == [1, 3, 4, 5, 6, 7]
+
+
+@pytest.mark.parametrize("n_writes_before_failing", range(1, 7))
+def test_a_commit_that_fails_after_any_write_is_finished_by_a_retry(
+    spark, warehouse, monkeypatch, n_writes_before_failing
+):
+    feed, save, writes = feed_of(spark, delivery(0, 0), delivery(1, 1)), StateFile.save, count(1)
+
+    def save_and_fail(state, content):
+        save(state, content)
+        if next(writes) == n_writes_before_failing:
+            raise ConnectionError
+
+    monkeypatch.setattr(StateFile, "save", save_and_fail)
+    with pytest.raises(ConnectionError):
+        commit_batches(warehouse, feed)
+    assert warehouse.read(BATCH_LEDGER).count() <= warehouse.read(FACT_ORDERS).count()
+    commit_batches(warehouse, feed)
+    assert warehouse.read(FACT_ORDERS).count() == 2
+    assert_same_rows(warehouse.read(BATCH_LEDGER), [(day(0), 1, 0, True, 1, 0, 1), (day(1), 1, 0, True, 1, 0, 2)])
