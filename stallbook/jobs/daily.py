@@ -6,14 +6,14 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.days import ALL_DAYS, DateRange, among, widen
+from stallbook.days import ALL_DAYS, DateRange, among, days_of, widen
 from stallbook.jobs.anomalies import store_anomalies
-from stallbook.jobs.ingest import batches_on, ingest_days, replace_raw_days, run_days
+from stallbook.jobs.ingest import batch_marks, batches_on, ingest_days, replace_raw_days
 from stallbook.jobs.kpis import store_seller_days
 from stallbook.jobs.loading import add_members
 from stallbook.jobs.merges import upsert
 from stallbook.jobs.progress import StepListener, Steps, run_resumably
-from stallbook.jobs.screening import accept_batches, check_facts
+from stallbook.jobs.screening import REFUSED_BATCHES, accept_batches, check_facts
 from stallbook.operators.anomalies import LOOKBACK_DAYS, REVENUE_DROP, closing_figures, is_drop, log_entries
 from stallbook.schemas import ARRIVAL, EXACT_MEAN, FACT_ORDERS, MONEY_SUM, TableSpec
 from stallbook.session import run_together, scratch_table
@@ -45,7 +45,8 @@ def run_daily_chain(
 
     A range gives the tables that running its days one by one would give, but takes each step only once:
     every day's figures are fixed as they stood after its own batch before the facts take all batches.
-    Days that an earlier call finished are skipped unless `rerun` is set.
+    Days that an earlier call finished are skipped, unless `rerun` is set or their batch, or an earlier one of the
+    range, has landed or changed since.
     """
     job = "daily_chain"
 
@@ -57,14 +58,14 @@ def run_daily_chain(
         return {
             "ingest": lambda: ingest_days(warehouse, feed, days),
             "check_before": lambda: check_facts(warehouse),
-            "closing_figures": lambda: _fix_closing_figures(warehouse, accepted(), days),
+            "closing_figures": lambda: _fix_closing_figures(warehouse, accepted(), days, job),
             "dimensions": lambda: add_members(warehouse, accepted()),
             "facts": lambda: upsert(warehouse.table(FACT_ORDERS), accepted()),
             "check_after": lambda: check_facts(warehouse),
             "publishing": lambda: _publish_figures(warehouse, days),
         }
 
-    run_resumably(warehouse, job, run_days(feed, period), steps_for, rerun, after_step)
+    run_resumably(warehouse, job, batch_marks(feed, period), steps_for, rerun, after_step)
 
 
 def load_feed(
@@ -88,14 +89,18 @@ def load_feed(
             "facts": lambda: upsert(warehouse.table(FACT_ORDERS), accepted()),
         }
 
-    run_resumably(warehouse, job, run_days(feed, period), steps_for, rerun, after_step)
+    run_resumably(warehouse, job, batch_marks(feed, period), steps_for, rerun, after_step)
 
 
-def _fix_closing_figures(warehouse: Warehouse, accepted: DataFrame, days: list[date]) -> None:
-    needed = widen(days, before=LOOKBACK_DAYS)
+def _fix_closing_figures(warehouse: Warehouse, accepted: DataFrame, days: list[date], job: str) -> None:
+    closing, needed = warehouse.table(CLOSING_FIGURES), widen(days, before=LOOKBACK_DAYS)
+    if any(day >= days[0] for day in closing.days()):
+        # Later batches may have replaced what was known on these days. The lake still has those versions.
+        others = needed.intersection(closing.days()).difference(days)
+        refused = days_of(warehouse.read(REFUSED_BATCHES, others).where(F.col("refused_by") == job), "batch_dt")
+        accepted = accepted.unionByName(warehouse.lake.read_batches(others.difference(refused)))
     facts = warehouse.table(FACT_ORDERS).read(needed)
-    figures = closing_figures(facts, accepted.where(among("dt", needed)), ARRIVAL, days)
-    warehouse.table(CLOSING_FIGURES).replace_days(figures, days)
+    closing.replace_days(closing_figures(facts, accepted.where(among("dt", needed)), ARRIVAL, days), days)
 
 
 def _publish_figures(warehouse: Warehouse, days: list[date]) -> None:

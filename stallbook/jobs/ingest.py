@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stallbook.days import ALL_DAYS, DateRange, among, days_of
-from stallbook.operators.deliveries import batches_in
+from stallbook.operators.deliveries import batch_verdicts, batches_in
 from stallbook.operators.payloads import raw_rows
 from stallbook.schemas import RAW_ORDERS
 from stallbook.session import run_together
@@ -18,6 +18,13 @@ def run_days(batches: DataFrame, period: DateRange) -> list[date]:
     return period.days() if period.is_closed else days_of(batches_in(batches, period), "batch_dt")
 
 
+def batch_marks(feed: DataFrame, period: DateRange) -> dict[date, str | None]:
+    """The `run_days`, each with its batch's size and last arrival number, or None while it has no batch."""
+    sizes = batch_verdicts(batches_in(feed, period)).select("batch_dt", "n_rows", "last_seq").collect()
+    marks = {day: f"{n_rows} rows up to {last_seq}" for day, n_rows, last_seq in sizes}
+    return dict.fromkeys(period.days() if period.is_closed else ()) | marks
+
+
 def batches_on(batches: DataFrame, days: Collection[date]) -> DataFrame:
     """The rows whose batch day is one of `days`."""
     return batches.where(among("batch_dt", days))

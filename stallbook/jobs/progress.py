@@ -1,9 +1,10 @@
 """Progress notes that let a job pick up where it stopped, and skip the days that it has handled."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
+from itertools import dropwhile
 
 from stallbook.sources.files import day_name, parse_day
 from stallbook.sources.tables import Table
@@ -32,24 +33,27 @@ def stop_after(last_step: str) -> StepListener:
 def run_resumably(
     warehouse: Warehouse,
     job: str,
-    days: Sequence[date],
+    marks: Mapping[date, str | None],
     steps_for: Callable[[list[date]], Steps],
     rerun: bool = False,
     after_step: StepListener | None = None,
 ) -> None:
-    """Finish the job's interrupted run, if there is one, and then run its steps for the unfinished `days`.
+    """Finish the job's interrupted run, if there is one, and then run its steps from the first unfinished day on.
 
-    A stop can fall between a step and its note, so repeating the latest step must be harmless.
+    A day is finished only for the input that it had, so one without input never is. The later days are run with it,
+    because they build on it. A stop can fall between a step and its note, so repeating the latest step must be
+    harmless.
 
     Args:
+        marks: the days to run, each with a text that changes when its input does, or None if it has no input.
         steps_for: gives the named steps, in order, that handle some days together.
-        rerun: also run days that were finished before.
+        rerun: run all the days, even those whose input is unchanged or has since been cleared away.
         after_step: is told the name of each step that has been completed.
     """
     notes = warehouse.notes(job)
 
     def finish_open_run() -> None:
-        open_days = notes.content["open_days"]
+        open_days = sorted(notes.content["open"])
         for name, step in steps_for([date.fromisoformat(day) for day in open_days]).items():
             if name not in notes.content["steps_done"]:
                 log.info("%s: %s, %s to %s", job, name, open_days[0], open_days[-1])
@@ -57,16 +61,20 @@ def run_resumably(
                 notes.save({**notes.content, "steps_done": [*notes.content["steps_done"], name]})
                 if after_step:
                     after_step(name)
-        notes.save({"finished_days": sorted({*notes.content["finished_days"], *open_days})})
+        handled = notes.content["finished"] | notes.content["open"]
+        notes.save({"finished": {day: mark for day, mark in handled.items() if mark}})
 
-    if "open_days" in notes.content:
+    if "open" in notes.content:
         finish_open_run()
-    finished = notes.content.get("finished_days", [])
-    wanted = [str(day) for day in sorted(days) if rerun or str(day) not in finished]
-    if len(wanted) < len(days):
-        log.info("%s: skipping %d days that were finished before", job, len(days) - len(wanted))
+    finished = notes.content.get("finished", {})
+    wanted = sorted((str(day), mark) for day, mark in marks.items())
+    if not rerun:
+        available = ((day, mark) for day, mark in wanted if mark or day not in finished)
+        wanted = list(dropwhile(lambda entry: entry in finished.items(), available))
+    if len(wanted) < len(marks):
+        log.info("%s: skipping %d days that were finished before", job, len(marks) - len(wanted))
     if wanted:
-        notes.save({"finished_days": finished, "open_days": wanted, "steps_done": []})
+        notes.save({"finished": finished, "open": dict(wanted), "steps_done": []})
         finish_open_run()
 
 

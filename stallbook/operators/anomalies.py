@@ -85,35 +85,55 @@ def closing_figures(
 ) -> DataFrame:
     """Each seller's `n_orders`, `revenue` and `baseline` on each run day, as known after that day's batch.
 
-    `facts` is the state before the first of `deliveries`. Instead of replaying the batches one by one, every
-    version of an order is given the span of batch days in which it was current, and counts towards the run
-    days in that span. A year of batches thus costs as many Spark jobs as a single one.
+    Instead of replaying the batches one by one, each batch is turned into what it adds to and takes from the sums of
+    each seller-day, and a run day counts the changes up to its own. A year of batches thus costs as many Spark jobs
+    as a single one. The stored facts are summed directly; only delivered keys are followed through their versions.
+
+    Args:
+        facts: the stored facts, each known since its `batch_dt`, or all along if that is null.
     """
-    columns = [*ORDER_KEY, "seller_id", "total_amount"]
-    delivered = last_per_key(deliveries.select(*columns, *arrival), [*ORDER_KEY, "batch_dt"], arrival)
-    versions = stack([facts.select(*columns), delivered.select(*columns, F.col("batch_dt").alias("since"))])
-    successor = F.lead("since").over(Window.partitionBy(*ORDER_KEY).orderBy(F.asc_nulls_first("since")))
-    spans = (
-        versions.withColumn("until", successor)
-        .groupBy(*SELLER_DAY, "since", "until")
-        .agg(F.count("*").alias("n_orders"), total("total_amount").alias("amount"))
+    columns = [*ORDER_KEY, "seller_id", "total_amount", "batch_dt"]
+    delivered = last_per_key(deliveries.select(*dict.fromkeys([*columns, *arrival])), [*ORDER_KEY, "batch_dt"], arrival)
+    contested = facts.select(*columns).join(deliveries.select(*ORDER_KEY).distinct(), list(ORDER_KEY), "left_semi")
+    versions = stack([contested, delivered.select(*columns, F.lit(True).alias("is_delivered"))])
+    history = Window.partitionBy(*ORDER_KEY).orderBy(F.asc_nulls_first("batch_dt"), F.asc_nulls_first("is_delivered"))
+
+    def change(applies: Column, since: str, sign: int) -> Column:
+        return F.when(applies, F.struct(F.col(since).alias("since"), F.lit(sign).alias("sign")))
+
+    comes, goes = change(F.col("is_delivered"), "batch_dt", 1), change(F.col("until").isNotNull(), "until", -1)
+    corrections = versions.withColumn("until", F.lead("batch_dt").over(history)).select(
+        *SELLER_DAY, "total_amount", F.inline(F.array(comes, goes))
+    )
+    stored = facts.select(*SELLER_DAY, "total_amount", F.col("batch_dt").alias("since"), F.lit(1).alias("sign"))
+    sign, amount = F.col("sign"), F.col("total_amount")
+    changes = (
+        stack([stored, corrections.where(sign.isNotNull())])
+        .groupBy(*SELLER_DAY, "since")
+        .agg(
+            F.sum(sign).alias("n_orders"),
+            F.sum(F.when(amount.isNotNull(), sign)).alias("n_priced"),
+            total(F.when(sign > 0, amount).otherwise(-amount)).alias("amount"),
+        )
     )
 
     age, run_day = F.col("age"), F.col("run_day")
     visible = (
-        spans.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(LOOKBACK_DAYS))))
+        changes.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(LOOKBACK_DAYS))))
         .withColumn("run_day", F.date_add("dt", age))
-        .where(among("run_day", run_days))
-        .where(F.col("since").isNull() | (F.col("since") <= run_day))
-        .where(F.col("until").isNull() | (F.col("until") > run_day))
+        .where(among("run_day", run_days) & (F.col("since").isNull() | (F.col("since") <= run_day)))
     )
-    in_baseline = (age > 0) & F.col("amount").isNotNull()
+
+    def has_revenue(days_back: int) -> Column:
+        return F.zeroifnull(F.sum(F.when(age == days_back, F.col("n_priced")))) > 0
+
+    n_baseline_days = sum(has_revenue(days_back).cast("bigint") for days_back in range(1, LOOKBACK_DAYS + 1))
     figures = visible.groupBy("seller_id", run_day.alias("dt")).agg(
         F.sum(F.when(age == 0, F.col("n_orders"))).alias("n_orders"),
-        total(F.when(age == 0, F.col("amount"))).alias("revenue"),
+        F.when(has_revenue(0), total(F.when(age == 0, F.col("amount")))).alias("revenue"),
         F.struct(
-            F.sum(F.when(in_baseline, F.col("amount"))).alias("total"),
-            F.array_size(F.collect_set(F.when(in_baseline, age))).cast("bigint").alias("count"),
+            F.when(n_baseline_days > 0, F.sum(F.when(age > 0, F.col("amount")))).alias("total"),
+            n_baseline_days.alias("count"),
         ).alias("baseline"),
     )
-    return figures.where(F.col("n_orders").isNotNull())
+    return figures.where(F.col("n_orders") > 0)

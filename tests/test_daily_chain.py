@@ -12,7 +12,7 @@ from stallbook.jobs.ingest import ingest_orders
 from stallbook.jobs.kpis import run_kpi_day
 from stallbook.jobs.loading import build_warehouse
 from stallbook.jobs.progress import JobStopped, stop_after
-from stallbook.schemas import ANOMALY_LOG, DIM_SELLER, FACT_ORDERS, WAREHOUSE_TABLES
+from stallbook.schemas import ANOMALY_LOG, DIM_SELLER, FACT_ORDERS, RAW_ORDERS, WAREHOUSE_TABLES
 from stallbook.sources.files import StateFile
 from tests.building import day, delivery, feed_of
 from tests.comparing import assert_same_rows
@@ -103,3 +103,24 @@ def test_a_feed_load_stopped_before_its_facts_resumes_there(warehouse, feed, job
     load_feed(warehouse, feed, after_step=steps.append)
     assert steps == ["facts"]
     assert_same_rows(warehouse.read(FACT_ORDERS), job_by_job[FACT_ORDERS.name])
+
+
+@pytest.mark.parametrize(
+    ("landed_first", "last_day"),
+    [
+        pytest.param("false", 0, id="a day is run before its batch lands"),
+        pytest.param(f"batch_dt <> '{day(1)}'", 3, id="and later days are run too"),
+        pytest.param("order_id <> 'moved'", 1, id="batches are run before they have landed in full"),
+    ],
+)
+def test_what_lands_after_its_run_is_loaded_by_the_next_run(warehouse, feed, job_by_job, landed_first, last_day):
+    run_daily_chain(warehouse, feed.where(landed_first), DateRange(day(0), day(last_day)))
+    run_daily_chain(warehouse, feed)
+    assert_same_tables(warehouse, job_by_job)
+
+
+def test_a_feed_load_takes_a_late_batch_but_keeps_a_day_that_has_left_the_feed(warehouse, feed, job_by_job):
+    for landed in (feed.limit(0), feed, feed.limit(0)):
+        load_feed(warehouse, landed, DateRange(day(0), day(3)))
+    for spec in (FACT_ORDERS, RAW_ORDERS):
+        assert_same_rows(warehouse.read(spec), job_by_job[spec.name])
