@@ -2,11 +2,12 @@
 
 from collections.abc import Collection, Container
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.days import ALL_DAYS, DateRange, among, days_of
+from stallbook.days import ALL_DAYS, DateRange, among, day_literal, days_of
 from stallbook.operators.kpis import kpi_changes, rolling_tails, seller_days, with_kpis
 from stallbook.operators.merge import stack
 from stallbook.schemas import MONEY_SUM, SELLER_KPIS, TableSpec
@@ -14,12 +15,15 @@ from stallbook.session import checkpoint
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
 
-# An average can reach back any number of days. So that a run need not read the whole history, old days are
-# condensed to each seller's last rows whenever more than `UNCONDENSED_DAYS` of them have gathered.
+# An average can reach back any number of days. So that a run need not read the whole history, the days `before` a cut
+# are condensed to each seller's last rows whenever more than `UNCONDENSED_DAYS` of them have gathered. A late order
+# spoils the cuts after its day, so there are further cuts at the start of each of the last `MONTHS_CUT` months.
+TAIL_COLUMNS = {"seller_id": "string", "dt": "date", "revenue": MONEY_SUM}
 KPI_TAILS = TableSpec(
-    "seller_revenue_tails", {"seller_id": "string", "dt": "date", "revenue": MONEY_SUM}, key=SELLER_KPIS.key
+    "seller_revenue_tails", {**TAIL_COLUMNS, "before": "date"}, key=(*SELLER_KPIS.key, "before"), day_column="before"
 )
 UNCONDENSED_DAYS = 14
+MONTHS_CUT = 3
 
 
 def run_kpi_day(warehouse: Warehouse, facts: DataFrame, run_date: date) -> None:
@@ -78,23 +82,30 @@ def store_seller_days(
 def _lead_in(warehouse: Warehouse, kpis: Table, first_day: date) -> DataFrame:
     """Stored seller-days before `first_day`: at least those that an average from then on can reach.
 
-    The condensed rows are used only while every day that they were made from is still stored as it was then.
+    It starts from the latest cut before which every day is still stored as it was when the cut was made.
     """
-    earlier = {day: version for day, version in kpis.versions().items() if day < first_day}
+    earlier = {day: version for day, version in sorted(kpis.versions().items()) if day < first_day}
     if len(earlier) <= UNCONDENSED_DAYS:
-        return kpis.read(earlier).select(*KPI_TAILS.columns)
+        return kpis.read(earlier).select(*TAIL_COLUMNS)
 
     tails, notes = warehouse.table(KPI_TAILS), warehouse.notes(KPI_TAILS.name)
-    condensed = set(notes.content.get("versions", []))
-    if not condensed <= {*earlier.values(), *tails.versions().values()}:
-        condensed = set()
-    uncondensed = {day for day, version in earlier.items() if version not in condensed}
-    rows = kpis.read(uncondensed).select(*KPI_TAILS.columns)
-    if condensed:
-        rows = rows.unionByName(tails.read())
+
+    def seal(cut: date) -> str:
+        versions = [tails.versions().get(cut, ""), *(version for day, version in earlier.items() if day < cut)]
+        return sha256(" ".join(versions).encode()).hexdigest()
+
+    latest_first = (cut for cut in reversed(tails.days()) if cut <= first_day)
+    start = next((cut for cut in latest_first if notes.content.get(str(cut)) == seal(cut)), date.min)
+    uncondensed = [day for day in earlier if day >= start]
+    rows = stack(part.select(*TAIL_COLUMNS) for part in (kpis.read(uncondensed), tails.read([start])))
     if len(uncondensed) <= UNCONDENSED_DAYS:
         return rows
 
-    tails.replace(rolling_tails(rows))
-    notes.save({"versions": [*earlier.values(), *tails.versions().values()]})
-    return tails.read()
+    months = sorted({day.replace(day=1) for day in uncondensed})[1:][-MONTHS_CUT:]
+    cuts = sorted({*months, first_day})
+    reaching = rows.withColumn("before", F.explode(F.array(*map(day_literal, cuts)))).where("dt < before")
+    outdated = [cut for cut in tails.days() if cut.day > 1]
+    tails.replace_days(rolling_tails(reaching, within=["before"]), {*cuts, *outdated})
+    kept = {cut: sealed for cut, sealed in notes.content.items() if cut not in map(str, outdated)}
+    notes.save(kept | {str(cut): seal(cut) for cut in cuts})
+    return tails.read([first_day]).select(*TAIL_COLUMNS)

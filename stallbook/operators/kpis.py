@@ -5,6 +5,8 @@ lie. Facts are always summed to seller-days first, so a window never sees more r
 are days.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +42,9 @@ def with_kpis(days: DataFrame) -> DataFrame:
     )
 
 
-def rolling_tails(days: DataFrame) -> DataFrame:
+def rolling_tails(days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each seller's last seller-days: the only ones that the average of a later day can reach."""
-    return top_rows_per_group(days, [F.desc("dt")], ["seller_id"], ROLLING_ROWS - 1).drop("place")
+    return top_rows_per_group(days, [F.desc("dt")], ["seller_id", *within], ROLLING_ROWS - 1).drop("place")
 
 
 def kpi_changes(old: DataFrame, new: DataFrame) -> DataFrame:

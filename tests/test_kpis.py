@@ -86,3 +86,14 @@ def test_a_refresh_restates_flags_and_rewrites_only_the_days_that_change(spark,
     assert_same_rows(changes.select("dt", "change_type", "drop_flag"), expected)
     assert_same_rows(warehouse.read(SELLER_KPIS), kpis_of(corrected))
     assert warehouse.table(SELLER_KPIS).folders(unaffected) == folders
+
+
+def test_a_late_order_is_carried_on_from_the_start_of_its_month(spark, warehouse, days_read):
+    rows = [fact(on, on) for on in range(120)] + [fact(on, on, "rare") for on in (0, 40, 118)]
+    backfill_kpis(warehouse, facts_of(spark, *rows), DateRange(last=day(118)))
+    run_kpi_day(warehouse, facts_of(spark, *rows), day(119))
+    days_read.clear()
+    corrected = facts_of(spark, *rows, fact(118, 500, "rare"))
+    refresh_kpis(warehouse, corrected, [day(118)])
+    assert min(days_read[SELLER_KPIS.name]) == day(118).replace(day=1)
+    assert_same_rows(warehouse.read(SELLER_KPIS), kpis_of(corrected))
