@@ -62,13 +62,13 @@ class QualityCheck:
         )
 
     def enforce(self, table: DataFrame) -> None:
-        """Raise `QualityError` for the first check that fails."""
+        """Raise `QualityError` for the first check that fails. The first null key does so, before any grouping."""
+        if self.check_nulls and (example := self._key_columns(table).where(any_null(self.key)).first()):
+            raise QualityError(f"{self.table_name}: rows have a null in the key, such as {example.asDict()}")
         failure = self.report(table).where("first_failure").first()
         if failure is None:
             return
-        if failure.check_name == "null_key":
-            problem = f"{failure.violations} rows have a null in the key ({', '.join(self.key)})"
-        elif failure.check_name == "duplicate_key":
+        if failure.check_name == "duplicate_key":
             repeated = self._keys(table).where(F.col(KEY_ROWS) > 1).select(*self.key)
             examples = [tuple(row) for row in repeated.orderBy(*self.key).take(KEYS_IN_MESSAGE)]
             problem = f"{failure.violations} keys are held by several rows, such as {examples}"
@@ -79,10 +79,14 @@ class QualityCheck:
     def _missing_columns(self, table: DataFrame) -> list[str]:
         return sorted({*self.key, *self.expected_columns} - set(table.columns))
 
-    def _keys(self, table: DataFrame) -> DataFrame:
-        """Keys with their row counts; grouped only if duplicates matter. A missing key column is all null."""
+    def _key_columns(self, table: DataFrame) -> DataFrame:
+        """A missing key column is all null."""
         absent = {name: F.lit(None) for name in self.key if name not in table.columns}
-        keys = table.withColumns(absent).select(*self.key)
+        return table.withColumns(absent).select(*self.key)
+
+    def _keys(self, table: DataFrame) -> DataFrame:
+        """Keys with their row counts; grouped only if duplicates matter."""
+        keys = self._key_columns(table)
         if self.check_duplicates:
             return keys.groupBy(*self.key).agg(F.count("*").alias(KEY_ROWS))
         return keys.withColumn(KEY_ROWS, F.lit(1))

@@ -29,9 +29,9 @@ def test_the_report_counts_every_check_and_marks_the_first_failure(faulty):
 @pytest.mark.parametrize(
     ("switches", "message"),
     [
-        ({}, "2 rows have a null"),
+        ({}, "rows have a null in the key, such as .*None"),
         ({"check_nulls": False}, "8 keys are held by several rows"),
-        ({"check_duplicates": False}, "2 rows have a null"),
+        ({"check_duplicates": False}, "rows have a null in the key, such as .*None"),
         ({"check_nulls": False, "check_duplicates": False}, "columns are missing: colour"),
     ],
 )
@@ -64,3 +64,9 @@ def test_a_missing_key_column_is_reported_instead_of_breaking_the_check(spark):
 def test_a_check_needs_a_key():
     with pytest.raises(ValueError, match="at least one key column"):
         QualityCheck("facts", [])
+
+
+def test_the_first_null_key_ends_the_check_before_the_other_rows_are_read(spark):
+    keys = spark.range(0, 8, 1, 8).selectExpr("if(id = 0, NULL, string(raise_error('read too far'))) AS order_id")
+    with pytest.raises(QualityError, match="null in the key"):
+        QualityCheck("facts", ["order_id"]).enforce(keys)
