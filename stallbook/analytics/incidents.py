@@ -1,11 +1,13 @@
 """Grouping the simultaneous revenue drops of many sellers into incidents with a likely common cause.
 
 Sellers are exposed to causes: the shop itself, their country, and the categories and products that they
-depend on. A cause is suspected on a day when clearly more of its sellers dropped than their own records
-predict. Each drop goes to its most suspicious cause, and a cause's consecutive days form one incident.
+depend on. A cause is suspected on a day when more of its sellers dropped than their own records can explain
+by chance. Each drop goes to its most suspicious cause, and a cause's consecutive days form one incident.
 Sellers are only ever counted per cause, never compared in pairs.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,19 +24,19 @@ SHOP = "shop"
 # A seller depends on a category or a product that brings at least this share of its orders.
 DEPENDENCE = 0.2
 LEAST_SELLERS = 3
-# By how many standard deviations the number of drops must exceed the expected one.
-LEAST_SURPRISE = 3.0
+# How likely it may be that sellers who drop independently give any incident at all, over all causes and days.
+FALSE_ALARM_RATE = 0.05
 
 CAUSE = ["cause_type", "cause"]
 
 
 def incident_members(
-    facts: DataFrame, sellers: DataFrame, products: DataFrame, least_surprise: float = LEAST_SURPRISE
+    facts: DataFrame, sellers: DataFrame, products: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE
 ) -> DataFrame:
     """Every revenue drop with its `shortfall` and, if it is part of one, its incident, cause and evidence."""
     judged = scratch_table(_judged_days(facts))
     exposed = judged.join(scratch_table(_exposures(facts, sellers, products)), "seller_id")
-    suspects = scratch_table(_surprises(exposed).where(F.col("surprise") >= least_surprise))
+    suspects = scratch_table(_suspects(exposed, false_alarm_rate))
     explained = lookup(exposed.where("is_drop").select(*SELLER_DAY, *CAUSE), suspects, [*CAUSE, "dt"])
     blamed = scratch_table(last_per_key(explained, SELLER_DAY, ["surprise", *CAUSE]))
 
@@ -99,17 +101,25 @@ def _exposures(facts: DataFrame, sellers: DataFrame, products: DataFrame) -> Dat
     return stack(exposures).where(F.col("cause") != UNKNOWN)
 
 
-def _surprises(exposed: DataFrame) -> DataFrame:
-    """Per cause and day with enough drops, by how many standard deviations they exceed what is expected."""
+def _suspects(exposed: DataFrame, false_alarm_rate: float) -> DataFrame:
+    """The causes and days with too many drops for chance, with their `surprise`.
+
+    By Chernoff's bound, which holds for groups of any size, chance gives so many with a probability of at most
+    exp(-surprise). The false alarm rate is shared out among all the causes and days that are tested.
+    """
     counts = exposed.groupBy(*CAUSE, "dt").agg(
         F.count("*").alias("n"), F.count_if("is_drop").alias("drops"), F.sum("chance").alias("expected")
     )
-    counts = scratch_table(counts.where(F.col("drops") >= LEAST_SELLERS))
+    tested = scratch_table(counts.where(F.col("n") >= LEAST_SELLERS))
+    least_surprise = math.log(max(tested.count(), 1) / false_alarm_rate)
+    counts = tested.where(F.col("drops") >= LEAST_SELLERS)
     shop = counts.where(F.col("cause_type") == SHOP).selectExpr("dt", "struct(drops, expected) AS shop")
     n, drops, expected = F.col("n"), F.col("drops"), F.col("expected")
     # If the sellers outside a cause had a bad day too, that much is expected inside it. Nobody is outside the
     # shop, so a drop that reaches everybody is blamed on the shop alone.
     bad_day = F.greatest((F.col("shop.drops") - drops + 1) / (F.col("shop.expected") - expected + 1), F.lit(1.0))
     chance = F.least(expected * bad_day / n, F.lit(0.99))
-    surprise = F.round((drops - n * chance) / F.sqrt(n * chance * (1 - chance)), 3)
-    return lookup(counts, shop, ["dt"]).select(*CAUSE, "dt", surprise.alias("surprise"))
+    spared = F.when(drops < n, (n - drops) * F.log((n - drops) / (n * (1 - chance)))).otherwise(0)
+    surprise = F.when(drops > n * chance, F.round(drops * F.log(drops / (n * chance)) + spared, 3))
+    judged = lookup(counts, shop, ["dt"]).select(*CAUSE, "dt", surprise.alias("surprise"))
+    return judged.where(F.col("surprise") >= least_surprise)

@@ -14,7 +14,7 @@ from stallbook.session import checkpoint
 PERIOD_DAYS = 28
 # Examples are the sellers as they looked this many days before the cut-off, by when their fate is known.
 TRAINING_SETBACKS = (PERIOD_DAYS, PERIOD_DAYS + 14)
-GUESSED_WEIGHTS = {"idle_days": 0.1, "log_missed_days": 1.0, "log_active_days": -0.5, "log_orders": 0.0}
+FEATURES = ("idle_days", "log_missed_days", "log_active_days", "log_orders")
 
 
 def churn_scores(facts: DataFrame, cutoff: date) -> DataFrame:
@@ -23,7 +23,7 @@ def churn_scores(facts: DataFrame, cutoff: date) -> DataFrame:
     Facts after `cutoff` have no effect on any score.
     """
     snapshots = checkpoint(_snapshots(facts, cutoff))
-    score = fit_probability(snapshots.where(F.col("setback") > 0), "churned", GUESSED_WEIGHTS)
+    score = fit_probability(snapshots.where(F.col("setback") > 0), "churned", FEATURES)
     current = snapshots.where(F.col("setback") == 0)
     return current.select("seller_id", "recent_orders", "churned", score.alias("score"))
 

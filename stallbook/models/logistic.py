@@ -1,6 +1,6 @@
 """Logistic regression whose fitted form is a column expression, so scoring stays in generated code."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -9,25 +9,21 @@ from pyspark.sql import functions as F
 
 from stallbook.session import checkpoint
 
-# With fewer examples of either label than this, a fit would be worse than a sensible guess.
-LEAST_EXAMPLES = 5
 REGULARISATION = 0.01
 
 
-def fit_probability(examples: DataFrame, label: str, guessed_weights: Mapping[str, float]) -> Column:
+def fit_probability(examples: DataFrame, label: str, features: Sequence[str]) -> Column:
     """Learn the probability of a boolean `label`, as an expression over the non-null feature columns.
 
-    Args:
-        guessed_weights: the feature columns, each with the weight to use if there are too few examples.
+    Unless both labels occur, the features tell nothing, and every row gets the base rate by Laplace's rule.
     """
-    features = {name: F.col(name).cast("double") for name in guessed_weights}
-    vectors = array_to_vector(F.array(*features.values())).alias("features")
+    values = [F.col(name).cast("double") for name in features]
+    vectors = array_to_vector(F.array(*values)).alias("features")
     training = checkpoint(examples.select(F.col(label).cast("double").alias("label"), vectors))
     n_true, n_false = training.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if not n_true or not n_false:
+        return F.lit((n_true + 1) / (n_true + n_false + 2))
 
-    intercept, weights = -2.0, list(guessed_weights.values())
-    if min(n_true, n_false) >= LEAST_EXAMPLES:
-        model = LogisticRegression(regParam=REGULARISATION, tol=1e-5).fit(training)
-        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
-    log_odds = sum((weight * value for weight, value in zip(weights, features.values())), F.lit(intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    model = LogisticRegression(regParam=REGULARISATION, tol=1e-5).fit(training)
+    terms = (weight * value for weight, value in zip(model.coefficients.toArray().tolist(), values, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -11,7 +11,7 @@ from stallbook.operators.skew import lookup
 from stallbook.schemas import ORDER_KEY
 from stallbook.session import scratch_table
 
-GUESSED_WEIGHTS = {"undercharge": 4.0, "overcharge": 4.0, "has_no_price": 0.0}
+FEATURES = ("undercharge", "overcharge", "has_no_price")
 # Medians are taken in steps of about 1% of the price. All possible prices span only some thousands of steps.
 MEDIAN_STEP = 0.01
 
@@ -46,7 +46,7 @@ def mispricing_scores(facts: DataFrame, audits: DataFrame, train_until: date) ->
     is_early = DateRange(last=train_until).covers("dt")
     fold = F.when(F.col("label").isNull(), "unlabelled").when(is_early, "train").otherwise("test")
     orders = scratch_table(price_features(facts).join(labels, list(ORDER_KEY), "left"))
-    score = fit_probability(orders.where(is_early & F.col("label").isNotNull()), "label", GUESSED_WEIGHTS)
+    score = fit_probability(orders.where(is_early & F.col("label").isNotNull()), "label", FEATURES)
     return orders.select(*ORDER_KEY, fold.alias("fold"), "label", score.alias("score"))
 
 

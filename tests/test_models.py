@@ -8,11 +8,13 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from stallbook.analytics.incidents import incident_members, incidents
 from stallbook.models.churn import churn_scores
 from stallbook.models.forecast import revenue_forecasts
+from stallbook.models.logistic import fit_probability
 from stallbook.models.mispricing import mispricing_scores
 from stallbook.models.outliers import outlier_scores
 from stallbook.models.recommendations import LOYALTY, recommend
@@ -223,3 +225,29 @@ def test_planted_outages_become_incidents_with_their_own_cause(spark):
             ("shop", "all", day(30), day(30), 60, 60),
         ],
     )
+
+
+@pytest.mark.parametrize("has_outage", [False, True])
+def test_amid_independent_drops_only_a_real_outage_is_an_incident(spark, has_outage):
+    is_low = f"pmod(xxhash64(id), 10) = 0 OR ({has_outage} AND id div 2000 = 40 AND id % 2000 < 60)"
+    facts = spark.range(2000 * 60).selectExpr(
+        "string(id % 2000) AS seller_id",
+        "string(id % 500) AS product_id",
+        f"date_add(DATE '{day(0)}', int(id div 2000)) AS dt",
+        f"CAST(if({is_low}, 10, 100) AS decimal(18,2)) AS total_amount",
+    )
+    sellers = frame(spark, DIM_SELLER, [(str(number), None, f"land {number // 100}") for number in range(2000)])
+    found = incidents(incident_members(facts, sellers, frame(spark, DIM_PRODUCT, [])))
+    assert_same_rows(found.select("cause", "start_dt", "end_dt"), [("land 0", day(40), day(40))] * has_outage)
+
+
+def test_four_examples_of_a_label_are_enough_to_be_followed(spark):
+    examples = spark.range(1000).selectExpr("id < 4 AS label", "double(id >= 4) AS overcharge")
+    scores = dict(examples.select("label", fit_probability(examples, "label", ["overcharge"])).distinct().collect())
+    assert scores[True] > 0.5 > 0.01 > scores[False]
+
+
+@pytest.mark.parametrize(("n_examples", "rate"), [(0, 0.5), (8, 0.1)])
+def test_without_both_labels_every_row_gets_the_base_rate(spark, n_examples, rate):
+    score = fit_probability(spark.range(n_examples).withColumn("label", F.lit(False)), "label", ["id"])
+    assert_same_rows(spark.range(3).select(score), [(rate,)] * 3)
