@@ -1,14 +1,15 @@
 """Audits of the feed and of the warehouse: what is missing, doubled, wrong or out of step."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.days import among, days_of
+from stallbook.days import ALL_DAYS, DateRange, among, days_of
 from stallbook.functions.keys import any_null, folded, null_names
 from stallbook.functions.money import total
-from stallbook.operators.anomalies import REVENUE_DROP, drop_ratio, drops_on
+from stallbook.operators.anomalies import LOOKBACK_DAYS, REVENUE_DROP, drop_ratio, revenue_drops
 from stallbook.operators.deliveries import keyed
 from stallbook.operators.dimensions import Dimension
 from stallbook.operators.kpis import SELLER_DAY
@@ -78,19 +79,25 @@ def id_repairs(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -> Data
     return matched.select("dimension", "missing_id", "suggested_id", "n_orders", "amount")
 
 
-def drop_log_faults(log: DataFrame, facts: DataFrame) -> DataFrame:
-    """Where the stored revenue drops disagree with the facts, on the days for which any are stored.
+def drop_log_faults(log: DataFrame, facts: DataFrame, period: DateRange = ALL_DAYS) -> DataFrame:
+    """Where the stored revenue drops disagree with the facts, also on days for which a run stored nothing.
 
     A seller-day's `finding` is the first that applies: 'unfounded', 'missing', 'wrong_value' or 'repeated'.
+
+    Args:
+        period: the days that should have been judged. If its start is open, they begin with the first stored drop.
     """
-    logged = log.where((F.col("metric") == REVENUE_DROP) & F.col("dt").isNotNull())
+    logged = log.where((F.col("metric") == REVENUE_DROP) & period.covers("dt"))
+    if period.first == date.min:
+        period = DateRange(logged.agg(F.min("dt")).first()[0] or period.last, period.last)
     stored = logged.groupBy(*SELLER_DAY).agg(
         F.count("*").alias("n_logged"),
         F.count("value").alias("n_values"),
         F.min("value").alias("least_logged"),
         F.max("value").alias("greatest_logged"),
     )
-    drops = drops_on(facts, days_of(logged)).select(*SELLER_DAY, drop_ratio().alias("true_value"))
+    judged = revenue_drops(facts.where(period.with_lookback(LOOKBACK_DAYS).covers("dt"))).where(period.covers("dt"))
+    drops = judged.select(*SELLER_DAY, drop_ratio().alias("true_value"))
     both = stored.join(drops, SELLER_DAY, "full")
 
     n_logged, true_value = F.zeroifnull("n_logged"), F.col("true_value")

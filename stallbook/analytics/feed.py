@@ -7,8 +7,9 @@ from stallbook.days import DateRange, days_before
 from stallbook.functions.keys import folded
 from stallbook.functions.money import ratio, total, total_or_zero
 from stallbook.operators.deliveries import OPEN_DAYS, keyed, with_replaced_version
-from stallbook.operators.merge import first_per_key, last_per_key
+from stallbook.operators.merge import first_per_key, last_per_key, stack
 from stallbook.schemas import ARRIVAL, ORDER_KEY
+from stallbook.session import scratch_table
 
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
@@ -27,30 +28,48 @@ def lateness_profile(feed: DataFrame) -> DataFrame:
 
 
 def open_day_estimates(feed: DataFrame, pulled: DateRange) -> DataFrame:
-    """For each order day that is still open, its revenue so far and the revenue to expect by its close.
+    """For each order day that is still open, its revenue so far and the revenue to expect once all its orders are in.
 
-    The days that have closed tell what share of their orders had arrived at the same age. Without such days, the
-    share and the estimate are null.
+    An order has arrived with its first delivery and is worth what its last one says. Until a day has closed, the
+    `usual_share` of the orders that have arrived, and so the estimate, are null.
 
     Args:
         pulled: the batch days that the feed spans. Earlier order days are incomplete in it, and are left out.
     """
-    age, lag, n_orders = F.col("age_days"), F.col("lag_days"), F.col("n_orders")
-    timely = first_arrivals(feed.where(pulled.covers("dt"))).where(lag <= OPEN_DAYS)
-    arrivals = timely.withColumn("age_days", days_before(pulled.last))
-    shares = (
-        arrivals.where(age >= OPEN_DAYS)
-        .withColumn("age_days", F.explode(F.sequence(F.lit(0), F.lit(OPEN_DAYS - 1))))
-        .groupBy("age_days")
-        .agg((F.sum(F.when(lag <= age, n_orders)) / F.sum(n_orders)).alias("usual_share"))
+    orders = (
+        keyed(feed.where(pulled.covers("dt") & pulled.covers("batch_dt")))
+        .groupBy(*ORDER_KEY)
+        .agg(F.min("batch_dt").alias("first_batch"), F.max_by("total_amount", F.struct(*ARRIVAL)).alias("amount"))
     )
+    lag = F.greatest(F.datediff("first_batch", "dt"), F.lit(0)).alias("lag_days")
+    arrivals = orders.groupBy("dt", days_before(pulled.last).alias("age_days"), lag).agg(
+        F.count("*").alias("n_orders"), total("amount").alias("amount")
+    )
+    arrivals = scratch_table(arrivals)
     so_far = (
-        arrivals.where(age < OPEN_DAYS)
+        arrivals.where(F.col("age_days") < OPEN_DAYS)
         .groupBy("dt", "age_days")
-        .agg(F.sum(n_orders).alias("n_orders"), total_or_zero("amount").alias("revenue"))
+        .agg(F.sum("n_orders").alias("n_orders"), total_or_zero("amount").alias("revenue"))
     )
-    estimates = so_far.join(shares, "age_days", "left").select(*so_far.columns, "usual_share")
-    return estimates.withColumn("expected_revenue", F.col("revenue") / F.col("usual_share"))
+    estimates = so_far.join(_arrived_shares(arrivals), "age_days", "left").select(*so_far.columns, "usual_share")
+    return estimates.withColumn("expected_revenue", F.try_divide("revenue", "usual_share"))
+
+
+def _arrived_shares(arrivals: DataFrame) -> DataFrame:
+    """By `age_days`, the `usual_share` of all of a day's orders that have arrived, however late the rest will be.
+
+    This is the chain-ladder method: the step from one age to the next is measured on the days that are old enough to
+    have taken it, and the steps still ahead are multiplied. The windows hold one row per age.
+    """
+    first_seen = arrivals.selectExpr("lag_days AS age_days", "n_orders AS n_new", "0 AS n_last_seen")
+    events = stack([first_seen, arrivals.selectExpr("age_days", "0 AS n_new", "n_orders AS n_last_seen")])
+    ages = events.groupBy("age_days").agg(*(F.sum(name).alias(name) for name in ("n_new", "n_last_seen")))
+    younger = Window.orderBy("age_days").rowsBetween(Window.unboundedPreceding, -1)
+    older = Window.orderBy(F.desc("age_days")).rowsBetween(Window.unboundedPreceding, -1)
+    n_before = F.sum(F.col("n_new") - F.col("n_last_seen")).over(younger)
+    steps = ages.withColumn("step", n_before / (n_before + F.col("n_new")))
+    share = F.when(F.max("age_days").over(older) >= OPEN_DAYS, F.product("step").over(older))
+    return steps.select("age_days", share.alias("usual_share"))
 
 
 def status_transitions(feed: DataFrame, facts: DataFrame) -> DataFrame:

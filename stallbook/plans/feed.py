@@ -29,17 +29,22 @@ def open_day_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_day_estimates(feed, DateRange(batches[0], batches[-1]) if batches else ALL_DAYS)
 
 
-OPEN_DAY_REVENUE_ESTIMATE_SQL = f"""
-WITH arrivals AS (
-    SELECT *, ((SELECT max(batch_dt) FROM order_feed) - dt)::INT AS age_days FROM ({FEED_LATENESS_PROFILE_SQL})
-    WHERE lag_days <= 7 AND dt >= (SELECT min(batch_dt) FROM order_feed)
+OPEN_DAY_REVENUE_ESTIMATE_SQL = """
+WITH orders AS (
+    SELECT dt, ((SELECT max(batch_dt) FROM order_feed) - dt)::INT AS age_days, min(batch_dt) - dt AS lag_days,
+           last(total_amount ORDER BY batch_dt, feed_seq) AS amount
+    FROM order_feed WHERE order_id IS NOT NULL AND dt >= (SELECT min(batch_dt) FROM order_feed) GROUP BY order_id, dt
+), steps AS (
+    SELECT lag, count(*) FILTER (lag_days < lag) / count(*) AS step
+    FROM (SELECT DISTINCT lag_days AS lag FROM orders) JOIN orders ON lag BETWEEN lag_days AND age_days GROUP BY lag
 ), so_far AS (
-    SELECT dt, age_days, sum(n_orders)::BIGINT AS n_orders, coalesce(sum(amount), 0)::DECIMAL(28,2) AS revenue
-    FROM arrivals WHERE age_days BETWEEN 0 AND 6 GROUP BY ALL
+    SELECT dt, age_days, count(*) AS n_orders, coalesce(sum(amount), 0)::DECIMAL(28,2) AS revenue
+    FROM orders WHERE age_days BETWEEN 0 AND 6 GROUP BY ALL
 )
-SELECT *, revenue / usual_share AS expected_revenue
-FROM (SELECT s.*, sum(c.n_orders) FILTER (c.lag_days <= s.age_days) / sum(c.n_orders) AS usual_share
-      FROM so_far s LEFT JOIN (SELECT * FROM arrivals WHERE age_days >= 7) c ON c.dt < s.dt GROUP BY ALL)
+SELECT *, revenue / nullif(usual_share, 0) AS expected_revenue
+FROM (SELECT *, CASE WHEN (SELECT max(age_days) FROM orders) >= 7
+                     THEN coalesce((SELECT product(step) FROM steps WHERE lag > so_far.age_days), 1) END AS usual_share
+      FROM so_far)
 """
 
 

@@ -156,7 +156,7 @@ DIMENSION_DRIFT_SQL = " UNION ALL ".join(
 
 
 def anomaly_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored revenue drops that the facts do not bear out, and drops that the same days lack: what to run again."""
+    """Stored revenue drops that the facts do not bear out, and those missing since the first: what to run again."""
     return audits.drop_log_faults(read(spark, data_dir, ANOMALY_LOG), read(spark, data_dir, FACT_ORDERS))
 
 
@@ -164,7 +164,8 @@ ANOMALY_LOG_AUDIT_SQL = f"""
 WITH logged AS (SELECT * FROM anomaly_log WHERE metric = 'revenue_drop' AND dt IS NOT NULL), compared AS (
     SELECT seller_id, dt, count(metric) AS n_logged, max(drop_ratio) AS true_value,
            count(*) FILTER (abs(value - drop_ratio) <= 1e-9) AS n_right
-    FROM logged FULL JOIN (SELECT * FROM {sql.drops_in()} WHERE dt IN (SELECT dt FROM logged)) USING (seller_id, dt)
+    FROM logged
+    FULL JOIN (SELECT * FROM {sql.drops_in()} WHERE dt >= (SELECT min(dt) FROM logged)) USING (seller_id, dt)
     GROUP BY ALL
 )
 SELECT seller_id, dt,
