@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import ratio, total
 from stallbook.functions.orders import has_unit_price
-from stallbook.operators.merge import last_per_key
+from stallbook.operators.merge import last_per_key, stack
 from stallbook.operators.ordering import with_running_totals
 from stallbook.operators.skew import lookup, repeated_lookups
 from stallbook.schemas import MONEY, ORDER_KEY
@@ -63,16 +63,21 @@ def list_price_periods(product_feed: DataFrame) -> DataFrame:
     )
 
 
+def list_prices_on(product_days: DataFrame, product_feed: DataFrame) -> DataFrame:
+    """The `list_price` in force for each distinct (`product_id`, `dt`) that has one."""
+    changes = list_price_periods(product_feed).select("product_id", F.col("valid_from").alias("dt"), "list_price")
+    asked = product_days.select("product_id", "dt", F.lit(True).alias("is_asked"))
+    days = stack([changes, asked]).groupBy("product_id", "dt")
+    timeline = days.agg(F.max("list_price").alias("list_price"), F.max("is_asked").alias("is_asked"))
+    in_force = F.last("list_price", ignorenulls=True).over(Window.partitionBy("product_id").orderBy("dt"))
+    return timeline.withColumn("list_price", in_force).dropna().drop("is_asked")
+
+
 def list_price_comparison(facts: DataFrame, product_feed: DataFrame) -> DataFrame:
     """Per seller, the revenue of its orders against their value at the list price of their day."""
     known = facts.where(F.col("seller_id").isNotNull()).select(*OFFER, "dt", "quantity", "total_amount")
-    periods = lookup(known, list_price_periods(product_feed), ["product_id"], "left")
-
-    # Every order keeps exactly one row: one that is older than all prices stays with the first, unpriced.
-    has_begun = F.col("valid_from") <= F.col("dt")
-    has_ended = F.coalesce(F.col("valid_to") <= F.col("dt"), F.lit(False))
-    orders = periods.where((has_begun | F.col("previous_price").isNull()) & ~has_ended)
-    can_be_valued = has_begun & (F.col("quantity") > 0) & F.col("total_amount").isNotNull()
+    orders = lookup(known, list_prices_on(known, product_feed), ["product_id", "dt"], "left")
+    can_be_valued = (F.col("quantity") > 0) & F.col("total_amount").isNotNull()
     valued = orders.withColumn("value", F.when(can_be_valued, F.col("quantity") * F.col("list_price")))
 
     is_priced = F.col("value").isNotNull()

@@ -10,6 +10,8 @@ from stallbook.operators.anomalies import revenue_days
 from stallbook.operators.kpis import SELLER_DAY
 from stallbook.schemas import MONEY_SUM, ddl
 
+# Adding to an array copies it, so days are folded in stretches of this length before they join the earlier ones.
+STRETCH_DAYS = 32
 SMOOTHING = 0.25
 LEAST_TREND_DAYS = 7
 LEAST_LEVEL_DAYS = 14
@@ -33,13 +35,20 @@ def scan_days(
     """
     row_type = f"struct<{ddl({'dt': 'date', 'revenue': MONEY_SUM, **results})}>"
 
-    def extend(finished: Column, day: Column) -> Column:
-        latest = F.slice(finished, F.greatest(F.array_size(finished) - memory + 1, F.lit(1)), memory)
-        return F.concat(finished, F.array(step(latest, day).cast(row_type)))
+    def latest(finished: Column) -> Column:
+        return F.slice(finished, F.greatest(F.array_size(finished) - memory + 1, F.lit(1)), memory)
+
+    def add_day(finished: Column, day: Column) -> Column:
+        return F.concat(finished, F.array(step(latest(finished), day).cast(row_type)))
+
+    def add_stretch(finished: Column, first: Column) -> Column:
+        stretch = F.aggregate(F.slice("days", first, STRETCH_DAYS), latest(finished), add_day)
+        return F.concat(finished, F.slice(stretch, F.least(F.array_size(finished), F.lit(memory)) + 1, STRETCH_DAYS))
 
     sellers = days.repartition("seller_id").groupBy("seller_id")
     series = sellers.agg(F.sort_array(F.collect_list(F.struct("dt", "revenue"))).alias("days"))
-    return series.select("seller_id", F.inline(F.aggregate("days", F.array().cast(f"array<{row_type}>"), extend)))
+    firsts = F.sequence(F.lit(1), F.array_size("days"), F.lit(STRETCH_DAYS))
+    return series.select("seller_id", F.inline(F.aggregate(firsts, F.array().cast(f"array<{row_type}>"), add_stretch)))
 
 
 def smoothed_levels(facts: DataFrame, weight: float = SMOOTHING) -> DataFrame:

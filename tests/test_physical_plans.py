@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from stallbook.operators.anomalies import drops_on
+from stallbook.jobs import merges
+from stallbook.operators.anomalies import closing_figures, drops_on
 from stallbook.operators.kpis import seller_days, with_kpis
-from stallbook.operators.merge import upsert
-from stallbook.plans import dashboard, sellers
+from stallbook.operators.merge import newer_rows, upsert
+from stallbook.plans import dashboard, sellers, shop
 from stallbook.plans.common import read
 from stallbook.schemas import ARRIVAL, FACT_ORDERS, ORDER_FEED, ORDER_KEY
-from tests.building import day
+from stallbook.sources.tables import Table
+from tests.building import day, delivery, fact, facts_of, feed_of
 
 
 @pytest.fixture
@@ -47,3 +49,30 @@ def test_the_drill_down_filters_on_its_seller_in_the_scan(spark, awkward_dir, ex
 def test_top_lists_are_cut_down_before_they_are_shuffled(spark, awkward_dir, explained):
     assert "TakeOrderedAndProject" in steps(explained(dashboard.top_sellers(spark, awkward_dir)))
     assert "row_number(), 10, Partial" in explained(sellers.top_products_per_seller(spark, awkward_dir))
+
+
+def test_a_merge_shuffles_whole_stored_rows_once(spark, warehouse, as_if_large, explained, monkeypatch):
+    warehouse.table(FACT_ORDERS).replace(facts_of(spark, fact(0, order_id="A"), fact(0)))
+    plans, write = [], Table._write
+    monkeypatch.setattr(Table, "_write", lambda table, rows: plans.append(explained(rows)) or write(table, rows))
+    merges.upsert(warehouse.table(FACT_ORDERS), feed := feed_of(spark, delivery(1, 0, order_id="A")))
+    assert [steps(plan).count("Exchange") for plan in plans] == [1]
+
+    matching = explained(newer_rows(warehouse.table(FACT_ORDERS).read(), feed, ORDER_KEY, ARRIVAL))
+    assert "ReadSchema: struct<order_id:string,batch_dt:date,feed_seq:bigint>" in matching
+
+
+def test_closing_figures_window_only_the_delivered_keys(spark, awkward_dir, as_if_large, explained):
+    facts = FACT_ORDERS.conform(read(spark, awkward_dir, FACT_ORDERS))
+    tree = explained(closing_figures(facts, read(spark, awkward_dir, ORDER_FEED), ARRIVAL, [day(9)])).split("\n\n")[0]
+    above_window, below_window = tree.split("Window")
+    assert "Scan" in above_window and "LeftSemi" in below_window
+
+
+def test_each_order_meets_only_the_list_price_of_its_day(spark, awkward_dir, as_if_large, explained):
+    keys = re.findall(r"Left keys.*", explained(sellers.revenue_against_list_price(spark, awkward_dir)))
+    assert len(keys) == 1 and "product_id" in keys[0] and "dt#" in keys[0]
+
+
+def test_sketches_of_heavy_keys_are_not_merged_in_one_task(spark, awkward_dir, explained):
+    assert "SinglePartition" not in explained(shop.approx_heavy_keys(spark, awkward_dir))
