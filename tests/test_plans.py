@@ -1,4 +1,4 @@
-"""Every plan against the SQL that stands beside it, on awkward rows and on empty inputs."""
+"""Every plan against the SQL that stands beside it, on awkward rows, without broadcasts, and on empty inputs."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,18 +6,45 @@ import pytest
 
 from stallbook.plans.catalog import all_plans, sql_of
 from tests.comparing import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 
 PLANS = all_plans()
-CASES = [(name, "awkward") for name in PLANS if sql_of(PLANS[name])] + [(name, "empty") for name in PLANS]
+# Plans that salt a join or merge stored rows, and so take another path where nothing can be broadcast.
+SIZE_DEPENDENT = (
+    "anomaly_product_attribution",
+    "approx_similar_sellers",
+    "bronze_envelope_read",
+    "daily_run_end_to_end",
+    "dim_customer_first_seen",
+    "fact_orders_upsert",
+    "order_amount_outliers",
+    "order_wide_export",
+    "products_bought_together",
+    "revenue_against_list_price",
+    "seller_monthly_scorecard",
+    "star_revenue_cube",
+    "stream_bronze_file_arrivals",
+    "stream_category_trailing_revenue",
+    "top_products_per_seller",
+    "warehouse_build_daily",
+)
+CASES = [
+    *((name, "awkward") for name in PLANS if sql_of(PLANS[name])),
+    *((name, "as_if_large") for name in SIZE_DEPENDENT),
+    *((name, "empty") for name in PLANS),
+]
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward_dir, empty_dir):
     """Plans over a few rows mostly wait for Spark, so the selected cases run side by side."""
+    large = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        large.conf.set(setting, value)
 
     def compare(name, rows):
-        folder = {"awkward": awkward_dir, "empty": empty_dir}[rows]
-        result = PLANS[name](spark, folder)
+        folder = empty_dir if rows == "empty" else awkward_dir
+        result = PLANS[name](large if rows == "as_if_large" else spark, folder)
         if statement := sql_of(PLANS[name]):
             assert_matches_sql(result, folder, statement, may_be_empty=rows == "empty")
         else:
