@@ -24,9 +24,9 @@ PSEUDO_LABELS_PER_EXCHANGE = 2_000
 CONFIDENCE = 0.95
 
 N_FOLDS = 3
-RIDGE = 10.0
+RIDGE = 3.0
 # The features are shares and logarithms. Scaling one that hardly varies up to the others would only add noise.
-MIN_SCALE = 0.1
+MIN_SCALE = 0.05
 MAX_NEWTON_STEPS = 30
 
 
@@ -110,8 +110,8 @@ def cotrain(
         judged = unlabelled.withColumn("good", model.probabilities())
         is_good = F.greatest(*(F.col("good")[view] for view in VIEWS)) >= confidence
         is_bad = F.least(*(F.col("good")[view] for view in VIEWS)) <= 1 - confidence
-        # Where both views are sure and disagree, neither teaches.
-        sure = judged.where(is_good != is_bad)
+        # A view that is sure teaches nothing against the other's certainty or against the verdict of both together.
+        sure = judged.where((is_good != is_bad) & (is_good == (F.col("good.combined") > 0.5)))
         for row in bounded_sample(sure, F.struct("key", F.lit(exchange)), pseudo_labels_per_exchange).collect():
             for teacher, student in (VIEWS, VIEWS[::-1]):
                 if max(row.good[teacher], 1 - row.good[teacher]) >= confidence:
