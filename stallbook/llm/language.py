@@ -155,7 +155,8 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _vector(text: str, idf: np.ndarray) -> Vector:
     features, counts = ngram_counts(text)
-    weights = (1 + np.log(counts, dtype=np.float32)) * idf.take(features)
+    # A root damps frequent n-grams as a logarithm would, but gives a text the same direction at any length.
+    weights = np.sqrt(counts, dtype=np.float32) * idf.take(features)
     return features, weights / (np.linalg.norm(weights) or 1)
 
 
