@@ -16,8 +16,10 @@ TITLE_BONUS = 2
 FURNITURE_WEIGHT = 0.1
 # Text inside an article is the template's if so many different pages, and all that fill its slot, have it.
 MIN_PAGES_FOR_LITERAL = 3
-# Pages that share more of their text than this are copies of one article, which show nothing about the template.
+# Pages are copies of one article, which show nothing about the template, if they share more of their text than this
+# and no slot holds an article's length on the average page.
 MAX_LITERAL_SHARE = 0.9
+ARTICLE_CHARS = 300
 
 _LANDMARKS = frozenset({"article", "main"})
 # Elements that are one part of a text, whose other parts stand beside them.
@@ -48,7 +50,9 @@ class ArticleFinder:
         self._wrapper = wrapper
         terms = list(_outside_furniture(wrapper))
         n_literal, n_chars = sum(term.literal_chars() for term in terms), sum(term.n_chars for term in terms)
-        self._trusts_literals = n_literal <= MAX_LITERAL_SHARE * n_chars
+        self._trusts_literals = n_literal <= MAX_LITERAL_SHARE * n_chars or any(
+            term.n_chars - term.link_chars - term.literal_chars() > ARTICLE_CHARS * term.n_filled for term in terms
+        )
 
     def text(self, page: Term, blocks: Sequence[str]) -> str:
         """The article's blocks in page order, one to a line; empty if the page has none."""
