@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.count_min import COUNTERS_PER_KEY, CountMinShard, SparseSketch
 from stallbook.llm.expressions import other_columns
-from stallbook.llm.hashing import Windows, Words, bounds_of, run_starts, runs, scaled
+from stallbook.llm.hashing import Windows, Words, run_starts, runs, scaled
 from stallbook.session import shuffle_partitions
 
 WINDOW_WORDS = 13
