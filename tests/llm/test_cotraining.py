@@ -30,11 +30,12 @@ def test_the_metadata_view_teaches_the_content_view_a_kind_of_junk_that_nobody_l
     views = describe_documents(documents(spark, [(number, *row) for number, row in enumerate(made)]))
     labels = frame(spark, LABELS, [(number, int(number < 300)) for number in range(220, 380)])
 
-    def content_score_of_the_last_five(n_exchanges):
-        scores = score_quality(views, cotrain(views, labels, n_exchanges=n_exchanges)).where("doc_id >= 500")
-        return np.mean([row.content_score for row in scores.collect()])
+    def content_score_of_five_held_out(n_exchanges):
+        model = cotrain(views.where("doc_id < 500"), labels, n_exchanges=n_exchanges)
+        return np.mean([row.content_score for row in score_quality(views.where("doc_id >= 500"), model).collect()])
 
-    assert content_score_of_the_last_five(0) > 0.5 > content_score_of_the_last_five(3)
+    assert content_score_of_five_held_out(n_exchanges=0) > 0.5
+    assert content_score_of_five_held_out(n_exchanges=3) < 0.1
 
 
 def test_odd_rows_all_get_a_score_that_does_not_depend_on_the_partitioning(spark):
