@@ -63,7 +63,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     threshold = _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     if threshold < 0:
         return False
-    (plan,) = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).first()
+    # Spark drops its view of the frame afterwards, and would drop the caller's cache of that very frame with it.
+    (plan,) = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows.where("true")).first()
     return _in_bytes(re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)[1]) <= threshold
 
 

@@ -47,3 +47,10 @@ def test_a_thousand_numbers_fit_a_broadcast_of_eight_thousand_bytes(own_session,
     own_session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert session.fits_broadcast(own_session.range(1000)) == fits
     assert not session.fits_broadcast(own_session.range(2**62).join(own_session.range(2**62), "id"))
+
+
+def test_asking_for_a_frames_size_leaves_it_cached(spark):
+    cached = spark.range(77).cache()
+    session.fits_broadcast(cached)
+    assert cached.storageLevel.useMemory
+    cached.unpersist()
