@@ -7,11 +7,12 @@ neither links nor the same everywhere. It extends to the title and the sections
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+from stallbook.llm.html.tokens import HEADINGS
 from stallbook.llm.html.wrappers import PROSE_TAGS, Term, checksum, counterparts
 
 # How much more an element counts inside `article` or `main`, and right under a title.
 LANDMARK_BONUS = 3
-TITLE_BONUS = 2
+TITLE_BONUS = 4
 # Furniture that holds a landmark may be misnamed or unclosed, so it counts a little instead of not at all.
 FURNITURE_WEIGHT = 0.1
 # Text inside an article is the template's if so many different pages, and all that fill its slot, have it.
@@ -24,6 +25,7 @@ ARTICLE_CHARS = 300
 _LANDMARKS = frozenset({"article", "main"})
 # Elements that are one part of a text, whose other parts stand beside them.
 _PARTS = PROSE_TAGS | {"section"}
+_BOX_TAGS = frozenset({"div", "section"})
 _TABLE_TAGS = frozenset({"table", "tr", "td", "th"})
 
 
@@ -138,9 +140,7 @@ class ArticleFinder:
         else:
             yield from match.own.blocks
         for child in match.children():
-            tag, _, is_furniture = child.own.start
-            # By the HTML standard, an article inside an article is a comment on it.
-            is_comment = tag == "article" and any(above.own.start.tag == tag for above in _upwards(match))
+            (tag, _, is_furniture), is_comment = child.own.start, _is_comments(child, anchor)
             is_aside = is_furniture or is_comment or (tag not in ("p", "h1") and _is_links(child.known))
             if not is_aside or child in _upwards(anchor):
                 yield from self._kept(child, anchor, blocks)
@@ -168,8 +168,10 @@ def _holds_landmark(term: Term) -> bool:
 
 def _is_paragraph(term: Term, parent: Term) -> bool:
     """Whether an element holds only text and comes several times in its parent. The page itself has no such parts."""
-    if term.body or not parent.start.tag or term.start.tag in _TABLE_TAGS:
-        return False
+    return not term.body and bool(parent.start.tag) and term.start.tag not in _TABLE_TAGS and _recurs(term, parent)
+
+
+def _recurs(term: Term, parent: Term) -> bool:
     return term.n_seen > parent.n_seen or sum(other.start == term.start for other in parent.children()) > 1
 
 
@@ -180,6 +182,24 @@ def _is_part(match: _Match) -> bool:
     return match.own.start.tag in _PARTS or match.parent.own.start.tag in PROSE_TAGS
 
 
+def _is_comments(match: _Match, anchor: _Match) -> bool:
+    """Whether an element is an article inside an article, or a box of like records after the last paragraph."""
+    start, siblings = match.own.start, match.parent.children()
+    if start.tag == "article":
+        return any(above.own.start.tag == "article" for above in _upwards(match.parent))
+    if start.tag not in _BOX_TAGS or (start == anchor.own.start and start.name):
+        return False
+    body = [place for place, other in enumerate(siblings) if other.own.start.tag == "p" or other in _upwards(anchor)]
+    return bool(body) and siblings.index(match) > body[-1] and _holds_records(match.known, match.parent.known)
+
+
+def _holds_records(term: Term, parent: Term) -> bool:
+    """A record is a box that comes several times with several fields, such as a name and a text, but no heading."""
+    tags = [child.start.tag for child in term.children()]
+    is_record = term.start.tag == "div" and len(tags) + bool(term.n_chars) > 1 and HEADINGS.isdisjoint(tags)
+    return (is_record and _recurs(term, parent)) or any(_holds_records(child, term) for child in term.children())
+
+
 def _is_links(term: Term) -> bool:
     terms = list(_outside_furniture(term))
     return 2 * sum(each.link_chars for each in terms) > sum(each.n_chars for each in terms)

@@ -31,6 +31,7 @@ LAYOUTS = {
     "sections": """<div>{menu}</div><div><h1>{title}</h1>{sections}</div><div>{comments}</div>""",
     "split by an advert": """<div class="w"><h1>{title}</h1><div class="t">{first}</div><div class="x">{menu}</div>
         <div class="t">{rest}</div></div><div class="y">{short}</div>""",
+    "comments in the article": """<div>{menu}</div><article><h1>{title}</h1>{body}<div>{comments}</div></article>""",
     "all in a form": """<form><div class="menu">{menu}</div><div><h1>{title}</h1>{body}</div><p>{legal}</p></form>""",
 }
 
@@ -99,6 +100,32 @@ def test_the_articles_of_a_site_come_back_exactly(layout, n_pages):
         assert article_of(html, wrapper) == article
 
 
+@pytest.mark.parametrize("n_pages", [1, 30])
+@pytest.mark.parametrize("outer", ["<article>{}</article>", '<div class="k">{}</div>', "<div>{}</div>", "{}"])
+def test_freely_built_articles_lose_nothing(outer, n_pages):
+    random = Random(n_pages)
+    parts = [
+        *["<p>{}</p>"] * 4,
+        "<p><em>{}</em></p>",
+        "<h2>{}</h2>",
+        "<ul><li>{}</li><li>{}<ol><li>{}</ol></ul>",
+        "<blockquote><p>{}</p></blockquote>",
+        "<pre>{}</pre>",
+        "<table><tr><th>{}<th>{}<tr><td>{}<td>{}</table>",
+        '<figure><img src="x"><figcaption>{}</figcaption></figure>',
+        "<div><p>{}</p></div>",
+        "<section><h3>{}</h3><p>{}</p><p>{}</p></section>",
+        "{}<br>",
+    ]
+    pages = {}
+    for _ in range(30):
+        body = "<h1>{}</h1><p>{}</p>" + "".join(random.choices(parts, k=random.randrange(25)))
+        texts = [" ".join(prose(random, random.randint(2, 40)).split()) for _ in range(body.count("{}"))]
+        pages[f"<nav>Home</nav>{outer.format(body).format(*texts)}<footer>Imprint</footer>"] = "\n".join(texts)
+    wrapper = wrapper_of(*pages) if n_pages > 1 else None
+    assert [article_of(html, wrapper) for html in pages] == list(pages.values())
+
+
 def test_only_other_pages_can_show_that_a_long_text_is_the_templates():
     random = Random(1)
     (html, article), *others = (made_up_page(random, "anonymous boxes") for _ in range(3))
