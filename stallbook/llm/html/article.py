@@ -93,15 +93,15 @@ class ArticleFinder:
 
     def _extent(self, anchor: _Match) -> list[_Match]:
         """The elements that make up the article around an anchor."""
-        if article := next((match for match in _upwards(anchor) if match.own.start.tag == "article"), None):
-            anchor = article
+        if articles := [match for match in _upwards(anchor) if match.own.start.tag == "article"]:
+            anchor = articles[-1]
         while anchor.parent and anchor.parent.parent and _is_part(anchor):
             anchor = anchor.parent
         if not anchor.parent or next(self._titles(anchor), None):
             return [anchor]
 
         siblings, start = anchor.parent.children(), anchor.own.start
-        has_kin = not article and (start.name or start.tag in _PARTS)
+        has_kin = not articles and (start.name or start.tag in _PARTS)
         parts = [match for match in siblings if match is anchor or (has_kin and match.own.start == start)]
         for holder in _upwards(parts[0]):
             before = holder.parent.children()[: holder.parent.children().index(holder)] if holder.parent else []
