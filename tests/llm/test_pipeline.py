@@ -1,4 +1,4 @@
-"""The corpus reports against their SQL, and the pipeline on planted cases."""
+"""The corpus reports against their SQL, and the pipeline on planted cases. All texts are made up."""
 
 from random import Random
 
@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from stallbook.llm import plans
+from stallbook.llm.__main__ import main
 from stallbook.llm.tables import DOCUMENTS
 from stallbook.plans.catalog import sql_of
 from stallbook.plans.common import read
@@ -71,3 +72,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, plan
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_reports_and_audits(spark, planted_dir, tmp_path):
+    main(["quality_rule_report", f"--input={planted_dir}", f"--output={tmp_path}/rules"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rules"), plans.quality_rule_report(spark, planted_dir))
+
+    (tmp_path / "replica").mkdir()
+    (tmp_path / "replica/only.warc").write_text("made-up bytes that are no record")
+    main(["audit", f"{tmp_path}/replica", f"--output={tmp_path}/audit"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/audit").select("file", "fault"), [("only.warc", "unreadable")])
