@@ -64,8 +64,7 @@ def accept_files(
     """The orders in the lake's files of `days`, as `unpack` types them. Refused files are reported instead."""
     unpacked = unpack(warehouse.lake.read_files(days), names, refusal, with_defaults)
     _report(warehouse, REFUSED_FILES, refusals_in(unpacked), load, days)
-    reported = warehouse.table(REFUSED_FILES).read(days).where(F.col("refused_by") == load)
-    if n_refused := reported.count():
+    if n_refused := unpacked.refused.count():
         log.warning("%s refuses %d files; table %s has the reasons", load, n_refused, REFUSED_FILES.name)
     return orders_in(unpacked)
 

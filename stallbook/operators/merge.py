@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.session import fits_broadcast
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; null where a frame lacks a column."""
@@ -44,10 +46,13 @@ def newer_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], stamp
 
 
 def overlaid(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`stored` with the `changes` in place of its rows of the same key, in sorted ranges of the key.
+    """`stored` with the `changes` in place of its rows of the same key, gathered by the key's first column.
 
-    One shuffle both brings equal keys together and arranges the rows for writing. Keys must be unique in `changes`.
+    The stored rows are shuffled once. Unless the changed keys can be broadcast, that is into sorted ranges of the key,
+    which both bring equal keys together and suit the write. Keys must be unique in `changes`.
     """
+    if fits_broadcast(changed_keys := changes.select(*key)):
+        return stored.join(changed_keys, list(key), "left_anti").unionByName(changes).hint("rebalance", key[0])
     both = stored.withColumn("is_change", F.lit(False)).unionByName(changes.withColumn("is_change", F.lit(True)))
     is_changed = F.first("is_change").over(Window.partitionBy(*key).orderBy(F.desc("is_change")))
     judged = both.repartitionByRange(*key).withColumn("is_changed", is_changed)

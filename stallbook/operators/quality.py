@@ -65,16 +65,12 @@ class QualityCheck:
         """Raise `QualityError` for the first check that fails. The first null key does so, before any grouping."""
         if self.check_nulls and (example := self._key_columns(table).where(any_null(self.key)).first()):
             raise QualityError(f"{self.table_name}: rows have a null in the key, such as {example.asDict()}")
-        failure = self.report(table).where("first_failure").first()
-        if failure is None:
-            return
-        if failure.check_name == "duplicate_key":
-            repeated = self._keys(table).where(F.col(KEY_ROWS) > 1).select(*self.key)
+        repeated = self._keys(table).where(F.col(KEY_ROWS) > 1).select(*self.key)
+        if self.check_duplicates and (n_repeated := repeated.count()):
             examples = [tuple(row) for row in repeated.orderBy(*self.key).take(KEYS_IN_MESSAGE)]
-            problem = f"{failure.violations} keys are held by several rows, such as {examples}"
-        else:
-            problem = f"columns are missing: {', '.join(self._missing_columns(table))}"
-        raise QualityError(f"{self.table_name}: {problem}")
+            raise QualityError(f"{self.table_name}: {n_repeated} keys are held by several rows, such as {examples}")
+        if self.check_columns and (missing := self._missing_columns(table)):
+            raise QualityError(f"{self.table_name}: columns are missing: {', '.join(missing)}")
 
     def _missing_columns(self, table: DataFrame) -> list[str]:
         return sorted({*self.key, *self.expected_columns} - set(table.columns))
