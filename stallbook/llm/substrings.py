@@ -218,8 +218,7 @@ def _without(words: Words, text: int, spans: list[tuple[int, int]]) -> bytes:
 def _messages(rows: Iterable[tuple]) -> pa.Table:
     """Rows of a block, a shard and arrays of one length. A row per window would weigh several times as much."""
     packed = [
-        {"block": block, "shard": shard, "arrays": [array.tobytes() for array in arrays]}
-        for block, shard, *arrays in rows
+        {"block": block, "shard": shard, "arrays": [*map(_byte_planes, arrays)]} for block, shard, *arrays in rows
     ]
     return pa.Table.from_pylist(packed, _MESSAGE)
 
@@ -228,10 +227,21 @@ def _unpack(messages: pa.Table, *kinds: type) -> tuple[np.ndarray, ...]:
     """The block of each entry, followed by the arrays of all messages put end to end."""
     packed = messages["arrays"].to_pylist()
     lengths = np.array([len(arrays[0]) for arrays in packed], np.int64) // np.dtype(kinds[0]).itemsize
-    joined = (np.frombuffer(b"".join(arrays[place] for arrays in packed), kind) for place, kind in enumerate(kinds))
+    joined = (_from_byte_planes([arrays[place] for arrays in packed], kind) for place, kind in enumerate(kinds))
     return np.repeat(messages["block"].to_numpy(), lengths), *joined
 
 
+def _byte_planes(array: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on. High bytes hardly vary, and the shuffle compresses them."""
+    return array.view(np.uint8).reshape(-1, array.itemsize).T.tobytes()
+
+
+def _from_byte_planes(pieces: list[bytes], kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = [np.frombuffer(piece, np.uint8).reshape(width, -1) for piece in pieces or [b""]]
+    return np.frombuffer(np.hstack(planes).T.tobytes(), kind)
+
+
 def _answers(questions: pa.Table, blocks: np.ndarray, *arrays: np.ndarray) -> pa.Table:
     shard = questions["shard"][0].as_py()
     return _messages((blocks[start], shard, *(array[start:end] for array in arrays)) for start, end in runs(blocks))
