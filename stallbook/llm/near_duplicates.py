@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents, from banded MinHash buckets and star-shaped candidate edges.
 
 1. Documents with the same shingle set are linked to the first of them, which alone goes on.
-2. Each member of a bucket is compared with the bucket's smallest `doc_id`, on the full sets. A bucket of n
-   documents thus costs n - 1 comparisons.
+2. Each member of a bucket is compared with one of them, the centre, on the full sets. A bucket of n documents thus
+   costs n - 1 comparisons.
 3. A star misses two members that resemble each other but not its centre. So the documents of buckets that still
    span several groups are bucketed anew by their rarest shingles, which no similar pair escapes (prefix and position
    filters: Xiao, Wang, Lin and Yu 2008). Stars around further centres follow until no bucket can join two groups.
@@ -50,13 +50,15 @@ def near_duplicate_groups(
     """
     similarity = _Similarity(Fraction(str(threshold)), shingle_words)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
+    # Texts are fetched by this key, so that one id with many texts multiplies no comparisons.
+    docs = docs.withColumn("member", F.xxhash64("doc_id", "text"))
     signed = scratch_table(_sign(docs, similarity))
     copies, members = _fold_and_bucket(signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)))
 
-    # The ids grow with the corpus, so they are never broadcast, and the texts are not worth sorting.
-    candidates = members.select("doc_id").distinct().hint("shuffle_hash")
-    texts = scratch_table(docs.join(candidates, "doc_id", "left_semi").distinct())
-    stars = members.where(F.col("doc_id") != F.col("centre"))
+    # The candidates grow with the corpus, so they are never broadcast, and the texts are not worth sorting.
+    candidates = members.select("member").distinct().hint("shuffle_hash")
+    texts = scratch_table(docs.join(candidates, "member", "left_semi").distinct())
+    stars = members.where(F.col("member") != F.col("centre"))
     roots = component_roots(copies.union(_confirm(stars, texts, similarity)))
     roots = _settle(members, scratch_table(roots), texts, similarity)
 
@@ -85,7 +87,7 @@ class _Similarity:
 
 
 def _sign(docs: DataFrame, similarity: _Similarity) -> DataFrame:
-    """`doc_id`, `n_shingles`, a 128-bit `set_key` of the whole set, and its `buckets`."""
+    """In place of each text: `n_shingles`, a 128-bit `set_key` of the whole set, and its `buckets`."""
     minhash = BandedMinHash(float(similarity.threshold))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,17 +97,19 @@ def _sign(docs: DataFrame, similarity: _Similarity) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
+                    "member": chunk["member"],
                     "n_shingles": [len(hashes) for hashes in sets],
                     "set_key": [xxhash.xxh3_128_digest(hashes.tobytes()) for hashes in sets],
                     "buckets": pa.ListArray.from_arrays(bounds, minhash.buckets(sets).ravel()),
                 }
             )
 
-    return docs.mapInArrow(signed, "doc_id bigint, n_shingles bigint, set_key binary, buckets array<bigint>")
+    schema = "doc_id bigint, member bigint, n_shingles bigint, set_key binary, buckets array<bigint>"
+    return docs.mapInArrow(signed, schema)
 
 
 def _confirm(edges: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The distinct edges (`doc_id`, `centre`) whose full sets are similar enough."""
+    """The ids at the ends of those edges (`member`, `centre`) whose full sets are similar enough."""
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(in_chunks(batches), "centre_text"):
@@ -114,11 +118,12 @@ def _confirm(edges: DataFrame, texts: DataFrame, similarity: _Similarity) -> Dat
             pairs = [(sets[one], sets[other]) for one, other in ends.indices.to_numpy().reshape(2, -1).T]
             overlaps = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
             size_sums = np.array([len(one) + len(other) for one, other in pairs])
-            yield chunk.select(["doc_id", "centre"]).filter((overlaps > 0) & similarity.is_enough(overlaps, size_sums))
+            yield chunk.select(["doc_id", "centre_id"]).filter(similarity.is_enough(overlaps, size_sums))
 
-    edges = scratch_table(edges.select("doc_id", "centre").distinct())
-    pairs = lookup(edges.join(texts, "doc_id"), texts.toDF("centre", "centre_text"), ["centre"], keys_like=edges)
-    return scratch_table(pairs.mapInArrow(confirmed, "doc_id bigint, centre bigint"))
+    edges = scratch_table(edges.select("member", "centre").distinct())
+    centres = texts.selectExpr("member AS centre", "doc_id AS centre_id", "text AS centre_text")
+    pairs = lookup(edges.join(texts, "member"), centres, ["centre"], keys_like=edges)
+    return scratch_table(pairs.mapInArrow(confirmed, "doc_id bigint, centre_id bigint"))
 
 
 def _rare_shingle_buckets(texts: DataFrame, similarity: _Similarity) -> DataFrame:
@@ -131,33 +136,29 @@ def _rare_shingle_buckets(texts: DataFrame, similarity: _Similarity) -> DataFram
         for chunk in in_chunks(batches):
             sets = shingle_sets(chunk["text"], similarity.shingle_words)
             sizes = np.array([len(hashes) for hashes in sets])
-            rows = chunk.drop_columns("text").append_column("size", pa.array(sizes))
+            rows = chunk.select(["doc_id", "member"]).append_column("size", pa.array(sizes))
             repeated = rows.take(np.repeat(np.arange(len(sets)), sizes))
             yield repeated.append_column("bucket", pa.array(np.concatenate(sets).view(np.int64)))
 
-    shingles = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        exploded, "doc_id bigint, text_hash bigint, size bigint, bucket bigint"
-    )
+    shingles = texts.mapInArrow(exploded, "doc_id bigint, member bigint, size bigint, bucket bigint")
     shared = scratch_table(shingles.groupBy("bucket").count().where(F.col("count") > 1))
-    common_first = Window.partitionBy("doc_id", "text_hash").orderBy(F.desc("count"), "bucket")
+    common_first = Window.partitionBy("member").orderBy(F.desc("count"), "bucket")
     ranked = lookup(shingles, shared, ["bucket"]).withColumn("reach", F.row_number().over(common_first))
     reach = F.col("reach").cast("bigint")
     within_reach = ranked.where(similarity.is_enough(reach, F.col("size") + reach))
-    return within_reach.select("bucket", "doc_id", "size", reach.alias("reach"))
+    return within_reach.select("bucket", "doc_id", "member", "size", reach.alias("reach"))
 
 
 def _fold_and_bucket(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links from copies to the first of their set, and (`bucket`, `doc_id`, `centre`) for shared buckets."""
-    sets = scratch_table(
-        signed.groupBy("set_key").agg(
-            F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.first("buckets").alias("buckets")
-        )
-    )
-    copied = sets.where(F.col("first_id") < F.col("last_id")).select("set_key", "first_id")
+    """The links from copies to the first of their set, and the members of shared buckets with each one's `centre`."""
+    first = F.min_by(F.struct("doc_id", "member", "buckets"), F.struct("doc_id", "member")).alias("first")
+    folded = signed.groupBy("set_key").agg(first, F.max("doc_id").alias("last_id"))
+    sets = scratch_table(folded.select("set_key", "first.*", "last_id"))
+    copied = sets.where(F.col("doc_id") < F.col("last_id")).select("set_key", F.col("doc_id").alias("first_id"))
     copies = lookup(signed.select("doc_id", "set_key"), copied, ["set_key"]).select("doc_id", "first_id")
 
-    entries = sets.select(F.explode("buckets").alias("bucket"), F.col("first_id").alias("doc_id"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n_members"))
+    entries = sets.select(F.explode("buckets").alias("bucket"), "doc_id", "member")
+    buckets = entries.groupBy("bucket").agg(F.min("member").alias("centre"), F.count("*").alias("n_members"))
     shared = scratch_table(buckets.where(F.col("n_members") > 1).drop("n_members"))
     return copies, scratch_table(lookup(entries, shared, ["bucket"]))
 
@@ -166,20 +167,19 @@ def _settle(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity:
     """The roots once no bucket can hold a link between two groups any more."""
     placed = scratch_table(_with_root(members, roots))
     mixed = placed.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("is_mixed")).where("is_mixed")
-    in_doubt = lookup(placed, mixed, ["bucket"]).select("doc_id")
-    members = _rare_shingle_buckets(scratch_table(texts.join(in_doubt, "doc_id", "left_semi")), similarity)
+    in_doubt = lookup(placed, mixed, ["bucket"]).select("member")
+    members = _rare_shingle_buckets(scratch_table(texts.join(in_doubt, "member", "left_semi")), similarity)
 
     n_centres = CENTRES_PER_PASS
     while not (unsettled := _unsettled(members, roots, similarity)).isEmpty():
         # The smallest set is the likeliest partner. Every other pair of two groups has an end outside the largest.
         eligible = unsettled.where(F.col("is_smallest") | ~F.col("in_largest_group"))
-        order = [F.desc("is_smallest"), "size", "doc_id", "reach"]
+        order = [F.desc("is_smallest"), "size", "member"]
         centres = scratch_table(top_rows_per_group(eligible, order, ["bucket"], n_centres))
         links = _confirm(_stars(unsettled, centres, similarity), texts, similarity)
         if not links.isEmpty():
             roots = scratch_table(component_roots(roots.union(links)))
-        identity = ["bucket", "doc_id", "size", "reach"]
-        members = unsettled.join(centres, identity, "left_anti").select(*identity)
+        members = unsettled.join(centres, ["bucket", "member"], "left_anti").select(*members.columns)
         n_centres *= CENTRE_GROWTH
     return roots
 
@@ -188,7 +188,7 @@ def _unsettled(members: DataFrame, roots: DataFrame, similarity: _Similarity) ->
     """The members of buckets that span several groups, but for those that not even the smallest set is close to."""
     placed = scratch_table(_with_root(members, roots))
     groups = placed.groupBy("bucket", "root").agg(
-        F.count("*").alias("n_members"), F.min(F.struct("size", "doc_id")).alias("smallest")
+        F.count("*").alias("n_members"), F.min(F.struct("size", "member")).alias("smallest")
     )
     buckets = groups.groupBy("bucket").agg(
         F.count("*").alias("n_groups"),
@@ -199,7 +199,7 @@ def _unsettled(members: DataFrame, roots: DataFrame, similarity: _Similarity) ->
     return scratch_table(
         described.where(similarity.is_enough(F.col("reach"), F.col("size") + F.col("smallest.size"))).select(
             *placed.columns,
-            (F.col("doc_id") == F.col("smallest.doc_id")).alias("is_smallest"),
+            (F.col("member") == F.col("smallest.member")).alias("is_smallest"),
             (F.col("root") == F.col("largest_group")).alias("in_largest_group"),
         )
     )
@@ -207,10 +207,10 @@ def _unsettled(members: DataFrame, roots: DataFrame, similarity: _Similarity) ->
 
 def _stars(members: DataFrame, centres: DataFrame, similarity: _Similarity) -> DataFrame:
     """Edges from each centre to the members of its bucket that are in other groups and can overlap it enough."""
-    hubs = centres.select("bucket", F.struct("doc_id", "root", "size", "reach").alias("hub"))
+    hubs = centres.select("bucket", F.struct("member", "root", "size", "reach").alias("hub"))
     can_link = similarity.is_enough(F.least("reach", "hub.reach"), F.col("size") + F.col("hub.size"))
     edges = lookup(members, hubs, ["bucket"]).where((F.col("root") != F.col("hub.root")) & can_link)
-    return edges.select("doc_id", F.col("hub.doc_id").alias("centre"))
+    return edges.select("member", F.col("hub.member").alias("centre"))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:

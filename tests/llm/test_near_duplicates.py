@@ -76,7 +76,7 @@ def test_large_groups_and_a_common_passage_cost_few_comparisons_per_document(spa
     compared, confirm = [], near_duplicates._confirm
 
     def counting(edges, *others):
-        compared.append(edges.select("doc_id", "centre").distinct().count())
+        compared.append(edges.select("member", "centre").distinct().count())
         return confirm(edges, *others)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
