@@ -70,8 +70,10 @@ def remove_repeated_spans(
     def by(column: str, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(n_tasks, F.col(column)).groupBy(column)
 
+    # The partition spreads even equal rows. It is the same for all steps only if they share one shuffle.
+    spread = [F.spark_partition_id()] if docs.sparkSession.conf.get("spark.sql.exchange.reuse") == "true" else []
     packed = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"),
+        F.pmod(F.xxhash64("doc_id", "text", *spread), F.lit(n_blocks)).cast("int").alias("block"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.col("text").alias("text"),
         other_columns(docs, list(_RESULT)).alias("others"),

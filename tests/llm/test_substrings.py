@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook.llm.count_min import COUNTERS_PER_KEY, CountMinShard, SparseSketch
 from stallbook.llm.hashing import scramble
@@ -73,6 +74,16 @@ def test_other_columns_pass_through_whatever_their_names(spark):
     assert (row.block, row.others, row.shard, row["odd.`name"], row.n_words, row.text) == (*["mine"] * 4, 2, "")
 
 
+def test_copies_of_one_row_are_spread_over_blocks_that_are_shuffled_once(spark, as_if_large, capsys):
+    copies = spark.range(0, 6400, 1, 32).selectExpr("least(id, 1) AS doc_id", "'a b c' AS text")
+    cut = remove_repeated_spans(copies, window_words=3).select(F.spark_partition_id().alias("task"), "n_removed")
+    rows = cut.collect()
+    cut.explain()
+    assert Counter(row.n_removed for row in rows) == {0: 1, 3: 6399}
+    assert max(Counter(row.task for row in rows).values()) < 6400 / 3
+    assert capsys.readouterr().out.count("ReusedExchange") == 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
 
