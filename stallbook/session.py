@@ -112,6 +112,11 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def for_few_files(rows: DataFrame) -> DataFrame:
+    """Gather rows that are far smaller than their input, which would else be written as a tiny file per input split."""
+    return rows.hint("rebalance")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, wait for all of them, and raise the first failure."""
     with ThreadPoolExecutor() as pool:
