@@ -22,8 +22,9 @@ _BLOCK_TAGS = frozenset(
 ).union(HEADINGS, _FURNITURE_TAGS)
 _BREAK_TAGS = frozenset({"br", "hr"})
 _EMPTY_TAGS = frozenset("area base body col embed head html img input link meta source track wbr".split())
-# Elements whose content is never text to read.
-_SKIPPED_TAGS = "audio|button|canvas|iframe|noscript|object|script|select|style|svg|template|textarea|title|video"
+# Elements whose content is never text to read. Left unclosed, the first kind runs to the end of the page.
+_RAW_TAGS = "script|style|textarea|title"
+_EMBEDDED_TAGS = "audio|button|canvas|iframe|noscript|object|select|svg|template|video"
 # A new element ends any of the first tags that is open, unless one of the second was opened since.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -47,7 +48,8 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Text, followed by one piece of markup or the end.
 _STEP = re.compile(
     rf"""((?:[^<]++|<(?![a-zA-Z!?/]))*+)(?:
-      <(?i:({_SKIPPED_TAGS})(?=[\s>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/\2[\s>]))*+[^>]*+)>?
+      <(?i:({_RAW_TAGS})(?=[\s>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/\2[\s>]))*+[^>]*+)>?
+    | <(?i:({_EMBEDDED_TAGS})(?=[\s>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/?\3[\s>]))*+</[^>]*+)>
     | <(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>?
     | <!--(?:-?>|.*?(?:-->|\Z))
     | <[^>]*+>?
@@ -88,7 +90,7 @@ def tokens_of(html: str) -> Iterator[Token]:
     link_chars, in_link, n_too_deep = 0, False, 0
     muted_tag, muted_depth = "", 0
 
-    for text, _, slash, tag, attributes in (*_STEP.findall(html), ("", "", "", "br", "")):
+    for text, _, _, slash, tag, attributes in (*_STEP.findall(html), *_STEP.findall("<br>")):
         if text and not muted_depth:
             parts.append(text)
             if in_link:

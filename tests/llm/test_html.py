@@ -148,6 +148,7 @@ def test_copies_of_one_article_are_not_taken_for_a_template():
         ("<article><h1>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table></i></div>f", "a\nb\nc\nd\ne\nf"),
         ('<p>a<span hidden>x<span>y</span>z</span>b<pre><span class="comment">c</span></pre>', "ab\nc"),
         ("<nav><p>a</p></nav><article></article><footer>b</footer>", ""),
+        ("<nav><button>a</nav><p>b<button><div>c</div></button>d", "bd"),
         ("plain text", "plain text"),
         ('<p>cut off <a href="', "cut off"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
