@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.quality_views import VIEWS, described, unpacked
 from stallbook.llm.sampling import bounded_sample
-from stallbook.session import scratch_table
+from stallbook.session import for_few_files, scratch_table
 
 MAX_LABELS = 10_000
 N_EXCHANGES = 3
@@ -76,7 +76,8 @@ def describe_documents(docs: DataFrame, origin: Sequence[str] = ("source", "lang
         F.col("text").alias("text"),
         categories.alias("categories"),
     )
-    return scratch_table(rows.mapInArrow(described, "doc_id bigint, key bigint, content binary, metadata binary"))
+    views = rows.mapInArrow(described, "doc_id bigint, key bigint, content binary, metadata binary")
+    return scratch_table(for_few_files(views))
 
 
 def cotrain(
