@@ -18,7 +18,7 @@ from stallbook.llm.html.article import ArticleFinder
 from stallbook.llm.html.tokens import tokens_of
 from stallbook.llm.html.wrappers import dumps, generalise, loads, read_page
 from stallbook.operators.skew import lookup
-from stallbook.session import scratch_table, shuffle_partitions
+from stallbook.session import for_few_files, scratch_table, shuffle_partitions
 
 # About so many pages or partial wrappers are merged into one at a time.
 FAN_IN = 200
@@ -46,7 +46,7 @@ def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
         ordered = dealt.repartition(shuffle_partitions(pages.sparkSession), "host", "part")
         partial = ordered.sortWithinPartitions(*dealt.columns).mapInArrow(_merged, "host string, wrapper string")
         if n_parts == 1:
-            return scratch_table(partial.hint("rebalance"))
+            return scratch_table(for_few_files(partial))
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
