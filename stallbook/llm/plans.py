@@ -21,13 +21,14 @@ from stallbook.llm.quality_rules import BASE_RULES, apply_quality_rules
 from stallbook.llm.substrings import remove_repeated_spans
 from stallbook.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from stallbook.plans.common import read
+from stallbook.session import for_few_files
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, with a digest of the words that it keeps."""
     cut = remove_repeated_spans(read(spark, data_dir, DOCUMENTS).select("doc_id", "text"))
     digest = F.sha2(F.concat_ws(" ", words_of(F.col("text"))), 256)
-    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+    return for_few_files(cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256")))
 
 
 REPEATED_SPAN_REPORT_SQL = r"""
