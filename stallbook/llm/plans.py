@@ -71,13 +71,14 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's nearest language, under a model from which a quarter of the documents were held out."""
     docs = read(spark, data_dir, DOCUMENTS)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    return identify_languages(docs, fit_language_model(docs.where(~held_out))).select(
+    predictions = identify_languages(docs, fit_language_model(docs.where(~held_out))).select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("nearest_language").alias("lang_pred"),
         F.col("cosine").alias("score"),
         F.col("language").alias("lang_if_close"),
     )
+    return for_few_files(predictions)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
