@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stallbook.llm.expressions import let
 from stallbook.llm.warc import records_in
 from stallbook.operators.merge import stack
-from stallbook.session import scratch_table
+from stallbook.session import for_few_files, scratch_table
 
 # The bytes that a node covers on each level from the leaves up. Above the last stands the root, and level 0 is records.
 RANGE_BYTES = (1 << 16, 1 << 22)
@@ -91,7 +91,8 @@ def audit_replicas(trees: Mapping[str, DataFrame], range_bytes: Sequence[int] =
         trees: by the replica's name, the output of `merkle_trees` with the same `range_bytes`.
     """
     names = list(trees)
-    nodes = scratch_table(stack(tree.withColumn("replica", F.lit(name)) for name, tree in trees.items()))
+    forest = stack(tree.withColumn("replica", F.lit(name)) for name, tree in trees.items())
+    nodes = scratch_table(for_few_files(forest).sortWithinPartitions("level", "file", "offset"))
     root_level = len(range_bytes) + 1
     children = roots = nodes.where(F.col("level") == root_level)
     visited = []
