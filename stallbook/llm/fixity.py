@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stallbook.llm.expressions import let
 from stallbook.llm.warc import records_in
 from stallbook.operators.merge import stack
 from stallbook.session import for_few_files, scratch_table
@@ -169,7 +168,7 @@ def _faults(records: DataFrame, names: Sequence[str]) -> DataFrame:
         seniority = -F.array_position(F.lit(list(names)), copy["replica"])
         return F.struct(copy["is_sound"], votes, seniority, copy.alias("copy"))
 
-    right = let(F.array_max(F.transform("copies", standing)), lambda best: best["copy"])
+    right = F.array_max(F.transform("copies", standing))["copy"]
     own = F.col("own")
     is_no_record, is_rare = F.col("record_id").isNull(), 2 * F.size("copies") < len(names)
     fault = (
