@@ -24,8 +24,9 @@ SHOP = "shop"
 # A seller depends on a category or a product that brings at least this share of its orders.
 DEPENDENCE = 0.2
 LEAST_SELLERS = 3
-# How likely it may be that sellers who drop independently give any incident at all, over all causes and days.
-FALSE_ALARM_RATE = 0.05
+# How likely it may be that sellers who drop independently give an incident on any one day: at most once a year.
+FALSE_ALARM_RATE = 1 / 365
+N_CAUSE_TYPES = 4
 
 CAUSE = ["cause_type", "cause"]
 
@@ -104,22 +105,35 @@ def _exposures(facts: DataFrame, sellers: DataFrame, products: DataFrame) -> Dat
 def _suspects(exposed: DataFrame, false_alarm_rate: float) -> DataFrame:
     """The causes and days with too many drops for chance, with their `surprise`.
 
-    By Chernoff's bound, which holds for groups of any size, chance gives so many with a probability of at most
-    exp(-surprise). The false alarm rate is shared out among all the causes and days that are tested.
+    The false alarm rate is shared equally among the types of cause, and within each among the causes that are tested
+    on the day. So a great number of products does not blunt the test of the shop or of a country.
     """
     counts = exposed.groupBy(*CAUSE, "dt").agg(
         F.count("*").alias("n"), F.count_if("is_drop").alias("drops"), F.sum("chance").alias("expected")
     )
     tested = scratch_table(counts.where(F.col("n") >= LEAST_SELLERS))
-    least_surprise = math.log(max(tested.count(), 1) / false_alarm_rate)
+    least_surprise = F.log(F.count("*") * N_CAUSE_TYPES / false_alarm_rate).alias("least_surprise")
+    limits = tested.groupBy("cause_type", "dt").agg(least_surprise)
+
     counts = tested.where(F.col("drops") >= LEAST_SELLERS)
     shop = counts.where(F.col("cause_type") == SHOP).selectExpr("dt", "struct(drops, expected) AS shop")
     n, drops, expected = F.col("n"), F.col("drops"), F.col("expected")
     # If the sellers outside a cause had a bad day too, that much is expected inside it. Nobody is outside the
     # shop, so a drop that reaches everybody is blamed on the shop alone.
     bad_day = F.greatest((F.col("shop.drops") - drops + 1) / (F.col("shop.expected") - expected + 1), F.lit(1.0))
-    chance = F.least(expected * bad_day / n, F.lit(0.99))
-    spared = F.when(drops < n, (n - drops) * F.log((n - drops) / (n * (1 - chance)))).otherwise(0)
-    surprise = F.when(drops > n * chance, F.round(drops * F.log(drops / (n * chance)) + spared, 3))
-    judged = lookup(counts, shop, ["dt"]).select(*CAUSE, "dt", surprise.alias("surprise"))
-    return judged.where(F.col("surprise") >= least_surprise)
+    chances = lookup(counts, shop, ["dt"]).withColumn("chance", F.least(expected * bad_day / n, F.lit(0.99)))
+    judged = chances.select(*CAUSE, "dt", _surprise(n, drops, F.col("chance")).alias("surprise"))
+    return lookup(judged, limits, ["cause_type", "dt"]).where("surprise >= least_surprise").drop("least_surprise")
+
+
+def _surprise(n: Column, drops: Column, chance: Column) -> Column:
+    """So many drops among `n` sellers have a probability of at most exp(-surprise); null if they are not above average.
+
+    That holds for groups of any size. It is Chernoff's bound on the binomial tail, sharpened by Stirling's formula for
+    the tail's first term and a geometric series for the others.
+    """
+    spared = n - drops
+    chernoff = drops * F.log(drops / (n * chance)) + F.zeroifnull(spared * F.log(spared / (n * (1 - chance))))
+    series = (drops + 1) * (1 - chance) / (drops + 1 - (n + 1) * chance)
+    sharpening = F.greatest(F.log(F.sqrt(2 * math.pi * drops * spared / n) / series), F.lit(0.0))
+    return F.when(drops > n * chance, F.round(chernoff + sharpening, 3))
