@@ -26,7 +26,7 @@ from stallbook.llm.minhash import N_BANDS, BandedMinHash, shingle_sets
 from stallbook.operators.components import component_roots
 from stallbook.operators.ordering import top_rows_per_group
 from stallbook.operators.skew import lookup
-from stallbook.session import scratch_table
+from stallbook.session import for_few_files, scratch_table
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -52,12 +52,12 @@ def near_duplicate_groups(
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
     # Texts are fetched by this key, so that one id with many texts multiplies no comparisons.
     docs = docs.withColumn("member", F.xxhash64("doc_id", "text"))
-    signed = scratch_table(_sign(docs, similarity))
+    signed = _gathered(_sign(docs, similarity))
     copies, members = _fold_and_bucket(signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)))
 
     # The candidates grow with the corpus, so they are never broadcast, and the texts are not worth sorting.
     candidates = members.select("member").distinct().hint("shuffle_hash")
-    texts = scratch_table(docs.join(candidates, "member", "left_semi").distinct())
+    texts = _gathered(docs.join(candidates, "member", "left_semi").distinct())
     stars = members.where(F.col("member") != F.col("centre"))
     roots = component_roots(copies.union(_confirm(stars, texts, similarity)))
     roots = _settle(members, scratch_table(roots), texts, similarity)
@@ -123,7 +123,7 @@ def _confirm(edges: DataFrame, texts: DataFrame, similarity: _Similarity) -> Dat
     edges = scratch_table(edges.select("member", "centre").distinct())
     centres = texts.selectExpr("member AS centre", "doc_id AS centre_id", "text AS centre_text")
     pairs = lookup(edges.join(texts, "member"), centres, ["centre"], keys_like=edges)
-    return scratch_table(pairs.mapInArrow(confirmed, "doc_id bigint, centre_id bigint"))
+    return _gathered(pairs.mapInArrow(confirmed, "doc_id bigint, centre_id bigint"))
 
 
 def _rare_shingle_buckets(texts: DataFrame, similarity: _Similarity) -> DataFrame:
@@ -141,7 +141,7 @@ def _rare_shingle_buckets(texts: DataFrame, similarity: _Similarity) -> DataFram
             yield repeated.append_column("bucket", pa.array(np.concatenate(sets).view(np.int64)))
 
     shingles = texts.mapInArrow(exploded, "doc_id bigint, member bigint, size bigint, bucket bigint")
-    shared = scratch_table(shingles.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = _gathered(shingles.groupBy("bucket").count().where(F.col("count") > 1))
     common_first = Window.partitionBy("member").orderBy(F.desc("count"), "bucket")
     ranked = lookup(shingles, shared, ["bucket"]).withColumn("reach", F.row_number().over(common_first))
     reach = F.col("reach").cast("bigint")
@@ -159,8 +159,8 @@ def _fold_and_bucket(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     entries = sets.select(F.explode("buckets").alias("bucket"), "doc_id", "member")
     buckets = entries.groupBy("bucket").agg(F.min("member").alias("centre"), F.count("*").alias("n_members"))
-    shared = scratch_table(buckets.where(F.col("n_members") > 1).drop("n_members"))
-    return copies, scratch_table(lookup(entries, shared, ["bucket"]))
+    shared = _gathered(buckets.where(F.col("n_members") > 1).drop("n_members"))
+    return copies, _gathered(lookup(entries, shared, ["bucket"]))
 
 
 def _settle(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
@@ -186,7 +186,7 @@ def _settle(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity:
 
 def _unsettled(members: DataFrame, roots: DataFrame, similarity: _Similarity) -> DataFrame:
     """The members of buckets that span several groups, but for those that not even the smallest set is close to."""
-    placed = scratch_table(_with_root(members, roots))
+    placed = _gathered(_with_root(members, roots))
     groups = placed.groupBy("bucket", "root").agg(
         F.count("*").alias("n_members"), F.min(F.struct("size", "member")).alias("smallest")
     )
@@ -216,3 +216,7 @@ def _stars(members: DataFrame, centres: DataFrame, similarity: _Similarity) -> D
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("root", F.coalesce("root", "doc_id"))
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    return scratch_table(for_few_files(rows))
