@@ -61,13 +61,16 @@ def frequent_values(rows: DataFrame, values: Sequence[Column], share: float) ->
     whose counts are then added, so no task receives them all.
     """
     size = F.lit(SKETCH_SIZE)
-    sketches = (F.struct(F.count(value), F.call_function("approx_top_k", value, size, size)) for value in values)
+    sketches = (
+        F.struct(F.count(value).alias("n"), F.call_function("approx_top_k", value, size, size).alias("counts"))
+        for value in values
+    )
     groups = rows.withColumn(SALT, F.spark_partition_id() % MERGING_TASKS).groupBy(SALT)
-    merged = groups.agg(F.array(*sketches).alias("all")).select(F.posexplode("all")).select("pos", "col.*")
-    entries = merged.toDF("place", "n", "counts").select("place", "n", F.posexplode("counts").alias("rank", "entry"))
+    merged = groups.agg(F.array(*sketches).alias("all")).select(F.posexplode("all").alias("place", "sketch"))
+    entries = merged.select("place", "sketch.n", F.posexplode_outer("sketch.counts").alias("rank", "entry"))
 
     # Values that are rare even within their group add next to nothing. The first entry carries the group's rows.
-    is_first = F.col("rank") == 0
+    is_first = F.zeroifnull("rank") == 0
     sums = (
         entries.where(is_first | (F.col("entry.count") * 10 >= F.col("n") * share))
         .repartition("place")

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from stallbook import DateRange
-from stallbook.analytics.sketches import customers_in
+from stallbook.analytics.sketches import customers_in, heavy_keys
 from stallbook.jobs.publishing import CUSTOMER_SKETCHES, summarise_customers
 from stallbook.plans.shop import approx_active_customers, approx_heavy_keys, approx_order_amount_quantiles
 from tests.building import day, fact, facts_of
@@ -65,3 +65,9 @@ def test_heavy_keys_are_all_found_and_light_ones_are_not(spark, folder, key_type
     for row in found:
         assert row.n_total == total
         assert abs(row.est_orders - counts[row.entity_id]) <= 0.002 * total <= counts[row.entity_id]
+
+
+def test_tasks_without_any_frequent_key_still_count_towards_the_total(spark):
+    seller = "string(if(id < 100000, -1, id)) AS seller_id"
+    facts = spark.range(0, 300_000, 1, 3).selectExpr(seller, "string(NULL) AS product_id")
+    assert [tuple(row) for row in heavy_keys(facts).collect()] == [("seller", "-1", 100_000, 300_000)]
