@@ -58,6 +58,7 @@ STREAM_TABLES = (
     landing.ARRIVED_ORDERS,
     *landing.ROUTE_TABLES.values(),
     figures.DELIVERY_TALLIES,
+    figures.HEALTH_CHANGES,
 )
 
 OPTIONS = {

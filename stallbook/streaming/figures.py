@@ -1,7 +1,7 @@
 """Handlers that keep figures current: seller KPIs, drop alerts, category totals and the health of batches.
 
-Each first stores the increment and then recomputes the days that it touched from what is stored. Nothing is
-added or subtracted, so a correction needs no special case and a replayed increment cannot count twice.
+Each first stores the increment and then recomputes what it touched from what is stored, so a correction needs no
+special case and a replayed increment cannot count twice.
 """
 
 from collections.abc import Collection
@@ -14,7 +14,7 @@ from stallbook.days import among, days_of, widen
 from stallbook.functions.keys import any_null
 from stallbook.functions.money import total
 from stallbook.jobs.kpis import store_seller_days
-from stallbook.jobs.merges import extent_of, insert_absent, replace_where, upsert
+from stallbook.jobs.merges import Extent, extent_of, insert_absent, replace_where, upsert
 from stallbook.operators.anomalies import LOOKBACK_DAYS, drops_on, spelled_out
 from stallbook.operators.deliveries import keyed
 from stallbook.operators.kpis import seller_days
@@ -67,18 +67,14 @@ DELIVERY_TALLIES = TableSpec(
     key=("increment", "feed_seq"),
     day_column="batch_dt",
 )
-BATCH_HEALTH = TableSpec(
-    "batch_health",
-    {
-        "batch_dt": "date",
-        "n_rows": "bigint",
-        "n_copies": "bigint",
-        "n_null_keys": "bigint",
-        "n_duplicate_keys": "bigint",
-        "loadable": "boolean",
-    },
-    key=("batch_dt",),
+HEALTH_COUNTS = dict.fromkeys(["n_rows", "n_copies", "n_null_keys", "n_duplicate_keys"], "bigint")
+HEALTH_CHANGES = TableSpec(
+    "batch_health_changes",
+    {"increment": "bigint", "batch_dt": "date", **HEALTH_COUNTS},
+    key=("increment", "batch_dt"),
+    day_column="batch_dt",
 )
+BATCH_HEALTH = TableSpec("batch_health", {"batch_dt": "date", **HEALTH_COUNTS, "loadable": "boolean"}, ("batch_dt",))
 
 
 def maintain_kpis(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
@@ -127,14 +123,21 @@ def trailing_totals(orders: DataFrame) -> DataFrame:
 def monitor_quality(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
     """Keep the key checks of every batch current.
 
-    Here copies do count, so the tallies carry the increment's number, which tells a replay from a copy.
+    Here copies do count, so the tallies carry the increment's number, which tells a replay from a copy. Only the
+    increment's own keys are grouped again, and what they change is stored once under that number.
     """
     counted = increment.groupBy(*ARRIVAL, *ORDER_KEY).agg(
         F.count("*").alias("n_rows"), F.count_if(any_null(WAREHOUSE_KEYS)).alias("n_null_keys")
     )
     tallies, extent = warehouse.table(DELIVERY_TALLIES), extent_of(increment)
     insert_absent(tallies, counted.withColumn("increment", F.lit(number)), extent)
-    health = _batch_health(tallies.read(extent.days))
+
+    key = F.struct("batch_dt", *ORDER_KEY).alias("key")
+    touched = tallies.read(extent.days).select("*", key).join(increment.select(key), "key", "left_semi")
+    changes = warehouse.table(HEALTH_CHANGES)
+    insert_absent(changes, _health_changes(touched, number), Extent(extent.days, F.col("increment") == number))
+    sums = changes.read(extent.days).groupBy("batch_dt").agg(*(F.sum(name).alias(name) for name in HEALTH_COUNTS))
+    health = sums.withColumn("loadable", F.col("n_null_keys") == 0)
     replace_where(warehouse.table(BATCH_HEALTH), health, among("batch_dt", extent.days))
 
 
@@ -151,16 +154,19 @@ def _update_alerts(warehouse: Warehouse, changed: Collection[date], batch_days:
     alerts.replace_days(spelled_out(drops).withColumnRenamed("drop_ratio", "value"), days)
 
 
-def _batch_health(tallies: DataFrame) -> DataFrame:
+def _health_changes(tallies: DataFrame, number: int) -> DataFrame:
+    """What one increment adds to the `HEALTH_COUNTS` of each batch, from all tallies of its keys."""
+    is_new = F.col("increment") == number
     keys = tallies.groupBy("batch_dt", *ORDER_KEY).agg(
         F.sum("n_rows").alias("rows"),
-        F.count_distinct("feed_seq").alias("deliveries"),
-        F.sum("n_null_keys").alias("null_keys"),
+        F.sum(F.when(is_new, F.col("n_rows"))).alias("new_rows"),
+        (F.count_distinct("feed_seq") - F.count_distinct(F.when(~is_new, F.col("feed_seq")))).alias("new_deliveries"),
+        F.sum(F.when(is_new, F.col("n_null_keys"))).alias("new_null_keys"),
     )
     return keys.groupBy("batch_dt").agg(
-        F.sum("rows").alias("n_rows"),
-        (F.sum("rows") - F.sum("deliveries")).alias("n_copies"),
-        F.sum("null_keys").alias("n_null_keys"),
-        F.count_if(F.col("rows") > 1).alias("n_duplicate_keys"),
-        (F.sum("null_keys") == 0).alias("loadable"),
+        F.lit(number).alias("increment"),
+        F.sum("new_rows").alias("n_rows"),
+        (F.sum("new_rows") - F.sum("new_deliveries")).alias("n_copies"),
+        F.sum("new_null_keys").alias("n_null_keys"),
+        F.count_if((F.col("rows") > 1) & (F.col("rows") - F.col("new_rows") <= 1)).alias("n_duplicate_keys"),
     )
