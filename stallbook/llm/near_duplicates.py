@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, from banded MinHash buckets and star-shaped candidate edges.
 
 1. Documents with the same shingle set are linked to the first of them, which alone goes on.
-2. Each member of a bucket is compared with one of them, the centre, on the full sets. A bucket of n documents thus
+2. Each member of a bucket is compared with the earliest, its centre, on the full sets. A bucket of n documents thus
    costs n - 1 comparisons.
 3. A star misses two members that resemble each other but not its centre. So the documents of buckets that still
    span several groups are bucketed anew by their rarest shingles, which no similar pair escapes (prefix and position
@@ -158,7 +158,9 @@ def _fold_and_bucket(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = lookup(signed.select("doc_id", "set_key"), copied, ["set_key"]).select("doc_id", "first_id")
 
     entries = sets.select(F.explode("buckets").alias("bucket"), "doc_id", "member")
-    buckets = entries.groupBy("bucket").agg(F.min("member").alias("centre"), F.count("*").alias("n_members"))
+    # Edited copies are closer to their original than to each other, and the earliest is the likeliest to be that.
+    centre = F.min_by("member", "doc_id").alias("centre")
+    buckets = entries.groupBy("bucket").agg(centre, F.count("*").alias("n_members"))
     shared = _gathered(buckets.where(F.col("n_members") > 1).drop("n_members"))
     return copies, _gathered(lookup(entries, shared, ["bucket"]))
 
