@@ -18,7 +18,7 @@ from stallbook.llm.expressions import WHITE_SPACE, WORD, count_words, document_k
 from stallbook.llm.hashing import bounds_of
 from stallbook.llm.splitting_tree import BlockDealer
 from stallbook.operators.ordering import COPY, tell_copies_apart, with_running_totals
-from stallbook.session import scratch_table, shuffle_partitions
+from stallbook.session import for_few_files, scratch_table, shuffle_partitions
 
 BLOCK_WORDS = 1024
 SHARD_WORDS = 16_000_000
@@ -102,7 +102,7 @@ def plan_mix(
     """
     spark = docs.sparkSession
     source, size = F.col("source").cast("string").alias("source"), count_words(F.col("text")).alias("size")
-    sized = scratch_table(docs.select(document_key().alias("key"), source, size))
+    sized = scratch_table(for_few_files(docs.select(document_key().alias("key"), source, size)))
     totals = dict(sized.groupBy("source").sum("size").take(MAX_SOURCES + 1))
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
