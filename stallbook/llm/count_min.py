@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from stallbook.llm.hashing import runs, scaled, scramble
+from stallbook.llm.hashing import scaled, scramble
 
 DEPTH = 3
 # With three rows, about 0.2% of the items that occur once are then estimated to occur more often.
@@ -21,21 +21,15 @@ class SparseSketch:
     """What the items of one partition add to each shard.
 
     Attributes:
-        entry_of_item: where each item's entry stands when the entries of `by_shard` are put in a row.
+        shards, keys, counts: for each entry its shard, in order, its 32-bit key, and its count up to `MAX_COUNT`.
+        entry_of_item: where each item's entry stands.
     """
 
     def __init__(self, item_hashes: np.ndarray, n_shards: int) -> None:
         addresses = scaled(item_hashes, n_shards) << 32 | item_hashes.astype(np.uint32)
-        self._addresses, self.entry_of_item, self._counts = np.unique(
-            addresses, return_inverse=True, return_counts=True
-        )
-
-    def by_shard(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each shard that is touched, in order, with its 32-bit keys and their counts up to `MAX_COUNT`."""
-        shards, keys = self._addresses >> 32, self._addresses.astype(np.uint32)
-        counts = np.minimum(self._counts, MAX_COUNT).astype(np.uint8)
-        for start, end in runs(shards):
-            yield int(shards[start]), keys[start:end], counts[start:end]
+        addresses, self.entry_of_item, counts = np.unique(addresses, return_inverse=True, return_counts=True)
+        self.shards, self.keys = addresses >> 32, addresses.astype(np.uint32)
+        self.counts = np.minimum(counts, MAX_COUNT).astype(np.uint8)
 
 
 class CountMinShard:

@@ -26,6 +26,15 @@ def decoded(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
     return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))
 
 
+def bytes_of(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values end to end, and where each one begins and the last one ends. Null is empty."""
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins, in arrays that together form a key."""
     is_new = np.ones(len(keys[0]), bool)
@@ -88,13 +97,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray) -> None:
-        texts = texts.cast(pa.large_binary()).fill_null(b"")
-        texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
-        _, offsets, data = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-        self.data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-        self.byte_bounds = offsets - offsets[0]
-
+        self.data, self.byte_bounds = bytes_of(texts)
         self._in_word = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
         continues = np.zeros(len(self.data) + 1, bool)
         continues[1:-1] = self._in_word[:-1] & self._in_word[1:]

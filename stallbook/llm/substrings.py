@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.count_min import COUNTERS_PER_KEY, CountMinShard, SparseSketch
 from stallbook.llm.expressions import other_columns
-from stallbook.llm.hashing import Windows, Words, run_starts, runs, scaled
+from stallbook.llm.hashing import Windows, Words, run_starts, scaled
+from stallbook.llm.messages import MESSAGE_DDL, pack, unpack
 from stallbook.session import shuffle_partitions
 
 WINDOW_WORDS = 13
@@ -39,9 +40,6 @@ _RESULT = {
     "removed_spans": "array<struct<start: bigint, end: bigint>>",
 }
 
-_MESSAGE = pa.schema([("block", pa.int32()), ("shard", pa.int32()), ("arrays", pa.list_(pa.binary()))])
-_MESSAGE_DDL = "block int, shard int, arrays array<binary>"
-
 
 def remove_repeated_spans(
     docs: DataFrame,
@@ -79,12 +77,12 @@ def remove_repeated_spans(
         other_columns(docs, list(_RESULT)).alias("others"),
     )
     blocks = by("block", packed)
-    sketches = blocks.applyInArrow(lambda rows: steps.sketch(rows), _MESSAGE_DDL)
-    estimates = by("shard", sketches).applyInArrow(lambda sent: steps.estimate(sent), _MESSAGE_DDL)
+    sketches = blocks.applyInArrow(lambda rows: steps.sketch(rows), MESSAGE_DDL)
+    estimates = by("shard", sketches).applyInArrow(lambda sent: steps.estimate(sent), MESSAGE_DDL)
     suspects = blocks.cogroup(by("block", estimates)).applyInArrow(
-        lambda rows, answers: steps.group_suspects(rows, answers), _MESSAGE_DDL
+        lambda rows, answers: steps.group_suspects(rows, answers), MESSAGE_DDL
     )
-    owners = by("shard", suspects).applyInArrow(_find_owners, _MESSAGE_DDL)
+    owners = by("shard", suspects).applyInArrow(_find_owners, MESSAGE_DDL)
     schema = packed.select("others", *(F.lit(None).cast(kind).alias(name) for name, kind in _RESULT.items())).schema
     cut = blocks.cogroup(by("block", owners)).applyInArrow(lambda rows, answers: steps.cut(rows, answers), schema)
     return cut.select("others.*", *_RESULT)
@@ -101,12 +99,11 @@ class _Steps:
     def sketch(self, rows: pa.Table) -> pa.Table:
         """From a block to each shard: the keys and counts of its sparse sketch."""
         sketch = SparseSketch(Words(rows["text"]).windows(self.window_words).hashes[0], self.n_shards)
-        block = rows["block"][0].as_py()
-        return _messages((block, shard, keys, counts) for shard, keys, counts in sketch.by_shard())
+        return pack(rows["block"][0].as_py(), sketch.shards, sketch.keys, sketch.counts)
 
     def estimate(self, sketches: pa.Table) -> pa.Table:
         """From a shard to each block: for each of its keys, whether the merged sketch counts it more than once."""
-        blocks, keys, counts = _unpack(sketches, np.uint32, np.uint8)
+        blocks, keys, counts = unpack(sketches, np.uint32, np.uint8)
         merged = CountMinShard(int(len(keys) * self.counters_per_key))
         merged.merge(keys, counts)
         return _answers(sketches, blocks, merged.estimate(keys) > 1)
@@ -118,7 +115,7 @@ class _Steps:
         number of one occurrence.
         """
         rows, _, windows = self._read(rows)
-        _, is_repeated = _unpack(estimates.sort_by("shard"), np.bool_)
+        _, is_repeated = unpack(estimates.sort_by("shard"), np.bool_)
         is_suspect = is_repeated[SparseSketch(windows.hashes[0], self.n_shards).entry_of_item]
         doc_ids, has_id = _doc_ids(rows)
 
@@ -127,14 +124,12 @@ class _Steps:
         order, starts, sizes = _group(high, low, ids)
         first, last = order[starts], order[starts + sizes - 1]
         entries = high[first], low[first], ids[first], ids[first] < ids[last], numbers[first].astype(np.uint32)
-
-        block, shards = rows["block"][0].as_py(), scaled(high[first], self.n_shards)
-        return _messages((block, shards[start], *(part[start:end] for part in entries)) for start, end in runs(shards))
+        return pack(rows["block"][0].as_py(), scaled(high[first], self.n_shards), *entries)
 
     def cut(self, rows: pa.Table, owners: pa.Table) -> pa.Table:
         """A block's rows without the windows whose owner has a smaller `doc_id`."""
         rows, words, windows = self._read(rows)
-        _, numbers, owner_ids = _unpack(owners, np.uint32, np.int64)
+        _, numbers, owner_ids = unpack(owners, np.uint32, np.int64)
         first_words = windows.first_word[_owned_by_others(windows, *_doc_ids(rows), numbers, owner_ids)]
         texts, spans = rows["text"].cast(pa.binary()).to_pylist(), [[] for _ in range(len(rows))]
         for text, start, end in _merged_spans(words, first_words, self.window_words):
@@ -161,7 +156,7 @@ class _Steps:
 
 def _find_owners(suspects: pa.Table) -> pa.Table:
     """From a shard to each block: the windows that some document of the block loses, and their smallest `doc_id`."""
-    blocks, high, low, ids, has_later, numbers = _unpack(suspects, np.uint64, np.uint64, np.int64, np.bool_, np.uint32)
+    blocks, high, low, ids, has_later, numbers = unpack(suspects, np.uint64, np.uint64, np.int64, np.bool_, np.uint32)
     order, starts, sizes = _group(high, low, ids)
     owner_ids = np.empty_like(ids)
     owner_ids[order] = np.repeat(ids[order[starts]], sizes)
@@ -217,33 +212,5 @@ def _without(words: Words, text: int, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*pieces, words.data[position:text_end].tobytes()])
 
 
-def _messages(rows: Iterable[tuple]) -> pa.Table:
-    """Rows of a block, a shard and arrays of one length. A row per window would weigh several times as much."""
-    packed = [
-        {"block": block, "shard": shard, "arrays": [*map(_byte_planes, arrays)]} for block, shard, *arrays in rows
-    ]
-    return pa.Table.from_pylist(packed, _MESSAGE)
-
-
-def _unpack(messages: pa.Table, *kinds: type) -> tuple[np.ndarray, ...]:
-    """The block of each entry, followed by the arrays of all messages put end to end."""
-    packed = messages["arrays"].to_pylist()
-    lengths = np.array([len(arrays[0]) for arrays in packed], np.int64) // np.dtype(kinds[0]).itemsize
-    joined = (_from_byte_planes([arrays[place] for arrays in packed], kind) for place, kind in enumerate(kinds))
-    return np.repeat(messages["block"].to_numpy(), lengths), *joined
-
-
-def _byte_planes(array: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on. High bytes hardly vary, and the shuffle compresses them."""
-    return array.view(np.uint8).reshape(-1, array.itemsize).T.tobytes()
-
-
-def _from_byte_planes(pieces: list[bytes], kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    planes = [np.frombuffer(piece, np.uint8).reshape(width, -1) for piece in pieces or [b""]]
-    return np.frombuffer(np.hstack(planes).T.tobytes(), kind)
-
-
-def _answers(questions: pa.Table, blocks: np.ndarray, *arrays: np.ndarray) -> pa.Table:
-    shard = questions["shard"][0].as_py()
-    return _messages((blocks[start], shard, *(array[start:end] for array in arrays)) for start, end in runs(blocks))
+def _answers(questions: pa.Table, blocks: np.ndarray, *fields: np.ndarray) -> pa.Table:
+    return pack(blocks, questions["shard"][0].as_py(), *fields)

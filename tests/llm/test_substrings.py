@@ -4,11 +4,13 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stallbook.llm.count_min import COUNTERS_PER_KEY, CountMinShard, SparseSketch
 from stallbook.llm.hashing import scramble
+from stallbook.llm.messages import pack, unpack
 from stallbook.llm.substrings import remove_repeated_spans
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashes, words
@@ -94,10 +96,23 @@ def test_merged_sketches_never_underestimate_and_rarely_suspect_a_single_item():
     sketches = [SparseSketch(hashes, n_shards=4) for hashes in partitions]
     shards = [CountMinShard(15_000 * COUNTERS_PER_KEY) for _ in range(4)]
     for sketch in sketches:
-        for shard, keys, counts in sketch.by_shard():
-            shards[shard].merge(keys, counts)
+        for number, shard in enumerate(shards):
+            shard.merge(sketch.keys[sketch.shards == number], sketch.counts[sketch.shards == number])
 
-    estimates = np.concatenate([shards[shard].estimate(keys) for shard, keys, _ in sketches[0].by_shard()])
-    estimates, counts = estimates[sketches[0].entry_of_item], np.array([truth[item] for item in partitions[0].tolist()])
+    own = sketches[0]
+    estimates = np.concatenate([shard.estimate(own.keys[own.shards == number]) for number, shard in enumerate(shards)])
+    estimates, counts = estimates[own.entry_of_item], np.array([truth[item] for item in partitions[0].tolist()])
     assert (estimates >= counts).all()
     assert (estimates[counts == 1] > 1).mean() < 0.01
+
+
+@pytest.mark.parametrize(("n_entries", "n_shards"), [(0, 1), (1, 1), (5_000, 7), (5_000, 25_000_000)])
+def test_entries_come_back_from_their_messages_however_thinly_they_are_spread(n_entries, n_shards):
+    shards, hashes = np.sort(np.random.default_rng(1).integers(0, n_shards, n_entries)), scramble(np.arange(n_entries))
+    fields = hashes, hashes % 3 == 0, hashes.view(np.int64)[::-1], hashes.astype(np.uint32)
+    messages = pack(9, shards, *fields)
+    assert messages["shard"].to_pylist() == sorted(set(shards.tolist()))
+
+    blocks, *back = unpack(pa.concat_tables([messages[:3], messages[3:]]), np.uint64, np.bool_, np.int64, np.uint32)
+    assert blocks.tolist() == [9] * n_entries
+    assert [field.tolist() for field in back] == [field.tolist() for field in fields]
