@@ -4,7 +4,8 @@ The article is anchored in the element whose paragraphs, over all pages of the h
 neither links nor the same everywhere. It extends to the title and the sections that belong to that element.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from stallbook.llm.html.tokens import HEADINGS
@@ -13,7 +14,7 @@ from stallbook.llm.html.wrappers import PROSE_TAGS, Term, checksum, counterparts
 # How much more an element counts inside `article` or `main`, and right under a title.
 LANDMARK_BONUS = 3
 TITLE_BONUS = 4
-# Furniture that holds a landmark may be misnamed or unclosed, so it counts a little instead of not at all.
+# What is only probably furniture, since it may be misnamed or unclosed, counts a little instead of not at all.
 FURNITURE_WEIGHT = 0.1
 # Text inside an article is the template's if so many different pages, and all that fill its slot, have it.
 MIN_PAGES_FOR_LITERAL = 3
@@ -21,12 +22,16 @@ MIN_PAGES_FOR_LITERAL = 3
 # and no slot holds an article's length on the average page.
 MAX_LITERAL_SHARE = 0.9
 ARTICLE_CHARS = 300
+# A box under the title continues the article if its paragraphs hold this share of the anchor's text, over all pages.
+MIN_PART_SHARE = 0.25
 
 _LANDMARKS = frozenset({"article", "main"})
 # Elements that are one part of a text, whose other parts stand beside them.
 _PARTS = PROSE_TAGS | {"section"}
 _BOX_TAGS = frozenset({"div", "section"})
 _TABLE_TAGS = frozenset({"table", "tr", "td", "th"})
+# How reader comments are headed in English, French, German and Spanish, with or without their number.
+_COMMENTS_HEADING = re.compile(r"[\W\d]*(reader )?(comments?|replies|commentaires?|kommentare?|comentarios?)[\W\d]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -82,15 +87,25 @@ class ArticleFinder:
         tag = match.own.start.tag
         if tag in _LANDMARKS:
             factor *= LANDMARK_BONUS
+        elif self._has_fixed_caption(match) and not any(_has_title(above.own) for above in _upwards(match)):
+            factor *= FURNITURE_WEIGHT
         if tag not in PROSE_TAGS and tag != "h1":
-            has_title = any(child.start.tag == "h1" for child in match.known.children())
+            has_title = _has_title(match.known)
             yield factor * TITLE_BONUS**has_title * self._prose_chars(match.known) / match.known.n_seen, match
         for child in match.children():
             if not child.own.start.is_furniture:
                 yield from self._weighed(child, factor)
-            elif _holds_landmark(child.own):
+            elif _holds_landmark(child.own) or _wraps_prose(child.known):
                 yield from self._weighed(child, factor * FURNITURE_WEIGHT)
 
+    def _has_fixed_caption(self, match: _Match) -> bool:
+        """Whether a box without a title opens with the same heading on every page, as comments and teasers do."""
+        if match.own.start.tag not in _BOX_TAGS or not match.known.body:
+            return False
+        first = match.known.body[0].terms[0]
+        is_fixed = first.n_filled >= MIN_PAGES_FOR_LITERAL and first.literal_chars() >= first.n_chars
+        return self._trusts_literals and first.start.tag in HEADINGS and is_fixed and not _holds_landmark(match.own)
+
     def _extent(self, anchor: _Match) -> list[_Match]:
         """The elements that make up the article around an anchor."""
         if articles := [match for match in _upwards(anchor) if match.own.start.tag == "article"]:
@@ -108,17 +123,45 @@ class ArticleFinder:
             for place in reversed(range(len(before))):
                 if titles := list(self._titles(before[place])):
                     lead = [match for match in before[place + 1 :] if self._is_lead(match)]
-                    return [titles[-1], *lead, *parts]
-        return parts
-
-    def _titles(self, match: _Match) -> Iterator[_Match]:
+                    others = [] if articles else self._other_parts(anchor, titles[-1])
+                    return list(dict.fromkeys([titles[-1], *lead, *parts, *others]))
+        return [*self._lesser_title(parts[0]), *parts]
+
+    def _other_parts(self, anchor: _Match, title: _Match) -> list[_Match]:
+        """Where title and anchor stand side by side in a box: much prose between them, or later in the same form."""
+        if title.parent is not anchor.parent or not anchor.parent.parent:
+            return []
+        siblings, least = anchor.parent.children(), MIN_PART_SHARE * self._prose_chars(anchor.known)
+        at = siblings.index(anchor)
+        later = (match for match in siblings[at + 1 :] if match.own.start == anchor.own.start)
+        return [
+            match
+            for match in (*siblings[siblings.index(title) + 1 : at], *later)
+            if not match.own.start.is_furniture
+            and not self._has_fixed_caption(match)
+            and _paragraph_chars(match.known)
+            and self._prose_chars(match.known) >= least
+        ]
+
+    def _lesser_title(self, first: _Match) -> list[_Match]:
+        """For want of a main heading, one of any rank that stands right before the article and varies by page."""
+        siblings = first.parent.children()
+        before = siblings[: siblings.index(first)][-1:]
+        return [match for match in before if match.own.start.tag in HEADINGS and self._slot_chars(match.known)]
+
+    def _titles(self, match: _Match, tags: Collection[str] = ("h1",)) -> Iterator[_Match]:
         """The main headings at or below an element that are not the site's own name."""
-        if match.own.start.tag == "h1":
+        if match.own.start.tag in tags:
             if self._is_title(match):
                 yield match
         elif match.own.start.tag not in ("nav", "aside", "footer"):
             for child in match.children():
-                yield from self._titles(child)
+                yield from self._titles(child, tags)
+
+    def _own_titles(self, aside: _Match) -> list[_Match]:
+        """What the article keeps of an element that is left out. A header's first heading serves for a main one."""
+        lesser = list(self._titles(aside, HEADINGS))[:1] if aside.own.start.tag == "header" else []
+        return list(self._titles(aside)) or lesser
 
     def _is_title(self, heading: _Match) -> bool:
         """In furniture, such as a header, a heading is the article's if a landmark holds it or it varies by page."""
@@ -140,12 +183,12 @@ class ArticleFinder:
         else:
             yield from match.own.blocks
         for child in match.children():
-            (tag, _, is_furniture), is_comment = child.own.start, _is_comments(child, anchor)
-            is_aside = is_furniture or is_comment or (tag not in ("p", "h1") and _is_links(child.known))
+            (tag, _, is_furniture), is_comment = child.own.start, _is_comments(child, anchor, blocks)
+            is_aside = is_furniture or is_comment or (tag != "p" and tag not in HEADINGS and _is_links(child.known))
             if not is_aside or child in _upwards(anchor):
                 yield from self._kept(child, anchor, blocks)
             elif not is_comment:
-                for title in self._titles(child):
+                for title in self._own_titles(child):
                     yield from self._kept(title, anchor, blocks)
 
 
@@ -158,14 +201,31 @@ def _upwards(match: _Match | None) -> Iterator[_Match]:
 def _outside_furniture(term: Term) -> Iterator[Term]:
     yield term
     for child in term.children():
-        if not child.start.is_furniture or _holds_landmark(child):
+        if not child.start.is_furniture or _holds_landmark(child) or _wraps_prose(child):
             yield from _outside_furniture(child)
 
 
+def _has_title(term: Term) -> bool:
+    return any(child.start.tag == "h1" for child in term.children())
+
+
 def _holds_landmark(term: Term) -> bool:
     return term.start.tag in _LANDMARKS or term.start.tag == "h1" or any(map(_holds_landmark, term.children()))
 
 
+def _wraps_prose(term: Term) -> bool:
+    """Whether a form or a box holds a plain box that comes once and has an article's length of paragraphs."""
+    return term.start.tag in ("div", "form") and any(
+        _paragraph_chars(child) > ARTICLE_CHARS * child.n_seen and not _recurs(child, term)
+        for child in term.children()
+        if not child.start.is_furniture and child.n_seen >= max(term.n_seen, MIN_PAGES_FOR_LITERAL)
+    )
+
+
+def _paragraph_chars(term: Term) -> int:
+    return sum(child.n_chars - child.literal_chars() for child in term.children() if child.start.tag == "p")
+
+
 def _is_paragraph(term: Term, parent: Term) -> bool:
     """Whether an element holds only text and comes several times in its parent. The page itself has no such parts."""
     return not term.body and bool(parent.start.tag) and term.start.tag not in _TABLE_TAGS and _recurs(term, parent)
@@ -176,21 +236,35 @@ def _recurs(term: Term, parent: Term) -> bool:
 
 
 def _is_part(match: _Match) -> bool:
-    """Whether an element is a section without a title of its own, or stands in a list or a quotation."""
-    if any(child.start.tag == "h1" for child in match.own.children()):
+    """Whether an element is a section without a title of its own, or stands in a list, a quotation or a series."""
+    if _has_title(match.own):
         return False
-    return match.own.start.tag in _PARTS or match.parent.own.start.tag in PROSE_TAGS
+    return match.own.start.tag in _PARTS or match.parent.own.start.tag in PROSE_TAGS or _is_in_series(match)
+
 
+def _is_in_series(match: _Match) -> bool:
+    """Whether the wrapper repeats the named box around an element, and every repetition holds one such element."""
+    box, around = match.parent.known, match.parent.parent.known
+    is_repeated = match.known.n_seen == box.n_seen > around.n_seen
+    return is_repeated and bool(box.start.name) and not _holds_landmark(box)
 
-def _is_comments(match: _Match, anchor: _Match) -> bool:
-    """Whether an element is an article inside an article, or a box of like records after the last paragraph."""
+
+def _is_comments(match: _Match, anchor: _Match, blocks: Sequence[str]) -> bool:
+    """Whether an element is an article inside an article, or a box of comments after the last paragraph.
+
+    Such a box says so in its heading, or holds like records.
+    """
     start, siblings = match.own.start, match.parent.children()
     if start.tag == "article":
         return any(above.own.start.tag == "article" for above in _upwards(match.parent))
     if start.tag not in _BOX_TAGS or (start == anchor.own.start and start.name):
         return False
     body = [place for place, other in enumerate(siblings) if other.own.start.tag == "p" or other in _upwards(anchor)]
-    return bool(body) and siblings.index(match) > body[-1] and _holds_records(match.known, match.parent.known)
+    if not body or siblings.index(match) <= body[-1]:
+        return False
+    heading = [number for first in match.own.children()[:1] if first.start.tag in HEADINGS for number in first.blocks]
+    says_so = bool(heading and _COMMENTS_HEADING.fullmatch(blocks[heading[0]].lower()))
+    return says_so or _holds_records(match.known, match.parent.known)
 
 
 def _holds_records(term: Term, parent: Term) -> bool:

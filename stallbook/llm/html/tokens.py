@@ -37,10 +37,10 @@ _IMPLIED_ENDS = {
 # Words by which classes, ids and ARIA roles commonly name furniture.
 _FURNITURE_WORDS = frozenset(
     """
-    ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply search
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply
+    search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
 

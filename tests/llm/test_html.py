@@ -33,6 +33,18 @@ LAYOUTS = {
         <div class="t">{rest}</div></div><div class="y">{short}</div>""",
     "comments in the article": """<div>{menu}</div><article><h1>{title}</h1>{body}<div>{comments}</div></article>""",
     "all in a form": """<form><div class="menu">{menu}</div><div><h1>{title}</h1>{body}</div><p>{legal}</p></form>""",
+    "a lesser title": """<div class="q"><h1>Site</h1></div><div><h2>{title}</h2><div class="t">{body}</div></div>""",
+    "a lesser title in a header": """<nav>{menu}</nav><article><header><h2>{title}</h2>{short}</header>{body}""",
+    "no main title, in a form": """<form><div class="t"><h2>{title}</h2>{body}{long}</div></form><p>Imprint</p>""",
+    "a frame named like furniture": """<div class="frame sidebar-left"><div class="t"><h2>{title}</h2>{body}{long}</div>
+        <div class="sidebar"><p>{aside}</p></div></div><div>Imprint</div>""",
+    "a series of boxes": """<div>{menu}</div><div class="w"><h1>{title}</h1>{series}</div><div>{comments}</div>""",
+    "a lead of its own": """<div class="w"><h1>{title}</h1><div class="u">{body}</div><div class="ad">{short}</div>
+        <div class="t">{long}</div><div class="y"><p>{short}</p></div></div>""",
+    "a fixed caption": """<div class="t"><h1>{title}</h1>{body}</div>
+        <div class="y"><h3>Your views</h3><p>{aside} {aside} {aside}<p>{aside} {aside} {aside} {aside} {aside}</div>""",
+    "headed comments": """<main><h1>{title}</h1>{body}<section><h2>3 Kommentare</h2><ol><li>{aside}</ol></section>""",
+    "a linked heading": """<nav>{menu}</nav><article><h2><a href="#top">{title}</a></h2>{body}</article>""",
 }
 
 
@@ -47,6 +59,7 @@ def made_up_page(random, layout):
 
     title, paragraphs = line(3, 8), [line(5, 70) for _ in range(random.randint(2, 9))]
     comments = [line(5, 40) for _ in range(random.randrange(7))]
+    long = [line(150, 250) for _ in range(2)] if "{long}" in LAYOUTS[layout] else []
     html = LAYOUTS[layout].format(
         title=title,
         body=each("<p>{}", paragraphs) + "</p>",
@@ -55,6 +68,8 @@ def made_up_page(random, layout):
         lines=each("{}<br><br>", paragraphs),
         boxes=each("<div>{}</div>", paragraphs),
         sections=each("<section><p>{}</p></section>", paragraphs),
+        series=each('<div class="s"><div class="t"><p>{}</p></div></div>', paragraphs),
+        long=each("<p>{}</p>", long),
         menu=each('<a href="/x">{}</a> ', line(3, 30).split()),
         comments=each("<div><div>A reader</div><p>{}</p></div>", comments),
         comment_articles=each("<article><p>{}</p></article>", comments),
@@ -63,7 +78,8 @@ def made_up_page(random, layout):
         aside=line(90, 200),
         legal=LEGAL,
     )
-    return f"<!DOCTYPE html><html><head><title>{title}</title></head><body>{html}", "\n".join([title, *paragraphs])
+    article = "\n".join([title, *paragraphs, *long])
+    return f"<!DOCTYPE html><html><head><title>{title}</title></head><body>{html}", article
 
 
 def wrapper_of(*pages):
@@ -134,6 +150,14 @@ def test_only_other_pages_can_show_that_a_long_text_is_the_templates():
     assert article_of(html, wrapper_of(html, *others)) == article
 
 
+def test_a_section_under_the_title_is_the_article_though_its_heading_never_changes():
+    random = Random(4)
+    layout = "<div><h1>{}</h1><section><h2>Overview</h2><p>{}</p></section></div><div><p>{}</p></div>"
+    texts = [[" ".join(prose(random, size).split()) for size in (3, 200, 60)] for _ in range(5)]
+    wrapper = wrapper_of(*(layout.format(*each) for each in texts))
+    assert article_of(layout.format(*texts[0]), wrapper) == "\n".join(texts[0][:2])
+
+
 def test_copies_of_one_article_are_not_taken_for_a_template():
     pages = [f"<div>Advert {number}</div><div><h1>Title</h1><p>{LEGAL}</p></div>" for number in range(5)]
     assert article_of(pages[0], wrapper_of(*pages)) == f"Title\n{LEGAL.strip()}"
