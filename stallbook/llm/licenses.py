@@ -20,8 +20,8 @@ MIN_DICE = 0.8
 
 # Letters and digits; a version such as 2.0 is one word.
 _WORD = r"[\p{L}\p{N}]+(?:\.\d+)?"
-# The year and the holder differ in every use of a licence.
-_COPYRIGHT = r"copyright (?:\(c\) |© )?\d{4}[^\n.]*?(?=all rights|[a-z]+ under |[\n.]|$)"
+# The year and the holder differ in every use of a licence. A name is short; more would be the licence on the same line.
+_COPYRIGHT = r"copyright (?:\(c\) |© )?\d{4}[^\n.]{0,120}?(?=all rights|[a-z]+ under |[\n.]|$)"
 _SPELLINGS = {"licence": "license", "https://": "http://"}
 # Where paragraphs, lines, sentences and the sentences within lines end.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s", r"[.!?]\s|\n")

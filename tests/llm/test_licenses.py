@@ -78,3 +78,9 @@ def test_odd_rows_have_no_licence_and_keep_their_other_columns(spark):
 def test_the_scan_needs_no_shuffle_and_no_python(spark, sample_dir):
     plan = plan_of(scan_licenses(read(spark, sample_dir, DOCUMENTS)))
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow", "from_json"))
+
+
+def test_a_copyright_holder_ends_before_a_licence_or_an_endless_word_on_the_same_line(spark):
+    full_text = max((template.text for template in TEMPLATES if template.license == "MIT"), key=len)
+    texts = [f"Copyright (c) 2020 Made-up Holder {rest}" for rest in (" ".join(full_text.split()), "x" * 300_000)]
+    assert [row.license for row in scan_licenses(numbered(spark, texts)).orderBy("doc_id").collect()] == ["MIT", None]
