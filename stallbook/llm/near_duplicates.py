@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.llm.expressions import other_columns
 from stallbook.llm.hashing import bounds_of, in_chunks
 from stallbook.llm.minhash import N_BANDS, BandedMinHash, shingle_sets
 from stallbook.operators.components import component_roots
@@ -69,9 +70,15 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, with all their columns. One stays of rows equal in id and text."""
+    """The rows that `near_duplicate_groups` keeps, with `doc_id`, `text` and all their other columns.
+
+    Of rows equal in id and text one stays: that whose other columns, written as text, sort first.
+    """
     dropped = near_duplicate_groups(docs, threshold, shingle_words).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    kept = docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
+    others = other_columns(kept, ["doc_id", "text"])
+    chosen = kept.groupBy("doc_id", "text").agg(F.min_by(others, others.cast("string")).alias("others"))
+    return chosen.select("doc_id", "text", "others.*")
 
 
 @dataclass(frozen=True)

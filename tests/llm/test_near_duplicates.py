@@ -97,8 +97,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept, [(3, "de", "mine"), (1, None, "mine"), (None, None, "mine")])
 
 
+def test_of_rows_equal_in_id_and_text_the_same_one_stays_in_any_order(spark):
+    rows = [(1, "one", "fr"), (1, "one", "de"), (2, "two", "de"), (2, "two", "fr")]
+    docs = documents(spark, rows).coalesce(1).selectExpr("*", "map('k', lang) AS others")
+    kept = sorted((row.doc_id, row.lang, row.others["k"]) for row in drop_near_duplicates(docs).collect())
+    assert kept == [(1, "de", "de"), (2, "de", "de")]
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, []).select("doc_id", "text")).collect() == []
 
 
 @pytest.mark.parametrize("size", [4, 40, 4000])
