@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.days import ALL_DAYS, DateRange, days_of
-from stallbook.jobs.merges import insert_absent, upsert
+from stallbook.jobs.merges import insert_absent, prepare_upsert, upsert
 from stallbook.jobs.screening import accept_batches, accept_files, check_facts
 from stallbook.operators import merge
 from stallbook.operators.deliveries import batch_ledger, batch_verdicts
@@ -58,10 +58,14 @@ def build_warehouse(
     """
     days = warehouse.lake.landed_days(period)
     orders, _ = run_together(warehouse.spark, lambda: _accepted_orders(warehouse, days), lambda: check_facts(warehouse))
-    add_members(warehouse, orders, dimensions, LAKE_ARRIVAL)
-    delivered = upsert(warehouse.table(FACT_ORDERS), orders, LAKE_ARRIVAL)
+    new_facts, _ = run_together(
+        warehouse.spark,
+        lambda: prepare_upsert(warehouse.table(FACT_ORDERS), orders, LAKE_ARRIVAL),
+        lambda: add_members(warehouse, orders, dimensions, LAKE_ARRIVAL),
+    )
+    new_facts.write()
     check_facts(warehouse)
-    return delivered
+    return new_facts.days
 
 
 def add_members(

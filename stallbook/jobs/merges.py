@@ -1,6 +1,6 @@
 """Changes to a stored table. Each touches only the days concerned, and repeating it changes nothing."""
 
-from collections.abc import Container, Sequence
+from collections.abc import Callable, Container, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -24,6 +24,13 @@ class Extent(NamedTuple):
     in_range: Column
 
 
+class PreparedUpsert(NamedTuple):
+    """The `days` of some rows whose keys have been matched, and the step that then changes the table."""
+
+    days: list[date]
+    write: Callable[[], None]
+
+
 def extent_of(arrivals: DataFrame, arrival_number: str = "feed_seq") -> Extent:
     """The extent of deliveries or files. While they come in order, its range excludes nearly all stored files."""
     days, first, last = arrivals.agg(F.collect_set("batch_dt"), F.min(arrival_number), F.max(arrival_number)).first()
@@ -47,19 +54,25 @@ def upsert(table: Table, rows: DataFrame, order: Sequence[str] = ARRIVAL) -> lis
     The outcome does not depend on how deliveries are split, ordered or repeated. Keys are matched first: a day that
     only gains keys is appended to, and only a day in which a row is replaced is rewritten.
     """
+    prepared = prepare_upsert(table, rows, order)
+    prepared.write()
+    return prepared.days
+
+
+def prepare_upsert(table: Table, rows: DataFrame, order: Sequence[str] = ARRIVAL) -> PreparedUpsert:
+    """The part of `upsert` that only reads the table, and so can run beside writes that must come before its own."""
     spec = table.spec
     if not (days := days_of(rows, spec.day_column)):
-        return days
+        return PreparedUpsert(days, lambda: None)
     latest = merge.last_per_key(rows.select(*dict.fromkeys([*spec.stored_columns, *order])), spec.key, order)
     if table.versions().keys().isdisjoint(days):
-        table.append(latest)
-        return days
+        return PreparedUpsert(days, lambda: table.append(latest))
 
     changes = scratch_table(merge.newer_rows(table.read(days), spec.conform(latest), spec.key, ARRIVAL))
     rewritten = {*days_of(changes.where("replaces"), spec.day_column), *table.scattered(days, MAX_RUNS_PER_DAY)}
     day_first = list(dict.fromkeys([spec.day_column, *spec.key]))
-    table.amend(merge.overlaid(table.read(rewritten), changes.drop("replaces"), day_first), rewritten)
-    return days
+    content = merge.overlaid(table.read(rewritten), changes.drop("replaces"), day_first)
+    return PreparedUpsert(days, lambda: table.amend(content, rewritten))
 
 
 def replace_where(table: Table, rows: DataFrame, condition: Column, days: Container[date] | None = None) -> None:

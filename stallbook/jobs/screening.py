@@ -14,7 +14,7 @@ from stallbook.operators.deliveries import batch_verdicts, keyless
 from stallbook.operators.envelopes import FILE_COLUMNS, FILE_IDENTITY, orders_in, refusals_in, unpack
 from stallbook.operators.quality import declared_check
 from stallbook.schemas import FACT_ORDERS, ORDER_FEED, WAREHOUSE_KEYS, TableSpec
-from stallbook.session import checkpoint
+from stallbook.session import checkpoint, run_together
 from stallbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,10 +63,15 @@ def accept_files(
 ) -> DataFrame:
     """The orders in the lake's files of `days`, as `unpack` types them. Refused files are reported instead."""
     unpacked = unpack(warehouse.lake.read_files(days), names, refusal, with_defaults)
-    _report(warehouse, REFUSED_FILES, refusals_in(unpacked), load, days)
-    if n_refused := unpacked.refused.count():
+    orders, n_refused, _ = run_together(
+        warehouse.spark,
+        lambda: orders_in(unpacked),
+        unpacked.refused.count,
+        lambda: _report(warehouse, REFUSED_FILES, refusals_in(unpacked), load, days),
+    )
+    if n_refused:
         log.warning("%s refuses %d files; table %s has the reasons", load, n_refused, REFUSED_FILES.name)
-    return orders_in(unpacked)
+    return orders
 
 
 def check_facts(warehouse: Warehouse) -> None:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from stallbook import DateRange
-from stallbook.jobs import merges
+from stallbook.jobs import loading, merges
 from stallbook.jobs.ingest import ingest_orders, land_envelopes, land_files
 from stallbook.jobs.loading import (
     BATCH_LEDGER,
@@ -121,6 +121,18 @@ def test_the_build_loads_nothing_into_a_fact_table_that_fails_the_gate(spark, wa
     assert warehouse.read(DIM_SELLER).isEmpty()
 
 
+def test_the_build_writes_no_fact_while_a_dimension_cannot_be_written(spark, warehouse, monkeypatch):
+    def fail(table, rows):
+        raise ConnectionError
+
+    warehouse.table(FACT_ORDERS).replace(facts_of(spark, fact(1, 1, order_id="A")))
+    land_files(warehouse, frame(spark, BRONZE_OBJECTS, [envelope(1, 1, fact(1, 2, order_id="A"), fact(1, 3))]))
+    monkeypatch.setattr(loading, "insert_absent", fail)
+    with pytest.raises(ConnectionError):
+        build_warehouse(warehouse)
+    assert_same_rows(stored_facts(warehouse), [("A", day(1), 1)])
+
+
 def test_the_gate_reads_a_day_again_only_once_it_has_changed(spark, warehouse, days_read):
     warehouse.table(FACT_ORDERS).replace(facts_of(spark, fact(0, order_id="A"), fact(1, order_id="A")))
     check_facts(warehouse)
