@@ -5,11 +5,12 @@ neither links nor the same everywhere. It extends to the title and the sections
 """
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
-from stallbook.llm.html.tokens import HEADINGS
-from stallbook.llm.html.wrappers import PROSE_TAGS, Term, checksum, counterparts
+from stallbook.llm.html.tokens import HEADINGS, Start
+from stallbook.llm.html.wrappers import PROSE_TAGS, Term, as_wrapper, build_of, checksum, counterparts, dumps, loads
 
 # How much more an element counts inside `article` or `main`, and right under a title.
 LANDMARK_BONUS = 3
@@ -63,9 +64,13 @@ class ArticleFinder:
 
     def text(self, page: Term, blocks: Sequence[str]) -> str:
         """The article's blocks in page order, one to a line; empty if the page has none."""
-        weight, anchor = max(self._weighed(_Match(page, self._wrapper), 1), key=lambda pair: pair[0])
-        if not weight:
+        wrapper = as_wrapper(loads(dumps(page))) if page is self._wrapper else self._wrapper
+        weighed = list(self._weighed(_Match(page, wrapper), 1))
+        if not (most := max(weight for weight, _ in weighed)):
             return ""
+        # Elements that share a term of the wrapper weigh the same, so their own text decides.
+        heaviest = [match for weight, match in weighed if weight == most]
+        anchor = max(heaviest, key=lambda match: self._prose_chars(match.own))
         numbers = [number for part in self._extent(anchor) for number in self._kept(part, anchor, blocks)]
         return "\n".join([blocks[number] for number in sorted(numbers)])
 
@@ -74,11 +79,11 @@ class ArticleFinder:
 
     def _prose_chars(self, term: Term) -> int:
         """The slot text of an element, of the prose in it, and of plain repeated elements, which serve as prose."""
-        total = self._slot_chars(term)
+        total, recurring = self._slot_chars(term), _recurring(term)
         for child in term.children():
             tag, _, is_furniture = child.start
             is_title = tag == "h1" and not term.start.is_furniture
-            if not is_furniture and (tag in PROSE_TAGS or is_title or _is_paragraph(child, term)):
+            if not is_furniture and (tag in PROSE_TAGS or is_title or (child in recurring and _is_plain(child, term))):
                 total += self._prose_chars(child)
         return total
 
@@ -117,7 +122,8 @@ class ArticleFinder:
 
         siblings, start = anchor.parent.children(), anchor.own.start
         has_kin = not articles and (start.name or start.tag in _PARTS)
-        parts = [match for match in siblings if match is anchor or (has_kin and match.own.start == start)]
+        run = {anchor} if articles else _run_around(anchor)
+        parts = [match for match in siblings if match in run or (has_kin and match.own.start == start)]
         for holder in _upwards(parts[0]):
             before = holder.parent.children()[: holder.parent.children().index(holder)] if holder.parent else []
             for place in reversed(range(len(before))):
@@ -182,8 +188,9 @@ class ArticleFinder:
             yield from (number for number in match.own.blocks if checksum(blocks[number]) not in known.literals)
         else:
             yield from match.own.blocks
+        comments = set(_comments(match, anchor, blocks)) if match.own.body else ()
         for child in match.children():
-            (tag, _, is_furniture), is_comment = child.own.start, _is_comments(child, anchor, blocks)
+            (tag, _, is_furniture), is_comment = child.own.start, child in comments
             is_aside = is_furniture or is_comment or (tag != "p" and tag not in HEADINGS and _is_links(child.known))
             if not is_aside or child in _upwards(anchor):
                 yield from self._kept(child, anchor, blocks)
@@ -215,8 +222,9 @@ def _holds_landmark(term: Term) -> bool:
 
 def _wraps_prose(term: Term) -> bool:
     """Whether a form or a box holds a plain box that comes once and has an article's length of paragraphs."""
+    recurring = _recurring(term)
     return term.start.tag in ("div", "form") and any(
-        _paragraph_chars(child) > ARTICLE_CHARS * child.n_seen and not _recurs(child, term)
+        _paragraph_chars(child) > ARTICLE_CHARS * child.n_seen and child not in recurring
         for child in term.children()
         if not child.start.is_furniture and child.n_seen >= max(term.n_seen, MIN_PAGES_FOR_LITERAL)
     )
@@ -226,13 +234,17 @@ def _paragraph_chars(term: Term) -> int:
     return sum(child.n_chars - child.literal_chars() for child in term.children() if child.start.tag == "p")
 
 
-def _is_paragraph(term: Term, parent: Term) -> bool:
-    """Whether an element holds only text and comes several times in its parent. The page itself has no such parts."""
-    return not term.body and bool(parent.start.tag) and term.start.tag not in _TABLE_TAGS and _recurs(term, parent)
+def _is_plain(term: Term, parent: Term) -> bool:
+    """Whether an element holds only text, so that it can serve as a paragraph. The page itself has no such parts."""
+    return not term.body and bool(parent.start.tag) and term.start.tag not in _TABLE_TAGS
 
 
-def _recurs(term: Term, parent: Term) -> bool:
-    return term.n_seen > parent.n_seen or sum(other.start == term.start for other in parent.children()) > 1
+def _recurring(parent: Term) -> set[Term]:
+    """The children that come several times in an element."""
+    if not (children := parent.children()):
+        return set()
+    counts = Counter(child.start for child in children)
+    return {child for child in children if child.n_seen > parent.n_seen or counts[child.start] > 1}
 
 
 def _is_part(match: _Match) -> bool:
@@ -243,35 +255,73 @@ def _is_part(match: _Match) -> bool:
 
 
 def _is_in_series(match: _Match) -> bool:
-    """Whether the wrapper repeats the named box around an element, and every repetition holds one such element."""
-    box, around = match.parent.known, match.parent.parent.known
-    is_repeated = match.known.n_seen == box.n_seen > around.n_seen
-    return is_repeated and bool(box.start.name) and not _holds_landmark(box)
-
-
-def _is_comments(match: _Match, anchor: _Match, blocks: Sequence[str]) -> bool:
-    """Whether an element is an article inside an article, or a box of comments after the last paragraph.
-
-    Such a box says so in its heading, or holds like records.
+    """Whether the wrapper repeats an element along with its box, or with a box that holds nothing but that one."""
+    box = match.parent
+    while box.parent.parent and len(box.parent.children()) == 1 and box.known.n_seen <= box.parent.known.n_seen:
+        box = box.parent
+    is_repeated = min(match.known.n_seen, box.known.n_seen) > box.parent.known.n_seen
+    return is_repeated and not _holds_landmark(box.known)
+
+
+def _run_around(box: _Match) -> set[_Match]:
+    """A box and, if the wrapper repeats it, its repetitions and the repeated siblings that alternate with them."""
+    siblings, parent = box.parent.children(), box.parent.known
+    is_one_repetition = len(parent.body) == 1 and parent.body[0].is_repeated
+
+    def repeated_as(term: Term) -> Start | None:
+        """Elements that each have a name of their own, such as a generated id, repeat without it."""
+        if is_one_repetition and term.n_seen == 1:
+            return term.start._replace(name="")
+        return term.start if term.n_seen > parent.n_seen else None
+
+    if not (kind := repeated_as(box.known)):
+        return {box}
+    places = [place for place, match in enumerate(siblings) if repeated_as(match.known) == kind]
+    amid = siblings[places[0] : places[-1] + 1]
+    kinds = {repeated_as(match.known) for match in amid} - {None}
+    run = [match for match in siblings if repeated_as(match.known) in kinds]
+    run += [match for match in amid if match.own.start in kinds or match.own.start.tag in _PARTS]
+    return {box, *(match for match in run if not match.own.start.is_furniture and not _is_links(match.known))}
+
+
+def _comments(parent: _Match, anchor: _Match, blocks: Sequence[str]) -> Iterator[_Match]:
+    """The children that are articles inside an article, or boxes of comments after the last paragraph.
+
+    Such a box says so in its heading, or holds like records and is built like none between the paragraphs.
+    Repetitions of what holds the anchor count as paragraphs.
     """
-    start, siblings = match.own.start, match.parent.children()
-    if start.tag == "article":
-        return any(above.own.start.tag == "article" for above in _upwards(match.parent))
-    if start.tag not in _BOX_TAGS or (start == anchor.own.start and start.name):
-        return False
-    body = [place for place, other in enumerate(siblings) if other.own.start.tag == "p" or other in _upwards(anchor)]
-    if not body or siblings.index(match) <= body[-1]:
-        return False
-    heading = [number for first in match.own.children()[:1] if first.start.tag in HEADINGS for number in first.blocks]
-    says_so = bool(heading and _COMMENTS_HEADING.fullmatch(blocks[heading[0]].lower()))
-    return says_so or _holds_records(match.known, match.parent.known)
+    children = parent.children()
+    holders = next((_run_around(match) for match in _upwards(anchor) if match.parent is parent), ())
+    if any(above.own.start.tag == "article" for above in _upwards(parent)):
+        yield from (match for match in children if match.own.start.tag == "article")
+    body = [place for place, match in enumerate(children) if match.own.start.tag == "p" or match in holders]
+    boxes = [match for match in children[body[-1] + 1 :] if match.own.start.tag in _BOX_TAGS] if body else []
+    if not boxes:
+        return
+    # The items of a list share one term, inside which only the numbers of the blocks still show the order.
+    end = max((number for place in body for number in children[place].own.blocks), default=-1)
+    recurring, amid = _recurring(parent.known), {build_of(match.own) for match in children[body[0] : body[-1]]}
+    for box in boxes:
+        own = box.own
+        if (own.start == anchor.own.start and own.start.name) or min(_block_numbers(own), default=end) <= end:
+            continue
+        heading = [number for first in own.children()[:1] if first.start.tag in HEADINGS for number in first.blocks]
+        says_so = heading and _COMMENTS_HEADING.fullmatch(blocks[heading[0]].lower())
+        if says_so or (build_of(own) not in amid and _holds_records(box.known, box.known in recurring)):
+            yield box
+
+
+def _block_numbers(term: Term) -> Iterator[int]:
+    yield from term.blocks
+    for child in term.children():
+        yield from _block_numbers(child)
 
 
-def _holds_records(term: Term, parent: Term) -> bool:
+def _holds_records(term: Term, recurs: bool) -> bool:
     """A record is a box that comes several times with several fields, such as a name and a text, but no heading."""
-    tags = [child.start.tag for child in term.children()]
+    tags, recurring = [child.start.tag for child in term.children()], _recurring(term)
     is_record = term.start.tag == "div" and len(tags) + bool(term.n_chars) > 1 and HEADINGS.isdisjoint(tags)
-    return (is_record and _recurs(term, parent)) or any(_holds_records(child, term) for child in term.children())
+    return (is_record and recurs) or any(_holds_records(child, child in recurring) for child in term.children())
 
 
 def _is_links(term: Term) -> bool:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stallbook.llm.hashing import decoded, in_chunks
 from stallbook.llm.html.article import ArticleFinder
 from stallbook.llm.html.tokens import tokens_of
-from stallbook.llm.html.wrappers import dumps, generalise, loads, read_page
+from stallbook.llm.html.wrappers import as_wrapper, dumps, generalise, loads, read_page
 from stallbook.operators.skew import lookup
 from stallbook.session import for_few_files, scratch_table, shuffle_partitions
 
@@ -71,7 +71,7 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
 def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, "html"):
-        outlines = [dumps(read_page(tokens_of(html))[0]) for html in decoded(chunk["html"])]
+        outlines = [dumps(as_wrapper(read_page(tokens_of(html))[0])) for html in decoded(chunk["html"])]
         yield pa.record_batch({"host": chunk["host"], "wrapper": outlines})
 
 

@@ -9,8 +9,7 @@ The expression is kept as a tree, in which each element holds the sequence betwe
 
 import json
 import zlib
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -20,8 +19,10 @@ from stallbook.llm.html.tokens import END, HEADINGS, Block, Start, Token
 PROSE_TAGS = frozenset("blockquote dd dl dt figure li ol p pre ul".split()) | HEADINGS - {"h1"}
 # The most elements in a repeated group that a mismatch can reveal.
 MAX_PERIOD = 3
-# A longer sequence is generalised, which bounds both the wrapper and the cost of aligning it.
+# A wrapper keeps a longer sequence as one repetition, which is cheap to align. A page keeps its own as it is.
 MAX_GROUPS = 48
+# A name that came once in so many occurrences of its parent is taken for one page's own, such as a generated id.
+MIN_SEEN_TO_FORGET = 50
 
 
 @dataclass(slots=True, eq=False)
@@ -73,12 +74,12 @@ class Group:
 
 
 def read_page(tokens: Iterable[Token]) -> tuple[Term, list[str]]:
-    """The wrapper that one page suggests, and the page's blocks of text."""
+    """A page's elements, in order but for runs of prose, and its blocks of text."""
     term, ancestors, texts = Term(Start("")), [], []
     for token in tokens:
         if token is END:
             if len(term.body) > 2:
-                term.body = _bounded(_fold_prose(term.body), same_page=True)
+                term.body = _fold_prose(term.body)
             term = ancestors.pop()
         elif type(token) is Block:
             text, link_chars = token
@@ -96,10 +97,24 @@ def read_page(tokens: Iterable[Token]) -> tuple[Term, list[str]]:
                 term.n_seen += 1
             else:
                 term.body.append(Group([term := Term(token)]))
-    term.body = _bounded(_fold_prose(term.body), same_page=True)
+    term.body = _fold_prose(term.body)
     return term, texts
 
 
+def as_wrapper(page: Term) -> Term:
+    """The wrapper that one page suggests, with all its names. The page is used up."""
+    if len(page.body) > MAX_GROUPS:
+        page.body = _pooled(page.children(), build_of, same_page=True)
+    for child in page.children():
+        as_wrapper(child)
+    return page
+
+
+def build_of(term: Term) -> Hashable:
+    """An element's start and its outline, whatever its children are named."""
+    return term.start, frozenset(part._replace(name="") if type(part) is Start else part for part in _outline(term))
+
+
 def checksum(text: str) -> int:
     """What a wrapper remembers of a literal."""
     return zlib.crc32(text.encode())
@@ -119,20 +134,31 @@ def generalise(wrapper: Term, other: Term, same_page: bool = False) -> Term:
     wrapper.n_seen += other.n_seen
     wrapper.n_chars += other.n_chars
     wrapper.link_chars += other.link_chars
+    if max(len(wrapper.body), len(other.body)) > MAX_GROUPS:
+        if same_page:
+            wrapper.body += other.body
+            return wrapper
+        wrapper, other = as_wrapper(wrapper), as_wrapper(other)
     if wrapper.body or other.body:
         aligned = _align(wrapper.body, other.body)
         merged = [_join(own, new, same_page) if own and new else own or new for own, new in aligned]
         mismatched = {own or new for own, new in aligned if not (own and new)}
-        wrapper.body = _bounded(_resolve(merged, mismatched, same_page), same_page) if mismatched else merged
+        wrapper.body = _resolve(merged, mismatched, same_page) if mismatched else merged
+        if not same_page and len(wrapper.children()) > MAX_GROUPS:
+            _shorten(wrapper, latest={term.start for term in other.children()})
     return wrapper
 
 
 def counterparts(page: Term, wrapper: Term) -> Iterator[tuple[Term, Term]]:
     """Match one level of a page: each element in it with the wrapper's term for it, or with itself if there is none."""
+    if page is wrapper:
+        yield from ((term, term) for term in page.children())
+        return
+    repeated = _by_start(term for group in wrapper.body if group.is_repeated for term in group.terms)
     for known, own in _align(wrapper.body, page.body):
+        opposite = _by_start(known.terms if known and own else ())
         for term in own.terms if own else ():
-            twin = _twin(term, known.terms) if known else None
-            yield term, twin or _twin(term, _repeated_terms(wrapper.body)) or term
+            yield term, _twin(term, opposite) or _twin(term, repeated) or term
 
 
 def dumps(wrapper: Term) -> str:
@@ -156,8 +182,11 @@ def loads(text: str) -> Term:
     return built(*json.loads(text))
 
 
-def _repeated_terms(body: Sequence[Group]) -> list[Term]:
-    return [term for group in body if group.is_repeated for term in group.terms]
+def _by_start(terms: Iterable[Term]) -> dict[Start, list[Term]]:
+    index = {}
+    for term in terms:
+        index.setdefault(term.start, []).append(term)
+    return index
 
 
 def _outline(term: Term) -> set[Start | bool]:
@@ -184,12 +213,11 @@ def _likeness(one: Term, other: Term) -> float:
     return 0.1 + (1 + len(own & others)) / (1 + len(own | others)) + _size_ratio(one, other) + shares_literal
 
 
-def _twin(term: Term, others: Sequence[Term]) -> Term | None:
+def _twin(term: Term, others: dict[Start, list[Term]]) -> Term | None:
     """The term among others that is most like this one, if any has its start or that start without a name."""
-    alike = [other for other in others if other.start == term.start]
+    alike = others.get(term.start) or others.get(term.start._replace(name=""), ())
     if len(alike) == 1:
         return alike[0]
-    alike = alike or [other for other in others if other.start == term.start._replace(name="")]
     return max(alike, key=lambda other: _likeness(term, other), default=None)
 
 
@@ -199,7 +227,10 @@ def _align(left: Sequence[Group], right: Sequence[Group]) -> list[tuple[Group |
     if starts == [group.terms[0].start for group in right] and len(set(starts)) == len(starts):
         return list(zip(left, right, strict=True))
 
-    gains = [[max(_likeness(a, b) for a in own.terms for b in new.terms) for new in right] for own in left]
+    gains = [
+        [max((_likeness(a, b) for b in new.terms for a in own.get(b.start, ())), default=0) for new in right]
+        for own in (_by_start(group.terms) for group in left)
+    ]
     best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in reversed(range(len(left))):
         for j in reversed(range(len(right))):
@@ -216,13 +247,15 @@ def _align(left: Sequence[Group], right: Sequence[Group]) -> list[tuple[Group |
 
 def _absorb(group: Group, terms: Iterable[Term], same_page: bool) -> set[Term]:
     """Merge terms into their twins in a group, or add them as optional. Gives the group's terms that took any."""
-    touched = set()
+    touched, index = set(), _by_start(group.terms)
     for term in terms:
-        if twin := _twin(term, group.terms):
+        # Only prose gives up its name to a nameless twin. That of a box may come again on other pages.
+        if (term.start in index or term.start.tag in PROSE_TAGS) and (twin := _twin(term, index)):
             touched.add(generalise(twin, term, same_page))
         else:
             term.is_optional = True
             group.terms.append(term)
+            index[term.start] = [term]
     return touched
 
 
@@ -294,19 +327,30 @@ def _fold_prose(body: list[Group]) -> list[Group]:
     return folded
 
 
-def _bounded(body: list[Group], same_page: bool) -> list[Group]:
-    """Shorten an overlong sequence by folding the stretch that its commonest tag spans, if need be without names."""
-    while sum(len(group.terms) for group in body) > MAX_GROUPS:
-        kinds = [{term.start._replace(name="") for term in group.terms} for group in body]
-        counts = Counter(term.start._replace(name="") for group in body for term in group.terms)
-        commonest, count = counts.most_common(1)[0]
-        if count == 1:
-            break
-        places = [place for place, held in enumerate(kinds) if commonest in held]
-        stretch = slice(places[0], places[-1] + 1)
-        terms = [term for group in body[stretch] for term in group.terms]
-        if 2 * len({term.start for term in terms}) > len(terms):
-            for term in terms:
+def _pooled(terms: Iterable[Term], kind_of: Callable[[Term], Hashable], same_page: bool) -> list[Group]:
+    """A sequence as one repetition, with one term for each kind."""
+    pool = {}
+    for term in terms:
+        if (first := pool.setdefault(kind_of(term), term)) is not term:
+            generalise(first, term, same_page)
+    return [Group(list(pool.values()), is_repeated=True)]
+
+
+def _shorten(wrapper: Term, latest: Collection[Start]) -> None:
+    """Keep a sequence from growing with the number of pages, by ever coarser steps for as long as it is overlong.
+
+    Terms of one build merge, then optional ones of one start, then those whose names came only once. Names that
+    recur stay however many they are, and so do the `latest`, which have had no chance to.
+    """
+
+    def start_if_optional(term: Term) -> Hashable:
+        return term.start if term.is_optional else term
+
+    wrapper.body = _pooled(wrapper.children(), build_of, same_page=False)
+    if len(wrapper.children()) > MAX_GROUPS:
+        wrapper.body = _pooled(wrapper.children(), start_if_optional, same_page=False)
+    if len(wrapper.children()) > MAX_GROUPS and wrapper.n_seen >= MIN_SEEN_TO_FORGET:
+        for term in wrapper.children():
+            if term.n_seen == 1 and term.start not in latest:
                 term.start = term.start._replace(name="")
-        body[stretch] = [_as_one_repetition(body[stretch], same_page)]
-    return body
+        wrapper.body = _pooled(wrapper.children(), start_if_optional, same_page=False)

@@ -8,7 +8,7 @@ import pytest
 from stallbook.llm.html.article import ArticleFinder
 from stallbook.llm.html.extraction import extract_articles, infer_wrappers
 from stallbook.llm.html.tokens import END, Block, Start, tokens_of
-from stallbook.llm.html.wrappers import MAX_GROUPS, dumps, generalise, loads, read_page
+from stallbook.llm.html.wrappers import MAX_GROUPS, as_wrapper, dumps, generalise, loads, read_page
 from stallbook.llm.tables import PAGES
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -83,7 +83,7 @@ def made_up_page(random, layout):
 
 
 def wrapper_of(*pages):
-    return reduce(generalise, (loads(dumps(read_page(tokens_of(html))[0])) for html in pages))
+    return reduce(generalise, (loads(dumps(as_wrapper(read_page(tokens_of(html))[0]))) for html in pages))
 
 
 def article_of(html, wrapper=None):
@@ -142,6 +142,53 @@ def test_freely_built_articles_lose_nothing(outer, n_pages):
     assert [article_of(html, wrapper) for html in pages] == list(pages.values())
 
 
+def filled(random, layout):
+    """A layout with a text of its own in every gap, and those texts."""
+    texts = [" ".join(prose(random, random.randint(5, 30)).split()) for _ in range(layout.count("{}"))]
+    return layout.format(*texts), "\n".join(texts)
+
+
+@pytest.mark.parametrize("n_pages", [0, 1, 4])
+@pytest.mark.parametrize("n_boxes", [5, 23, 24, 500])
+@pytest.mark.parametrize("outer", ["{steps}", "<p>{{}}</p><ol><li>{step}<li>{steps}</ol>"])
+def test_boxes_between_paragraphs_stay_however_many_they_are(outer, n_boxes, n_pages):
+    random, step = Random(n_boxes), '<p>{}</p><div class="code"><div>{}</div><pre>{}</pre></div>'
+    body = outer.format(step=step, steps=step * n_boxes + "<p>{}</p>")
+    comments = "<div><div>A reader</div><p>Well said</p></div>" * 3
+    pages = dict(filled(random, f"<article><h1>{{}}</h1>{body}{comments}</article>") for _ in range(5))
+    wrapper = wrapper_of(*list(pages)[:n_pages]) if n_pages else None
+    assert [article_of(html, wrapper) for html in pages] == list(pages.values())
+
+
+@pytest.mark.parametrize("n_pages", [0, 4])
+@pytest.mark.parametrize("outer", ["<article><h1>{{}}</h1>{}</article>", "<div>{}</div>"])
+@pytest.mark.parametrize("id_length", [0, 12])
+def test_a_long_run_of_boxes_without_lasting_names_is_one_article(id_length, outer, n_pages):
+    random = Random(5)
+
+    def box(inside):
+        return f'<div id="{"".join(random.choices("jkqwxz", k=id_length))}">{inside}</div>'
+
+    insides = ["<p>{}</p><pre>{}</pre>", "<p>{}</p>"] * 50
+    pages = dict(filled(random, outer.format("".join(map(box, insides)))) for _ in range(4))
+    wrapper = wrapper_of(*pages) if n_pages else None
+    assert [article_of(html, wrapper) for html in pages] == list(pages.values())
+
+
+@pytest.mark.parametrize("n_boxes", [5, 500])
+def test_names_that_recur_across_pages_stay_however_many_they_are(n_boxes):
+    random, pages, all_names = Random(n_boxes), {}, set()
+    for number in range(60):
+        names = ["xy"[number % 2] + "".join(chr(ord("k") + int(digit)) for digit in str(n)) for n in range(n_boxes)]
+        boxes = [f'<div class="{name}"><p>All about {name}</p></div>' for name in names]
+        boxes.insert(n_boxes // 2, '<div class="story"><h1>{}</h1>' + "<p>{}</p>" * 9 + "</div>")
+        pages.update([filled(random, "<div>Welcome</div>" + "".join(boxes))])
+        all_names.update(names)
+    wrapper = wrapper_of(*pages)
+    assert {term.start.name for term in wrapper.children()} == {"", "story", *all_names}
+    assert [article_of(html, wrapper) for html in pages] == list(pages.values())
+
+
 def test_only_other_pages_can_show_that_a_long_text_is_the_templates():
     random = Random(1)
     (html, article), *others = (made_up_page(random, "anonymous boxes") for _ in range(3))
