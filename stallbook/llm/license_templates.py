@@ -10,11 +10,16 @@ RESTRICTED = "restricted"
 
 @dataclass(frozen=True)
 class Template:
-    """One wording by which a text declares a licence of some kind."""
+    """One wording by which a text declares a licence of some kind.
+
+    Attributes:
+        stands_alone: the words also occur in ordinary prose, so they count only as a whole sentence, line or paragraph.
+    """
 
     license: str
     kind: str
     text: str
+    stands_alone: bool = False
 
 
 # Each licence's kind, followed by the names that notices give it.
@@ -138,7 +143,10 @@ FULL_TEXTS = {
 }
 
 TEMPLATES = (
-    *(Template(license, _LICENSES[license][0], text) for license, text in FULL_TEXTS.items()),
+    *(
+        Template(license, _LICENSES[license][0], text, stands_alone=license == "All-Rights-Reserved")
+        for license, text in FULL_TEXTS.items()
+    ),
     *(
         Template(license, kind, f"{lead} {name}.")
         for license, (kind, *names) in _LICENSES.items()

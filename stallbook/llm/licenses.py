@@ -4,6 +4,9 @@ Dice(A, T) = 2 |A ∩ T| / (|A| + |T|). The overlap cannot exceed either set, wh
 a candidate only if the document holds enough of its bigrams for any passage to qualify; most documents have none and
 are done. And a passage is compared only with the candidates that are about its own size.
 
+The passages are the text, its paragraphs, lines and sentences, and windows: wherever the text has a bigram of a
+candidate, the stretch that the template would cover if that bigram were in its place.
+
 The scan is one projection of built-in functions, in which the templates are a constant.
 """
 
@@ -25,17 +28,18 @@ _COPYRIGHT = r"copyright (?:\(c\) |© )?\d{4}[^\n.]{0,120}?(?=all rights|[a-z]+
 _SPELLINGS = {"licence": "license", "https://": "http://"}
 # Where paragraphs, lines, sentences and the sentences within lines end.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s", r"[.!?]\s|\n")
-# A template with so many bigrams may cross any number of breaks, so it is also tried wherever its first words stand.
-_LONG_TEMPLATE = 25
 
-_CATALOG = "array<struct<license: string, kind: string, length: int, bigrams: array<bigint>>>"
+_CATALOG = """array<struct<
+    license: string, kind: string, stands_alone: boolean, sequence: array<bigint>, bigrams: array<bigint>
+>>"""
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
-    """Find the licences that each `text` declares, as a whole or in any paragraph, line or sentence.
+    """Find the licences that each `text` declares, wherever in it they stand.
 
     Case, punctuation, line wrapping, comment markers and copyright holders make no difference. A passage counts for
-    the template that it is closest to, if that is `min_dice` or more; ties go to the greater identifier.
+    the template that it is closest to, if that is `min_dice` or more; ties go to the greater identifier. A window
+    does not count if most of it lies in one that is closer to another licence.
 
     Every row comes back with all its columns and is judged by itself. `licenses` lists what was found, the longest
     match first, and `license`, `license_kind` and `dice` describe that first one; columns of those names are replaced.
@@ -67,7 +71,7 @@ def _dice(overlap: Column, size: Column, other_size: Column) -> Column:
 
 
 def _compile(spark: SparkSession, templates: Sequence[Template]) -> tuple[Column, Column]:
-    """As constants: the templates with their distinct bigrams, and the bigrams of all of them."""
+    """As constants: the templates with their bigrams, in sequence and distinct, and the bigrams of all of them."""
 
     def constant(value: list, kind: str) -> Column:
         return F.from_json(F.lit(json.dumps(value)), kind)
@@ -78,8 +82,8 @@ def _compile(spark: SparkSession, templates: Sequence[Template]) -> tuple[Column
     for template, bigrams in zip(templates, sequences, strict=True):
         if not bigrams:
             raise ValueError(f"a template of {template.license} has fewer than two words")
-        described = {"license": template.license, "kind": template.kind, "length": len(bigrams)}
-        catalog.append(described | {"bigrams": list(dict.fromkeys(bigrams))})
+        described = {"license": template.license, "kind": template.kind, "stands_alone": template.stands_alone}
+        catalog.append(described | {"sequence": bigrams, "bigrams": list(dict.fromkeys(bigrams))})
     return constant(catalog, _CATALOG), constant(sorted(set().union(*sequences)), "array<bigint>")
 
 
@@ -98,18 +102,13 @@ def _candidates(known: Column, catalog: Column, min_dice: float) -> Column:
 
 def _matches(text: Column, bigrams: Column, candidates: Column, min_dice: float) -> Column:
     """The best template of each passage that has one, from the longest match to the shortest."""
-
-    def stretches(template: Column) -> Column:
-        openings = F.filter(indexes(F.size(bigrams)), lambda at: bigrams[at] == template["bigrams"][0])
-        places = indexes(template["length"])
-        return F.transform(openings, lambda at: F.array_compact(F.transform(places, lambda n: F.get(bigrams, at + n))))
-
     pieces = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _BREAKS)))
-    long_ones = F.filter(candidates, lambda template: template["length"] >= _LONG_TEMPLATE)
-    passages = F.concat(F.transform(pieces, _bigrams), F.flatten(F.transform(long_ones, stretches)))
-    best = F.transform(
-        passages, lambda passage: let(F.array_distinct(passage), lambda own: _closest(own, candidates, min_dice))
+    of_pieces = F.transform(
+        pieces, lambda piece: let(F.array_distinct(_bigrams(piece)), lambda own: _closest(own, candidates, min_dice))
     )
+    movable = F.filter(candidates, lambda template: ~template["stands_alone"])
+    windows = let(movable, lambda some: _windows(bigrams, some, min_dice))
+    best = F.concat(of_pieces, let(windows, _unrivalled)["match"])
     ranked = F.transform(
         F.filter(best, lambda match: match["dice"] >= min_dice),
         lambda match: F.struct(*(match[name].alias(name) for name in ("overlap", "dice", "license", "kind"))),
@@ -117,6 +116,62 @@ def _matches(text: Column, bigrams: Column, candidates: Column, min_dice: float)
     return F.sort_array(ranked, asc=False)
 
 
+def _windows(bigrams: Column, candidates: Column, min_dice: float) -> Column:
+    """The windows that are close enough to a candidate: their `start` and `end` among the bigrams, and that `match`."""
+
+    def judged(span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        passage = F.array_distinct(F.transform(F.sequence(start, end - 1), lambda at: bigrams[at]))
+        match = let(passage, lambda own: _closest(own, candidates, min_dice))
+        return F.struct(start.alias("start"), end.alias("end"), match.alias("match"))
+
+    spans = F.flatten(F.transform(candidates, lambda template: _spans(bigrams, template["sequence"])))
+    return F.filter(F.transform(spans, judged), lambda window: window["match"]["dice"] >= min_dice)
+
+
+def _spans(bigrams: Column, sequence: Column) -> Column:
+    """Every place where a template, laid over the text, agrees with it in some bigram. It may jut out at the end."""
+    length = F.size(sequence)
+
+    def starts_for(at: Column) -> Column:
+        offsets = F.filter(indexes(length), lambda offset: sequence[offset] == bigrams[at])
+        return F.transform(offsets, lambda offset: F.greatest(at - offset, F.lit(0)))
+
+    shared = F.filter(indexes(F.size(bigrams)), lambda at: F.array_contains(sequence, bigrams[at]))
+    starts = F.array_distinct(F.flatten(F.transform(shared, starts_for)))
+    return F.transform(
+        starts, lambda start: F.struct(start.alias("start"), F.least(start + length, F.size(bigrams)).alias("end"))
+    )
+
+
+def _unrivalled(windows: Column) -> Column:
+    """The windows but for those that lie mostly in one closer to another licence, as CC BY does in CC BY-NC.
+
+    Rivals are sought only in neighbouring zones, each at least as long as the longest window.
+    """
+
+    def beats(rival: Column, window: Column) -> Column:
+        shared = F.least(rival["end"], window["end"]) - F.greatest(rival["start"], window["start"])
+        other, own = rival["match"], window["match"]
+        return (2 * shared > window["end"] - window["start"]) & (other["license"] != own["license"]) & (other > own)
+
+    def in_zones(reach: Column) -> Column:
+        def zone_of(window: Column) -> Column:
+            return F.floor(window["start"] / reach)
+
+        def winners(zone: Column) -> Column:
+            def among(near: Column) -> Column:
+                return F.filter(near, lambda own: (zone_of(own) == zone) & ~F.exists(near, lambda one: beats(one, own)))
+
+            return let(F.filter(windows, lambda window: F.abs(zone_of(window) - zone) <= 1), among)
+
+        return F.flatten(F.transform(F.array_distinct(F.transform(windows, zone_of)), winners))
+
+    longest = F.array_max(F.transform(windows, lambda window: window["end"] - window["start"]))
+    # Many short zones would each have to pass over all windows.
+    return let(F.greatest(longest, F.ceil(F.sqrt(F.array_max(windows["end"])))), in_zones)
+
+
 def _closest(passage: Column, candidates: Column, min_dice: float) -> Column:
     size = F.size(passage)
 

@@ -1,6 +1,7 @@
 """Licence scans against unpruned Dice coefficients. The holders and the surrounding texts are made up."""
 
 import textwrap
+from itertools import pairwise, product
 from random import Random
 
 import pytest
@@ -17,7 +18,8 @@ def licenses_in(spark, texts):
     return [row.license for row in scan_licenses(numbered(spark, texts)).orderBy("doc_id").collect()]
 
 
-def test_pruning_loses_no_match_of_any_template(spark):
+@pytest.mark.parametrize("stands_alone", [True, False])
+def test_pruning_loses_no_match_of_any_template(spark, stands_alone):
     random = Random(1)
 
     def text():
@@ -26,16 +28,42 @@ def test_pruning_loses_no_match_of_any_template(spark):
     def bigrams(words):
         return set(zip(words.split(), words.split()[1:]))
 
-    def best(own):
-        dice, _, name = max(
+    def closest(passage):
+        own = bigrams(passage)
+        return max(
             (2 * len(own & other) / (len(own) + len(other)), len(own & other), template.license)
             for template in templates
             for other in [bigrams(template.text)]
         )
-        return (name, dice) if dice >= 0.6 else (None, None)
 
-    templates, texts = [Template(f"L{number}", "kind", text()) for number in range(12)], [text() for _ in range(400)]
-    expected = [(number, *best(bigrams(each))) for number, each in enumerate(texts)]
+    def spans(whole):
+        pairs = list(pairwise(whole.split()))
+        return {
+            (start, min(start + len(sequence), len(pairs)))
+            for template in templates
+            for sequence in [list(pairwise(template.text.split()))]
+            for shared in [len(set(sequence) & set(pairs))]
+            if not stands_alone and 2 * shared / (shared + len(set(sequence))) >= 0.6
+            for at, offset in product(range(len(pairs)), range(len(sequence)))
+            for start in [max(at - offset, 0)]
+            if pairs[at] == sequence[offset]
+        }
+
+    def best(whole):
+        windows = [(start, end, closest(" ".join(whole.split()[start : end + 1]))) for start, end in spans(whole)]
+        unrivalled = [
+            own
+            for start, end, own in windows
+            for rivals in [[match for a, b, match in windows if 2 * (min(end, b) - max(start, a)) > end - start]]
+            if not any(rival > own and rival[2] != own[2] for rival in rivals)
+        ]
+        matches = [(overlap, dice, name) for dice, overlap, name in [closest(whole), *unrivalled] if dice >= 0.6]
+        _, dice, name = max(matches, default=(None, None, None))
+        return name, dice
+
+    templates = [Template(f"L{number}", "kind", text(), stands_alone) for number in range(12)]
+    texts = [text() for _ in range(400)]
+    expected = [(number, *best(each)) for number, each in enumerate(texts)]
     assert 50 < sum(name is not None for _, name, _ in expected) < 350
     scanned = scan_licenses(numbered(spark, texts), templates, min_dice=0.6)
     assert_same_rows(scanned.select("doc_id", "license", "dice"), expected)
@@ -61,6 +89,30 @@ def test_case_wrapping_comment_markers_and_holders_make_no_difference(spark):
     assert licenses_in(spark, cases) == list(cases.values())
 
 
+def test_a_header_whose_first_words_differ_is_found_inside_a_longer_file(spark):
+    random, names = Random(4), ["GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0"]
+    headers = [FULL_TEXTS[name].replace("This program", "This library") for name in names]
+    texts = [f"{prose(random, 300)}\n{header}\n{prose(random, 300)}" for header in headers]
+    rows = scan_licenses(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert [row.licenses for row in rows] == [[name] for name in names]
+    assert all(row.dice > 0.9 for row in rows)
+
+
+def test_a_notice_inside_a_sentence_is_found_without_its_relatives(spark):
+    cases = {
+        f"As agreed by all of its authors, this project is {template.text.strip('. ')} from now on": [template.license]
+        for template in TEMPLATES
+        if template.license != "All-Rights-Reserved" and "\n" not in template.text
+    }
+    cases |= {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "The code is licensed under the MIT License and the text released under CC BY-SA 4.0.": ["CC-BY-SA-4.0", "MIT"],
+        "They kept all rights reserved to them by the treaty.": [],
+    }
+    rows = scan_licenses(numbered(spark, cases)).orderBy("doc_id").collect()
+    assert [row.licenses for row in rows] == list(cases.values())
+
+
 def test_the_longest_match_comes_first(spark):
     row = scan_licenses(numbered(spark, [f"All rights reserved.\n{FULL_TEXTS['ISC']}"])).first()
     assert (row.licenses, row.license_kind, row.dice) == (["ISC", "All-Rights-Reserved"], "permissive", 1.0)
