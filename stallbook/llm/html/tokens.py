@@ -4,11 +4,12 @@ Broken markup is mended much as browsers do. Inline tags, comments, scripts, sty
 """
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
 
-# Deeper elements still end blocks but get no tokens, which keeps recursion shallow.
+# Beyond this depth an element inside another of its kind gets no tokens, which keeps recursion shallow. Its text stays.
 MAX_DEPTH = 100
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -83,11 +84,43 @@ END = None
 Token = Start | Block | None
 
 
+class _OpenElements:
+    """The elements that have not ended yet, at any depth."""
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+        # By depth, the kinds of those beyond `MAX_DEPTH` that got tokens.
+        self._deep_kinds: dict[int, tuple[str, bool, bool]] = {}
+
+    def depth_of(self, tags: Iterable[str]) -> int:
+        """The depth, from 1, of the innermost element with any of the tags; 0 if none is open."""
+        return max((depths[-1] for tag in tags if (depths := self._depths[tag])), default=0)
+
+    def push(self, start: Start) -> bool:
+        """Open an element, and tell whether it gets tokens."""
+        depths = self._depths[start.tag]
+        self.tags.append(start.tag)
+        depths.append(depth := len(self.tags))
+        if depth > MAX_DEPTH:
+            # An article inside another is a reader's comment, and so a kind of its own.
+            kind = start.tag, start.is_furniture, start.tag == "article" and len(depths) > 1
+            if kind in self._deep_kinds.values():
+                return False
+            self._deep_kinds[depth] = kind
+        return True
+
+    def pop(self) -> bool:
+        """End the innermost element, and tell whether it got tokens."""
+        depth = self._depths[self.tags.pop()].pop()
+        return depth <= MAX_DEPTH or self._deep_kinds.pop(depth, None) is not None
+
+
 def tokens_of(html: str) -> Iterator[Token]:
     """The tokens of a page. Every `Start` gets its `END`, and no block is empty."""
-    open_tags: list[str] = []
+    opened = _OpenElements()
     parts: list[str] = []
-    link_chars, in_link, n_too_deep = 0, False, 0
+    link_chars, in_link = 0, False
     muted_tag, muted_depth = "", 0
 
     for text, _, _, slash, tag, attributes in (*_STEP.findall(html), *_STEP.findall("<br>")):
@@ -101,7 +134,7 @@ def tokens_of(html: str) -> Iterator[Token]:
                 in_link = not slash and "href" in attributes.lower()
             if muted_depth:
                 muted_depth += (tag == muted_tag) * (-1 if slash else 1)
-            elif attributes and not slash and tag != "a" and _is_muted(tag, attributes, open_tags):
+            elif attributes and not slash and tag != "a" and _is_muted(tag, attributes, opened):
                 muted_tag, muted_depth = tag, 1
             continue
 
@@ -112,18 +145,16 @@ def tokens_of(html: str) -> Iterator[Token]:
             parts, link_chars = [], 0
         if tag in _BREAK_TAGS:
             continue
-        if n_too_deep or (len(open_tags) == MAX_DEPTH and not slash):
-            n_too_deep += -1 if slash else 1
-            continue
-        for _ in range(_n_ended(open_tags, tag, bool(slash))):
-            open_tags.pop()
-            yield END
+        for _ in range(_n_ended(opened, tag, bool(slash))):
+            if opened.pop():
+                yield END
         if slash:
             in_link = False
-        else:
-            open_tags.append(tag)
-            yield _start(tag, attributes) if attributes else Start(tag, "", tag in _FURNITURE_TAGS)
-    yield from [END] * len(open_tags)
+        elif opened.push(start := _start(tag, attributes) if attributes else Start(tag, "", tag in _FURNITURE_TAGS)):
+            yield start
+    while opened.tags:
+        if opened.pop():
+            yield END
 
 
 def _decoded(text: str) -> str:
@@ -133,9 +164,9 @@ def _decoded(text: str) -> str:
     return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
 
 
-def _n_ended(open_tags: list[str], tag: str, is_end_tag: bool) -> int:
+def _n_ended(opened: _OpenElements, tag: str, is_end_tag: bool) -> int:
     """How many of the innermost open elements a tag ends."""
-    innermost = open_tags[-1] if open_tags else ""
+    innermost = opened.tags[-1] if opened.tags else ""
     if is_end_tag:
         if innermost == tag:
             return 1
@@ -144,12 +175,8 @@ def _n_ended(open_tags: list[str], tag: str, is_end_tag: bool) -> int:
         ended, shields = _IMPLIED_ENDS[tag]
     else:
         return int(innermost == "p" or (innermost in HEADINGS and tag != "div"))
-    for depth, open_tag in enumerate(reversed(open_tags), start=1):
-        if open_tag in ended:
-            return depth
-        if open_tag in shields:
-            break
-    return 0
+    depth = opened.depth_of(ended)
+    return len(opened.tags) - depth + 1 if depth > opened.depth_of(shields) else 0
 
 
 def _start(tag: str, attributes: str) -> Start:
@@ -168,7 +195,7 @@ def _start(tag: str, attributes: str) -> Start:
     return Start(tag, "-".join(_NAME_WORD.findall(first_name)).lower(), is_furniture)
 
 
-def _is_muted(tag: str, attributes: str, open_tags: list[str]) -> bool:
+def _is_muted(tag: str, attributes: str, opened: _OpenElements) -> bool:
     """Whether an inline element is furniture. In listings, classes such as `comment` only colour the code."""
     has_content = tag not in _EMPTY_TAGS and not attributes.endswith("/")
-    return has_content and "pre" not in open_tags and _start(tag, attributes).is_furniture
+    return has_content and not opened.depth_of(["pre"]) and _start(tag, attributes).is_furniture

@@ -230,6 +230,21 @@ def test_single_pages(html, text):
     assert article_of(html) == text
 
 
+@pytest.mark.parametrize("depth", [5, 98, 150, 5000])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>a</h1><p>The story</p>{unclosed}<p>c</article>{furniture}",
+        "<article><h1>a</h1><p>The story</p>{unclosed}{furniture}<p>c</article>",
+        "{unclosed}<article><header><h1>a</h1>x</header><p>The story<p>c<article><p>x</article></article>{furniture}",
+    ],
+)
+def test_elements_end_and_furniture_stays_out_at_any_depth(layout, depth):
+    furniture = '<nav>Home</nav><div class="comments"><div><p>Well said</div></div><footer>Imprint</footer>'
+    html = layout.format(unclosed="<div>" * depth, furniture=furniture)
+    assert article_of(html) == article_of(html, wrapper_of(html, html)) == "a\nThe story\nc"
+
+
 def test_any_soup_gives_balanced_tokens_and_a_wrapper_of_bounded_size():
     random = Random(2)
     pieces = "<div> </div> <p> </p> <li> <ul> </ul> <h1> <td> <nav> </nav> <article> <br> <a <!-- --> text more".split()
