@@ -1,9 +1,10 @@
 """Facts joined to their dimensions. No fact is ever dropped for lacking a dimension row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import total
+from stallbook.operators.grouping import BUYER, group_by_buyer, spread
 from stallbook.operators.skew import lookup, lookup_all
 from stallbook.schemas import UNKNOWN
 
@@ -37,16 +38,24 @@ def revenue_cube(facts: DataFrame, sellers: DataFrame, products: DataFrame) -> D
     axes = ["month_start", "country", "category"]
     dated = facts.withColumn("month_start", F.trunc("dt", "month")).drop("order_id", "dt", "status")
     placed = with_category(with_country(dated, sellers, facts).drop("seller_id"), products, facts)
-    # The cube copies each row eight times, so it is given one row per cell and buyer instead of every fact.
-    buyers = placed.groupBy(*axes, "customer_id").agg(
+    n_facts, n_subsets = facts.count(), 2 ** len(axes)
+    # With one row per cell and buyer, even the busiest customer has no more rows than the cube has cells.
+    buyers = group_by_buyer(placed, axes, n_facts).agg(
         F.count("*").alias("n_orders"), F.sum("quantity").alias("units"), total("total_amount").alias("revenue")
     )
-    return buyers.cube(*axes).agg(
-        F.sum("n_orders").alias("n_orders"),
-        F.sum("units").alias("units"),
-        total("revenue").alias("revenue"),
-        F.count_distinct("customer_id").alias("n_customers"),
+
+    def if_in_subset(axis: str) -> Column:
+        return F.when(F.bit_get("subset", F.lit(axes.index(axis))) == 1, F.col(axis))
+
+    # Unlike `cube`, exploding keeps a customer's rows in their task: the copies are counted there and never shuffled.
+    copies = (
+        spread(buyers, BUYER, n_facts * n_subsets)
+        .withColumn("subset", F.explode(F.lit(list(range(n_subsets)))))
+        .withColumns({axis: if_in_subset(axis) for axis in axes})
     )
+    sums = [F.sum("n_orders").alias("n_orders"), F.sum("units").alias("units"), total("revenue").alias("revenue")]
+    subtotals = copies.groupBy("subset", *axes, *BUYER).agg(*sums)
+    return subtotals.groupBy("subset", *axes).agg(*sums, F.count("customer_id").alias("n_customers")).drop("subset")
 
 
 def _with_attribute(

@@ -4,15 +4,16 @@ import re
 
 import pytest
 
+from stallbook.analytics.star import revenue_cube
 from stallbook.jobs import merges
 from stallbook.operators.anomalies import closing_figures, drops_on
 from stallbook.operators.kpis import seller_days, with_kpis
 from stallbook.operators.merge import newer_rows, upsert
 from stallbook.plans import dashboard, sellers, shop
 from stallbook.plans.common import read
-from stallbook.schemas import ARRIVAL, FACT_ORDERS, ORDER_FEED, ORDER_KEY
+from stallbook.schemas import ARRIVAL, DIM_PRODUCT, DIM_SELLER, FACT_ORDERS, ORDER_FEED, ORDER_KEY
 from stallbook.sources.tables import Table
-from tests.building import day, delivery, fact, facts_of, feed_of
+from tests.building import day, delivery, fact, facts_of, feed_of, frame
 
 
 @pytest.fixture
@@ -76,3 +77,20 @@ def test_each_order_meets_only_the_list_price_of_its_day(spark, awkward_dir, as_
 
 def test_sketches_of_heavy_keys_are_not_merged_in_one_task(spark, awkward_dir, explained):
     assert "SinglePartition" not in explained(shop.approx_heavy_keys(spark, awkward_dir))
+
+
+def many_orders(spark, n_rows):
+    ids = (f"string(id) AS {name}" for name in ("seller_id", "customer_id", "product_id"))
+    dt = f"date_add(DATE '{day(0)}', int(id % 100)) AS dt"
+    return spark.range(n_rows).selectExpr(*ids, dt, "1 AS quantity", "1.00 AS total_amount")
+
+
+def tasks_after_shuffles_by_customer(plan):
+    return [int(n_tasks) for n_tasks in re.findall(r"hashpartitioning\(.*customer_id.*, (\d+)\)", plan)]
+
+
+def test_the_cube_counts_twice_the_buyers_in_twice_the_tasks(spark, explained):
+    members = frame(spark, DIM_SELLER, [("1", None, "FR")]), frame(spark, DIM_PRODUCT, [("1", None, "Toys")])
+    plans = [explained(revenue_cube(many_orders(spark, n_rows), *members)) for n_rows in (200_000_000, 400_000_000)]
+    fewer, more = map(tasks_after_shuffles_by_customer, plans)
+    assert fewer and more == [2 * n_tasks for n_tasks in fewer]
