@@ -6,15 +6,19 @@ their orders placed there, and a product scores pull divided by rank on the shel
 
 The best products are found exactly, without scoring them all. Some way down the shop's shelf, a customer has
 met enough new products. Whatever scores less than the product there cannot be suggested, which tells how far down
-every other shelf has to be read.
+every other shelf has to be read. Nor is any shelf read on once it must have shown enough new products itself.
+
+That still leaves several times as many candidates as suggestions. They reach the customer's task as lists, like the
+products already bought, and become a row each only there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.grouping import spread
 from stallbook.operators.merge import stack
 from stallbook.operators.ordering import top_rows_per_group, with_running_totals
-from stallbook.operators.skew import lookup
+from stallbook.operators.skew import lookup, salts_needed
 from stallbook.session import scratch_table
 
 N_SUGGESTIONS = 10
@@ -29,47 +33,78 @@ PAIR = ["customer_id", "product_id"]
 
 def recommend(facts: DataFrame, limit: int = N_SUGGESTIONS) -> DataFrame:
     """For each customer, the `limit` likeliest products that only others have bought, by `place`."""
-    shelf = F.concat(F.lit("seller "), "seller_id").alias("shelf")
-    sales = facts.dropna(subset=PAIR).groupBy(*PAIR, shelf).agg(F.count("*").alias("n_orders"))
-    shop_wide = sales.groupBy(*PAIR, F.lit(SHOP_SHELF).alias("shelf")).agg(F.sum("n_orders").alias("n_orders"))
-    purchases = scratch_table(stack([sales, shop_wide])).dropna()
+    orders = facts.dropna(subset=PAIR).select(*PAIR, "seller_id")
+    n_facts, n_parts = facts.count(), salts_needed(orders, ["customer_id"])
+    purchases = _purchases(orders, n_parts, n_facts)
     bought = purchases.where(F.col("shelf") == SHOP_SHELF)
 
     shelves = _shelves(purchases)
-    visits = _visits(purchases, _customers(bought, shelves, limit))
-    sections = visits.withColumn("section", F.explode(F.expr(f"sequence(0, (depth - 1) div {SECTION_SIZE})")))
-    seen = lookup(sections, shelves, ["shelf", "section"]).select("*", F.inline("products"))
-    scored = seen.where(F.col("rank") <= F.col("depth")).select(
-        *PAIR, (F.col("pull") / (F.col("n_all") * F.col("rank"))).alias("score")
+    visits = _visits(purchases, _customers(bought, shelves, limit), n_parts)
+    lists = stack([_candidates(visits, shelves), bought.select("customer_id", "products")])
+    (n_candidates,) = visits.agg(F.zeroifnull(F.sum("depth"))).first()
+    # The lists of a hot customer are too many for one task. Left ungathered, they are shuffled product by product.
+    gathered = spread(lists.where(n_parts == 1), ["customer_id"], n_candidates + n_facts)
+    return stack([_best_new(gathered, limit), _best_new(lists, limit).where(n_parts > 1)])
+
+
+def _purchases(orders: DataFrame, n_parts: Column, n_orders: int) -> DataFrame:
+    """Per customer and shelf: `n_orders` and the distinct `products`, which a hot customer has dealt over `n_parts`."""
+    parts = orders.withColumn("part", F.pmod(F.xxhash64("product_id"), n_parts))
+    shelf = F.explode(F.array(F.concat(F.lit("seller "), "seller_id"), F.lit(SHOP_SHELF)))
+    shelved = spread(parts, ["customer_id", "part"], n_orders).withColumn("shelf", shelf).dropna(subset="shelf")
+    purchases = shelved.groupBy("customer_id", "part", "shelf").agg(
+        F.count("*").alias("n_orders"), F.collect_set("product_id").alias("products")
     )
-    # A purchase joins its pair as a row without a score.
-    pairs = stack([scored, bought.select(*PAIR)]).groupBy(*PAIR)
-    new = pairs.agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
-    best = top_rows_per_group(new.where("is_new"), [F.desc("score"), "product_id"], ["customer_id"], limit)
-    return best.select("customer_id", "place", "product_id")
+    return scratch_table(purchases.drop("part"))
 
 
 def _shelves(purchases: DataFrame) -> DataFrame:
-    """Every shelf in sections, each with its `products` and their ranks."""
-    offers = purchases.groupBy("shelf", "product_id").agg(F.count("*").alias("n_buyers"))
+    """Every shelf in sections, each with its `products` in the order of their ranks."""
+    sales = purchases.select("shelf", F.explode("products").alias("product_id"))
+    offers = sales.groupBy("shelf", "product_id").agg(F.count("*").alias("n_buyers"))
     ranked = with_running_totals(offers, {"rank": F.lit(1)}, [F.desc("n_buyers"), "product_id"], ["shelf"])
     sections = ranked.groupBy("shelf", F.expr(f"(rank - 1) div {SECTION_SIZE}").alias("section"))
-    return scratch_table(sections.agg(F.collect_list(F.struct("product_id", "rank")).alias("products")))
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", "product_id")))
+    return scratch_table(sections.agg(by_rank["product_id"].alias("products")))
 
 
 def _customers(bought: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
-    """Per customer: `n_all` orders, and a `shop_depth` by which the shop's shelf has shown `limit` new products."""
-    front = shelves.where((F.col("shelf") == SHOP_SHELF) & (F.col("section") == 0)).select("products.product_id")
-    marked = bought.withColumn("is_in_front", F.array_contains(front.scalar(), F.col("product_id")))
-    front_depth = F.count_if("is_in_front") + limit
-    depth = F.when(front_depth <= SECTION_SIZE, front_depth).otherwise(F.count("*") + limit)
-    return marked.groupBy("customer_id").agg(F.sum("n_orders").alias("n_all"), depth.alias("shop_depth"))
+    """Per customer: `n_all` orders, and depths by which the shop's shelf and any shelf show `limit` new products."""
+    front = shelves.where((F.col("shelf") == SHOP_SHELF) & (F.col("section") == 0)).select("products")
+    marked = bought.withColumn("n_in_front", F.size(F.array_intersect(front.scalar(), "products")))
+    front_depth, any_depth = F.sum("n_in_front") + limit, F.sum(F.size("products")) + limit
+    shop_depth = F.when(front_depth <= SECTION_SIZE, front_depth).otherwise(any_depth)
+    return marked.groupBy("customer_id").agg(
+        F.sum("n_orders").alias("n_all"), shop_depth.alias("shop_depth"), any_depth.alias("any_depth")
+    )
 
 
-def _visits(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+def _visits(purchases: DataFrame, customers: DataFrame, n_parts: Column) -> DataFrame:
     """Per customer and shelf: its `pull`, of which the shop's shelf has `n_all`, and the `depth` to read it to."""
     loyalty = F.when(F.col("shelf") == SHOP_SHELF, 1).otherwise(LOYALTY)
-    pulls = purchases.groupBy("customer_id", "shelf").agg((F.sum("n_orders") * loyalty).alias("pull"))
-    depth = F.expr("CAST(shop_depth AS decimal(19)) * pull div n_all")
+    rejoined = purchases.where(n_parts > 1).groupBy("customer_id", "shelf").agg(F.sum("n_orders").alias("n_orders"))
+    pulls = stack([purchases.where(n_parts == 1), rejoined]).select(
+        "customer_id", "shelf", (F.col("n_orders") * loyalty).alias("pull")
+    )
+    depth = F.least(F.expr("CAST(shop_depth AS decimal(19)) * pull div n_all"), "any_depth")
     visits = lookup(pulls, customers, ["customer_id"], keys_like=purchases).withColumn("depth", depth)
-    return scratch_table(visits.where(F.col("depth") > 0).drop("shop_depth"))
+    return scratch_table(visits.where(F.col("depth") > 0).drop("shop_depth", "any_depth"))
+
+
+def _candidates(visits: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Per visit and section: the `products` that stand within the visit's depth."""
+    sections = visits.withColumn("section", F.explode(F.expr(f"sequence(0, (depth - 1) div {SECTION_SIZE})")))
+    n_seen = F.least(F.col("depth") - F.col("section") * SECTION_SIZE, F.lit(SECTION_SIZE)).cast("int")
+    return lookup(sections, shelves, ["shelf", "section"]).select(
+        "customer_id", "n_all", "pull", "section", F.slice("products", 1, n_seen).alias("products")
+    )
+
+
+def _best_new(lists: DataFrame, limit: int) -> DataFrame:
+    """Each customer's best candidates. A list without a `pull` holds purchases, which get no score and rule out."""
+    listed = lists.select("*", F.posexplode("products").alias("index", "product_id"))
+    rank = F.col("section") * SECTION_SIZE + F.col("index") + 1
+    pairs = listed.select(*PAIR, (F.col("pull") / (F.col("n_all") * rank)).alias("score")).groupBy(*PAIR)
+    new = pairs.agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
+    best = top_rows_per_group(new.where("is_new"), [F.desc("score"), "product_id"], ["customer_id"], limit)
+    return best.select("customer_id", "place", "product_id")

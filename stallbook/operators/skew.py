@@ -53,6 +53,11 @@ def lookup_all(
     return rows
 
 
+def salts_needed(rows: DataFrame, on: Sequence[str]) -> Column:
+    """An expression for the number of tasks that the rows of a key should be dealt over: 1 unless the key is hot."""
+    return _salts_per_key(rows, [tuple(on)])[tuple(on)]
+
+
 def frequent_values(rows: DataFrame, values: Sequence[Column], share: float) -> DataFrame:
     """The values of some expressions of one type that are estimated to fill a `share` of their non-null rows.
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stallbook.models.recommendations import recommend
 from stallbook.operators import skew
 from stallbook.operators.components import component_roots
 from stallbook.operators.ordering import with_previous, with_row_number, with_running_totals
@@ -133,3 +134,16 @@ def test_the_hot_values_of_several_keys_are_found_in_one_pass(spark, as_if_large
     joined = lookup_all(rows, {("group",): groups, ("value",): values})
     assert_same_rows(joined, rows.dropna())
     assert len(passes) == 1
+
+
+def test_a_hot_customer_gets_the_same_suggestions_from_several_tasks(spark, monkeypatch):
+    facts = spark.range(900).selectExpr(
+        "if(id % 3 = 0, 'guest', string(id % 50)) AS customer_id",
+        "string(nullifzero(id % 7)) AS seller_id",
+        "string(pmod(hash(id), 300)) AS product_id",
+    )
+    unsplit = recommend(facts).collect()
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 50)
+    assert facts.where(skew.salts_needed(facts, ["customer_id"]) > 1).count() == 300
+    assert len(unsplit) == 510
+    assert_same_rows(recommend(facts), unsplit)

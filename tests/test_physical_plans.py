@@ -6,6 +6,7 @@ import pytest
 
 from stallbook.analytics.star import revenue_cube
 from stallbook.jobs import merges
+from stallbook.models.recommendations import recommend
 from stallbook.operators.anomalies import closing_figures, drops_on
 from stallbook.operators.kpis import seller_days, with_kpis
 from stallbook.operators.merge import newer_rows, upsert
@@ -94,3 +95,9 @@ def test_the_cube_counts_twice_the_buyers_in_twice_the_tasks(spark, explained):
     plans = [explained(revenue_cube(many_orders(spark, n_rows), *members)) for n_rows in (200_000_000, 400_000_000)]
     fewer, more = map(tasks_after_shuffles_by_customer, plans)
     assert fewer and more == [2 * n_tasks for n_tasks in fewer]
+
+
+def test_candidates_are_scored_and_ranked_without_a_shuffle(spark, explained):
+    facts = facts_of(spark, fact(0), fact(0, customer_id="C2", product_id="P2"))
+    shuffled = re.findall(r"\) Exchange\nInput.*", explained(recommend(facts)))
+    assert shuffled and not any("score#" in columns for columns in shuffled)
