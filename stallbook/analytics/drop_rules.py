@@ -20,7 +20,7 @@ from stallbook.operators.anomalies import (
     spelled_out,
     with_baseline,
 )
-from stallbook.operators.kpis import SELLER_DAY, seller_days
+from stallbook.operators.kpis import SELLER_DAY, seller_days, seller_days_with_buyers
 from stallbook.operators.merge import stack
 from stallbook.schemas import EXACT_MEAN
 
@@ -45,13 +45,8 @@ REGULAR_DAYS = 5
 
 
 def metric_anomalies(facts: DataFrame, metrics: Sequence[str] = tuple(FURTHER_METRICS)) -> DataFrame:
-    """Rows for the anomaly table under some of `FURTHER_METRICS`, all from one pass over the facts."""
-    known = facts.where(F.col("seller_id").isNotNull())
-    days = known.groupBy(*SELLER_DAY).agg(
-        total("total_amount").alias("revenue"),
-        F.count("*").alias("n_orders"),
-        F.count_distinct("customer_id").alias("n_buyers"),
-    )
+    """Rows for the anomaly table under some of `FURTHER_METRICS`, all from the same daily sums."""
+    days = seller_days_with_buyers(facts)
     baselines = {name: mean_parts(FURTHER_METRICS[name].measure, lookback()) for name in metrics}
 
     def verdict(name: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.means import Mean, mean_parts
 from stallbook.functions.money import total
+from stallbook.operators.grouping import group_by_buyer
 from stallbook.operators.ordering import top_rows_per_group
 
 ROLLING_ROWS = 7
@@ -26,6 +27,26 @@ def seller_days(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*SELLER_DAY).agg(F.count("*").alias("n_orders"), total("total_amount").alias("revenue"))
 
 
+def seller_days_with_buyers(facts: DataFrame, **counted: Column) -> DataFrame:
+    """Each known seller's daily `revenue`, `n_orders` and distinct `n_buyers`, over all statuses.
+
+    Args:
+        counted: further columns, each the number of orders that meet a condition.
+    """
+    known = facts.where(F.col("seller_id").isNotNull()).withColumns(counted)
+    buyers = group_by_buyer(known, SELLER_DAY, facts.count()).agg(
+        total("total_amount").alias("revenue"),
+        F.count("*").alias("n_orders"),
+        *(F.count_if(name).alias(name) for name in counted),
+    )
+    return buyers.groupBy(*SELLER_DAY).agg(
+        total("revenue").alias("revenue"),
+        F.sum("n_orders").alias("n_orders"),
+        F.count("customer_id").alias("n_buyers"),
+        *(F.sum(name).alias(name) for name in counted),
+    )
+
+
 def with_kpis(days: DataFrame) -> DataFrame:
     """Set `avg_7d` and `drop_flag` on seller-days, and `rolling`, the exact mean behind them.
 

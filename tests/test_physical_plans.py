@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stallbook.analytics.drop_rules import metric_anomalies
 from stallbook.analytics.star import revenue_cube
 from stallbook.jobs import merges
 from stallbook.models.recommendations import recommend
@@ -101,3 +102,9 @@ def test_candidates_are_scored_and_ranked_without_a_shuffle(spark, explained):
     facts = facts_of(spark, fact(0), fact(0, customer_id="C2", product_id="P2"))
     shuffled = re.findall(r"\) Exchange\nInput.*", explained(recommend(facts)))
     assert shuffled and not any("score#" in columns for columns in shuffled)
+
+
+def test_further_metrics_count_twice_the_buyers_in_twice_the_tasks(spark, explained):
+    plans = [explained(metric_anomalies(many_orders(spark, n_rows))) for n_rows in (200_000_000, 400_000_000)]
+    fewer, more = map(tasks_after_shuffles_by_customer, plans)
+    assert fewer and more == [2 * n_tasks for n_tasks in fewer]
