@@ -11,9 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import total_or_zero
 from stallbook.functions.orders import is_undone
-from stallbook.operators.kpis import SELLER_DAY
+from stallbook.operators.kpis import SELLER_DAY, seller_days_with_buyers
 from stallbook.operators.ordering import with_running_totals
 from stallbook.session import checkpoint
 
@@ -30,13 +29,7 @@ RIDGE = 0.05
 
 def outlier_scores(facts: DataFrame) -> DataFrame:
     """Every seller-day with its measures, its `score`, its `main_signal` and its `place`, oddest first."""
-    known = facts.where(F.col("seller_id").isNotNull())
-    days = known.groupBy(*SELLER_DAY).agg(
-        total_or_zero("total_amount").alias("revenue"),
-        F.count("*").alias("n_orders"),
-        F.count_distinct("customer_id").alias("n_buyers"),
-        F.count_if(is_undone()).alias("n_undone"),
-    )
+    days = seller_days_with_buyers(facts, n_undone=is_undone()).withColumn("revenue", F.zeroifnull("revenue"))
     # Counted in the seller's usual order values, one refund on a quiet day is as small a step as one order.
     revenue, seller = F.col("revenue").cast("double"), Window.partitionBy("seller_id")
     order_value = F.sum(F.abs(revenue)).over(seller) / F.sum("n_orders").over(seller)

@@ -7,6 +7,7 @@ import pytest
 from stallbook.analytics.drop_rules import metric_anomalies
 from stallbook.analytics.star import revenue_cube
 from stallbook.jobs import merges
+from stallbook.models import outliers
 from stallbook.models.recommendations import recommend
 from stallbook.operators.anomalies import closing_figures, drops_on
 from stallbook.operators.kpis import seller_days, with_kpis
@@ -108,3 +109,12 @@ def test_further_metrics_count_twice_the_buyers_in_twice_the_tasks(spark, explai
     plans = [explained(metric_anomalies(many_orders(spark, n_rows))) for n_rows in (200_000_000, 400_000_000)]
     fewer, more = map(tasks_after_shuffles_by_customer, plans)
     assert fewer and more == [2 * n_tasks for n_tasks in fewer]
+
+
+def test_outlier_scores_hold_no_table_of_buyers_in_the_scanning_task(spark, explained, monkeypatch):
+    plans = []
+    monkeypatch.setattr(outliers, "checkpoint", lambda rows: plans.append(explained(rows)) or rows)
+    anonymous = [fact(0, None, customer_id=None, status=status) for status in ("refunded", None)]
+    (scored,) = outliers.outlier_scores(facts_of(spark, fact(0, None), fact(0, None), *anonymous)).collect()
+    assert (scored.revenue, scored.n_orders, scored.n_buyers, scored.n_undone) == (0, 4, 1, 1)
+    assert steps(plans[0]).index("Exchange") < steps(plans[0]).index("HashAggregate")
