stream_fact_upsert: rewrite days without sampling them first

Symptom: Whenever the changed keys were too many to broadcast, an upsert read every day that it rewrote once or twice more than needed, in each increment of a stream.
Evidence: On ten times sf0.1 the query read 31,846,735 rows; about 6.2 million of them were whole facts, decoded in four stages only so that repartitionByRange could pick its bounds.
Fix: Count rows per day while the keys are matched, and deal the rewrite out by those counts. Small days still share a task, a crowded day still fills many, and the number of tasks now grows with the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1573 -> 1138 s, shuffle 2.79 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.59 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 336 -> 117 MB; at 6 GB of input CPU 5774 -> 5709 s, shuffle 18.94 -> 19.42 GB, spill 0.00 -> 0.00 GB, read 32.89 -> 22.45 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1564 -> 1417 s, shuffle 2.84 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 336 -> 117 MB.

@@ -1,17 +1,22 @@
 """Run dates and sets of days.
 
-Lists of days are the only values that jobs fetch from the data to steer their work. The calendar bounds
-them, whatever the number of rows.
+Lists of days, at most with a count each, are the only values that jobs fetch from the data to steer their work.
+The calendar bounds them, whatever the number of rows.
 """
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+# Spark's largest sketch. It grows only with the days that it meets, and counts this many exactly.
+DAY_SKETCH_SIZE = 1_000_000
+
 
 def shift(day: date, offset: int) -> date:
     """`day` moved by `offset` days, stopping at the ends of the calendar."""
@@ -83,11 +88,31 @@ def among(column: str, days: Iterable[date | None]) -> Column:
     return is_listed | F.col(column).isNull() if None in wanted else is_listed
 
 
+def number_on(column: str, numbers: Mapping[date, float]) -> Column:
+    """The number given for the day in a date column; null for other days."""
+    entries = ", ".join(f"DATE '{day}', {number}D" for day, number in numbers.items())
+    return F.expr(f"map({entries})")[F.col(column)]
+
+
 def days_of(rows: DataFrame, column: str = "dt") -> list[date]:
     """The distinct days in a date column, ascending."""
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
+def counting_days(rows: DataFrame, column: str = "dt") -> tuple[DataFrame, Callable[[], Counter[date]]]:
+    """`rows`, counted by day as the next action reads them, and the function that gives the counts after it."""
+    observation, size = Observation(), F.lit(DAY_SKETCH_SIZE)
+
+    def counts() -> Counter[date]:
+        try:
+            return Counter(dict(observation.get["days"]))
+        except Py4JJavaError:
+            # Spark cuts a branch that turns out empty from the plan, and then has no metrics to give for it.
+            return Counter()
+
+    return rows.observe(observation, F.call_function("approx_top_k", F.col(column), size, size).alias("days")), counts
+
+
 def latest_day(rows: DataFrame, column: str = "dt") -> date | None:
     """The last day in a date column, or None if there is none."""
     return rows.agg(F.max(column)).first()[0]

@@ -1,5 +1,6 @@
 """Changes to a stored table. Each touches only the days concerned, and repeating it changes nothing."""
 
+from collections import Counter
 from collections.abc import Callable, Container, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -7,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.days import days_of
+from stallbook.days import counting_days, days_of
 from stallbook.operators import merge
 from stallbook.schemas import ARRIVAL
 from stallbook.session import scratch_table
@@ -68,10 +69,14 @@ def prepare_upsert(table: Table, rows: DataFrame, order: Sequence[str] = ARRIVAL
     if table.versions().keys().isdisjoint(days):
         return PreparedUpsert(days, lambda: table.append(latest))
 
-    changes = scratch_table(merge.newer_rows(table.read(days), spec.conform(latest), spec.key, ARRIVAL))
+    stored, stored_sizes = counting_days(table.read(days), spec.day_column)
+    newer = merge.newer_rows(stored, spec.conform(latest), spec.key, ARRIVAL)
+    newer, change_sizes = counting_days(newer, spec.day_column)
+    changes = scratch_table(newer)
     rewritten = {*days_of(changes.where("replaces"), spec.day_column), *table.scattered(days, MAX_RUNS_PER_DAY)}
+    day_sizes = change_sizes() + Counter({day: size for day, size in stored_sizes().items() if day in rewritten})
     day_first = list(dict.fromkeys([spec.day_column, *spec.key]))
-    content = merge.overlaid(table.read(rewritten), changes.drop("replaces"), day_first)
+    content = merge.overlaid(table.read(rewritten), changes.drop("replaces"), day_first, day_sizes)
     return PreparedUpsert(days, lambda: table.amend(content, rewritten))
 
 

@@ -6,12 +6,20 @@ size. Here the rows are shuffled first, over more tasks the more rows there are,
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from stallbook.days import number_on
+from stallbook.session import partitions_for
+
 ROWS_PER_TASK = 500_000
+# In Spark's rows every value takes eight bytes, and a text its characters besides.
+BYTES_PER_VALUE = 16
+TASK = "_task"
 
 # Orders without a customer count as no buyer and need not meet, so they stay in the lots in which they were read.
 ANONYMOUS_LOT = "_anonymous_lot"
@@ -28,6 +36,27 @@ def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return rows.repartition(max(math.ceil(n_rows / ROWS_PER_TASK), n_cores), *keys)
 
 
+def spread_by_day(rows: DataFrame, key: Sequence[str], day_sizes: Mapping[date, int]) -> DataFrame:
+    """Bring each key's rows together, in tasks of equal size that hold few days each. Adds their number as `TASK`.
+
+    The days are laid end to end and a key's hash places it within its day, so small days share a task and a large one
+    fills many. `repartitionByRange` would read all rows once or twice more to learn as much.
+
+    Args:
+        key: starts with the day column.
+        day_sizes: the rows of each day. Wrong numbers make the tasks uneven, but never part a key's rows.
+    """
+    n_rows = sum(day_sizes.values())
+    n_bytes = n_rows * len(rows.columns) * BYTES_PER_VALUE
+    n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), partitions_for(rows.sparkSession, n_bytes))
+
+    widths = {day: size / n_rows * n_tasks for day, size in sorted(day_sizes.items())}
+    starts = dict(zip(widths, accumulate(widths.values(), initial=0), strict=False))
+    fraction = F.pmod(F.xxhash64(*key), 2**30) / 2**30
+    task = number_on(key[0], starts) + fraction * number_on(key[0], widths)
+    return rows.withColumn(TASK, task.cast("int")).repartitionById(n_tasks, TASK)
+
+
 def group_by_buyer(orders: DataFrame, within: Sequence[str], n_orders: int) -> GroupedData:
     """Orders grouped by `within` and `BUYER`. Counting the groups' `customer_id` gives the distinct buyers."""
     # Unlike `when`, a product stays a column where no id can be null. A constant key would cost another shuffle.

@@ -4,12 +4,14 @@ Winners are picked by aggregation rather than by a window, so each task reduces
 shuffle, however often the key was delivered.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.operators.grouping import TASK, spread_by_day
 from stallbook.session import fits_broadcast
 
 
@@ -45,17 +47,20 @@ def newer_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], stamp
     return newer.select(*incoming.columns, replaces.alias("replaces"))
 
 
-def overlaid(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`stored` with the `changes` in place of its rows of the same key, gathered by the key's first column.
+def overlaid(stored: DataFrame, changes: DataFrame, key: Sequence[str], day_sizes: Mapping[date, int]) -> DataFrame:
+    """`stored` with the `changes` in place of its rows of the same key, gathered by the key's first column, the day.
 
-    The stored rows are shuffled once. Unless the changed keys can be broadcast, that is into sorted ranges of the key,
+    The stored rows are read and shuffled once. Unless the changed keys can be broadcast, that is into slices of days,
     which both bring equal keys together and suit the write. Keys must be unique in `changes`.
+
+    Args:
+        day_sizes: the rows of each day in both frames together. They only size the tasks.
     """
-    if fits_broadcast(changed_keys := changes.select(*key)):
+    if fits_broadcast(changed_keys := changes.select(*key)) or not day_sizes:
         return stored.join(changed_keys, list(key), "left_anti").unionByName(changes).hint("rebalance", key[0])
     both = stored.withColumn("is_change", F.lit(False)).unionByName(changes.withColumn("is_change", F.lit(True)))
-    is_changed = F.first("is_change").over(Window.partitionBy(*key).orderBy(F.desc("is_change")))
-    judged = both.repartitionByRange(*key).withColumn("is_changed", is_changed)
+    is_changed = F.first("is_change").over(Window.partitionBy(*key, TASK).orderBy(F.desc("is_change")))
+    judged = spread_by_day(both, key, day_sizes).withColumn("is_changed", is_changed)
     return judged.where(F.col("is_change") == F.col("is_changed")).select(*stored.columns)
 
 

@@ -1,5 +1,6 @@
 """Spark session defaults, the shared scratch folder, and running independent actions side by side."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -57,6 +58,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, n_bytes: int) -> int:
+    """About as many partitions as adaptive execution would leave of a shuffle of this size."""
+    smallest = _in_bytes(spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize"))
+    advised = _in_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    size = max(min(n_bytes / spark.sparkContext.defaultParallelism, advised), smallest)
+    return min(math.ceil(n_bytes / size), shuffle_partitions(spark))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's estimate of a frame's size is within the session's threshold for broadcasts."""
     spark = rows.sparkSession

@@ -1,6 +1,7 @@
 """The Spark session and the folders that the tests work in."""
 
 import os
+import uuid
 from collections import defaultdict
 from pathlib import Path
 
@@ -79,6 +80,26 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Runs an action and gives the number of rows that its tasks read from files."""
+    context = spark.sparkContext
+
+    def measure(action):
+        context.addJobTag(tag := uuid.uuid4().hex)
+        try:
+            action()
+        finally:
+            context.removeJobTag(tag)
+        engine = context._jsc.sc()
+        engine.listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+        stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+        return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return measure
+
+
 @pytest.fixture
 def days_read(monkeypatch):
     """Collects, by table name, the stored days that are read."""

@@ -10,6 +10,7 @@ from stallbook.jobs import merges
 from stallbook.models import outliers
 from stallbook.models.recommendations import recommend
 from stallbook.operators.anomalies import closing_figures, drops_on
+from stallbook.operators.grouping import spread_by_day
 from stallbook.operators.kpis import seller_days, with_kpis
 from stallbook.operators.merge import newer_rows, upsert
 from stallbook.plans import dashboard, sellers, shop
@@ -66,6 +67,12 @@ def test_a_merge_shuffles_whole_stored_rows_once(spark, warehouse, as_if_large,
     assert "ReadSchema: struct<order_id:string,batch_dt:date,feed_seq:bigint>" in matching
 
 
+def test_twice_the_rows_of_a_day_are_rewritten_by_twice_the_tasks(spark):
+    facts = facts_of(spark, fact(0))
+    fewer, more = (spread_by_day(facts, ["dt", "order_id"], {day(0): n_rows}) for n_rows in (20_000_000, 40_000_000))
+    assert more.rdd.getNumPartitions() == 2 * fewer.rdd.getNumPartitions()
+
+
 def test_closing_figures_window_only_the_delivered_keys(spark, awkward_dir, as_if_large, explained):
     facts = FACT_ORDERS.conform(read(spark, awkward_dir, FACT_ORDERS))
     tree = explained(closing_figures(facts, read(spark, awkward_dir, ORDER_FEED), ARRIVAL, [day(9)])).split("\n\n")[0]
