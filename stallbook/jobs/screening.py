@@ -82,7 +82,7 @@ def check_facts(warehouse: Warehouse) -> None:
     facts = warehouse.table(FACT_ORDERS)
     with changed_days(warehouse, facts, "fact_checks") as unchecked:
         if unchecked:
-            declared_check(FACT_ORDERS).enforce(facts.read_as_found(unchecked))
+            declared_check(FACT_ORDERS).enforce(facts.read_as_found(unchecked), stop_early=False)
 
 
 def quarantine_keyless(warehouse: Warehouse, feed: DataFrame) -> None:

@@ -61,16 +61,28 @@ class QualityCheck:
             F.col("check_name").eqNullSafe(F.col("first_failed")).alias("first_failure"),
         )
 
-    def enforce(self, table: DataFrame) -> None:
-        """Raise `QualityError` for the first check that fails. The first null key does so, before any grouping."""
+    def enforce(self, table: DataFrame, stop_early: bool = True) -> None:
+        """Raise `QualityError` for the first check that fails.
+
+        Args:
+            stop_early: let the first null key do so before any grouping, at the price of a pass of its own. Otherwise
+                a sound table is read once, and only a faulty one again, to name the fault.
+        """
+        if stop_early or self._has_faulty_keys(table):
+            self._enforce_keys(table)
+        if self.check_columns and (missing := self._missing_columns(table)):
+            raise QualityError(f"{self.table_name}: columns are missing: {', '.join(missing)}")
+
+    def _has_faulty_keys(self, table: DataFrame) -> bool:
+        return self._keys(table).where(any_null(self.key) | (F.col(KEY_ROWS) > 1)).count() > 0
+
+    def _enforce_keys(self, table: DataFrame) -> None:
         if self.check_nulls and (example := self._key_columns(table).where(any_null(self.key)).first()):
             raise QualityError(f"{self.table_name}: rows have a null in the key, such as {example.asDict()}")
         repeated = self._keys(table).where(F.col(KEY_ROWS) > 1).select(*self.key)
         if self.check_duplicates and (n_repeated := repeated.count()):
             examples = [tuple(row) for row in repeated.orderBy(*self.key).take(KEYS_IN_MESSAGE)]
             raise QualityError(f"{self.table_name}: {n_repeated} keys are held by several rows, such as {examples}")
-        if self.check_columns and (missing := self._missing_columns(table)):
-            raise QualityError(f"{self.table_name}: columns are missing: {', '.join(missing)}")
 
     def _missing_columns(self, table: DataFrame) -> list[str]:
         return sorted({*self.key, *self.expected_columns} - set(table.columns))

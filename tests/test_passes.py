@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.jobs.merges import upsert
+from stallbook.jobs.screening import check_facts
+from stallbook.operators.quality import QualityError
 from stallbook.schemas import FACT_ORDERS
 from tests.building import day, delivery, fact, facts_of, feed_of
 from tests.comparing import assert_same_rows
@@ -51,3 +53,30 @@ def test_a_large_merge_adds_to_a_day_whose_stored_rows_all_lack_an_id(spark, war
     warehouse.table(FACT_ORDERS).replace(facts_of(spark, fact(0, 1, order_id=None)))
     upsert(warehouse.table(FACT_ORDERS), feed_of(spark, delivery(1, 0, 2, order_id="A")))
     assert_same_rows(stored_facts(warehouse), [(None, day(0), 1), ("A", day(0), 2)])
+
+
+def test_the_gate_reads_sound_facts_once(spark, warehouse, rows_read):
+    warehouse.table(FACT_ORDERS).replace(facts_of(spark, *(fact(n % 3) for n in range(N_ROWS))))
+    assert rows_read(lambda: check_facts(warehouse)) == N_ROWS
+
+
+@pytest.mark.parametrize(
+    ("faulty", "message"),
+    [
+        ([fact(0, order_id=None)], "null in the key, such as .*'order_id': None"),
+        ([fact(0, dt=None)], "null in the key, such as .*'dt': None"),
+        ([fact(0, order_id="A")], "1 keys are held by several rows, such as .*'A'"),
+        ([fact(0, order_id="A"), fact(1, order_id=None)], "null in the key"),
+    ],
+)
+def test_the_gate_names_the_first_fault_of_the_facts(spark, warehouse, faulty, message):
+    warehouse.table(FACT_ORDERS).replace(facts_of(spark, fact(0, order_id="A"), fact(0, order_id=""), *faulty))
+    with pytest.raises(QualityError, match=message):
+        check_facts(warehouse)
+
+
+def test_the_gate_finds_a_missing_column_in_facts_with_sound_keys(spark, warehouse, tmp_path):
+    facts_of(spark, fact(0)).drop("status").write.parquet(path := str(tmp_path / "facts"))
+    warehouse.table(FACT_ORDERS).adopt(path)
+    with pytest.raises(QualityError, match="columns are missing: status"):
+        check_facts(warehouse)
