stream_revenue_drop_alerts: summarise each increment in one pass

Symptom: Every increment was scanned five times: for its order days, its arrival range, its batch days, its keyless rows and the merge itself.
Evidence: A stream decodes all columns on each pass. On ten times sf0.1 the 960,227 deliveries were read in 15 scans; three repeated a list of days already known, and two looked for keyless rows where there were none.
Fix: One aggregate gives the days, the range and the number of keyless rows to the merge, the quarantine and the alerts. The quarantine reads the increment only if there is something to set aside. The fact and KPI streams share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1119 -> 1044 s, shuffle 3.01 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.73 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 117 MB; at 6 GB of input CPU 4263 -> 3958 s, shuffle 20.36 -> 21.13 GB, spill 0.00 -> 0.00 GB, read 29.98 -> 17.24 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1101 -> 1001 s, shuffle 3.05 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 2.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 117 MB.

@@ -23,6 +23,7 @@ class Extent(NamedTuple):
 
     days: list[date]
     in_range: Column
+    figures: Sequence = ()
 
 
 class PreparedUpsert(NamedTuple):
@@ -32,10 +33,15 @@ class PreparedUpsert(NamedTuple):
     write: Callable[[], None]
 
 
-def extent_of(arrivals: DataFrame, arrival_number: str = "feed_seq") -> Extent:
-    """The extent of deliveries or files. While they come in order, its range excludes nearly all stored files."""
-    days, first, last = arrivals.agg(F.collect_set("batch_dt"), F.min(arrival_number), F.max(arrival_number)).first()
-    return Extent(sorted(days), F.col(arrival_number).between(first, last))
+def extent_of(arrivals: DataFrame, arrival_number: str = "feed_seq", figures: Sequence[Column] = ()) -> Extent:
+    """The extent of deliveries or files. While they come in order, its range excludes nearly all stored files.
+
+    Args:
+        figures: further aggregates to take in the same pass. Their values are the extent's `figures`.
+    """
+    bounds = F.min(arrival_number), F.max(arrival_number)
+    days, first, last, *values = arrivals.agg(F.collect_set("batch_dt"), *bounds, *figures).first()
+    return Extent(sorted(days), F.col(arrival_number).between(first, last), values)
 
 
 def insert_absent(table: Table, rows: DataFrame, extent: Extent | None = None, key: Sequence[str] = ()) -> None:
@@ -49,21 +55,28 @@ def insert_absent(table: Table, rows: DataFrame, extent: Extent | None = None, k
     table.append(rows.join(stored, list(key or table.spec.key), "left_anti"))
 
 
-def upsert(table: Table, rows: DataFrame, order: Sequence[str] = ARRIVAL) -> list[date]:
+def upsert(table: Table, rows: DataFrame, order: Sequence[str] = ARRIVAL, days: list[date] | None = None) -> list[date]:
     """Let the last of `rows` per key replace the stored row, unless that arrived later. Returns the days of `rows`.
 
     The outcome does not depend on how deliveries are split, ordered or repeated. Keys are matched first: a day that
     only gains keys is appended to, and only a day in which a row is replaced is rewritten.
+
+    Args:
+        days: all the days of `rows`, ascending, if they are known. That saves a pass over the rows.
     """
-    prepared = prepare_upsert(table, rows, order)
+    prepared = prepare_upsert(table, rows, order, days)
     prepared.write()
     return prepared.days
 
 
-def prepare_upsert(table: Table, rows: DataFrame, order: Sequence[str] = ARRIVAL) -> PreparedUpsert:
+def prepare_upsert(
+    table: Table, rows: DataFrame, order: Sequence[str] = ARRIVAL, days: list[date] | None = None
+) -> PreparedUpsert:
     """The part of `upsert` that only reads the table, and so can run beside writes that must come before its own."""
     spec = table.spec
-    if not (days := days_of(rows, spec.day_column)):
+    if days is None:
+        days = days_of(rows, spec.day_column)
+    if not days:
         return PreparedUpsert(days, lambda: None)
     latest = merge.last_per_key(rows.select(*dict.fromkeys([*spec.stored_columns, *order])), spec.key, order)
     if table.versions().keys().isdisjoint(days):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.days import among
-from stallbook.jobs.merges import extent_of, insert_absent, replace_where
+from stallbook.jobs.merges import Extent, extent_of, insert_absent, replace_where
 from stallbook.jobs.progress import changed_days
 from stallbook.operators.deliveries import batch_verdicts, keyless
 from stallbook.operators.envelopes import FILE_COLUMNS, FILE_IDENTITY, orders_in, refusals_in, unpack
@@ -85,9 +85,9 @@ def check_facts(warehouse: Warehouse) -> None:
             declared_check(FACT_ORDERS).enforce(facts.read_as_found(unchecked), stop_early=False)
 
 
-def quarantine_keyless(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Set deliveries without an order id or a date aside, singly and once each."""
-    insert_absent(warehouse.table(QUARANTINE), keyless(feed), extent_of(feed))
+def quarantine_keyless(warehouse: Warehouse, feed: DataFrame, extent: Extent | None = None) -> None:
+    """Set deliveries without an order id or a date aside, singly and once each. `extent` is the feed's, if known."""
+    insert_absent(warehouse.table(QUARANTINE), keyless(feed), extent or extent_of(feed))
 
 
 def _report(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load: str, days: Collection[date]) -> None:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.days import among, days_of, widen
+from stallbook.days import among, widen
 from stallbook.functions.keys import any_null
 from stallbook.functions.money import total
 from stallbook.jobs.kpis import store_seller_days
@@ -33,7 +33,7 @@ from stallbook.schemas import (
 )
 from stallbook.session import run_together
 from stallbook.sources.warehouse import Warehouse
-from stallbook.streaming.loading import merge_facts
+from stallbook.streaming.loading import merge_facts, summary_of
 
 TRAILING_DAYS = 7
 
@@ -84,16 +84,18 @@ def maintain_kpis(warehouse: Warehouse, increment: DataFrame, number: int) -> No
 
 def maintain_alerts(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
     """Merge deliveries into the facts and raise, revise or withdraw the drop alerts that they affect."""
-    _update_alerts(warehouse, merge_facts(warehouse, increment, number), days_of(increment, "batch_dt"))
+    summary = summary_of(increment)
+    _update_alerts(warehouse, merge_facts(warehouse, increment, number, summary), summary.extent.days)
 
 
 def maintain_kpis_and_alerts(warehouse: Warehouse, increment: DataFrame, number: int) -> None:
     """Both from one merge. Two streams cannot do that side by side, since each would write the facts."""
-    changed = merge_facts(warehouse, increment, number)
+    summary = summary_of(increment)
+    changed = merge_facts(warehouse, increment, number, summary)
     run_together(
         warehouse.spark,
         lambda: _update_kpis(warehouse, changed),
-        lambda: _update_alerts(warehouse, changed, days_of(increment, "batch_dt")),
+        lambda: _update_alerts(warehouse, changed, summary.extent.days),
     )
 
 

@@ -1,17 +1,19 @@
 """Handlers that keep the facts current and register new sellers, customers and products."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.days import days_of
-from stallbook.jobs.merges import upsert
-from stallbook.jobs.screening import quarantine_keyless
+from stallbook.functions.keys import any_null
+from stallbook.jobs.merges import Extent, extent_of, upsert
+from stallbook.jobs.screening import QUARANTINE, quarantine_keyless
 from stallbook.operators.deliveries import keyed
 from stallbook.operators.dimensions import DIMENSIONS, Dimension
 from stallbook.operators.merge import first_per_key, stack
-from stallbook.schemas import FACT_ORDERS, TableSpec
+from stallbook.schemas import FACT_ORDERS, ORDER_KEY, TableSpec
 from stallbook.session import checkpoint, run_together
 from stallbook.sources.warehouse import Warehouse
 
@@ -30,15 +32,37 @@ NEW_MEMBERS = TableSpec(
 )
 
 
-def merge_facts(warehouse: Warehouse, increment: DataFrame, number: int) -> list[date]:
+class Summary(NamedTuple):
+    """An increment's `extent`, the order days of its keyed deliveries, and whether it has any others."""
+
+    extent: Extent
+    order_days: list[date]
+    has_keyless: bool
+
+
+def summary_of(increment: DataFrame) -> Summary:
+    """All that steers the merge of an increment, from one pass: a stream decodes every column in each of them."""
+    is_keyless = any_null(ORDER_KEY)
+    extent = extent_of(increment, figures=[F.collect_set(F.when(~is_keyless, F.col("dt"))), F.count_if(is_keyless)])
+    order_days, n_keyless = extent.figures
+    return Summary(extent, sorted(order_days), n_keyless > 0)
+
+
+def merge_facts(warehouse: Warehouse, increment: DataFrame, number: int, summary: Summary | None = None) -> list[date]:
     """Merge deliveries into the facts so that the latest to arrive wins. Returns the order days concerned.
 
-    Keyless deliveries go to quarantine.
+    Keyless deliveries go to quarantine. `summary` is the increment's, if the caller has taken it already.
     """
+    extent, order_days, has_keyless = summary or summary_of(increment)
+
+    def set_aside() -> None:
+        if has_keyless:
+            quarantine_keyless(warehouse, increment, extent)
+        else:
+            warehouse.table(QUARANTINE).create()
+
     days, _ = run_together(
-        warehouse.spark,
-        lambda: upsert(warehouse.table(FACT_ORDERS), keyed(increment)),
-        lambda: quarantine_keyless(warehouse, increment),
+        warehouse.spark, lambda: upsert(warehouse.table(FACT_ORDERS), keyed(increment), days=order_days), set_aside
     )
     return days
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.jobs.merges import upsert
-from stallbook.jobs.screening import check_facts
+from stallbook.jobs.screening import QUARANTINE, check_facts
 from stallbook.operators.quality import QualityError
 from stallbook.schemas import FACT_ORDERS
+from stallbook.streaming.figures import STANDING_ALERTS, maintain_alerts, maintain_kpis_and_alerts
+from stallbook.streaming.loading import merge_facts
 from tests.building import day, delivery, fact, facts_of, feed_of
 from tests.comparing import assert_same_rows
 
@@ -80,3 +82,32 @@ def test_the_gate_finds_a_missing_column_in_facts_with_sound_keys(spark, warehou
     warehouse.table(FACT_ORDERS).adopt(path)
     with pytest.raises(QualityError, match="columns are missing: status"):
         check_facts(warehouse)
+
+
+@pytest.mark.parametrize("handler", [merge_facts, maintain_alerts, maintain_kpis_and_alerts])
+@pytest.mark.parametrize(("n_keyless", "n_passes"), [(0, 2), (1, 3)])
+def test_an_increment_is_read_for_its_summary_its_merge_and_any_keyless_deliveries(
+    spark, warehouse, tmp_path, rows_read, handler, n_keyless, n_passes
+):
+    rows = [delivery(0, 0, order_id=key) for key in ["A"] * N_ROWS + [None] * n_keyless]
+    feed_of(spark, *rows).coalesce(1).write.parquet(path := str(tmp_path / "increment"))
+    assert rows_read(lambda: handler(warehouse, spark.read.parquet(path), 0)) // N_ROWS == n_passes
+    assert warehouse.table(QUARANTINE).exists and warehouse.read(QUARANTINE).count() == n_keyless
+
+
+def test_empty_repeated_and_keyless_increments_are_handled_like_any_other(spark, warehouse):
+    early = [delivery(0, 0, 100), delivery(0, 1, 10)]
+    keyless = [delivery(1, 5, order_id=None), delivery(1, 1, dt=None)]
+    increments = [
+        ([], [], 0),
+        (early * 2, [], 0),
+        # Even a batch without a single keyed delivery starts the watch on its day.
+        (keyless * 2, [(day(1), 0.9)], 2),
+        (keyless, [(day(1), 0.9)], 2),
+        ([delivery(1, 1, 10, batch_dt=None), delivery(1, 1, dt=None, batch_dt=None)], [(day(1), 0.8)], 3),
+    ]
+    for number, (rows, standing, n_set_aside) in enumerate(increments):
+        maintain_alerts(warehouse, feed_of(spark, *rows), number)
+        assert_same_rows(warehouse.read(STANDING_ALERTS).select("dt", "value"), standing)
+        assert warehouse.read(QUARANTINE).count() == n_set_aside
+    assert merge_facts(warehouse, feed_of(spark, *keyless, *reversed(early)), len(increments)) == [day(0), day(1)]
